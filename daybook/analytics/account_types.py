@@ -6,38 +6,41 @@ five is held out, so that the error of the proposals is known.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.analytics.tables import TYPE_MODEL
 from daybook.functions.accounts import ASSET, LIABILITY, is_asset, is_typed
 from daybook.operators.legs import DEBIT, split_legs
+from daybook.sources.literals import literal_rows
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 HOLD_OUT_EVERY = 5
+INTERCEPT = "intercept"
 
 # Debits against credits, with two of each added so that a few legs do not look like certainty.
 _DEBIT_ODDS = "ln((count_if(debit) + 2) / (count_if(NOT debit) + 2))"
 
-_FEATURES = (
-    _DEBIT_ODDS,
-    f"{_DEBIT_ODDS} * log1p(count(1))",
-    "log1p(count(1))",
-    "avg(double(debit))",
-    "avg(size)",
-    "stddev_pop(size)",
-    "avg(IF(debit, size, NULL)) - avg(IF(debit, NULL, size))",
-)
+FEATURES = {
+    "debit_odds": _DEBIT_ODDS,
+    "weighted_debit_odds": f"{_DEBIT_ODDS} * log1p(count(1))",
+    "activity": "log1p(count(1))",
+    "debit_share": "avg(double(debit))",
+    "mean_size": "avg(size)",
+    "size_spread": "stddev_pop(size)",
+    "debit_size_lead": "avg(IF(debit, size, NULL)) - avg(IF(debit, NULL, size))",
+}
 
 
 def examples(postings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per account with a posting: its ``features``, from the postings alone, its ``known_type`` and ``split``."""
+    """Per account with a posting: its features, from the postings alone, its ``known_type`` and ``split``."""
     features = (
         split_legs(postings)
         .selectExpr("account_rk", f"side = '{DEBIT}' AS debit", "log1p(abs(double(amount))) AS size")
         .groupBy("account_rk")
-        .agg(F.expr(f"array({', '.join(f'coalesce({feature}, 0D)' for feature in _FEATURES)}) AS features"))
+        .agg(*(F.expr(f"coalesce({feature}, 0D) AS {name}") for name, feature in FEATURES.items()))
     )
     types = accounts.groupBy("account_rk").agg(F.max_by("char_type", "data_actual_date").alias("known_type"))
     split = f"""
@@ -48,25 +51,29 @@ def examples(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     return features.join(types.where(is_typed("known_type")), "account_rk", "left").withColumn("split", F.expr(split))
 
 
-def fit_types(cases: DataFrame) -> LogisticRegressionModel | None:
-    """Fit a logistic regression to the training accounts alone; without any there is no model."""
+def fit_types(cases: DataFrame) -> DataFrame:
+    """Fit a logistic regression to the training accounts alone, as rows of the model table."""
     training = cases.where(F.col("split") == TRAIN).select(
-        array_to_vector("features").alias("vector"), is_asset("known_type").cast("double").alias("label")
+        array_to_vector(F.array(*FEATURES)).alias("features"), is_asset("known_type").cast("double").alias("label")
     )
-    if training.isEmpty():
-        return None
-    return LogisticRegression(featuresCol="vector", family="binomial", regParam=0.001, maxIter=30, tol=1e-4).fit(training)
+    weights = {}
+    if not training.isEmpty():
+        fitted = LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4).fit(training)
+        weights = {INTERCEPT: fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray(), strict=True))}
+    rows = ({"feature": feature, "weight": float(weight)} for feature, weight in weights.items())
+    return literal_rows(cases.sparkSession, rows, TYPE_MODEL.schema())
 
 
-def predict_types(cases: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Each account's ``asset_probability`` and ``predicted_type``; even odds if there is no model."""
-    if model is None:
-        scored = cases.withColumn("asset_probability", F.lit(0.5))
-    else:
-        scored = model.transform(cases.withColumn("vector", array_to_vector("features")))
-        scored = scored.withColumn("asset_probability", vector_to_array("probability")[1])
+def predict_types(cases: DataFrame, model: DataFrame) -> DataFrame:
+    """Each account's ``asset_probability`` and ``predicted_type``. An empty model gives even odds."""
+    weights = dict(model.collect())
+    log_odds = F.lit(weights.pop(INTERCEPT, 0.0))
+    for feature, weight in sorted(weights.items()):
+        log_odds += F.col(feature) * weight
     predicted = F.when(F.col("asset_probability") >= 0.5, ASSET).otherwise(LIABILITY)
-    return scored.select("account_rk", "split", "known_type", "asset_probability", predicted.alias("predicted_type"))
+    return cases.select(
+        "account_rk", "split", "known_type", (1 / (1 + F.exp(-log_odds))).alias("asset_probability")
+    ).withColumn("predicted_type", predicted)
 
 
 def held_out_error(predictions: DataFrame) -> tuple[int, float | None, float | None]:

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import time
-
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from daybook.analytics import account_types, forecast, segments, sketches
-from daybook.analytics.tables import SEGMENT_MODEL, report_quality
+from daybook.analytics.tables import SEGMENT_MODEL, TYPE_MODEL, report_quality
 from daybook.operators.legs import valued_legs
 from daybook.period import Period
-from daybook.sources.folders import child_names
 from daybook.sources.scratch import stage
 from daybook.sources.tables import ACCOUNTS, ACTIVITY_SKETCHES, POSTINGS, RATES
 from daybook.sources.warehouse import Warehouse
@@ -35,20 +31,12 @@ def learn_segments(warehouse: Warehouse, count: int = 6) -> DataFrame:
 def learn_account_types(warehouse: Warehouse) -> DataFrame:
     """Learn and store a model of account types, report its test error, and return its predictions."""
     cases = stage(account_types.examples(warehouse.read(POSTINGS), warehouse.read(ACCOUNTS))).frame
-    model = account_types.fit_types(cases)
-    if model is not None:
-        model.save(f"{_type_models(warehouse)}/{time.time_ns()}")
-    predictions = account_types.predict_types(cases, model)
+    warehouse.replace(TYPE_MODEL, account_types.fit_types(cases))
+    predictions = account_types.predict_types(cases, warehouse.read(TYPE_MODEL))
     report_quality(warehouse, "account_types", *account_types.held_out_error(predictions))
     return predictions
 
 
-def latest_type_model(warehouse: Warehouse) -> LogisticRegressionModel | None:
-    """The model of account types that was stored last, if any."""
-    versions = child_names(warehouse.spark, _type_models(warehouse))
-    return LogisticRegressionModel.load(f"{_type_models(warehouse)}/{max(versions)}") if versions else None
-
-
 def forecast_ledgers(warehouse: Warehouse, learn: Period, horizon: Period) -> DataFrame:
     """Forecast the ledgers' activity over ``horizon``, and report the error against what is booked there."""
     days = Period(learn.first, horizon.last)
@@ -56,7 +44,3 @@ def forecast_ledgers(warehouse: Warehouse, learn: Period, horizon: Period) -> Da
     result = stage(forecast.forecast_activity(stage(activity).frame, learn, horizon)).frame
     report_quality(warehouse, "ledger_activity", *forecast.forecast_error(result))
     return result
-
-
-def _type_models(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/models/account_types"

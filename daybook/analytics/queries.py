@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.analytics import anomalies, jobs, sketches
 from daybook.books import Books
 from daybook.period import Period
+from daybook.plans.sandbox import warehouse_over
 from daybook.sources.tables import ACCOUNTS, ACTIVITY_SKETCHES, POSTINGS, RATES
-from daybook.sources.warehouse import Warehouse
 
 # The working weeks after the New Year holidays, and the week that follows them.
 LEARNING_DAYS = Period(date(2018, 1, 9), date(2018, 1, 28))
@@ -19,7 +19,7 @@ FORECAST_WEEK = Period(date(2018, 1, 29), date(2018, 2, 4))
 
 def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Active accounts per ledger by day, week and month, estimated from stored daily sketches."""
-    warehouse = Warehouse.temporary(spark, folder, (POSTINGS, ACCOUNTS))
+    warehouse = warehouse_over(spark, folder, (POSTINGS, ACCOUNTS))
     jobs.sketch_activity(warehouse)
     return sketches.active_accounts(warehouse.read(ACTIVITY_SKETCHES))
 
@@ -42,19 +42,19 @@ def approx_counterparties(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Six groups of accounts that behave alike."""
-    return jobs.learn_segments(Warehouse.temporary(spark, folder, (POSTINGS, ACCOUNTS, RATES)))
+    return jobs.learn_segments(warehouse_over(spark, folder, (POSTINGS, ACCOUNTS, RATES)))
 
 
 def predict_account_type(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each account is to be an asset, going by its postings."""
-    return jobs.learn_account_types(Warehouse.temporary(spark, folder, (POSTINGS, ACCOUNTS)))
+    return jobs.learn_account_types(warehouse_over(spark, folder, (POSTINGS, ACCOUNTS)))
 
 
 def forecast_ledger_activity(
     spark: SparkSession, folder: str, learn: Period = LEARNING_DAYS, horizon: Period = FORECAST_WEEK
 ) -> DataFrame:
     """Each ledger's expected number of legs per day of the coming week, beside the actual one."""
-    return jobs.forecast_ledgers(Warehouse.temporary(spark, folder, (POSTINGS, ACCOUNTS)), learn, horizon)
+    return jobs.forecast_ledgers(warehouse_over(spark, folder, (POSTINGS, ACCOUNTS)), learn, horizon)
 
 
 def unusual_posting_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.analytics.tables import SEGMENT_MODEL
@@ -40,7 +41,8 @@ def fit_segments(features: DataFrame, segments: int = 6, seed: int = 1) -> DataF
     model = []
     if moments["accounts"]:
         scaling = {name: (moments[f"{name}_mean"], moments[f"{name}_spread"]) for name in FEATURES}
-        points = features.selectExpr(f"array({', '.join(_scaled(name, *scaling[name]) for name in FEATURES)}) AS features")
+        scaled = F.array(*(_scaled(name, *scaling[name]) for name in FEATURES))
+        points = features.select(array_to_vector(scaled).alias("features"))
         centres = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters()
         model = [
             dict(zip(SEGMENT_MODEL.columns, (segment, name, *scaling[name], float(value)), strict=True))
@@ -52,13 +54,15 @@ def fit_segments(features: DataFrame, segments: int = 6, seed: int = 1) -> DataF
 
 def assign_segments(features: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``segment`` with the nearest mean. The accounts need not be those the model learned from."""
-    squares = defaultdict(list)
+    distances = defaultdict(float)
     # The model has one row per segment and feature.
     for row in model.collect():
-        squares[row.segment].append(f"pow({_scaled(row.feature, row.mean, row.spread)} - ({row.centre!r}D), 2)")
-    distances = ", ".join(f"struct({' + '.join(terms)} AS distance, {segment} AS segment)" for segment, terms in squares.items())
-    return features.withColumn("segment", F.expr(f"array_min(array({distances})).segment" if squares else "int(NULL)"))
+        distances[row.segment] += (_scaled(row.feature, row.mean, row.spread) - row.centre) ** 2
+    if not distances:
+        return features.withColumn("segment", F.lit(None).cast("int"))
+    choices = (F.struct(far.alias("distance"), F.lit(segment).alias("segment")) for segment, far in distances.items())
+    return features.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 
-def _scaled(feature: str, mean: float, spread: float) -> str:
-    return f"({feature} - ({mean!r}D)) / {spread!r}D" if spread > _NOISE else "0D"
+def _scaled(feature: str, mean: float, spread: float) -> Column:
+    return (F.col(feature) - mean) / spread if spread > _NOISE else F.lit(0.0)

@@ -74,8 +74,9 @@ def busy_accounts(postings: DataFrame, share: float = 0.001) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(account_rk, {tracked}) AS sketch"), F.expr("count(1) AS legs"))
+        # Spark cannot combine no sketches at all; with a grouping key, no postings give no group.
+        .groupBy(F.expr("legs > 0"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(legs) AS total_legs"))
-        .where("total_legs > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (account_rk, legs)", "total_legs")
         .where(F.col("legs") >= F.floor(F.col("total_legs") * share))
     )

@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.sql.types import DoubleType
 
-from daybook.sources.literals import literal_rows
 from daybook.sources.schema import Field, Table
 from daybook.sources.tables import BIGINT, INT, TEXT, TIMESTAMP
 from daybook.sources.warehouse import Warehouse
@@ -30,6 +29,9 @@ SEGMENT_MODEL = Table(
     key=("segment", "feature"),
 )
 
+# The weights of a logistic regression; the feature "intercept" is always 1.
+TYPE_MODEL = Table("models", "account_types", (Field("feature", TEXT), Field("weight", DOUBLE)), key=("feature",))
+
 MODEL_QUALITY = Table(
     "models",
     "held_out_error",
@@ -47,4 +49,4 @@ def report_quality(warehouse: Warehouse, model: str, cases: int, error: float |
     """Store and log a model's error on held-out cases, beside that of a naive baseline."""
     logger.info("%s: error %s on %d held-out cases, against %s for the baseline", model, error, cases, baseline_error)
     row = dict(zip(MODEL_QUALITY.columns, (model, datetime.now(), cases, error, baseline_error), strict=True))
-    warehouse.append(MODEL_QUALITY, literal_rows(warehouse.spark, [row], MODEL_QUALITY.schema()))
+    warehouse.append_values(MODEL_QUALITY, [row])

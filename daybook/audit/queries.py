@@ -16,7 +16,7 @@ from daybook.operators.merge import stacked
 from daybook.operators.runs import pair_runs
 from daybook.period import Period
 from daybook.plans.marts import backfill_turnover
-from daybook.plans.queries import closed_warehouse, warehouse_over, warehouse_with_day_rerun
+from daybook.plans.sandbox import closed_warehouse, warehouse_over, warehouse_with_day_rerun
 from daybook.sources import tables
 from daybook.sources.folders import read_table
 from daybook.sources.schema import Table

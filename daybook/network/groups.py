@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.network.edges import both_ways, transfers
 from daybook.operators.skew import Facts
-from daybook.sources.scratch import Staged, stage
+from daybook.sources.scratch import Staged, stage, stage_as_table
 
 
 def linked_groups(postings: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def component_labels(edges: Staged) -> DataFrame:
     """For each ``account_rk`` on an edge (``low``, ``high``), a ``label`` shared by exactly its component."""
     contractions = []
     while edges.rows or not contractions:
-        moves = stage(_choose_labels(edges.frame, seed=len(contractions)))
+        moves = stage_as_table(_choose_labels(edges.frame, seed=len(contractions)))
         contractions.append(moves)
         moved = _relabel(_relabel(edges.frame, "low", moves.frame, moves.rows), "high", moves.frame, moves.rows)
         between = moved.where("low <> high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")

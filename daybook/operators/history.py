@@ -15,7 +15,7 @@ from datetime import date
 from enum import Enum
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import ledger_of
@@ -211,7 +211,7 @@ class Lookup:
         # A version gives a span where it starts, and lets at most one older version resume where it ends.
         max_rows = 2 * shape.versions
         if shape.long_histories:
-            entities = ", ".join(map(str, shape.long_histories))
+            entities = ", ".join(map(repr, shape.long_histories))
 
             def block(column: str) -> str:
                 return f"IF({key} IN ({entities}), least({_block_number(column)}, {shape.last_block}), 0)"
@@ -247,20 +247,22 @@ class Lookup:
         key, versions = self.history.key, self.history.versions(period=self.period)
         if self.period and len(self.period) <= LONG_HISTORY:
             return _Shape(versions.count(), [])
-        block, size = _block_number("valid_from"), Observation()
-        longest = (
+        block = _block_number("valid_from")
+        # One row for all short histories together, then one for each of the longest.
+        sizes = (
             versions.groupBy(key)
             .agg(F.expr("count(1) AS versions"), F.expr(f"min({block}) AS first"), F.expr(f"max({block}) AS last"))
-            .observe(size, F.expr("coalesce(sum(versions), 0) AS versions"))
-            .where(f"versions > {LONG_HISTORY}")
-            .orderBy(F.desc("versions"))
+            .groupBy(F.expr(f"IF(versions > {LONG_HISTORY}, {key}, NULL) AS entity"))
+            .agg(F.expr("sum(versions) AS versions"), F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+            .orderBy(F.expr("entity IS NOT NULL"), F.desc("versions"))
             .take(MAX_INDEXED_ENTITIES)
         )
+        longest = [size for size in sizes if size["entity"] is not None]
         return _Shape(
-            size.get["versions"],
-            [entity[key] for entity in longest],
-            min((entity["first"] for entity in longest), default=0),
-            max((entity["last"] for entity in longest), default=0),
+            sum(size["versions"] for size in sizes) if len(sizes) < MAX_INDEXED_ENTITIES else versions.count(),
+            [size["entity"] for size in longest],
+            min((size["first"] for size in longest), default=0),
+            max((size["last"] for size in longest), default=0),
         )
 
 

@@ -14,8 +14,8 @@ from daybook.operators.balances import convert_snapshots, to_intervals
 from daybook.operators.history import Overlaps, account_history, currency_history
 from daybook.operators.legs import valued_legs
 from daybook.period import Period
+from daybook.plans.sandbox import warehouse_over
 from daybook.sources.tables import BALANCE_INTERVALS, SNAPSHOTS
-from daybook.sources.warehouse import Warehouse
 
 _ATTRIBUTES = ("account_number", "char_type", "currency_rk")
 
@@ -55,6 +55,6 @@ def account_days(spark: SparkSession, folder: str, period: Period = MONTH) -> Da
 
 def balance_intervals(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The balance mart, stored without loss as intervals of unchanged balance."""
-    warehouse = Warehouse.temporary(spark, folder)
+    warehouse = warehouse_over(spark, folder)
     warehouse.replace(BALANCE_INTERVALS, to_intervals(Books(spark, folder, period).balance_mart))
     return warehouse.read(BALANCE_INTERVALS)

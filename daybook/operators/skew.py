@@ -157,7 +157,7 @@ def _sliced_totals(
         F.struct(*(F.sum(name).over(earlier).cast(types[name]).alias(name) for name in totals)).alias("_carried"),
     ).where("_earlier > 0")
 
-    within = _window_totals(sliced, [*group, "_slice"], order, totals)
+    within = _window_totals(sliced.repartitionById(slices, "_slice"), [*group, "_slice"], order, totals)
     joined = within.join(F.broadcast(carried), F.struct(*group, "_slice") == F.col("_place"), "left")
     return joined.select(
         *frame.columns,

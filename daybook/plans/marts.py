@@ -89,12 +89,24 @@ def backfill(warehouse: Warehouse, period: Period, review: Callable[[DataFrame],
     The number of Spark jobs does not depend on the length of the range. If either calculation
     fails, neither mart changes. ``review`` sees the computed turnover and may raise to stop the run.
     """
+    _backfill(warehouse, period, review)
+
+
+def rebuild(warehouse: Warehouse, period: Period) -> None:
+    """The monthly run: open the period from the source snapshot of the day before, and backfill it."""
+    _backfill(warehouse, period, None, lambda: seed_balances(warehouse, period.eve, Overlaps.LATEST))
+
+
+def _backfill(
+    warehouse: Warehouse, period: Period, review: Callable[[DataFrame], None] | None, *meanwhile: Callable[[], object]
+) -> None:
     runs = _turnover_run(period), _balance_run(period)
     with logged(warehouse, *runs):
-        turnover, _ = side_by_side(
+        turnover, *_ = side_by_side(
             warehouse.spark,
             lambda: stage(_turnover(warehouse, period, Overlaps.LATEST)).frame,
             lambda: report_overlaps(warehouse, period),
+            *meanwhile,
         )
         if review:
             review(turnover)
@@ -102,12 +114,6 @@ def backfill(warehouse: Warehouse, period: Period, review: Callable[[DataFrame],
         _publish(warehouse, period, runs, turnover, each_day(steps.frame))
 
 
-def rebuild(warehouse: Warehouse, period: Period) -> None:
-    """The monthly run: open the period from the source snapshot of the day before, then backfill it."""
-    seed_balances(warehouse, period.eve, Overlaps.LATEST)
-    backfill(warehouse, period)
-
-
 def report_overlaps(warehouse: Warehouse, period: Period) -> int:
     """Store the account versions and rates that overlap an earlier one within the period, and warn."""
     histories = {ACCOUNTS: account_history(warehouse.read(ACCOUNTS)), RATES: currency_history(warehouse.read(RATES))}

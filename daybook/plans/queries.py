@@ -18,9 +18,15 @@ from daybook.operators.history import Overlaps
 from daybook.operators.merge import stacked
 from daybook.period import Period
 from daybook.plans import feeds, loading, marts, month_end, publishing, recovery, restatement, setup
+from daybook.plans.sandbox import (
+    MART_INPUTS,
+    TURNOVER_INPUTS,
+    closed_warehouse,
+    warehouse_over,
+    warehouse_with_day_rerun,
+)
 from daybook.sources.catalog import Catalog
 from daybook.sources.folders import read_table
-from daybook.sources.schema import Table
 from daybook.sources.scratch import new_folder
 from daybook.sources.tables import (
     ACCOUNT_FEED,
@@ -41,31 +47,6 @@ from daybook.sources.tables import (
 )
 from daybook.sources.warehouse import Warehouse
 
-TURNOVER_INPUTS = (POSTINGS, ACCOUNTS, RATES)
-MART_INPUTS = (*TURNOVER_INPUTS, SNAPSHOTS)
-
-
-def warehouse_over(
-    spark: SparkSession, folder: str, reads: tuple[Table, ...] = (), changes: tuple[Table, ...] = ()
-) -> Warehouse:
-    """A new warehouse that ``reads`` some of the folder's tables in place and copies those it ``changes``."""
-    warehouse = Warehouse.temporary(spark, folder, [table for table in reads if table not in changes])
-    setup.fill_empty_tables(warehouse, {table: read_table(spark, folder, table) for table in changes})
-    return warehouse
-
-
-def closed_warehouse(
-    spark: SparkSession,
-    folder: str,
-    period: Period = MONTH,
-    reads: tuple[Table, ...] = (),
-    changes: tuple[Table, ...] = (),
-) -> Warehouse:
-    """A new warehouse whose marts hold ``period`` and its opening balances."""
-    warehouse = warehouse_over(spark, folder, MART_INPUTS + reads, changes)
-    marts.rebuild(warehouse, period)
-    return warehouse
-
 
 def seed_opening_balances(spark: SparkSession, folder: str, day: date = MONTH.eve) -> DataFrame:
     """The first rows of the balance mart: one day's source snapshot, converted to roubles."""
@@ -122,14 +103,6 @@ def resume_stopped_backfill(
     return recovery.closed_day_totals(warehouse, period)
 
 
-def warehouse_with_day_rerun(spark: SparkSession, folder: str, day: date, period: Period) -> Warehouse:
-    """A closed period into which late postings were loaded, with just one day recomputed since."""
-    warehouse = closed_warehouse(spark, folder, period)
-    feeds.load_posting_feed(warehouse, read_table(spark, folder, POSTING_FEED))
-    marts.backfill(warehouse, Period.day(day))
-    return warehouse
-
-
 def rerun_closed_day(spark: SparkSession, folder: str, day: date = DAY, period: Period = MONTH) -> DataFrame:
     """The balance mart after one closed day was recomputed, twice, with its late postings."""
     warehouse = warehouse_with_day_rerun(spark, folder, day, period)

@@ -12,7 +12,6 @@ from daybook.functions.money import total
 from daybook.operators.merge import stacked
 from daybook.period import ONE_DAY, Period
 from daybook.plans.marts import backfill
-from daybook.sources.literals import literal_rows
 from daybook.sources.tables import BALANCES, CLOSED_DAYS, TURNOVER
 from daybook.sources.warehouse import Warehouse
 
@@ -42,8 +41,8 @@ def resume_backfill(warehouse: Warehouse, period: Period, sign_off: SignOff | No
     attempt = (last_attempt or 0) + 1
 
     def record(days: Iterable[date | None]) -> None:
-        rows = ({"from_date": period.first, "to_date": period.last, "on_date": day, "attempt": attempt} for day in days)
-        warehouse.append(CLOSED_DAYS, literal_rows(warehouse.spark, rows, CLOSED_DAYS.schema()))
+        shared = {"from_date": period.first, "to_date": period.last, "attempt": attempt}
+        warehouse.append_values(CLOSED_DAYS, [{**shared, "on_date": day} for day in days])
 
     def close(days: Period) -> None:
         try:

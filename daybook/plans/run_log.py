@@ -114,4 +114,4 @@ def _event(run: Run, event: str, message: str | None = None) -> dict[str, object
 
 def _append(warehouse: Warehouse, events: list[dict[str, object]]) -> None:
     rows = literal_rows(warehouse.spark, events, _EVENT_SCHEMA)
-    warehouse.append(RUN_LOG, rows.withColumns({"extra": event_text(), "created_at": F.localtimestamp()}))
+    warehouse.append(RUN_LOG, rows.withColumns({"extra": event_text(), "created_at": F.localtimestamp()}), len(events))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import Facts, running_totals
-from daybook.sources.scratch import new_folder, stage
+from daybook.sources.scratch import stage, stage_as_table
 
 # A file is named after its table, with an optional serial number: ft_posting_f_0007.csv.
 _TABLE_IN_FILE_NAME = r"([^/.]*?)(?:_[0-9]+)?(?:\.[^/]*)?\z"
@@ -27,9 +27,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
         "value AS line_text",
     ).withColumn("target_table", F.regexp_extract("file_name", _TABLE_IN_FILE_NAME, 1))
     # Writing fixes the positions, and Parquet lets each table's load skip the others' lines.
-    copy = new_folder(spark, "delivery")
-    positioned.write.parquet(copy)
-    lines = spark.read.schema(positioned.schema).parquet(copy)
+    lines = stage_as_table(positioned).frame
 
     block = ["file_name", "block"]
     sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -36,7 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed result, with the figures that were observed while it was written."""
+    """A stored intermediate result, with the figures that were observed while it was written."""
 
     frame: DataFrame
     rows: int
@@ -54,10 +55,30 @@ class Staged:
 
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
-    """Compute ``frame`` now and cut its lineage; ``metrics`` are aggregates taken in the same pass."""
+    """Compute ``frame`` now and checkpoint it; ``metrics`` are aggregates taken in the same pass."""
     shared_folder(frame.sparkSession)
+    return _staged(frame, metrics, lambda observed: observed.checkpoint())
+
+
+def stage_as_table(frame: DataFrame, **metrics: Column) -> Staged:
+    """Like ``stage``, but as Parquet, so that later scans can skip data and Spark knows its true size.
+
+    A checkpoint inherits the size estimate of its plan, and an iteration that joins such results to
+    each other multiplies those estimates until planning them takes longer than running them.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "table")
+
+    def store(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(folder)
+        return spark.read.schema(frame.schema).parquet(folder)
+
+    return _staged(frame, metrics, store)
+
+
+def _staged(frame: DataFrame, metrics: dict[str, Column], store: Callable[[DataFrame], DataFrame]) -> Staged:
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = frame.observe(observation, F.expr("count(1) AS staged_rows"), *named).checkpoint()
+    stored = store(frame.observe(observation, F.expr("count(1) AS staged_rows"), *named))
     observed = dict(observation.get)
     return Staged(stored, observed.pop("staged_rows"), observed)

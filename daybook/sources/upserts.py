@@ -29,7 +29,7 @@ def append_new(warehouse: Warehouse, table: Table, offered: Staged, key: Sequenc
     stored = warehouse.read(table, offered.metrics["partitions"], lineage=True)
     # Picking out the repeats first keeps a large table out of the shuffle when little is offered.
     repeats = stored.select(key).join(offered.join_side.select(key), key, "left_semi")
-    return warehouse.append(table, offered.frame.join(repeats, key, "left_anti"))
+    return warehouse.append(table, offered.frame.join(repeats, key, "left_anti"), offered.rows)
 
 
 def upsert(warehouse: Warehouse, table: Table, changes: Staged, keep: Column | None = None) -> None:

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.period import Period
-from daybook.sources import folders, scratch
+from daybook.sources import folders
 from daybook.sources.catalog import Catalog
+from daybook.sources.literals import literal_rows
 from daybook.sources.schema import Table
 
+_FEW_ROWS = 1000
+
 
 @dataclass(frozen=True)
 class Written:
@@ -54,12 +57,6 @@ class Warehouse:
         self.catalog = catalog
         self._write_locks: dict[Table, threading.Lock] = defaultdict(threading.Lock)
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, folder: str, external: Iterable[Table] = ()) -> Warehouse:
-        """An empty warehouse in the shared folder that reads the ``external`` tables from ``folder``."""
-        given = {table: folders.read_table(spark, folder, table) for table in external}
-        return cls(spark, scratch.new_folder(spark, "warehouse"), given)
-
     def reading(self, table: Table, rows: DataFrame) -> Warehouse:
         """The same warehouse, with ``rows`` standing in for one table."""
         return Warehouse(self.spark, self.root, {**self.external, table: rows}, self.catalog)
@@ -103,9 +100,14 @@ class Warehouse:
             return self.read(table, lineage=lineage).where(period.covers(table.partitioning.name))
         return self.read(table, partitions=period, lineage=lineage)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows and return their number."""
-        return self._write(table, _as_stored(rows, table), "append").rows
+    def append(self, table: Table, rows: DataFrame, max_rows: int | None = None) -> int:
+        """Add rows and return their number. Knowing ``max_rows`` spares a handful of rows the shuffle."""
+        few = max_rows is not None and max_rows <= _FEW_ROWS
+        return self._write(table, _as_stored(rows, table), "append", few).rows
+
+    def append_values(self, table: Table, rows: Sequence[Mapping[str, object]]) -> int:
+        """Add rows that the job holds as Python values."""
+        return self.append(table, literal_rows(self.spark, rows, table.schema()), len(rows))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> int:
         """Make ``rows`` the content of these partitions, or of the whole table; return their number.
@@ -127,15 +129,15 @@ class Warehouse:
             self.catalog.announce(table, emptied)
         return written.rows
 
-    def _write(self, table: Table, stored: DataFrame, mode: str) -> Written:
+    def _write(self, table: Table, stored: DataFrame, mode: str, few: bool = False) -> Written:
         if table in self.external:
             raise ValueError(f"{table} is external and cannot be written")
         partition = table.partitioning.name
         observation = Observation()
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
+        arranged = stored.coalesce(1) if few else stored.hint("rebalance", partition)
         writer = (
-            stored.hint("rebalance", partition)
-            .observe(observation, F.expr("count(1) AS rows"), partitions_of(table).alias("partitions"))
+            arranged.observe(observation, F.expr("count(1) AS rows"), partitions_of(table).alias("partitions"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.defaults import MONTH
 from daybook.period import Period
-from daybook.plans.queries import closed_warehouse, warehouse_over
+from daybook.plans.sandbox import closed_warehouse, warehouse_over
 from daybook.sources.folders import read_table
 from daybook.sources.tables import (
     ACCOUNT_FEED,
