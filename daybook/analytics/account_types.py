@@ -85,4 +85,5 @@ def held_out_error(predictions: DataFrame) -> tuple[int, float | None, float | N
         f"avg(IF({test}, {truth}, NULL)) AS actual",
         f"avg(IF(split = '{TRAIN}', {truth}, NULL)) AS guess",
     )
-    return tuple(figures.selectExpr("cases", "error", "actual * pow(1 - guess, 2) + (1 - actual) * pow(guess, 2)").first())
+    baseline = "actual * pow(1 - guess, 2) + (1 - actual) * pow(guess, 2)"
+    return tuple(figures.selectExpr("cases", "error", baseline).first())

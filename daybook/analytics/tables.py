@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 
 from pyspark.sql.types import DoubleType
 
+from daybook.plans.run_log import now
 from daybook.sources.schema import Field, Table
 from daybook.sources.tables import BIGINT, INT, TEXT, TIMESTAMP
 from daybook.sources.warehouse import Warehouse
@@ -45,8 +45,10 @@ MODEL_QUALITY = Table(
 )
 
 
-def report_quality(warehouse: Warehouse, model: str, cases: int, error: float | None, baseline_error: float | None) -> None:
+def report_quality(
+    warehouse: Warehouse, model: str, cases: int, error: float | None, baseline_error: float | None
+) -> None:
     """Store and log a model's error on held-out cases, beside that of a naive baseline."""
     logger.info("%s: error %s on %d held-out cases, against %s for the baseline", model, error, cases, baseline_error)
-    row = dict(zip(MODEL_QUALITY.columns, (model, datetime.now(), cases, error, baseline_error), strict=True))
+    row = dict(zip(MODEL_QUALITY.columns, (model, now(), cases, error, baseline_error), strict=True))
     warehouse.append_values(MODEL_QUALITY, [row])

@@ -11,7 +11,7 @@ from daybook import settings
 from daybook.functions.accounts import balance_change
 from daybook.functions.money import TOTAL, as_money, or_zero, total
 from daybook.operators.history import account_history
-from daybook.operators.legs import DEBIT, split_legs, valued_postings
+from daybook.operators.legs import signed_amount, split_legs, valued_postings
 from daybook.operators.merge import stacked
 from daybook.operators.skew import running_totals
 from daybook.sources.tables import POSTINGS
@@ -45,11 +45,11 @@ def unbalanced(
     two, where the rouble values may differ by ``allowed_gap`` of the larger.
     """
     difference = F.expr("debet_amount_rub - credit_amount_rub")
-    larger = F.expr("greatest(abs(debet_amount_rub), abs(credit_amount_rub))")
+    too_wide = F.abs(difference) > F.expr("greatest(abs(debet_amount_rub), abs(credit_amount_rub))") * allowed_gap
     reason = (
         F.when(F.expr("credit_amount IS NULL OR debet_amount IS NULL"), "missing_amount")
         .when(F.expr("credit_currency_rk = debet_currency_rk AND credit_amount <> debet_amount"), "unequal")
-        .when(F.expr("credit_currency_rk <> debet_currency_rk") & (F.abs(difference) > larger * allowed_gap), "rate_gap")
+        .when(F.expr("credit_currency_rk <> debet_currency_rk") & too_wide, "rate_gap")
     )
     return (
         valued_postings(postings, accounts, rates)
@@ -85,7 +85,8 @@ def reversal_pairs(postings: DataFrame) -> DataFrame:
     mirrored = ["credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
     forward = "debet_account_rk < credit_account_rk"
     daily = (
-        postings.where("debet_account_rk <> credit_account_rk AND debet_amount IS NOT NULL AND credit_amount IS NOT NULL")
+        postings.where("debet_account_rk <> credit_account_rk")
+        .where("debet_amount IS NOT NULL AND credit_amount IS NOT NULL")
         .selectExpr(
             "oper_date",
             f"{forward} AS forward",
@@ -148,6 +149,11 @@ def sample_by_value(
     Postings of positive value are laid end to end in a fixed order; ``hits`` counts the multiples
     of the interval that fall within each.
     """
+
+    def multiples(amount: str) -> str:
+        # Dividing decimals is slow, so it is left to totals that outgrow a bigint.
+        return f"coalesce(try_cast({amount} AS bigint) DIV {interval:d}, ({amount}) DIV {interval:d})"
+
     population = (
         valued_postings(postings, accounts, rates, sides=("debet",))
         .selectExpr(*POSTINGS.columns, "debet_amount_rub AS value_rub")
@@ -155,11 +161,11 @@ def sample_by_value(
     )
     order = ["oper_date", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
     return (
-        running_totals(population, [], order, running=F.col("value_rub"))
+        running_totals(population, [], order, {"running": F.col("value_rub")})
         .selectExpr(
             *population.columns,
             "CAST(running AS decimal(38,8)) AS running_rub",
-            f"running DIV {interval:d} - (running - value_rub) DIV {interval:d} AS hits",
+            f"{multiples('running')} - {multiples('running - value_rub')} AS hits",
         )
         .where("hits > 0")
     )
@@ -171,8 +177,8 @@ def reconcile_snapshots(snapshots: DataFrame, postings: DataFrame, accounts: Dat
     The movement between two snapshots is the difference of a running sum over the account's daily
     totals, so no posting is matched against date ranges.
     """
-    net = F.when(F.col("side") == DEBIT, F.col("amount")).otherwise(-F.col("amount"))
-    moves = split_legs(postings).groupBy("account_rk", F.col("oper_date").alias("on_date")).agg(F.sum(net).alias("net"))
+    net = F.sum(signed_amount()).alias("net")
+    moves = split_legs(postings).groupBy("account_rk", F.col("oper_date").alias("on_date")).agg(net)
     reports = snapshots.select("account_rk", "on_date", F.col("balance_out").alias("reported"))
     events = stacked([moves.withColumn("is_snapshot", F.lit(False)), reports.withColumn("is_snapshot", F.lit(True))])
 

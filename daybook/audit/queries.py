@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.audit import dimensions, marts, postings, runs
 from daybook.books import Books
 from daybook.defaults import DAY, MONTH
-from daybook.operators.constraints import violations
+from daybook.operators.constraints import violation_counts, violations
 from daybook.operators.history import History, Overlaps, account_history, chart_history, currency_history
 from daybook.operators.merge import stacked
 from daybook.operators.runs import pair_runs
@@ -38,6 +38,12 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def detail_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of the detail tables and the run log break each of their constraints."""
+    checked = (*tables.DETAIL_TABLES, tables.RUN_LOG)
+    return stacked(violation_counts(read_table(spark, folder, table), table) for table in checked)
+
+
 def _histories(books: Books) -> dict[Table, History]:
     return {
         tables.ACCOUNTS: account_history(books.accounts),

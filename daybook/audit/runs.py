@@ -49,7 +49,7 @@ def summarise_runs(runs: DataFrame) -> DataFrame:
         )
     )
     timed = histogram.where("seconds IS NOT NULL").select("run_group", "seconds", "runs")
-    ranked = running_totals(timed, ["run_group"], ["seconds"], last_place=F.col("runs"))
+    ranked = running_totals(timed, ["run_group"], ["seconds"], {"last_place": F.col("runs")})
     holds_middle = F.expr("middle > last_place - runs AND middle <= last_place")
     medians = (
         Facts(ranked, ["run_group"])
@@ -128,5 +128,5 @@ def tidy_events(runs: DataFrame) -> DataFrame:
 def numbered_steps(log: DataFrame) -> DataFrame:
     """The log's events, each with the ``step`` of its run: 1 for the first run started, and so on."""
     run = ["started_at", "process"]
-    steps = running_totals(log.select(run).distinct(), [], run, step=F.lit(1))
+    steps = running_totals(log.select(run).distinct(), [], run, {"step": F.lit(1)})
     return log.join(steps, run).select(F.col("step").cast("int"), *log.columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook import defaults
 from daybook.operators import balances, turnover
+from daybook.operators.history import each_day
 from daybook.period import Period
 from daybook.sources import tables
 from daybook.sources.folders import read_table
@@ -66,7 +67,12 @@ class Books:
         """The balances of the period's last day."""
         return balances.closing_balances(self.opening, self.turnover, self.accounts, self.period)
 
+    @cached_property
+    def steps(self) -> DataFrame:
+        """The opening balances and those of the period, as steps that last until something happens."""
+        return balances.balance_steps(self.opening, self.turnover, self.accounts, self.period, with_opening=True)
+
     @cached_property
     def balance_mart(self) -> DataFrame:
         """The opening balances followed by those of the period's days."""
-        return self.opening.unionByName(self.balances)
+        return each_day(self.steps)

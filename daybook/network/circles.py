@@ -27,11 +27,12 @@ def circles(postings: DataFrame) -> DataFrame:
         .agg(F.expr("count(1) AS degree"), F.expr("count_if(outgoing) AS paying"))
         .where("paying > 0 AND paying < degree")
     )
+    relayed = moves
     for end in ("payer", "payee"):
         degrees = relays.frame.selectExpr(*_SUM, f"account_rk AS {end}", f"degree AS {end}_degree")
-        moves = Facts(moves, [*_SUM, end]).join(degrees, relays.rows, "inner")
+        relayed = Facts(relayed, [*_SUM, end], source=moves).join(degrees, relays.rows, "inner")
     uphill = F.expr("(payer_degree, payer) < (payee_degree, payee) AS uphill")
-    edges = stage(moves.groupBy(*_SUM, "payer", "payee", uphill).count())
+    edges = stage(relayed.groupBy(*_SUM, "payer", "payee", uphill).count())
 
     arriving = edges.frame.where("NOT uphill").selectExpr(*_SUM, "payer AS a", "payee AS b", "count AS a_to_b")
     leaving = edges.frame.where("uphill").selectExpr(*_SUM, "payer AS b", "payee AS c", "count AS b_to_c")

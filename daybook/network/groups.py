@@ -27,7 +27,9 @@ def linked_groups(postings: DataFrame) -> DataFrame:
     )
     accounts = both_ways(links.frame, "low", "high").groupBy("account_rk").agg(F.count("*").alias("links"))
     members = stage(accounts.join(component_labels(links), "account_rk")).frame
-    groups = stage(members.groupBy("label").agg(F.min("account_rk").alias("group_rk"), F.count("*").alias("group_size")))
+    groups = stage(
+        members.groupBy("label").agg(F.min("account_rk").alias("group_rk"), F.count("*").alias("group_size"))
+    )
     described = Facts(members, ["label"]).join(groups.frame, groups.rows, "inner")
     return described.select("account_rk", "group_rk", "group_size", "links")
 
@@ -38,7 +40,7 @@ def component_labels(edges: Staged) -> DataFrame:
     while edges.rows or not contractions:
         moves = stage_as_table(_choose_labels(edges.frame, seed=len(contractions)))
         contractions.append(moves)
-        moved = _relabel(_relabel(edges.frame, "low", moves.frame, moves.rows), "high", moves.frame, moves.rows)
+        moved = _relabel(edges.frame, ["low", "high"], moves.frame, moves.rows)
         between = moved.where("low <> high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
         edges = stage(between.distinct())
 
@@ -46,7 +48,7 @@ def component_labels(edges: Staged) -> DataFrame:
     last = contractions.pop()
     labels, rows = last.frame, last.rows
     for moves in reversed(contractions):
-        labels, rows = _relabel(moves.frame, "label", labels, rows), moves.rows
+        labels, rows = _relabel(moves.frame, ["label"], labels, rows), moves.rows
     return labels
 
 
@@ -58,8 +60,11 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     return both_ways(edges, "low", "high").groupBy("account_rk").agg(label.alias("label"))
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame, max_rows: int) -> DataFrame:
-    """Replace the nodes in a column by their labels. A node without one has no edges left and stays."""
-    lookup = labels.selectExpr(f"account_rk AS {column}", "label AS new_label")
-    joined = Facts(frame, [column]).join(lookup, max_rows)
-    return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+def _relabel(frame: DataFrame, columns: list[str], labels: DataFrame, max_rows: int) -> DataFrame:
+    """Replace the nodes in these columns by their labels. A node without one has no edges left and stays."""
+    relabelled = frame
+    for column in columns:
+        lookup = labels.selectExpr(f"account_rk AS {column}", "label AS new_label")
+        joined = Facts(relabelled, [column], source=frame).join(lookup, max_rows)
+        relabelled = joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+    return relabelled

@@ -59,9 +59,9 @@ def _advanced(edges: DataFrame, state: Staged, step: int) -> Staged:
     """The state after the accounts that have just improved took one more step."""
     frontier = state.frame.where("improved").selectExpr("account_rk AS payer", "reached")
     taken = Facts(edges, ["payer"]).join(frontier, state.metrics["improved"], "inner", where=F.expr("day >= reached"))
-    offers = taken.selectExpr("payee AS account_rk", "int(NULL) AS reached", f"{step} AS fewest_steps", "day AS offered")
+    offers = taken.selectExpr("payee AS account_rk", "day AS offered", f"{step} AS fewest_steps")
     merged = (
-        offers.union(state.frame.selectExpr("account_rk", "reached", "fewest_steps", "int(NULL)"))
+        stacked([offers, state.frame])
         .groupBy("account_rk")
         .agg(
             F.expr("least(min(reached), min(offered)) AS reached"),

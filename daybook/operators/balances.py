@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from daybook.functions.accounts import balance_change, is_typed
 from daybook.functions.money import as_money, in_roubles, or_zero, rate_or_par
 from daybook.operators.history import Overlaps, account_history, currency_history, each_day, merge_adjacent
+from daybook.operators.merge import stacked
 from daybook.period import Period
 from daybook.sources.tables import BALANCES
 
 # Column suffixes of the two currencies in which every amount is kept.
 CURRENCY_SUFFIXES = ("", "_rub")
 
-# What can happen to an account on a day, in the order in which it takes effect.
-_SPAN_STARTS, _OPENING, _TURNOVER = 0, 1, 2
+# What can happen to an account, in the order in which it takes effect.
+_OPENING, _SPAN_STARTS, _TURNOVER = 0, 1, 2
 
 
 def net_debit(suffix: str = "") -> Column:
@@ -82,13 +83,16 @@ def roll_forward(previous: DataFrame, turnover: DataFrame, accounts: DataFrame,
     )
 
 
-def daily_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+def daily_balances(
+    opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period, with_opening: bool = False
+) -> DataFrame:
     """The balance of every account on every day of a period on which it has a version in force.
 
-    ``opening`` holds the balances of the day before the period. One plan covers a period of any
-    length, and the days are filled in only after the last shuffle.
+    ``opening`` holds the balances of the day before the period; ``with_opening`` returns them too.
+    One plan covers a period of any length. The days are filled in after the last shuffle, and the
+    rows stay partitioned by account, so a window or grouping by account needs no further one.
     """
-    return each_day(balance_steps(opening, turnover, accounts, period))
+    return each_day(balance_steps(opening, turnover, accounts, period, with_opening))
 
 
 def closing_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
@@ -97,88 +101,89 @@ def closing_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     return last_steps.withColumnRenamed("valid_to", "on_date").select(BALANCES.columns)
 
 
-def balance_steps(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+def balance_steps(
+    opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period, with_opening: bool = False
+) -> DataFrame:
     """Balances as steps: each holds from ``valid_from`` to ``valid_to``, until something happens.
 
     The recurrence is a running sum that restarts wherever the chain of days breaks. The sum runs
-    over events (a version takes force, the opening balance, a day's turnover), so idle days cost
-    nothing and an account has at most three rows per day, however busy it is. The job fails if the
-    opening balances or the turnover repeat an account-day, since a sum would hide the repeat.
+    over events, so idle days cost nothing and an account has at most two rows per day, however busy
+    it is. The job fails if the opening balances or the turnover repeat an account-day, since a sum
+    would hide the repeat.
     """
-    spans = _spans_with_chains(accounts, period).selectExpr(
-        "account_rk",
-        "valid_from AS day",
-        f"{_SPAN_STARTS} AS kind",
-        "struct(valid_to, char_type, chain) AS span",
-    )
-    opened = opening.where(F.col("on_date") == period.eve).selectExpr(
-        "account_rk",
-        "on_date + 1 AS day",
-        f"{_OPENING} AS kind",
-        *(f"balance_out{suffix} AS amount{suffix}" for suffix in CURRENCY_SUFFIXES),
-    )
-    moved = turnover.where(period.covers("on_date")).select(
-        "account_rk",
-        F.col("on_date").alias("day"),
-        F.lit(_TURNOVER).alias("kind"),
-        *(net_debit(suffix).alias(f"amount{suffix}") for suffix in CURRENCY_SUFFIXES),
-    )
-
-    in_order = Window.partitionBy("account_rk").orderBy("day", "kind")
-    events = (
-        spans.unionByName(opened.unionByName(moved), allowMissingColumns=True)
-        .withColumns(
-            {
-                "span": F.last("span", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-                "previous_day": F.lag("day").over(in_order),
-                "previous_kind": F.lag("kind").over(in_order),
-                "next_day": F.lead("day").over(in_order),
-            }
+    in_order = "PARTITION BY account_rk ORDER BY day, kind"
+    repeat = """
+        raise_error(concat('account ', account_rk, ' has several balance or turnover rows for ', day,
+                           '; store that day again with one row per account'))
+    """
+    in_force = (
+        _events(opening, turnover, accounts, period)
+        .selectExpr(
+            "*",
+            f"last(new_span) IGNORE NULLS OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS span",
+            f"lead(day) OVER ({in_order}) AS next_day",
+            f"lead(kind) OVER ({in_order}) AS next_kind",
         )
-        .where(_refuse_repeats(F.expr("day <= span.valid_to")))
+        .where(f"IF(next_day = day AND next_kind = kind, {repeat}, day <= span.valid_to)")
     )
 
-    def change(suffix: str) -> Column:
+    is_opening = F.col("kind") == _OPENING
+    chain = Window.partitionBy("account_rk", "span.chain").orderBy("day", "kind")
+    chain_so_far = chain.rowsBetween(Window.unboundedPreceding, 0)
+
+    def running_sum(suffix: str) -> Column:
         amount = F.col(f"amount{suffix}")
-        return F.when(F.col("kind") == _TURNOVER, balance_change(amount, "span.char_type")).otherwise(amount)
+        return F.sum(F.when(is_opening, amount).otherwise(balance_change(amount, "span.char_type"))).over(chain_so_far)
 
-    chain_so_far = (
-        Window.partitionBy("account_rk", "span.chain").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        events.withColumns({f"sum{suffix}": F.sum(change(suffix)).over(chain_so_far) for suffix in CURRENCY_SUFFIXES})
-        .where("next_day IS DISTINCT FROM day")
-        .select(
-            "account_rk",
-            F.expr("day AS valid_from"),
-            F.expr("least(span.valid_to, next_day - 1) AS valid_to"),
-            *(
-                F.when(is_typed("span.char_type"), as_money(or_zero(f"sum{suffix}"))).alias(f"balance_out{suffix}")
-                for suffix in CURRENCY_SUFFIXES
-            ),
-        )
+    def balance(suffix: str) -> Column:
+        summed = F.col(f"sum{suffix}")
+        return as_money(F.when(is_opening, summed).when(is_typed("span.char_type"), or_zero(summed)))
+
+    steps = in_force.withColumns({f"sum{suffix}": running_sum(suffix) for suffix in CURRENCY_SUFFIXES})
+    last_of_day = steps.where("next_day IS DISTINCT FROM day")
+    return (last_of_day if with_opening else last_of_day.where(~is_opening)).select(
+        "account_rk",
+        F.expr("day AS valid_from"),
+        F.expr("least(span.valid_to, next_day - 1) AS valid_to"),
+        *(balance(suffix).alias(f"balance_out{suffix}") for suffix in CURRENCY_SUFFIXES),
     )
 
 
-def _spans_with_chains(accounts: DataFrame, period: Period) -> DataFrame:
-    """The accounts' spans, each with the first day of the unbroken ``chain`` of balances it is in."""
-    in_order = Window.partitionBy("account_rk").orderBy("valid_from")
+def _events(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+    """Everything that changes a balance or how it is kept.
+
+    A span of days with one version in force belongs to a ``chain`` of days on which each balance
+    builds on the one before; the chain is named by its first day. The opening balance is a span of
+    one day, in the chain that begins with the period.
+    """
+    by_start = "OVER (PARTITION BY account_rk ORDER BY valid_from)"
     spans = (
         account_history(accounts)
         .spans("char_type", period=period)
-        .withColumns({"previous_end": F.lag("valid_to").over(in_order), "previous_type": F.lag("char_type").over(in_order)})
+        .withColumn("typed", is_typed())
+        .selectExpr("*", f"lag(valid_to) {by_start} + 1 = valid_from AND lag(typed) {by_start} AS carries_on")
+        .selectExpr("*", f"max(IF(carries_on, NULL, valid_from)) {by_start} AS chain")
+        .selectExpr(
+            "account_rk",
+            "valid_from AS day",
+            f"{_SPAN_STARTS} AS kind",
+            "struct(valid_to, char_type, chain) AS new_span",
+        )
     )
-    carries_on = F.expr("previous_end + 1 = valid_from") & is_typed("previous_type")
-    restart = F.when(carries_on, None).otherwise(F.col("valid_from"))
-    return spans.withColumn("chain", F.max(restart).over(in_order))
-
-
-def _refuse_repeats(keep: Column) -> Column:
-    message = """
-        concat('account ', account_rk, ' has several opening or turnover rows for ', day,
-               '; store them again with one row per account and day')
-    """
-    return F.when(F.expr("previous_day = day AND previous_kind = kind"), F.raise_error(F.expr(message))).otherwise(keep)
+    opened = opening.where(F.col("on_date") == period.eve).selectExpr(
+        "account_rk",
+        "on_date AS day",
+        f"{_OPENING} AS kind",
+        "struct(on_date AS valid_to, string(NULL) AS char_type, on_date + 1 AS chain) AS new_span",
+        *(f"balance_out{suffix} AS amount{suffix}" for suffix in CURRENCY_SUFFIXES),
+    )
+    moved = turnover.where(period.covers("on_date")).select(
+        "account_rk",
+        F.expr("on_date AS day"),
+        F.expr(f"{_TURNOVER} AS kind"),
+        *(net_debit(suffix).alias(f"amount{suffix}") for suffix in CURRENCY_SUFFIXES),
+    )
+    return stacked([spans, opened, moved])
 
 
 def with_previous_day(balances: DataFrame) -> DataFrame:
@@ -195,8 +200,12 @@ def with_previous_day(balances: DataFrame) -> DataFrame:
 
 def to_intervals(balances: DataFrame) -> DataFrame:
     """The balance mart as runs of days with an unchanged balance; ``from_intervals`` undoes it."""
-    days = balances.withColumns({"valid_from": F.col("on_date"), "valid_to": F.col("on_date")})
-    runs = merge_adjacent(days, "account_rk", *BALANCES.values)
+    return merge_steps(balances.withColumns({"valid_from": F.col("on_date"), "valid_to": F.col("on_date")}))
+
+
+def merge_steps(steps: DataFrame) -> DataFrame:
+    """The same intervals straight from ``balance_steps``, without filling in the days first."""
+    runs = merge_adjacent(steps, "account_rk", *BALANCES.values)
     return runs.withColumnsRenamed({"valid_from": "from_date", "valid_to": "to_date"})
 
 

@@ -58,3 +58,21 @@ def violations(records: DataFrame, table: Table, record_id: str) -> DataFrame:
         sharing = Facts(keyed, table.key).join(repeated.frame, repeated.rows, "left_semi")
         found = found.union(sharing.select(record_id, F.lit("duplicate_key"), F.lit(table.key[0])))
     return found.distinct()
+
+
+def violation_counts(rows: DataFrame, table: Table) -> DataFrame:
+    """For every constraint of a table, how many of its rows break it. One scan checks them all."""
+    rules = row_rules(table)
+    counts = {rule: f"broken_{at}" for at, rule in enumerate(rules)}
+    partial = rows.groupBy(*table.key).agg(
+        F.expr("count(1) AS rows"), *(F.expr(f"count_if({rules[rule]}) AS {name}") for rule, name in counts.items())
+    )
+    if table.key:
+        complete = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
+        counts["duplicate_key", table.key[0]] = f"IF(rows > 1 AND {complete}, rows, 0)"
+    findings = ", ".join(
+        f"struct('{rule}' AS rule, '{column}' AS column_name, coalesce(sum({count}), 0) AS violating_rows)"
+        for (rule, column), count in counts.items()
+    )
+    summed = partial.selectExpr(f"array({findings}) AS findings", "coalesce(sum(rows), 0) AS checked_rows")
+    return summed.selectExpr(f"'{table.name}' AS table_name", "inline(findings)", "checked_rows")

@@ -184,6 +184,11 @@ class _Shape:
     first_block: int = 0
     last_block: int = 0
 
+    def block(self, key: str, day: str) -> str:
+        """SQL for the second join key: a day's block, up to the last one, or 0 for a short history."""
+        entities = ", ".join(map(repr, self.long_histories))
+        return f"IF({key} IN ({entities}), least({_block_number(day)}, {self.last_block}), 0)"
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -201,28 +206,28 @@ class Lookup:
         joined = facts.join(self._intervals("_entity"), matches, "left")
         return joined.drop("_entity", "_valid_from", "_valid_to")
 
-    def join(self, facts: DataFrame, day: str, key: str | None = None, prefix: str = "") -> DataFrame:
+    def join(
+        self, facts: DataFrame, day: str, key: str | None = None, prefix: str = "", source: DataFrame | None = None
+    ) -> DataFrame:
         """For any facts; ``key`` names their entity column and ``prefix`` goes before the new columns.
 
-        Measures the dimension first, to choose between a broadcast and a salted shuffle.
+        Measures the dimension first, to choose between a broadcast and a salted shuffle; for that
+        choice and for ``source``, see ``Facts``.
         """
         key = key or self.history.key
         shape, intervals, keys = self._shape, self._intervals(key, prefix), [key]
+        source = facts if source is None else source
         # A version gives a span where it starts, and lets at most one older version resume where it ends.
         max_rows = 2 * shape.versions
         if shape.long_histories:
-            entities = ", ".join(map(repr, shape.long_histories))
-
-            def block(column: str) -> str:
-                return f"IF({key} IN ({entities}), least({_block_number(column)}, {shape.last_block}), 0)"
-
-            blocks = f"explode(sequence({block('_valid_from')}, {block('_valid_to')}))"
+            blocks = f"explode(sequence({shape.block(key, '_valid_from')}, {shape.block(key, '_valid_to')}))"
             intervals = intervals.withColumn("_block", F.expr(blocks))
-            facts = facts.withColumn("_block", F.expr(block(day)))
+            facts, source = (rows.withColumn("_block", F.expr(shape.block(key, day))) for rows in (facts, source))
             keys.append("_block")
             max_rows += self._block_copies(shape)
         valid = F.expr(f"{day} BETWEEN _valid_from AND _valid_to")
-        return Facts(facts, keys).join(intervals, max_rows, where=valid).drop("_block", "_valid_from", "_valid_to")
+        joined = Facts(facts, keys, source).join(intervals, max_rows, where=valid)
+        return joined.drop("_block", "_valid_from", "_valid_to")
 
     def _block_copies(self, shape: _Shape) -> int:
         """At most how many rows the index adds. Disjoint spans share out an entity's blocks."""

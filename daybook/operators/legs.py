@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from daybook.functions.money import in_roubles, rate_or_par
 from daybook.operators.history import account_history, currency_history
@@ -28,6 +29,11 @@ def split_legs(postings: DataFrame, *carried: str) -> DataFrame:
     return postings.selectExpr("oper_date", legs, *carried)
 
 
+def signed_amount() -> Column:
+    """A leg's amount, positive for a debit and negative for a credit."""
+    return F.expr(f"IF(side = '{DEBIT}', amount, -amount)")
+
+
 def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every leg with the ledger, currency and rate in force on its booking day, and its rouble value."""
     legs = account_history(accounts).lookup("ledger_account", "currency_rk").join(split_legs(postings), "oper_date")
@@ -60,8 +66,9 @@ def valued_postings(
         postings = postings.where(period.covers("oper_date"))
     account = account_history(accounts).lookup("ledger_account", "currency_rk", period=period)
     rate = currency_history(rates).lookup("reduced_cource", period=period)
+    valued = postings
     for side in sides:
-        postings = account.join(postings, "oper_date", key=f"{side}_account_rk", prefix=f"{side}_")
-        postings = rate.join(postings, "oper_date", key=f"{side}_currency_rk")
-        postings = postings.withColumn(f"{side}_amount_rub", in_roubles(f"{side}_amount")).drop("reduced_cource")
-    return postings
+        valued = account.join(valued, "oper_date", key=f"{side}_account_rk", prefix=f"{side}_", source=postings)
+        valued = rate.join(valued, "oper_date", key=f"{side}_currency_rk")
+        valued = valued.withColumn(f"{side}_amount_rub", in_roubles(f"{side}_amount")).drop("reduced_cource")
+    return valued

@@ -29,18 +29,19 @@ class HotKeys:
     tasks_for_all: int
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(frame: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys | None:
     """Find the keys that would fill more than half of an average shuffle partition, if any.
 
     There can be at most twice as many as there are partitions, so their hashes fit in the plan.
+    If the rows have been counted per key already, ``weight`` names the column with the counts.
     """
-    spark = frame.sparkSession
-    rows = frame.count()
+    spark, size = frame.sparkSession, F.expr(f"sum({weight}) AS size")
+    rows = frame.agg(size).first()["size"] or 0
     task_rows = max(settings.hot_key_rows(spark), rows // (2 * settings.shuffle_partitions(spark)))
     if rows <= task_rows:
         return None
     key_hash = F.xxhash64(*keys)
-    sizes = dict(frame.groupBy(key_hash).count().where(F.col("count") > task_rows).collect())
+    sizes = dict(frame.groupBy(key_hash).agg(size).where(F.col("size") > task_rows).collect())
     if not sizes:
         return None
     return HotKeys(
@@ -56,11 +57,15 @@ class Facts:
     A lookup whose size is known to be small is broadcast, and the facts do not move. Otherwise
     both are shuffled, with the hot keys salted: their facts are dealt out over several tasks,
     each of which gets a copy of the matching lookup rows.
+
+    Finding the hot keys takes a pass over the facts. In a chain of joins, give the facts as they
+    were before it as ``source``, so that this pass does not repeat the earlier joins.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, frame: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> None:
         self.frame = frame
         self.keys = list(keys)
+        self.source = frame if source is None else source
 
     def join(self, lookup: DataFrame, max_rows: int, how: str = "left", where: Column | None = None) -> DataFrame:
         """Join on equal keys and ``where``. ``max_rows`` is an upper bound on the lookup's size."""
@@ -80,7 +85,7 @@ class Facts:
 
     @cached_property
     def _hot(self) -> HotKeys | None:
-        return find_hot_keys(self.frame, self.keys)
+        return find_hot_keys(self.source, self.keys)
 
     @property
     def _shuffle_keys(self) -> list[str]:
@@ -115,16 +120,23 @@ class ResidentFacts(Facts):
         return placed.sortWithinPartitions(*self._shuffle_keys).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def running_totals(frame: DataFrame, group: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+def running_totals(
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: dict[str, Column],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Add the running sums named in ``totals``, within each ``group`` in ascending ``order``.
 
     The result is that of ``SUM(...) OVER (PARTITION BY group ORDER BY order ROWS UNBOUNDED
     PRECEDING)``, but no task sees a whole hot group. The group may be empty, for one sequence over
     all rows. The summed values must not be null, and their sums should stay within 37 digits.
+    ``sizes``, the ``count`` of rows per group, saves the pass that looks for hot groups.
     """
     if not group:
         return _sliced_totals(frame, group, order, totals, settings.shuffle_partitions(frame.sparkSession))
-    hot = find_hot_keys(frame, group)
+    hot = find_hot_keys(frame, group) if sizes is None else find_hot_keys(sizes, group, "count")
     if not hot:
         return _window_totals(frame, group, order, totals)
     ordinary = _window_totals(frame.where(~hot.test), group, order, totals)
@@ -149,8 +161,9 @@ def _sliced_totals(
 
     sums = sliced.groupBy(*group, "_slice").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     types = {name: sums.schema[name].dataType for name in totals}
+    # This window sees one row per slice. Only a slice's first group can have begun in an earlier
+    # one, so at most one row per slice is broadcast, too.
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first group of a slice can have begun earlier: at most one row per slice is broadcast.
     carried = sums.select(
         F.struct(*group, "_slice").alias("_place"),
         F.count("*").over(earlier).alias("_earlier"),
@@ -159,7 +172,5 @@ def _sliced_totals(
 
     within = _window_totals(sliced.repartitionById(slices, "_slice"), [*group, "_slice"], order, totals)
     joined = within.join(F.broadcast(carried), F.struct(*group, "_slice") == F.col("_place"), "left")
-    return joined.select(
-        *frame.columns,
-        *(F.coalesce((F.col(name) + F.col(f"_carried.{name}")).cast(types[name]), name).alias(name) for name in totals),
-    )
+    whole = {name: F.coalesce(F.expr(f"{name} + _carried.{name}").cast(types[name]), name) for name in totals}
+    return joined.withColumns(whole).select(*frame.columns, *totals)

@@ -79,15 +79,14 @@ def add_totals(totals: DataFrame, earlier: DataFrame, how: str) -> DataFrame:
     return added.drop(*amounts.values())
 
 
-def fold_in(turnover: DataFrame, postings: DataFrame, counter: str) -> DataFrame:
-    """The new totals of the account-days for which ``postings`` holds something not yet counted.
+def uncounted_totals(turnover: DataFrame, postings: DataFrame, counter: str) -> DataFrame:
+    """The account totals of those ``postings`` that the stored turnover has not counted yet.
 
     Postings arrive in numbered loads, and each turnover row remembers in ``counter`` the last load
     it has counted. A day's rows are always replaced together, so its greatest number tells which
-    loads are in, and offering a load twice adds nothing. Earlier postings are never read again.
+    loads are in, and offering a load twice adds nothing.
     """
     # One row per day, so the calendar bounds the broadcast.
     counted = turnover.groupBy(F.col("on_date").alias("oper_date")).agg(F.max(counter).alias("counted"))
     fresh = postings.join(F.broadcast(counted), "oper_date", "left").where(f"counted IS NULL OR {counter} > counted")
-    earlier = turnover.drop(counter, "credit_amount_rub", "debet_amount_rub")
-    return add_totals(account_totals(fresh, counter), earlier, "left")
+    return account_totals(fresh, counter)

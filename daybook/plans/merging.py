@@ -35,7 +35,7 @@ class Merged:
     def with_actions(self, warehouse: Warehouse) -> DataFrame:
         """The whole merged table, each row marked ``inserted``, ``updated`` or ``kept``."""
         key = list(self.table.key)
-        marked = warehouse.read(self.table).join(self.winners.join_side.select(*key, "action"), key, "left")
+        marked = warehouse.read(self.table).join(self.winners.frame.select(*key, "action"), key, "left")
         return marked.select(*self.table.columns, F.coalesce("action", F.lit(KEPT)).alias("action"))
 
 
@@ -46,10 +46,8 @@ def merge_changes(warehouse: Warehouse, table: Table, changes: Staged, order: Se
     Only partitions in which something changes are rewritten, so a repeated merge writes nothing.
     """
     stamp = order if list(order) == table.lineage_columns else ()
-    stored = warehouse.read(table, changes.metrics["partitions"], lineage=True)
-    key = list(table.key)
-    concerned = stored.join(changes.join_side.select(key), key, "left_semi")
-    latest = latest_per_key(changes.frame.select(*table.columns, *order), key, order)
+    concerned = changes.matching(warehouse.read(table, changes.metrics["partitions"], lineage=True), *table.key)
+    latest = latest_per_key(changes.frame.select(*table.columns, *order), table.key, order)
     winners = stage(
         classify_changes(latest, concerned, table, stamp),
         partitions=partitions_of(table, where=F.col("applies")),

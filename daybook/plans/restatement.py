@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from daybook.operators.balances import compare_balances, daily_balances, opening_balances
 from daybook.operators.history import account_history
 from daybook.operators.merge import patched, stacked
-from daybook.operators.turnover import convert_totals, fold_in
+from daybook.operators.turnover import convert_totals
 from daybook.period import Period
 from daybook.plans import feeds
+from daybook.plans.increments import grown_turnover
 from daybook.plans.merging import Merged
 from daybook.plans.run_log import Run, logged, period_text
 from daybook.sources.scratch import Staged, stage
@@ -38,8 +39,7 @@ def restate_postings(warehouse: Warehouse, feed: DataFrame, period: Period) -> D
     with _restating(warehouse, "restate_postings", period) as restatement:
         feeds.load_posting_feed(warehouse, feed)
         stored = warehouse.read_days(TURNOVER, period, lineage=True)
-        totals = fold_in(stored, feeds.late_postings(warehouse, period), "load_no")
-        turnover = stage_for(TURNOVER, restatement.converted(totals), earliest=F.min("on_date"))
+        turnover = grown_turnover(warehouse, stored, feeds.late_postings(warehouse, period), "load_no", period)
         return restatement.apply(_days_from(turnover.metrics["earliest"], period), turnover, turnover)
 
 
@@ -48,12 +48,8 @@ def restate_rates(warehouse: Warehouse, feed: DataFrame, period: Period) -> Data
     with _restating(warehouse, "restate_rates", period) as restatement:
         merged = feeds.load_rate_feed(warehouse, feed)
         days = _days_from(_earliest_start(merged), period)
-
-        def corrected(rows: DataFrame) -> DataFrame:
-            return rows.join(merged.winners.join_side, "currency_rk", "left_semi")
-
-        snapshot = corrected(warehouse.read_days(SNAPSHOTS, Period.day(period.eve)))
-        versions = corrected(account_history(warehouse.read(ACCOUNTS)).within(days).rows)
+        snapshot = merged.winners.matching(warehouse.read_days(SNAPSHOTS, Period.day(period.eve)), "currency_rk")
+        versions = merged.winners.matching(account_history(warehouse.read(ACCOUNTS)).within(days).rows, "currency_rk")
         accounts = stage(stacked([snapshot, versions]).select("account_rk").distinct())
         opening = opening_balances(snapshot, warehouse.read(RATES), period.eve) if days == period else None
         return restatement.apply(days, accounts, restatement.reconverted(days, accounts), opening)
@@ -70,31 +66,31 @@ def restate_accounts(warehouse: Warehouse, feed: DataFrame, period: Period) -> D
 @dataclass(frozen=True)
 class _Restatement:
     warehouse: Warehouse
-    period: Period
     turnover_run: Run
     balance_run: Run
 
-    def converted(self, totals: DataFrame) -> DataFrame:
-        """Account totals as turnover rows, at the rates stored now."""
-        return convert_totals(totals, self.warehouse.read(ACCOUNTS), self.warehouse.read(RATES), self.period)
-
     def reconverted(self, days: Period, accounts: Staged) -> Staged:
         """The accounts' turnover rows whose rouble amounts come out differently now."""
-        stored = _of_accounts(self.warehouse.read_days(TURNOVER, days, lineage=True), accounts)
-        roubles = F.struct("credit_amount_rub", "debet_amount_rub")
-        again = self.converted(stored.withColumn("before", roubles))
+        warehouse, roubles = self.warehouse, F.struct("credit_amount_rub", "debet_amount_rub")
+        stored = accounts.matching(warehouse.read_days(TURNOVER, days, lineage=True), "account_rk")
+        versions = accounts.matching(warehouse.read(ACCOUNTS), "account_rk")
+        again = convert_totals(stored.withColumn("before", roubles), versions, warehouse.read(RATES), days)
         return stage_for(TURNOVER, again.where(~roubles.eqNullSafe(F.col("before"))).drop("before"))
 
     def apply(self, days: Period, accounts: Staged, turnover: Staged, opening: DataFrame | None = None) -> DataFrame:
         """Recompute the accounts' balances with the changed ``turnover`` and ``opening`` rows; store both."""
         warehouse = self.warehouse
-        old = _of_accounts(warehouse.read_days(BALANCES, days.with_eve), accounts)
-        day_before = old.where(F.col("on_date") == days.eve)
-        if opening is not None:
-            day_before = stage(patched(day_before, opening, BALANCES.key)).frame
-        moves = patched(_of_accounts(warehouse.read_days(TURNOVER, days), accounts), turnover.frame, TURNOVER.key)
-        versions = _of_accounts(warehouse.read(ACCOUNTS), accounts)
-        new = day_before.unionByName(daily_balances(day_before, moves, versions, days))
+        old, moves, versions = (
+            accounts.matching(rows, "account_rk")
+            for rows in (
+                warehouse.read_days(BALANCES, days.with_eve),
+                warehouse.read_days(TURNOVER, days),
+                warehouse.read(ACCOUNTS),
+            )
+        )
+        day_before = old if opening is None else patched(old, opening, BALANCES.key)
+        moves = stacked([turnover.not_matching(moves, *TURNOVER.key), turnover.frame])
+        new = daily_balances(day_before, moves, versions, days, with_opening=True)
         changes = stage_for(BALANCES, compare_balances(old, new))
 
         # Turnover goes last: until it is stored, a rerun finds the same work to do.
@@ -110,11 +106,7 @@ class _Restatement:
 def _restating(warehouse: Warehouse, process: str, period: Period) -> Iterator[_Restatement]:
     runs = [Run(process, mart, period_text(period)) for mart in (TURNOVER, BALANCES)]
     with logged(warehouse, *runs):
-        yield _Restatement(warehouse, period, *runs)
-
-
-def _of_accounts(rows: DataFrame, accounts: Staged) -> DataFrame:
-    return rows.join(accounts.join_side.select("account_rk"), "account_rk", "left_semi")
+        yield _Restatement(warehouse, *runs)
 
 
 def _earliest_start(merged: Merged) -> date | None:

@@ -8,9 +8,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
-
-from pyspark.sql import functions as F
+from datetime import UTC, datetime
 
 from daybook.functions.log_text import DATE_TEXT, END, ERROR, START
 from daybook.operators.runs import event_text
@@ -24,7 +22,8 @@ logger = logging.getLogger(__name__)
 
 _EVENT_SCHEMA = """
     log_id bigint, process string, object_name string, event string, started_at timestamp_ntz,
-    finished_at timestamp_ntz, rows_affected bigint, subject string, parent_log_id bigint, message string
+    finished_at timestamp_ntz, rows_affected bigint, created_at timestamp_ntz,
+    subject string, parent_log_id bigint, message string
 """
 
 
@@ -44,6 +43,11 @@ class _LogIds:
 _log_ids = _LogIds()
 
 
+def now() -> datetime:
+    """The time in UTC, so that a change of the clocks cannot distort a duration."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 @dataclass
 class Run:
     """One job's work on one table.
@@ -57,13 +61,13 @@ class Run:
     subject: str
     linked: bool = True
     log_id: int = field(default_factory=_log_ids.next, init=False)
-    started_at: datetime = field(default_factory=datetime.now, init=False)
+    started_at: datetime = field(default_factory=now, init=False)
     finished_at: datetime | None = field(default=None, init=False)
     rows: int | None = field(default=None, init=False)
 
     def finish(self, rows: int) -> int:
         """Note that the run has written ``rows`` rows, and pass that number on."""
-        self.rows, self.finished_at = rows, datetime.now()
+        self.rows, self.finished_at = rows, now()
         return rows
 
 
@@ -85,13 +89,19 @@ def logged(warehouse: Warehouse, *runs: Run) -> Iterator[None]:
         yield
     except BaseException as error:
         try:
-            _close(warehouse, runs, f"{type(error).__name__}: {error}")
+            _close(warehouse, runs, _message_of(error))
         except Exception:
             logger.exception("could not log the failure of %s", ", ".join(run.process for run in runs))
         raise
     _close(warehouse, runs, "the job ended without finishing this run")
 
 
+def _message_of(error: BaseException) -> str:
+    """The error and its causes on one line, without the JVM's stack frames."""
+    lines = (line.strip() for line in str(error).splitlines() if not line.startswith("\t"))
+    return " ".join([f"{type(error).__name__}:", *filter(None, lines)])
+
+
 def _close(warehouse: Warehouse, runs: tuple[Run, ...], message: str) -> None:
     _append(warehouse, [_event(run, END) if run.finished_at else _event(run, ERROR, message) for run in runs])
 
@@ -104,8 +114,9 @@ def _event(run: Run, event: str, message: str | None = None) -> dict[str, object
         "object_name": str(run.target),
         "event": event,
         "started_at": run.started_at,
-        "finished_at": (run.finished_at or datetime.now()) if closing else None,
+        "finished_at": (run.finished_at or now()) if closing else None,
         "rows_affected": run.rows,
+        "created_at": now(),
         "subject": run.subject,
         "parent_log_id": run.log_id if run.linked else None,
         "message": message,
@@ -114,4 +125,4 @@ def _event(run: Run, event: str, message: str | None = None) -> dict[str, object
 
 def _append(warehouse: Warehouse, events: list[dict[str, object]]) -> None:
     rows = literal_rows(warehouse.spark, events, _EVENT_SCHEMA)
-    warehouse.append(RUN_LOG, rows.withColumns({"extra": event_text(), "created_at": F.localtimestamp()}), len(events))
+    warehouse.append(RUN_LOG, rows.withColumn("extra", event_text()), len(events))

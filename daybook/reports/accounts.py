@@ -12,8 +12,9 @@ from daybook.functions.accounts import balance_change, is_asset
 from daybook.functions.money import TOTAL, as_money, or_zero, total, zero
 from daybook.operators.balances import with_previous_day
 from daybook.operators.history import account_history
-from daybook.operators.legs import DEBIT, split_legs
-from daybook.operators.skew import Facts, running_totals
+from daybook.operators.legs import signed_amount, split_legs
+from daybook.operators.merge import stacked
+from daybook.operators.skew import running_totals
 from daybook.operators.turnover import ACCOUNT_DAY
 from daybook.period import Period
 from daybook.sources.scratch import stage
@@ -23,34 +24,42 @@ def statement_lines(postings: DataFrame, balances: DataFrame, accounts: DataFram
     """Every account's statement: its legs in order, numbered, each with the balance after it.
 
     Days on which the account has no balance are left out. ``balances`` must include the day before
-    the period. A statement is cut into daily pages that know their first line number and the balance
-    brought forward, and a very long page is cut further, so a busy account is shared among tasks.
+    the period. A statement is cut into daily pages, and a very long page is cut further, so a busy
+    account is shared among tasks. Each page starts with a heading row that brings the line number,
+    the balance and the account's direction into the running totals, so the legs are never joined.
     """
     page = ["account_rk", "oper_date"]
     legs = split_legs(postings.where(period.covers("oper_date")))
 
     days = with_previous_day(balances).where(period.covers("on_date") & F.col("balance_out").isNotNull())
-    days = account_history(accounts).lookup("char_type", period=period).join_daily(days)
-    lines_so_far = F.sum("count").over(Window.partitionBy("account_rk").orderBy("oper_date"))
-    pages = stage(
-        days.withColumnRenamed("on_date", "oper_date")
-        .join(legs.groupBy(page).count(), page)
-        .select(*page, "char_type", "balance_in", (lines_so_far - F.col("count")).alias("earlier_lines"))
-    )
+    pages = legs.groupBy(page).count().join(days.withColumnRenamed("on_date", "oper_date"), page, "left")
+    listed = F.col("balance_out").isNotNull()
+    earlier = Window.partitionBy("account_rk").orderBy("oper_date").rowsBetween(Window.unboundedPreceding, -1)
+    headings = stage(
+        account_history(accounts)
+        .lookup("char_type", period=period)
+        .join_daily(pages, "oper_date")
+        .select(
+            *page,
+            "count",
+            F.coalesce(F.sum(F.when(listed, F.col("count"))).over(earlier), F.lit(0)).alias("lines"),
+            or_zero(balance_change(F.col("balance_in"))).alias("net_debit"),
+            F.coalesce(F.when(listed, balance_change(F.lit(1))), F.lit(0)).alias("sign"),
+        )
+    ).frame
 
-    net = or_zero(F.when(F.col("side") == DEBIT, F.col("amount")).otherwise(-F.col("amount")))
-    lines = running_totals(legs, page, ["side", "counter_account_rk", "amount"], line=F.lit(1), net=net)
+    entries = legs.withColumns({"lines": F.lit(1), "net_debit": or_zero(signed_amount()), "sign": F.lit(0)})
+    totals = {"line_no": F.col("lines"), "debit_balance": F.col("net_debit"), "direction": F.col("sign")}
+    order = ["side", "counter_account_rk", "amount"]
     return (
-        Facts(lines, page)
-        .join(pages.frame, pages.rows, "inner")
+        running_totals(stacked([headings.drop("count"), entries]), page, order, totals, sizes=headings)
+        .where("side IS NOT NULL AND direction <> 0")
         .select(
             "account_rk",
-            F.expr("earlier_lines + line AS line_no"),
+            "line_no",
             "oper_date",
-            "side",
-            "counter_account_rk",
-            "amount",
-            as_money(F.col("balance_in") + balance_change(F.col("net"))).alias("balance_after"),
+            *order,
+            as_money(F.expr("IF(direction > 0, debit_balance, -debit_balance)")).alias("balance_after"),
         )
     )
 

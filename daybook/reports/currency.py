@@ -21,7 +21,10 @@ def daily_position(
     positions = (
         account.join_daily(balances.where(period.covers("on_date") & F.col("balance_out").isNotNull()))
         .groupBy("on_date", "currency_rk")
-        .agg(total("balance_out", is_asset()).alias("assets"), total("balance_out", is_liability()).alias("liabilities"))
+        .agg(
+            total("balance_out", is_asset()).alias("assets"),
+            total("balance_out", is_liability()).alias("liabilities"),
+        )
         .withColumn("net_position", as_money(F.expr("assets - liabilities")))
     )
     positions = currency_history(currencies).lookup("code_iso_char", period=period).join_daily(positions)

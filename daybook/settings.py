@@ -10,7 +10,7 @@ HOT_KEY_ROWS = "spark.daybook.hotKeyRows"
 
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows a lookup table may have and still be broadcast."""
-    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "2000000"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -32,9 +32,8 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     block = ["file_name", "block"]
     sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
     in_file = Window.partitionBy("file_name").orderBy("block")
-    blocks = stage(
-        running_totals(sizes, [], block, last_id=F.col("lines")).withColumn("last_no", F.sum("lines").over(in_file))
-    )
+    in_delivery = running_totals(sizes, [], block, {"last_id": F.col("lines")})
+    blocks = stage(in_delivery.withColumn("last_no", F.sum("lines").over(in_file)))
     return (
         Facts(lines, block)
         .join(blocks.frame, blocks.rows, "inner")

@@ -10,6 +10,7 @@ from daybook.sources.schema import Table
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read ``<folder>/<table name>.parquet``, a file or a folder of files, with its declared schema."""
     rows = spark.read.schema(table.schema()).parquet(f"{folder}/{table.name}.parquet")
+    # Spark puts the column last by which a folder is partitioned.
     return rows if rows.columns == table.columns else rows.select(table.columns)
 
 

@@ -43,16 +43,23 @@ class Staged:
     rows: int
     metrics: dict[str, Any]
 
-    @property
-    def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast if they were counted to be few enough."""
-        small = self.rows <= settings.broadcast_rows(self.frame.sparkSession)
-        return F.broadcast(self.frame) if small else self.frame
+    def matching(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Those of ``rows`` whose key occurs among the staged rows."""
+        return rows.join(self._keys(key), list(key), "left_semi").selectExpr(*rows.columns)
+
+    def not_matching(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Those of ``rows`` whose key does not occur among the staged rows."""
+        return rows.join(self._keys(key), list(key), "left_anti").selectExpr(*rows.columns)
 
     def narrowed(self, frame: DataFrame) -> Staged:
         """A filter or projection of the staged rows. ``rows`` is then an upper bound."""
         return replace(self, frame=frame)
 
+    def _keys(self, key: tuple[str, ...]) -> DataFrame:
+        """Broadcast if the rows were counted to be few enough, and else rid of repeats before the shuffle."""
+        keys = self.frame.select(*key)
+        return F.broadcast(keys) if self.rows <= settings.broadcast_rows(keys.sparkSession) else keys.distinct()
+
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Compute ``frame`` now and checkpoint it; ``metrics`` are aggregates taken in the same pass."""

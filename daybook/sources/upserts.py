@@ -28,7 +28,7 @@ def append_new(warehouse: Warehouse, table: Table, offered: Staged, key: Sequenc
     key = list(key or table.key)
     stored = warehouse.read(table, offered.metrics["partitions"], lineage=True)
     # Picking out the repeats first keeps a large table out of the shuffle when little is offered.
-    repeats = stored.select(key).join(offered.join_side.select(key), key, "left_semi")
+    repeats = offered.matching(stored.select(key), *key)
     return warehouse.append(table, offered.frame.join(repeats, key, "left_anti"), offered.rows)
 
 
@@ -40,8 +40,6 @@ def upsert(warehouse: Warehouse, table: Table, changes: Staged, keep: Column | N
     partitions = changes.metrics["partitions"]
     if not partitions:
         return
-    key = list(table.key)
-    stored = warehouse.read(table, partitions, lineage=True)
-    untouched = stored.join(changes.join_side.select(key), key, "left_anti")
+    untouched = changes.not_matching(warehouse.read(table, partitions, lineage=True), *table.key)
     kept = changes.frame.where(F.lit(True) if keep is None else keep)
     warehouse.replace(table, untouched.unionByName(kept, allowMissingColumns=True), partitions)

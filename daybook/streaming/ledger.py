@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators.turnover import convert_totals, fold_in
 from daybook.period import Period
 from daybook.plans.feeds import load_account_feed, load_posting_feed
+from daybook.plans.increments import grown_turnover
 from daybook.plans.restatement import restate_postings
-from daybook.sources.tables import ACCOUNTS, POSTINGS, RATES, TURNOVER
-from daybook.sources.upserts import stage_for, upsert
+from daybook.sources.tables import POSTINGS, TURNOVER
+from daybook.sources.upserts import upsert
 from daybook.sources.warehouse import Warehouse, partitions_of
 from daybook.streaming.runner import start
 
@@ -36,9 +36,8 @@ def maintain_turnover(warehouse: Warehouse, postings: DataFrame, every: str | No
     def add(batch: DataFrame, batch_no: int) -> None:
         days = batch.agg(partitions_of(POSTINGS)).first()[0]
         stored = warehouse.read(TURNOVER, days, lineage=True)
-        totals = fold_in(stored, batch.withColumn("batch_no", F.lit(batch_no)), "batch_no")
-        turnover = convert_totals(totals, warehouse.read(ACCOUNTS), warehouse.read(RATES))
-        upsert(warehouse, TURNOVER, stage_for(TURNOVER, turnover))
+        numbered = batch.withColumn("batch_no", F.lit(batch_no))
+        upsert(warehouse, TURNOVER, grown_turnover(warehouse, stored, numbered, "batch_no"))
 
     return start(warehouse, "maintain_turnover", postings, add, every)
 

@@ -32,11 +32,8 @@ def start(
 
     Progress is saved under ``name`` inside the warehouse, so it cannot get out of step with the tables.
     """
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        apply_batch(batch, batch_no)
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+    progress = f"{warehouse.root}/streams/{name}"
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -27,6 +27,7 @@ BAD_FIELDS = [
     *("", " ", "  7 ", "-1", "+1", "1e3", "1,5", "1.", ".5", "0.123456789", "٤٢", "7\n", "\t7", "x" * 200, "😀"),
     *("9" * 15, "9" * 16, "9" * 19, "2018-02-30", "29.02.2018", "1899-12-31", "31.12.1899", "2018-1-05", "2018-01"),
 ]
+BAD_DATE_TEXTS = ["on_date=2018-02-30", "on_date=0000-01-01", " on_date=", ""]
 
 
 def write_rough_ledger(folder: Path, seed: int = 1) -> None:
@@ -46,7 +47,7 @@ class _Maker:
         accounts = [self.account() for _ in range(130)]
         accounts += [self.account(HOT_ACCOUNT, jan(day)) for day in range(-150, 40, 2)]
         rates = [self.rate() for _ in range(40)] + [self.rate(2, jan(day)) for day in range(-60, 30)]
-        messages = [(number, self.moment(), *self.holed(self.posting())) for number in range(120)]
+        messages = [(number, self.moment(), *self.holed(self.posting(), tables.POSTINGS)) for number in range(120)]
         return {
             tables.POSTINGS: self.random.sample(postings, len(postings)),
             tables.ACCOUNTS: _keyed(tables.ACCOUNTS, accounts),
@@ -93,7 +94,8 @@ class _Maker:
     def rate(self, currency: int | None = None, start: date | None = None) -> tuple:
         start, end = self.interval(start)
         rate = self.pick([None, 0, "0.5", "0.49999999", "57.12345678", 60])
-        return start, self.pick([end] * 9 + [None]), currency or self.pick(CURRENCIES[1:]), rate, self.pick(["840", None])
+        currency = currency or self.pick(CURRENCIES[1:])
+        return start, self.pick([end] * 9 + [None]), currency, rate, self.pick(["840", None])
 
     def snapshot(self) -> tuple:
         day = self.pick([jan(-7), jan(0), jan(0), jan(1), jan(9)])
@@ -107,15 +109,14 @@ class _Maker:
         start, end = self.interval()
         chapter, section = self.pick(["А", "Б", "", None]), self.pick([1, 2, None])
         ledger, side = self.pick([10101, 20202, 303, 42]), self.pick([ASSET, LIABILITY, None])
-        return chapter, "имя", section, None, None, ledger // 100, None, ledger, None, side, start, self.pick([end, None])
+        end = self.pick([end, None])
+        return chapter, "имя", section, None, None, ledger // 100, None, ledger, None, side, start, end
 
-    def holed(self, row: tuple) -> tuple:
+    def holed(self, row: tuple, table: Table) -> tuple:
         """The row with some values lost and some texts too long."""
         return tuple(
-            self.pick([value] * 25 + [None, value + "overlong" if isinstance(value, str) and len(value) < 4 else value])
-            if value not in AMOUNTS and value != "0.5"
-            else value
-            for value in row
+            self.pick([value] * 25 + [None, "x" * (field.max_length + 1) if field.max_length else value])
+            for field, value in zip(table.fields, row, strict=True)
         )
 
     def changes(self, make, stored: list[tuple], table: Table) -> list[tuple]:
@@ -123,7 +124,7 @@ class _Maker:
             fresh, old = make(), self.pick([stored[0], self.pick(stored), make()])
             return tuple(old[at] if name in table.key else fresh[at] for at, name in enumerate(table.columns))
 
-        return [(number, self.moment(), *self.holed(change())) for number in self.random.sample(range(999), 60)]
+        return [(number, self.moment(), *self.holed(change(), table)) for number in self.random.sample(range(999), 60)]
 
     def lines(self) -> list[tuple]:
         makers = {
@@ -137,7 +138,8 @@ class _Maker:
         texts = [("FT_POSTING_F", "2018-01-01;1;2;3;4"), ("", None)]
         for table, make in makers.items():
             header = ";".join(table.columns)
-            odd = [header, f" {header.upper()} ", header.replace("k", "K"), header + ";", None, "", "  ", ";"]
+            lookalike = header.replace("k", "\N{KELVIN SIGN}")
+            odd = [header, f" {header.upper()} ", lookalike, header + ";", None, "", "  ", ";"]
             texts += [(table.name, text) for text in odd + [self.line(make(), table) for _ in range(70)]]
         return [(number, f"{target}.csv", target, text) for number, (target, text) in enumerate(texts)]
 
@@ -159,7 +161,7 @@ class _Maker:
         processes = [log_text.TURNOVER_PROCESS, log_text.BALANCE_PROCESS] * 3 + ["seed_balance_2017_12_31", "load"]
 
         def event(number: int) -> tuple:
-            dated = self.pick([f"on_date={self.day()}"] * 6 + ["on_date=2018-02-30", "on_date=0000-01-01", " on_date=", ""])
+            dated = self.pick([f"on_date={self.day()}"] * 6 + BAD_DATE_TEXTS)
             parent = self.pick([self.random.randrange(300)] * 6 + ["", "x; parent_log_id=5", "9" * 25, "007"])
             linked = f"{dated}; parent_log_id={parent}; sqlerrm=two\nlines"
             started = self.pick([self.moment()] * 3 + [self.moment() + timedelta(seconds=number)] * 6 + [None])

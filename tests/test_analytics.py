@@ -67,8 +67,11 @@ def test_busy_accounts_among_far_more_than_the_sketch_tracks(spark):
     # Of 400,000 legs, account -1 has a sixth, -2 exactly a thousandth and -3 just under half of that.
     debit = "CASE WHEN id % 500 = 0 THEN -2 WHEN id % 1010 = 1 THEN -3 WHEN id % 3 = 0 THEN -1 ELSE id END"
     postings = spark.range(200_000).selectExpr(
-        "DATE '2018-01-01' AS oper_date", "id + 1000000 AS credit_account_rk", f"{debit} AS debet_account_rk",
-        "decimal(NULL) AS credit_amount", "decimal(NULL) AS debet_amount",
+        "DATE '2018-01-01' AS oper_date",
+        "id + 1000000 AS credit_account_rk",
+        f"{debit} AS debet_account_rk",
+        "decimal(NULL) AS credit_amount",
+        "decimal(NULL) AS debet_amount",
     )
     truth = dict(postings.where("debet_account_rk < 0").groupBy("debet_account_rk").count().collect())
     assert (truth[-2], truth[-3]) == (400, 199)
@@ -154,7 +157,8 @@ def test_account_types_beat_the_base_rate_without_seeing_test_labels(spark, medi
         assert row.predicted_type == (ASSET if row.asset_probability >= 0.5 else LIABILITY)
 
     relabelled = F.when(F.col("account_rk") % 5 == 0, ASSET).otherwise(F.col("char_type"))
-    again = jobs.learn_account_types(warehouse.reading(ACCOUNTS, warehouse.read(ACCOUNTS).withColumn("char_type", relabelled)))
+    accounts = warehouse.read(ACCOUNTS).withColumn("char_type", relabelled)
+    again = jobs.learn_account_types(warehouse.reading(ACCOUNTS, accounts))
     probabilities = {row.account_rk: row.asset_probability for row in rows}
     assert dict(again.select("account_rk", "asset_probability").collect()) == pytest.approx(probabilities)
 

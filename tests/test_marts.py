@@ -79,7 +79,7 @@ def test_overlapping_rates_repeat_daily_rows_and_are_reported_by_a_backfill(spar
     warehouse = worked_warehouse(spark, tmp_path, rates=[*worked.RATES, (jan(1), jan(1), 2, 55, None)])
 
     def credited_roubles():
-        return sorted(row[0] for row in warehouse.read(TURNOVER).where("account_rk = 2").select("credit_amount_rub").collect())
+        return sorted(row.credit_amount_rub for row in warehouse.read(TURNOVER).where("account_rk = 2").collect())
 
     marts.seed_balances(warehouse, jan(0))
     marts.close_day(warehouse, jan(1))
@@ -143,9 +143,12 @@ def test_a_backfill_stopped_by_bad_data_keeps_the_days_before_and_resumes(spark,
 
 
 def test_a_day_without_sign_off_stops_the_backfill(spark, tmp_path):
+    def no_amount_is_missing(_day, turnover):
+        return turnover.where("credit_amount IS NULL").isEmpty()
+
     warehouse = worked_warehouse(spark, tmp_path)
     marts.seed_balances(warehouse, jan(0), Overlaps.LATEST)
     with pytest.raises(recovery.DayRefused, match="2018-01-02"):
-        recovery.resume_backfill(warehouse, DAYS, lambda _day, turnover: turnover.where("credit_amount IS NULL").isEmpty())
+        recovery.resume_backfill(warehouse, DAYS, no_amount_is_missing)
     assert_worked_marts(warehouse, through=jan(1))
     assert any(event.event == "ERROR" and "not signed off" in event.extra for event in logged_events(warehouse))

@@ -25,10 +25,8 @@ def tangle(seed):
     """Sparse random postings, a hub, a long shuffled chain in both directions, and odd rows."""
     chance = random.Random(seed)
     chain = chance.sample(range(100, 200), 20)
-    rows = [
-        pays(chance.randrange(-5, 35), chance.randrange(-5, 35), chance.randrange(1, 9), chance.choice([5, 5, 5, 0, -1, None]))
-        for _ in range(170)
-    ]
+    accounts, days, amounts = range(-5, 35), range(1, 9), [5, 5, 5, 0, -1, None]
+    rows = [pays(*map(chance.choice, (accounts, accounts, days, amounts))) for _ in range(170)]
     rows += [row for spoke in range(200, 240) for row in (pays(0, spoke, 6), pays(spoke, 0, 7))]
     rows += [row for one, other in zip(chain, chain[1:]) for row in (pays(one, other, 3), pays(other, one, 4))]
     # The chain's far end can also be reached in one step, but only later.
@@ -78,7 +76,7 @@ def test_tracing(session):
     trails, ends, length = {}, {(source, date.min) for source in unknown}, 0
     while ends:
         trails |= dict.fromkeys(ends, length)
-        ends = {(payee, day) for account, since in ends for payer, payee, day in steps if payer == account and day >= since}
+        ends = {(payee, day) for end, since in ends for payer, payee, day in steps if payer == end and day >= since}
         ends, length = ends - set(trails), length + 1
     arrivals = defaultdict(list)
     for (account, day), length in trails.items():

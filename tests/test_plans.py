@@ -60,6 +60,7 @@ def test_every_query_copes_with_empty_tables(spark, tmp_path):
     assert {name: size for name, size in sizes.items() if size} == {
         "balance_sheet_rollup": 1,
         "create_warehouse_tables": 11,
+        "detail_constraint_audit": 41,
         "load_detail_layer": 6,
         "mart_coverage": 64,
         "resume_stopped_backfill": 31,

@@ -32,7 +32,8 @@ def test_all_three_in_a_row_equal_a_rebuild_without_reading_the_booked_postings(
     }
 
     def changed_rows():
-        return [job(without_postings, read_table(spark, rough_folder, feed), MONTH).count() for feed, job in jobs.items()]
+        feeds = {feed: read_table(spark, rough_folder, feed) for feed in jobs}
+        return [job(without_postings, feeds[feed], MONTH).count() for feed, job in jobs.items()]
 
     assert all(changed_rows())
     files = files_of(warehouse, TURNOVER), files_of(warehouse, BALANCES)
@@ -53,7 +54,8 @@ def test_late_postings_count_once_across_a_failure_and_a_rerun_of_their_day(spar
     with failing_writes(TURNOVER), pytest.raises(OSError, match="made-up"):
         restatement.restate_postings(warehouse, frame(spark, POSTING_FEED, first), DAYS)
     marts.backfill(warehouse, Period.day(jan(2)))
-    changes = restatement.restate_postings(warehouse, frame(spark, POSTING_FEED, [(3, ENTERED, jan(4), 2, 9, 1, 60)]), DAYS)
+    second = [(3, ENTERED, jan(4), 2, 9, 1, 60)]
+    changes = restatement.restate_postings(warehouse, frame(spark, POSTING_FEED, second), DAYS)
 
     assert bag(changes) == bag([(jan(4), 2, "changed", 9, 10, 420, 480)])
     assert warehouse.read(BALANCES, [jan(4)]).where("account_rk = 1").first().balance_out == 20 + 5 + 7

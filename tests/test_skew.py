@@ -50,7 +50,7 @@ def test_a_salted_join_is_a_join(facts):
 @pytest.mark.parametrize("group", [["key"], []])
 def test_running_totals_are_a_window(facts, group):
     so_far = Window.partitionBy(*group).orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
-    result = running_totals(facts, group, ["amount"], place=F.lit(1), total=F.col("amount"))
+    result = running_totals(facts, group, ["amount"], {"place": F.lit(1), "total": F.col("amount")})
     assert bag(result) == bag(facts.select("*", F.count("*").over(so_far), F.sum("amount").over(so_far)))
     assert largest_task_share(result) < 0.3
 

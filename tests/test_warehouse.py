@@ -74,7 +74,9 @@ def report_row(period, ledger, letter="П"):
 
 def test_an_export_gives_back_every_value_and_differences_are_found(spark, warehouse):
     month, quarter = Period.month(2018, 3), Period(jan(1), jan(90))
-    ledgers = ["00042", " 1 ", "a;b", '"', '""', 'a"b"', "\\", '\\"', "\\N", "a\nb", "a\r\nb", "\r", "\t", "#1", "ТЕХ-1", "null"]
+    # Made-up texts that a careless export would mangle.
+    ledgers = ["00042", " 1 ", "a;b", '"', '""', 'a"b"', "\\", '\\"', "\\N"]
+    ledgers += ["a\nb", "a\r\nb", "\r", "\t", "#1", "ТЕХ-1", "null"]
     rows = [report_row(month, ledger) for ledger in ledgers]
     rows += [report_row(month, letter, letter) for letter in (None, "", " ", ";", "😀", "\0")]
     warehouse.replace(F101, frame(spark, F101, rows))
@@ -89,6 +91,7 @@ def test_an_export_gives_back_every_value_and_differences_are_found(spark, wareh
     warehouse.replace(F101, frame(spark, F101, [report_row(month, "42"), *rows[1:]]), [month])
     differences = publishing.f101_differences(warehouse, month).select("ledger_account", "only_in")
     assert bag(differences) == bag([("42", "original"), ("00042", "copy")])
-    assert bag(publishing.checked_f101_copy(warehouse, month).where("NOT matches").select("ledger_account")) == bag([("00042",)])
+    checked = publishing.checked_f101_copy(warehouse, month).collect()
+    assert [row.ledger_account for row in checked if not row.matches] == ["00042"]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         export_rows(warehouse.read(F101), F101, folder)

@@ -88,7 +88,10 @@ _BALANCES_BY_ACCOUNT = {
     6: [_NULL, (0, 0), (0, 0), None, None],
 }
 BALANCES = [
-    (jan(day), account, *pair) for account, days in _BALANCES_BY_ACCOUNT.items() for day, pair in enumerate(days) if pair
+    (jan(day), account, *pair)
+    for account, days in _BALANCES_BY_ACCOUNT.items()
+    for day, pair in enumerate(days)
+    if pair
 ]
 
 
