@@ -33,6 +33,7 @@ def forecast_activity(activity: DataFrame, learn: Period, horizon: Period) -> Da
     """
     past = activity.where(learn.covers("on_date"))
     all_legs = past.agg(F.sum("legs")).first()[0] or 1
+    # At most seven rows, which is what allows the broadcast below.
     weekdays = (
         learn.calendar(activity.sparkSession)
         .join(past.groupBy("on_date").agg(F.sum("legs").alias("legs")), "on_date", "left")

@@ -17,6 +17,7 @@ from daybook.operators.runs import pair_runs
 from daybook.period import Period
 from daybook.plans.marts import backfill_turnover
 from daybook.plans.sandbox import closed_warehouse, warehouse_over, warehouse_with_day_rerun
+from daybook.plans.upkeep import repair_accounts
 from daybook.sources import tables
 from daybook.sources.folders import read_table
 from daybook.sources.schema import Table
@@ -66,7 +67,7 @@ def validity_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def repair_account_history(spark: SparkSession, folder: str) -> DataFrame:
     """The account dimension as disjoint intervals, stored as a table of its own."""
     warehouse = warehouse_over(spark, folder, (tables.ACCOUNTS,))
-    warehouse.replace(tables.REPAIRED_ACCOUNTS, dimensions.repaired_accounts(warehouse.read(tables.ACCOUNTS)))
+    repair_accounts(warehouse)
     return warehouse.read(tables.REPAIRED_ACCOUNTS)
 
 

@@ -50,7 +50,7 @@ class Books:
     @cached_property
     def turnover(self) -> DataFrame:
         """The period's turnover mart."""
-        return turnover.convert_totals(self.totals, self.accounts, self.rates, self.period)
+        return turnover.daily_turnover(self.postings, self.accounts, self.rates, self.period)
 
     @cached_property
     def opening(self) -> DataFrame:

@@ -17,17 +17,17 @@ LEDGER_DIGITS = 5
 
 def is_asset(char_type: str = "char_type") -> Column:
     """Whether debits raise the account's balance."""
-    return F.col(char_type) == ASSET
+    return F.expr(f"{char_type} = '{ASSET}'")
 
 
 def is_liability(char_type: str = "char_type") -> Column:
     """Whether credits raise the account's balance."""
-    return F.col(char_type) == LIABILITY
+    return F.expr(f"{char_type} = '{LIABILITY}'")
 
 
 def is_typed(char_type: str = "char_type") -> Column:
     """Whether the account is an asset or a liability, and so has a balance at all."""
-    return F.col(char_type).isin(ASSET, LIABILITY)
+    return F.expr(f"{char_type} IN ('{ASSET}', '{LIABILITY}')")
 
 
 def balance_change(net_debit: Column, char_type: str = "char_type") -> Column:

@@ -20,9 +20,15 @@ END_TEXT = "%s; parent_log_id=%s; duration_sec=%s"
 ERROR_TEXT = "%s; parent_log_id=%s; sqlerrm=%s"
 
 
-def duration_sec(started_at: str = "started_at", finished_at: str = "finished_at") -> Column:
-    """The seconds between two wall-clock times, to three places, half away from zero."""
-    return F.expr(f"CAST(round(CAST({finished_at} - {started_at} AS decimal(21,6)), 3) AS decimal(18,3))")
+def duration_sql(started_at: str = "started_at", finished_at: str = "finished_at") -> str:
+    """SQL for the seconds between two wall-clock times, to three places, half away from zero."""
+    return f"CAST(round(CAST({finished_at} - {started_at} AS decimal(21,6)), 3) AS decimal(18,3))"
+
+
+def filled_sql(template: str, *values: str) -> str:
+    """SQL for the template with the values put in as text; a null leaves its place empty."""
+    texts = ", ".join(f"coalesce(string({value}), '')" for value in values)
+    return f"format_string('{template}', {texts})"
 
 
 def date_text(on_date: str = "on_date") -> Column:
@@ -30,11 +36,6 @@ def date_text(on_date: str = "on_date") -> Column:
     return F.concat(F.lit(DATE_TEXT), F.col(on_date).cast("string"))
 
 
-def filled(template: str, *values: Column) -> Column:
-    """The template with the values put in as text; a null leaves its place empty."""
-    return F.format_string(template, *(F.coalesce(value.cast("string"), F.lit("")) for value in values))
-
-
 def logged_date(extra: str = "extra") -> Column:
     """The processing date that the text starts with, or null."""
     spelled = F.regexp_extract(extra, rf"\A{DATE_TEXT}((?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})", 1)

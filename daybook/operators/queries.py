@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from daybook.books import Books
 from daybook.defaults import DAY, MONTH
 from daybook.functions.money import rate_or_par
-from daybook.operators.balances import convert_snapshots, merge_steps
+from daybook.operators.balances import convert_snapshots
 from daybook.operators.history import Overlaps, account_history, currency_history
 from daybook.operators.legs import valued_legs
 from daybook.period import Period
 from daybook.plans.sandbox import warehouse_over
+from daybook.plans.upkeep import store_balance_intervals
 from daybook.sources.tables import BALANCE_INTERVALS, SNAPSHOTS
 
 _ATTRIBUTES = ("account_number", "char_type", "currency_rk")
@@ -56,5 +57,5 @@ def account_days(spark: SparkSession, folder: str, period: Period = MONTH) -> Da
 def balance_intervals(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The balance mart, stored without loss as intervals of unchanged balance."""
     warehouse = warehouse_over(spark, folder)
-    warehouse.replace(BALANCE_INTERVALS, merge_steps(Books(spark, folder, period).steps))
+    store_balance_intervals(warehouse, Books(spark, folder, period).steps)
     return warehouse.read(BALANCE_INTERVALS)

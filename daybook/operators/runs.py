@@ -17,12 +17,13 @@ def event_text() -> Column:
     A run without a parent link is paired by its start time instead, and closes without a text
     unless it failed.
     """
-    subject, parent, event = F.col("subject"), F.col("parent_log_id"), F.col("event")
-    return (
-        F.when(event == START, subject)
-        .when(event == ERROR, log_text.filled(log_text.ERROR_TEXT, subject, parent, F.col("message")))
-        .when(parent.isNotNull(), log_text.filled(log_text.END_TEXT, subject, parent, log_text.duration_sec()))
-    )
+    ended = log_text.filled_sql(log_text.END_TEXT, "subject", "parent_log_id", log_text.duration_sql())
+    failed = log_text.filled_sql(log_text.ERROR_TEXT, "subject", "parent_log_id", "message")
+    return F.expr(f"""
+        CASE WHEN event = '{START}' THEN subject
+             WHEN event = '{ERROR}' THEN {failed}
+             WHEN parent_log_id IS NOT NULL THEN {ended} END
+    """)
 
 
 def starts(log: DataFrame) -> DataFrame:
@@ -42,13 +43,9 @@ def pair_runs(log: DataFrame) -> DataFrame:
     START of its process with the same start time. Closing events are reduced to the last one per
     parent or start time before they are joined, so no number of repeats multiplies rows.
     """
+    outcome = F.struct("log_id", "event", "finished_at", "rows_affected", log_text.error_message().alias("message"))
     closing = closings(log).select(
-        "process",
-        "started_at",
-        log_text.parent_digits().alias("parent"),
-        F.struct("log_id", "event", "finished_at", "rows_affected", log_text.error_message().alias("message")).alias(
-            "closing"
-        ),
+        "process", "started_at", log_text.parent_digits().alias("parent"), outcome.alias("closing")
     )
     by_parent = (
         closing.where("parent IS NOT NULL")
@@ -74,7 +71,7 @@ def pair_runs(log: DataFrame) -> DataFrame:
             "started_at",
             "closing.finished_at",
             "closing.rows_affected",
-            log_text.duration_sec(finished_at="closing.finished_at").alias("duration_sec"),
+            F.expr(log_text.duration_sql(finished_at="closing.finished_at")).alias("duration_sec"),
             "closing.message",
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import add_known, as_money, in_roubles, zero
+from daybook.functions.money import add_known, as_money, in_roubles
 from daybook.operators.history import Overlaps, account_history, currency_history
 from daybook.operators.legs import CREDIT, DEBIT, split_legs
 from daybook.period import Period
@@ -23,7 +23,7 @@ def account_totals(postings: DataFrame, *latest: str) -> DataFrame:
     """
 
     def side_total(side: str) -> Column:
-        return as_money(F.sum(F.when(F.col("side") == side, F.col("amount")).otherwise(zero())))
+        return as_money(F.expr(f"sum(IF(side = '{side}', amount, 0))"))
 
     return (
         split_legs(postings, *latest)

@@ -59,7 +59,7 @@ class Period:
 
     def covers(self, column: str) -> Column:
         """A filter on a date column that Spark can push into the scan."""
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"{column} >= DATE '{self.first}' AND {column} <= DATE '{self.last}'")
 
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per day, in the column ``on_date``."""

@@ -41,13 +41,13 @@ def load_posting_feed(warehouse: Warehouse, feed: DataFrame) -> int:
     """Store the messages that are not stored yet as the next load of late postings; count them."""
 
     def store() -> int:
-        messages = complete_messages(feed).withColumns(
-            {
-                "days_late": F.datediff(F.to_date("entered_at"), "oper_date"),
-                "load_no": F.lit(last_load_no(warehouse) + 1),
-            }
-        )
-        return append_new(warehouse, LATE_POSTINGS, stage_for(LATE_POSTINGS, messages))
+        days_late = F.datediff(F.to_date("entered_at"), "oper_date")
+        offered = stage_for(LATE_POSTINGS, complete_messages(feed).withColumn("days_late", days_late))
+        # A number is only ever compared with those of the same booking day, so other months do not matter.
+        stored = warehouse.read(LATE_POSTINGS, offered.metrics["partitions"], lineage=True)
+        load_no = (stored.agg(F.max("load_no")).first()[0] or 0) + 1
+        numbered = offered.frame.withColumn("load_no", F.lit(load_no))
+        return append_new(warehouse, LATE_POSTINGS, offered.narrowed(numbered))
 
     run = Run(LOAD_PROCESS, LATE_POSTINGS, f"feed={POSTING_FEED.name}")
     with logged(warehouse, run):
@@ -71,13 +71,6 @@ def late_postings(warehouse: Warehouse, period: Period) -> DataFrame:
     return stored.where(period.covers("oper_date")).select(*POSTINGS.columns, "load_no")
 
 
-def last_load_no(warehouse: Warehouse) -> int:
-    """The number of the last load of late postings, or 0 before the first."""
-    if not warehouse.partitions(LATE_POSTINGS):
-        return 0
-    return warehouse.read(LATE_POSTINGS, lineage=True).agg(F.max("load_no")).first()[0] or 0
-
-
 def _load_changes(warehouse: Warehouse, records: DataFrame, feed: Table, target: Table) -> Merged:
     def merge() -> Merged:
         return merge_changes(warehouse, target, stage_for(target, acceptable(records, target)), target.lineage_columns)

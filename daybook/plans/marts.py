@@ -22,9 +22,9 @@ from daybook.functions.log_text import BALANCE_PROCESS, SEED_PROCESS, SEED_TEXT,
 from daybook.operators.balances import balance_steps, opening_balances, roll_forward
 from daybook.operators.history import Overlaps, account_history, currency_history, each_day
 from daybook.operators.merge import stacked
-from daybook.operators.turnover import daily_turnover
+from daybook.operators.turnover import account_totals, convert_totals
 from daybook.period import Period
-from daybook.plans.feeds import last_load_no, late_postings
+from daybook.plans.feeds import late_postings
 from daybook.plans.parallel import side_by_side
 from daybook.plans.run_log import Run, logged, period_text
 from daybook.sources.scratch import stage
@@ -140,10 +140,10 @@ def _day_before(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def _turnover(warehouse: Warehouse, period: Period, overlaps: Overlaps) -> DataFrame:
-    """Turnover from the booked and the late postings, marked as having counted every load so far."""
+    """Turnover from the booked and the late postings; each row notes the last load that it counts."""
     postings = stacked([warehouse.read_days(POSTINGS, period), late_postings(warehouse, period)])
-    turnover = daily_turnover(postings, warehouse.read(ACCOUNTS), warehouse.read(RATES), period, overlaps)
-    return turnover.withColumn("load_no", F.lit(last_load_no(warehouse)))
+    totals = account_totals(postings, "load_no")
+    return convert_totals(totals, warehouse.read(ACCOUNTS), warehouse.read(RATES), period, overlaps)
 
 
 def _publish(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from daybook.sources.folders import make_folder
 from daybook.sources.schema import Field, Table
 
 
@@ -31,6 +32,7 @@ class Catalog:
     def declare(self, table: Table, location: str, like: Table | None = None) -> None:
         """Create the table and its schema where missing, from its declaration or ``like`` another."""
         shape = f"LIKE {self.name_of(like)}" if like else _definition(table)
+        make_folder(self.spark, location)
         layer = location.rpartition("/")[0]
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_of(table)} LOCATION {_quoted(layer)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} {shape} LOCATION {_quoted(location)}")

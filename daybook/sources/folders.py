@@ -1,7 +1,8 @@
-"""Read-only access to folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.schema import Table
@@ -16,8 +17,19 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents where missing."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """The folder's Hadoop file system and path. PySpark has no call of its own for either."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -20,16 +20,19 @@ def stage_for(table: Table, rows: DataFrame, **metrics: Column) -> Staged:
 def append_new(warehouse: Warehouse, table: Table, offered: Staged, key: Sequence[str] | None = None) -> int:
     """Append the offered rows whose key is not stored yet, and return their number.
 
-    Keys must not repeat among the offered rows, and a row offered again must be bound for the same
-    partition as before.
+    Keys must not repeat among the offered rows and must end in a number, and a row offered again
+    must be bound for the same partition as before. Where the numbers rise with time, as ids do,
+    Parquet's statistics keep the search for repeats to the recent files.
     """
     if not offered.rows:
         return 0
-    key = list(key or table.key)
-    stored = warehouse.read(table, offered.metrics["partitions"], lineage=True)
-    # Picking out the repeats first keeps a large table out of the shuffle when little is offered.
-    repeats = offered.matching(stored.select(key), *key)
-    return warehouse.append(table, offered.frame.join(repeats, key, "left_anti"), offered.rows)
+    key, new = list(key or table.key), offered.frame
+    if partitions := warehouse.partitions(table) & set(offered.metrics["partitions"]):
+        lowest, highest = new.agg(F.min(key[-1]), F.max(key[-1])).first()
+        nearby = warehouse.read(table, partitions, lineage=True).where(F.col(key[-1]).between(lowest, highest))
+        # Picking out the repeats first keeps a large table out of the shuffle when little is offered.
+        new = new.join(offered.matching(nearby.select(key), *key), key, "left_anti")
+    return warehouse.append(table, new, offered.rows)
 
 
 def upsert(warehouse: Warehouse, table: Table, changes: Staged, keep: Column | None = None) -> None:

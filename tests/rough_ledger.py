@@ -19,7 +19,9 @@ from tests.support import jan, write_table
 HOT_ACCOUNT = 7
 KNOWN_ACCOUNTS = range(-2, 24)
 ALL_ACCOUNTS = range(-2, 27)
+IDLE_ACCOUNTS = (50, 51, 52)
 CURRENCIES = range(1, 6)
+LOG_EVENTS = 500
 AMOUNTS = [None, 0, 1, 5, 5, 100, -3, "0.00000001", "12.34567891", "1999999999.99999999", "1999999999.99999998"]
 TYPES = [ASSET] * 5 + [LIABILITY] * 5 + ["A", "", " ", '"']
 NUMBERS = ["10101810000000000001"] * 3 + ["20202840000000000002", "303", " 1010", "", 'a;"b', "\\N", "x\r\ny", "00042x"]
@@ -44,15 +46,22 @@ class _Maker:
     def tables(self) -> dict[Table, list[tuple]]:
         postings = [self.posting() for _ in range(900)]
         postings += [(jan(15), 3, HOT_ACCOUNT, 5, 5)] * 150 + [(jan(day), HOT_ACCOUNT, 3, 5, 5) for day in (2, 20)] * 30
+        # One sum goes to and fro among a few accounts, which makes circles.
+        postings += [(jan(10), self.pick(range(4, 11)), self.pick(range(4, 11)), None, 100) for _ in range(50)]
+        # The idle accounts have a plain history and no posting in January.
+        postings += [(jan(-3), 50, 1, 0, None), (jan(33), 1, 51, 5, 5)]
         accounts = [self.account() for _ in range(130)]
+        accounts += [(jan(-400), date.max, idle, NUMBERS[0], ASSET, 2, "840") for idle in IDLE_ACCOUNTS]
         accounts += [self.account(HOT_ACCOUNT, jan(day)) for day in range(-150, 40, 2)]
         rates = [self.rate() for _ in range(40)] + [self.rate(2, jan(day)) for day in range(-60, 30)]
         messages = [(number, self.moment(), *self.holed(self.posting(), tables.POSTINGS)) for number in range(120)]
+        messages.append((120, self.moment(), jan(15), 52, HOT_ACCOUNT, 5, 5))
+        snapshots = [self.snapshot() for _ in range(120)] + [(jan(0), idle, 2, -idle) for idle in IDLE_ACCOUNTS]
         return {
             tables.POSTINGS: self.random.sample(postings, len(postings)),
             tables.ACCOUNTS: _keyed(tables.ACCOUNTS, accounts),
             tables.RATES: _keyed(tables.RATES, rates),
-            tables.SNAPSHOTS: _keyed(tables.SNAPSHOTS, [self.snapshot() for _ in range(120)]),
+            tables.SNAPSHOTS: _keyed(tables.SNAPSHOTS, snapshots),
             tables.CURRENCIES: _keyed(tables.CURRENCIES, [self.currency() for _ in range(10)]),
             tables.CHART: _keyed(tables.CHART, [self.chart_row() for _ in range(10)]),
             tables.POSTING_FEED: messages + self.random.choices(messages, k=30) + messages[:1] * 60,
@@ -161,8 +170,8 @@ class _Maker:
         processes = [log_text.TURNOVER_PROCESS, log_text.BALANCE_PROCESS] * 3 + ["seed_balance_2017_12_31", "load"]
 
         def event(number: int) -> tuple:
-            dated = self.pick([f"on_date={self.day()}"] * 6 + BAD_DATE_TEXTS)
-            parent = self.pick([self.random.randrange(300)] * 6 + ["", "x; parent_log_id=5", "9" * 25, "007"])
+            dated = self.pick([f"on_date={jan(self.pick(range(1, 9)))}"] * 12 + BAD_DATE_TEXTS)
+            parent = self.pick([self.random.randrange(LOG_EVENTS)] * 6 + ["", "x; parent_log_id=5", "9" * 25, "007"])
             linked = f"{dated}; parent_log_id={parent}; sqlerrm=two\nlines"
             started = self.pick([self.moment()] * 3 + [self.moment() + timedelta(seconds=number)] * 6 + [None])
             return (
@@ -177,7 +186,7 @@ class _Maker:
                 self.moment(),
             )
 
-        return [event(number) for number in range(300)]
+        return [event(number) for number in range(LOG_EVENTS)]
 
 
 def _keyed(table: Table, rows: list[tuple]) -> list[tuple]:

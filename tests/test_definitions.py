@@ -39,4 +39,6 @@ def test_query_matches_its_definition(results, name, ledger):
     with duckdb_over(folder) as duck:
         actual, wanted = duck.from_arrow(result), duck.sql(definition(name))
         assert list(zip(actual.columns, actual.types)) == list(zip(wanted.columns, wanted.types))
-        assert bag(actual.fetchall()) == bag(wanted.fetchall())
+        rows = bag(wanted.fetchall())
+        assert rows, "the ledger gives this query nothing to find"
+        assert bag(actual.fetchall()) == rows

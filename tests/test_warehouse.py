@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook import Catalog, Period, Warehouse
-from daybook.plans import publishing, setup
-from daybook.sources.tables import F101, F101_COPY, RATES, SNAPSHOTS
+from daybook.plans import publishing, setup, upkeep
+from daybook.sources.tables import F101, F101_COPY, POSTINGS, RATES, SNAPSHOTS
 from daybook.sources.text_export import export_rows
 from tests import worked_ledger as worked
 from tests.support import bag, expected, files_of, frame, jan
@@ -52,6 +52,14 @@ def test_an_unwritten_table_is_empty_and_an_external_one_is_not_written(spark, w
         warehouse.reading(RATES, rates).replace(RATES, rates)
 
 
+def test_compaction_keeps_rows_and_their_lineage(spark, warehouse):
+    for line_no in range(3):
+        warehouse.append(POSTINGS, frame(spark, POSTINGS, worked.POSTINGS[:1]).withColumn("line_no", F.lit(line_no)))
+    before = bag(warehouse.read(POSTINGS, lineage=True))
+    assert upkeep.compact(warehouse, POSTINGS) == 3
+    assert (bag(warehouse.read(POSTINGS, lineage=True)), len(files_of(warehouse, POSTINGS))) == (before, 1)
+
+
 def test_sql_sees_rows_stored_before_and_after_the_tables_were_declared(spark, warehouse):
     published = Warehouse(spark, warehouse.root, catalog=Catalog(spark, "trial_"))
     setup.create_tables(published)
