@@ -92,12 +92,12 @@ def amount_quantiles(
     an amount that occurs, to the last decimal.
     """
     # As a struct, the null ledger of unknown accounts joins like any other.
-    amounts = (
+    amounts = stage(
         valued_postings(postings, accounts, rates, sides=("debet",))
         .selectExpr("struct(debet_ledger_account AS ledger_account) AS ledger", "debet_amount_rub AS amount")
         .where("amount IS NOT NULL")
         .withColumn("near", F.col("amount").cast("double"))
-    )
+    ).frame
     fractions = [percent / 100 for percent in percents]
     sketched = stage(
         amounts.groupBy("ledger").agg(

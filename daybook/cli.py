@@ -38,11 +38,6 @@ _STREAMS = {
     "runs": (tables.RUN_LOG, monitors.watch_runs),
 }
 
-_APPENDED = {
-    table.name: table
-    for table in (tables.POSTINGS, tables.LATE_POSTINGS, tables.RUN_LOG, monitors.ARRIVALS, monitors.SEEN_EVENTS)
-}
-
 
 def parse_period(text: str) -> Period:
     """A month such as ``2018-01``, or a range such as ``2018-01-09..2018-01-15``."""
@@ -84,11 +79,6 @@ def _close_month(
     )
 
 
-def _compact(warehouse: Warehouse, table: str, partitions: list[str]) -> int:
-    """Merge the small files of a table that grows by appends, or of some of its partitions."""
-    return upkeep.compact(warehouse, _APPENDED[table], partitions or None)
-
-
 def _stream(warehouse: Warehouse, kind: str, inbox: str, every: str | None) -> None:
     """Apply the Parquet files that arrive in a folder to the warehouse."""
     table, job = _STREAMS[kind]
@@ -150,7 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     command("close-month", _close_month, stored | {"month": span} | arrivals | opening | home)
     command("repair-accounts", upkeep.repair_accounts, stored)
     command("balance-intervals", upkeep.store_balance_intervals, stored)
-    command("compact", _compact, stored | {"table": {"choices": _APPENDED}, "partitions": {"nargs": "*"}})
     command("stream", _stream, stored | {"kind": {"choices": _STREAMS}} | inbox)
     command("stream-marts", _stream_marts, stored | inbox | period)
     named = {"name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"}}

@@ -19,11 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import ledger_of
+from daybook.operators.merge import latest_per_key
 from daybook.operators.skew import Facts
 from daybook.period import Period
 
 OPEN_END = date.max
 
+# Blocks of up to 2^21 days can tile any interval between the years 1 and 9999.
+_TOP_LEVEL = 21
+
 # An entity with more versions than this is joined by blocks of 32 days, so that a fact is compared
 # with a few of them and not with all. The longest histories get that index; the rest do without.
 LONG_HISTORY = 64
@@ -73,8 +77,7 @@ class History:
 
     def latest_in(self, period: Period, *columns: str) -> DataFrame:
         """Per entity, the ``columns`` of the last-starting version that is valid within a period."""
-        latest = F.max_by(F.struct(*columns), "version_date").alias("latest")
-        return self.versions(*columns, period=period).groupBy(self.key).agg(latest).select(self.key, "latest.*")
+        return self._latest(self.versions(*columns, period=period)).select(self.key, *columns)
 
     def in_force_on(self, day: date, *columns: str) -> DataFrame:
         """Per entity, the ``columns`` of the version in force on a day."""
@@ -83,42 +86,72 @@ class History:
     def spans(self, *columns: str, period: Period | None = None) -> DataFrame:
         """Like ``versions``, but cut to the days on which each is in force, so that none overlap.
 
-        A version answers for the days until the next one starts. If it ends sooner, the older
-        versions that are still valid take over, newest first. Only a version that outlives its
-        successor can ever return, so the list of those is empty unless versions are nested.
-        """
-        by_start = f"PARTITION BY {self.key} ORDER BY version_date"
-        earlier = f"{by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        covered = "element_at(taken, -1).version.valid_to"
-        takeovers = f"""
-            aggregate(
-                reverse(enclosing),
-                array(struct(valid_from, version)),
-                (taken, older) -> IF(
-                    {covered} < least(older.valid_to, until),
-                    array_append(taken, struct({covered} + 1 AS valid_from, older AS version)),
-                    taken))
+        The version in force changes only where one starts, or where one ends inside an older one.
+        From such a day on, it is the last-started version if that is still valid, and otherwise the
+        newest of the day's candidates.
         """
+        if period and len(period) == 1:
+            return self._latest(self.versions(*columns, period=period))
+        in_order = f"PARTITION BY {self.key} ORDER BY day, version"
         return (
-            self.versions(*columns, period=period)
+            self._candidates(columns, period)
             .selectExpr(
-                self.key,
-                "version_date",
-                "valid_from",
-                f"struct({', '.join(['version_date', 'valid_to', *columns])}) AS version",
-                f"lead(valid_from) OVER ({by_start}) - 1 AS until",
-                f"valid_to > lead(valid_to) OVER ({by_start}) AS outlives_next",
+                "*",
+                f"max(version) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS last_started",
+                f"lead(day) OVER ({in_order}) AS next_day",
             )
-            .selectExpr("*", f"collect_list(IF(outlives_next, version, NULL)) OVER ({earlier}) AS enclosing")
-            .selectExpr(self.key, "until", f"inline({takeovers})")
+            .where("next_day IS DISTINCT FROM day")
+            .selectExpr("*", "IF(last_started.valid_to >= day, last_started, version) AS in_force")
             .selectExpr(
                 self.key,
-                "version.version_date",
-                "valid_from",
-                "least(version.valid_to, until) AS valid_to",
-                *(f"version.{column}" for column in columns),
+                "in_force.version_date",
+                "day AS valid_from",
+                "least(in_force.valid_to, next_day - 1) AS valid_to",
+                *(f"in_force.{column}" for column in columns),
+            )
+        )
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, [self.key], ["version_date"])
+
+    def _candidates(self, columns: tuple[str, ...], period: Period | None) -> DataFrame:
+        """Each ``version`` on the ``day`` it starts, and older ones on the days they may resume.
+
+        Only a version that outlives its successor can resume. It is filed under the few aligned
+        blocks of 1, 2, 4, ... days that tile its interval, and the day after a nested version's end
+        asks each block around it for its newest version. No two versions are compared directly, so
+        the work stays close to linear however they nest; without nesting there is none.
+        """
+        by_start = f"PARTITION BY {self.key} ORDER BY version_date"
+        reach = f"max(valid_to) OVER ({by_start} ROWS UNBOUNDED PRECEDING)"
+        first_tile = "shiftright(unix_date(valid_from) - 1, level) + 1"
+        after_end = "shiftright(unix_date(valid_to) + 1, level)"
+        last_tile = f"{after_end} - 1"
+
+        def entry(applies: str, block: str, asks_for: str = "date(NULL)", filed: bool = True) -> str:
+            return f"IF({applies}, struct({block} AS block, {asks_for} AS day, {filed} AS filed), NULL)"
+
+        entries = (
+            # On level -1 each version has a block to itself, and so is the candidate for its start.
+            entry("level < 0", "unix_date(version_date)", asks_for="valid_from"),
+            entry(f"level >= 0 AND can_resume AND {first_tile} <= {last_tile}", first_tile),
+            entry(f"level >= 0 AND can_resume AND {first_tile} < {last_tile}", last_tile),
+            entry("level >= 0 AND nested", after_end, asks_for="valid_to + 1", filed=False),
+        )
+        newest_in_block = f"max(IF(filed, version, NULL)) OVER (PARTITION BY {self.key}, level, block)"
+        return (
+            self.versions(*columns, period=period)
+            .selectExpr(
+                "*",
+                f"struct({', '.join(['version_date', 'valid_to', *columns])}) AS version",
+                f"valid_to > lead(valid_to) OVER ({by_start}) AS can_resume",
+                f"valid_to < {reach} AS nested",
             )
-            .where("valid_from <= valid_to")
+            .selectExpr("*", f"explode(sequence(-1, IF(can_resume OR nested, {_TOP_LEVEL}, -1))) AS level")
+            .selectExpr(self.key, "level", "version", f"inline(array({', '.join(entries)}))")
+            .where("block IS NOT NULL")
+            .selectExpr(self.key, "day", f"{newest_in_block} AS version")
+            .where("day IS NOT NULL AND version IS NOT NULL")
         )
 
     def days(self, period: Period, *columns: str) -> DataFrame:

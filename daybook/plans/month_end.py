@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from daybook.functions.accounts import HOME_CURRENCY
@@ -9,6 +11,7 @@ from daybook.period import Period
 from daybook.plans import feeds
 from daybook.plans.loading import load_delivery
 from daybook.plans.marts import backfill, rebuild
+from daybook.plans.parallel import side_by_side
 from daybook.plans.publishing import export_f101, fill_f101
 from daybook.sources.warehouse import Warehouse
 
@@ -33,12 +36,13 @@ def close_month(
     """
     if delivery is not None:
         load_delivery(warehouse, delivery)
-    if account_feed is not None:
-        feeds.load_account_feed(warehouse, account_feed)
-    if rate_feed is not None:
-        feeds.load_rate_feed(warehouse, rate_feed)
-    if posting_feed is not None:
-        feeds.load_posting_feed(warehouse, posting_feed)
+    arrived = {
+        feeds.load_account_feed: account_feed,
+        feeds.load_rate_feed: rate_feed,
+        feeds.load_posting_feed: posting_feed,
+    }
+    loads = [partial(load, warehouse, feed) for load, feed in arrived.items() if feed is not None]
+    side_by_side(warehouse.spark, *loads)
     fill_marts = rebuild if from_snapshot else backfill
     fill_marts(warehouse, month)
     fill_f101(warehouse, month, home_currency)

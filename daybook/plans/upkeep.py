@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from daybook.audit.dimensions import repaired_accounts
 from daybook.operators.balances import merge_steps, to_intervals
 from daybook.plans.run_log import Run, logged
-from daybook.sources.schema import Table
 from daybook.sources.tables import ACCOUNTS, BALANCE_INTERVALS, BALANCES, REPAIRED_ACCOUNTS
 from daybook.sources.warehouse import Warehouse
 
@@ -30,8 +27,3 @@ def store_balance_intervals(warehouse: Warehouse, steps: DataFrame | None = None
     with logged(warehouse, run):
         intervals = to_intervals(warehouse.read(BALANCES)) if steps is None else merge_steps(steps)
         return run.finish(warehouse.replace(BALANCE_INTERVALS, intervals))
-
-
-def compact(warehouse: Warehouse, table: Table, partitions: Collection[object] | None = None) -> int:
-    """Rewrite a table that many small appends have built, or some of its partitions, as few files."""
-    return warehouse.replace(table, warehouse.read(table, partitions, lineage=True), partitions)

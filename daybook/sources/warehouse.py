@@ -18,6 +18,9 @@ from daybook.sources.schema import Table
 
 _FEW_ROWS = 1000
 
+# Two appends to one folder would share Hadoop's work folder, so threads take turns.
+_WRITE_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -55,7 +58,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.external = dict(external or {})
         self.catalog = catalog
-        self._write_locks: dict[Table, threading.Lock] = defaultdict(threading.Lock)
 
     def reading(self, table: Table, rows: DataFrame) -> Warehouse:
         """The same warehouse, with ``rows`` standing in for one table."""
@@ -142,7 +144,7 @@ class Warehouse:
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
         )
-        with self._write_locks[table]:
+        with _WRITE_LOCKS[self.location(table)]:
             writer.parquet(self.location(table))
         observed = observation.get
         written = Written(observed["rows"], frozenset(observed["partitions"]))

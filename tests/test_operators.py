@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from itertools import product
 
 from daybook import Period
@@ -47,6 +48,23 @@ def test_the_version_in_force_for_every_way_that_four_versions_can_end(spark):
     assert bag(currency_history(frame(spark, RATES, rates)).days(period)) == bag(wanted)
 
 
+def test_thousands_of_nested_versions_each_resume_in_turn(spark):
+    depth = 20_000
+    rates = spark.range(depth + 1).selectExpr(
+        "1L AS currency_rk",
+        "DATE '1970-01-01' - int(id) AS data_actual_date",
+        f"IF(id < {depth}, DATE '1970-01-01' + int(100 * id), NULL) AS data_actual_end_date",
+    )
+    epoch = date(1970, 1, 1)
+    wanted = []
+    for age in range(depth + 1):
+        start, end = epoch - timedelta(age), epoch + timedelta(100 * age)
+        wanted.append((1, start, start, start))
+        if age:
+            wanted.append((1, start, end - timedelta(99), end if age < depth else date.max))
+    assert bag(currency_history(rates).spans()) == bag(wanted)
+
+
 def test_balance_intervals_lose_nothing(spark, rough_folder):
     books = Books(spark, rough_folder)
     intervals = to_intervals(books.balance_mart)
