@@ -28,7 +28,7 @@ OPEN_END = date.max
 # Blocks of up to 2^21 days can tile any interval between the years 1 and 9999.
 _TOP_LEVEL = 21
 
-# An entity with more versions than this is joined by blocks of 32 days, so that a fact is compared
+# An entity with more versions than this is joined by buckets of 32 days, so that a fact is compared
 # with a few of them and not with all. The longest histories get that index; the rest do without.
 LONG_HISTORY = 64
 MAX_INDEXED_ENTITIES = 500
@@ -111,6 +111,14 @@ class History:
             )
         )
 
+    def days(self, period: Period, *columns: str) -> DataFrame:
+        """One row per entity and day of the period (``on_date``) that has a version in force."""
+        return each_day(self.spans(*columns, period=period))
+
+    def lookup(self, *columns: str, period: Period | None = None, overlaps: Overlaps = Overlaps.LATEST) -> Lookup:
+        """Prepare to add ``columns`` to facts as of their own dates, all of which lie in ``period``."""
+        return Lookup(self, columns, period, overlaps)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, [self.key], ["version_date"])
 
@@ -154,14 +162,6 @@ class History:
             .where("day IS NOT NULL AND version IS NOT NULL")
         )
 
-    def days(self, period: Period, *columns: str) -> DataFrame:
-        """One row per entity and day of the period (``on_date``) that has a version in force."""
-        return each_day(self.spans(*columns, period=period))
-
-    def lookup(self, *columns: str, period: Period | None = None, overlaps: Overlaps = Overlaps.LATEST) -> Lookup:
-        """Prepare to add ``columns`` to facts as of their own dates, all of which lie in ``period``."""
-        return Lookup(self, columns, period, overlaps)
-
 
 def account_history(accounts: DataFrame) -> History:
     """The account dimension, with each version's ``ledger_account`` added."""
@@ -210,17 +210,17 @@ def merge_adjacent(intervals: DataFrame, key: str, *values: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Shape:
-    """How large a dimension is, and which entities have long histories between which blocks."""
+    """How large a dimension is, and which entities have long histories between which buckets."""
 
     versions: int
     long_histories: list[int]
-    first_block: int = 0
-    last_block: int = 0
+    first_bucket: int = 0
+    last_bucket: int = 0
 
-    def block(self, key: str, day: str) -> str:
-        """SQL for the second join key: a day's block, up to the last one, or 0 for a short history."""
+    def bucket(self, key: str, day: str) -> str:
+        """SQL for the second join key: a day's bucket, up to the last one, or 0 for a short history."""
         entities = ", ".join(map(repr, self.long_histories))
-        return f"IF({key} IN ({entities}), least({_block_number(day)}, {self.last_block}), 0)"
+        return f"IF({key} IN ({entities}), least({_bucket_number(day)}, {self.last_bucket}), 0)"
 
 
 @dataclass(frozen=True)
@@ -249,23 +249,24 @@ class Lookup:
         """
         key = key or self.history.key
         shape, intervals, keys = self._shape, self._intervals(key, prefix), [key]
-        source = facts if source is None else source
         # A version gives a span where it starts, and lets at most one older version resume where it ends.
         max_rows = 2 * shape.versions
         if shape.long_histories:
-            blocks = f"explode(sequence({shape.block(key, '_valid_from')}, {shape.block(key, '_valid_to')}))"
-            intervals = intervals.withColumn("_block", F.expr(blocks))
-            facts, source = (rows.withColumn("_block", F.expr(shape.block(key, day))) for rows in (facts, source))
-            keys.append("_block")
-            max_rows += self._block_copies(shape)
+            buckets = f"explode(sequence({shape.bucket(key, '_valid_from')}, {shape.bucket(key, '_valid_to')}))"
+            intervals = intervals.withColumn("_bucket", F.expr(buckets))
+            bucket = F.expr(shape.bucket(key, day))
+            facts = facts.withColumn("_bucket", bucket)
+            source = None if source is None else source.withColumn("_bucket", bucket)
+            keys.append("_bucket")
+            max_rows += self._bucket_copies(shape)
         valid = F.expr(f"{day} BETWEEN _valid_from AND _valid_to")
         joined = Facts(facts, keys, source).join(intervals, max_rows, where=valid)
-        return joined.drop("_block", "_valid_from", "_valid_to")
+        return joined.drop("_bucket", "_valid_from", "_valid_to")
 
-    def _block_copies(self, shape: _Shape) -> int:
-        """At most how many rows the index adds. Disjoint spans share out an entity's blocks."""
+    def _bucket_copies(self, shape: _Shape) -> int:
+        """At most how many rows the index adds. Disjoint spans share out an entity's buckets."""
         copied = len(shape.long_histories) if self.overlaps is Overlaps.LATEST else shape.versions
-        return copied * (shape.last_block - shape.first_block)
+        return copied * (shape.last_bucket - shape.first_bucket)
 
     def _intervals(self, key: str, prefix: str = "") -> DataFrame:
         return self._resolved.selectExpr(
@@ -285,11 +286,11 @@ class Lookup:
         key, versions = self.history.key, self.history.versions(period=self.period)
         if self.period and len(self.period) <= LONG_HISTORY:
             return _Shape(versions.count(), [])
-        block = _block_number("valid_from")
+        bucket = _bucket_number("valid_from")
         # One row for all short histories together, then one for each of the longest.
         sizes = (
             versions.groupBy(key)
-            .agg(F.expr("count(1) AS versions"), F.expr(f"min({block}) AS first"), F.expr(f"max({block}) AS last"))
+            .agg(F.expr("count(1) AS versions"), F.expr(f"min({bucket}) AS first"), F.expr(f"max({bucket}) AS last"))
             .groupBy(F.expr(f"IF(versions > {LONG_HISTORY}, {key}, NULL) AS entity"))
             .agg(F.expr("sum(versions) AS versions"), F.expr("min(first) AS first"), F.expr("max(last) AS last"))
             .orderBy(F.expr("entity IS NOT NULL"), F.desc("versions"))
@@ -304,6 +305,6 @@ class Lookup:
         )
 
 
-def _block_number(day: str) -> str:
-    """SQL for the number of the 32-day block that a date lies in."""
+def _bucket_number(day: str) -> str:
+    """SQL for the number of the 32-day bucket that a date lies in."""
     return f"shiftright(unix_date({day}), 5)"

@@ -93,7 +93,13 @@ def backfill(warehouse: Warehouse, period: Period, review: Callable[[DataFrame],
 
 
 def rebuild(warehouse: Warehouse, period: Period) -> None:
-    """The monthly run: open the period from the source snapshot of the day before, and backfill it."""
+    """The monthly run: open the period from the source snapshot of the day before, and backfill it.
+
+    Refuses to replace stored balances of that day with a snapshot that does not exist.
+    """
+    eve = Period.day(period.eve)
+    if str(period.eve) in warehouse.partitions(BALANCES) and warehouse.read_days(SNAPSHOTS, eve).isEmpty():
+        raise ValueError(f"there is no snapshot of {period.eve}; backfill from its stored balances instead")
     _backfill(warehouse, period, None, lambda: seed_balances(warehouse, period.eve, Overlaps.LATEST))
 
 

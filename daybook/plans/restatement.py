@@ -1,9 +1,9 @@
 """Bringing closed marts up to date after their inputs changed with past effect.
 
-Each job leaves the marts as a fresh backfill of ``period`` would, which should therefore reach
-from the day after the opening snapshot to the last closed day. None reads the booked postings
-again: own-currency totals come from the turnover mart. Only the accounts concerned are recomputed,
-from the first day concerned, and only days on which something differs are rewritten.
+Each job leaves the marts as a fresh backfill would. ``period`` names closed days and starts on the
+day after the opening snapshot; days that have been closed since its end are brought along. No job
+reads the booked postings again: own-currency totals come from the turnover mart. Only the accounts
+concerned are recomputed, from the first day concerned, and only days that differ are rewritten.
 
 The jobs return the balance rows that changed, as ``compare_balances`` describes them. After a
 failure they can simply be run again.
@@ -23,7 +23,7 @@ from daybook.operators.balances import compare_balances, daily_balances, opening
 from daybook.operators.history import account_history
 from daybook.operators.merge import patched, stacked
 from daybook.operators.turnover import convert_totals
-from daybook.period import Period
+from daybook.period import ONE_DAY, Period
 from daybook.plans import feeds
 from daybook.plans.increments import grown_turnover
 from daybook.plans.merging import Merged
@@ -36,6 +36,7 @@ from daybook.sources.warehouse import Warehouse
 
 def restate_postings(warehouse: Warehouse, feed: DataFrame, period: Period) -> DataFrame:
     """Store the feed's late postings and carry them from their booking days through the period."""
+    period = _with_later_closed_days(warehouse, period)
     with _restating(warehouse, "restate_postings", period) as restatement:
         feeds.load_posting_feed(warehouse, feed)
         stored = warehouse.read_days(TURNOVER, period, lineage=True)
@@ -45,6 +46,7 @@ def restate_postings(warehouse: Warehouse, feed: DataFrame, period: Period) -> D
 
 def restate_rates(warehouse: Warehouse, feed: DataFrame, period: Period) -> DataFrame:
     """Merge rate corrections and convert again whatever is in their currencies, opening rows included."""
+    period = _with_later_closed_days(warehouse, period)
     with _restating(warehouse, "restate_rates", period) as restatement:
         merged = feeds.load_rate_feed(warehouse, feed)
         days = _days_from(_earliest_start(merged), period)
@@ -57,6 +59,7 @@ def restate_rates(warehouse: Warehouse, feed: DataFrame, period: Period) -> Data
 
 def restate_accounts(warehouse: Warehouse, feed: DataFrame, period: Period) -> DataFrame:
     """Merge account changes and recompute their accounts, dropping balances of days no longer valid."""
+    period = _with_later_closed_days(warehouse, period)
     with _restating(warehouse, "restate_accounts", period) as restatement:
         merged = feeds.load_account_feed(warehouse, feed)
         days = _days_from(_earliest_start(merged), period)
@@ -109,6 +112,14 @@ def _restating(warehouse: Warehouse, process: str, period: Period) -> Iterator[_
         yield _Restatement(warehouse, *runs)
 
 
+def _with_later_closed_days(warehouse: Warehouse, period: Period) -> Period:
+    """Balances build on each other, so stopping at the period's end would leave later days stale."""
+    closed, last = warehouse.partitions(BALANCES), period.last
+    while str(last + ONE_DAY) in closed:
+        last += ONE_DAY
+    return Period(period.first, last)
+
+
 def _earliest_start(merged: Merged) -> date | None:
     """A change keeps its version's start date, so it has no effect before the earliest of them."""
     return merged.winners.frame.agg(F.min("data_actual_date")).first()[0]

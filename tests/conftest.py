@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from daybook import settings
+from daybook.plans import marts
 from daybook.session import open_session
 from tests.rough_ledger import write_rough_ledger
+from tests.worked_ledger import DAYS, worked_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +22,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny plans, for which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
@@ -61,3 +62,16 @@ def rough_folder(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("rough")
     write_rough_ledger(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def closed_root(spark, tmp_path_factory) -> Path:
+    root = tmp_path_factory.mktemp("closed")
+    marts.rebuild(worked_warehouse(spark, root), DAYS)
+    return root
+
+
+@pytest.fixture
+def closed(spark, closed_root, tmp_path):
+    """A test's own copy of a warehouse in which the hand-worked ledger's days are closed."""
+    return worked_warehouse(spark, shutil.copytree(closed_root, tmp_path / "warehouse"))

@@ -35,13 +35,6 @@ def balance_overflow(day):
     return day, 1, 1, -9 * 10**14, 9 * 10**14
 
 
-@pytest.fixture
-def closed(spark, tmp_path):
-    warehouse = worked_warehouse(spark, tmp_path)
-    marts.rebuild(warehouse, DAYS)
-    return warehouse
-
-
 def test_a_range_in_one_plan_and_a_rerun_that_touches_only_its_day(closed):
     assert_worked_marts(closed)
     others = [day for day in DAYS.with_eve if day != jan(2)]
@@ -75,6 +68,12 @@ def test_only_a_backfill_carries_a_change_into_later_days(closed):
     assert balance(closed, jan(2), 1) == [-30]
 
 
+def test_a_missing_snapshot_does_not_wipe_a_closed_day(closed):
+    with pytest.raises(ValueError, match="no snapshot of 2018-01-04"):
+        marts.rebuild(closed, Period(jan(5), jan(9)))
+    assert_worked_marts(closed)
+
+
 def test_overlapping_rates_repeat_daily_rows_and_are_reported_by_a_backfill(spark, tmp_path):
     warehouse = worked_warehouse(spark, tmp_path, rates=[*worked.RATES, (jan(1), jan(1), 2, 55, None)])
 

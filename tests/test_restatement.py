@@ -13,7 +13,7 @@ from daybook.plans.sandbox import closed_warehouse
 from daybook.sources.folders import read_table
 from daybook.sources.tables import ACCOUNT_FEED, ACCOUNTS, BALANCES, POSTING_FEED, POSTINGS, RATE_FEED, RATES, TURNOVER
 from tests.support import bag, failing_writes, files_of, frame, jan
-from tests.worked_ledger import DAYS, worked_warehouse
+from tests.worked_ledger import DAYS
 
 ENTERED = datetime(2018, 2, 1)
 
@@ -45,21 +45,25 @@ def test_all_three_in_a_row_equal_a_rebuild_without_reading_the_booked_postings(
     assert both_marts(warehouse) == restated
 
 
-def test_late_postings_count_once_across_a_failure_and_a_rerun_of_their_day(spark, tmp_path):
-    warehouse = worked_warehouse(spark, tmp_path)
-    marts.rebuild(warehouse, DAYS)
-    earlier = files_of(warehouse, BALANCES, [jan(0), jan(1)])
+def test_late_postings_count_once_across_a_failure_and_a_rerun_of_their_day(spark, closed):
+    earlier = files_of(closed, BALANCES, [jan(0), jan(1)])
 
     first = [(1, ENTERED, jan(2), 9, 1, 5, 5), (2, ENTERED, jan(3), 9, 1, 7, 7)]
     with failing_writes(TURNOVER), pytest.raises(OSError, match="made-up"):
-        restatement.restate_postings(warehouse, frame(spark, POSTING_FEED, first), DAYS)
-    marts.backfill(warehouse, Period.day(jan(2)))
+        restatement.restate_postings(closed, frame(spark, POSTING_FEED, first), DAYS)
+    marts.backfill(closed, Period.day(jan(2)))
     second = [(3, ENTERED, jan(4), 2, 9, 1, 60)]
-    changes = restatement.restate_postings(warehouse, frame(spark, POSTING_FEED, second), DAYS)
+    changes = restatement.restate_postings(closed, frame(spark, POSTING_FEED, second), DAYS)
 
     assert bag(changes) == bag([(jan(4), 2, "changed", 9, 10, 420, 480)])
-    assert warehouse.read(BALANCES, [jan(4)]).where("account_rk = 1").first().balance_out == 20 + 5 + 7
-    assert files_of(warehouse, BALANCES, [jan(0), jan(1)]) == earlier
-    restated = both_marts(warehouse)
-    marts.rebuild(warehouse, DAYS)
-    assert both_marts(warehouse) == restated
+    assert closed.read(BALANCES, [jan(4)]).where("account_rk = 1").first().balance_out == 20 + 5 + 7
+    assert files_of(closed, BALANCES, [jan(0), jan(1)]) == earlier
+    restated = both_marts(closed)
+    marts.rebuild(closed, DAYS)
+    assert both_marts(closed) == restated
+
+
+def test_days_closed_after_the_period_are_brought_along(spark, closed):
+    feed = frame(spark, POSTING_FEED, [(1, ENTERED, jan(2), 9, 1, 5, 5)])
+    changes = restatement.restate_postings(closed, feed, Period(jan(1), jan(2)))
+    assert bag(changes) == bag((jan(day), 1, "changed", 20, 25, 20, 25) for day in (2, 3, 4))

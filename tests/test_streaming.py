@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from daybook import Warehouse
 from daybook.functions.accounts import LIABILITY
-from daybook.plans import marts
 from daybook.sources import tables
 from daybook.streaming import ledger, monitors, runner
 from tests import worked_ledger as worked
@@ -73,12 +72,10 @@ def test_turnover_is_summed_before_it_is_rounded(spark, tmp_path):
     assert bag(warehouse.read(tables.TURNOVER)) == expected(tables.TURNOVER, rows)
 
 
-def test_a_back_dated_posting_corrects_every_later_day(spark, tmp_path):
-    warehouse = worked_warehouse(spark, tmp_path)
-    marts.rebuild(warehouse, DAYS)
-    inbox = Inbox(spark, tmp_path, tables.POSTING_FEED, partial(ledger.maintain_marts, warehouse, period=DAYS))
+def test_a_back_dated_posting_corrects_every_later_day(spark, closed, tmp_path):
+    inbox = Inbox(spark, tmp_path, tables.POSTING_FEED, partial(ledger.maintain_marts, closed, period=DAYS))
     inbox.deliver([MESSAGE, (4, TEN, jan(40), 9, 1, 99, 99)], crash=True)
-    balances = sorted(warehouse.read(tables.BALANCES).where("account_rk = 1").collect())
+    balances = sorted(closed.read(tables.BALANCES).where("account_rk = 1").collect())
     assert [row.balance_out for row in balances] == [100, 200, 25, 25, 25]
 
 
