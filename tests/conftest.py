@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,12 @@ from daybook import settings
 from daybook.plans import marts
 from daybook.session import open_session
 from tests.rough_ledger import write_rough_ledger
+from tests.support import INPUT_TABLES, write_table
+from tests.sweep import Sweep
 from tests.worked_ledger import DAYS, worked_warehouse
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +27,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny plans, for which large pages and the optimising compiler never pay.
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
@@ -75,3 +84,38 @@ def closed_root(spark, tmp_path_factory) -> Path:
 def closed(spark, closed_root, tmp_path):
     """A test's own copy of a warehouse in which the hand-worked ledger's days are closed."""
     return worked_warehouse(spark, shutil.copytree(closed_root, tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        write_table(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sweep(request, spark, spark_at_scale, small_folder, rough_folder, empty_folder):
+    """The results of the queries that the selected tests ask for, by their ``query`` and ``ledger`` parameters."""
+    ledgers = {
+        "ordinary": (spark, small_folder),
+        "rough": (spark_at_scale, rough_folder),
+        "empty": (spark, empty_folder),
+    }
+    asked = [item.callspec.params for item in request.session.items if _uses_sweep(item)]
+    with closing(Sweep(ledgers, [(params["query"], params["ledger"]) for params in asked])) as running:
+        yield running
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_sweep_early(request):
+    if any(map(_uses_sweep, request.session.items)):
+        request.getfixturevalue("sweep")
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_uses_sweep)
+
+
+def _uses_sweep(item) -> bool:
+    return "sweep" in item.fixturenames

@@ -86,14 +86,14 @@ def logged_events(warehouse: Warehouse) -> list[Row]:
 
 
 @contextmanager
-def failing_writes(table: Table) -> Iterator[None]:
+def failing_writes(warehouse: Warehouse, table: Table) -> Iterator[None]:
     """Make every attempt to replace rows of the table fail, as broken storage would."""
-    replace = Warehouse.replace
+    replace = warehouse.replace
 
-    def broken(warehouse, target, *arguments):
+    def broken(target, *arguments):
         if target == table:
             raise OSError("made-up storage failure")
-        return replace(warehouse, target, *arguments)
+        return replace(target, *arguments)
 
-    with mock.patch.object(Warehouse, "replace", broken):
+    with mock.patch.object(warehouse, "replace", broken):
         yield

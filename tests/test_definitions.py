@@ -1,44 +1,36 @@
-"""Every query that has a definition in SQL returns exactly those rows, columns and types."""
+"""The ready-made queries against their definitions in SQL, and on tables without rows."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from daybook.definitions import defined_names, definition
-from daybook.registry import ready_made_queries
 from tests.support import bag, duckdb_over
+from tests.sweep import QUERIES
 
-QUERIES = {name: query for name, query in ready_made_queries().items() if name in defined_names()}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, spark_at_scale, small_folder, rough_folder):
-    """The selected queries' results. They are computed ahead, several at once, as each leaves most cores idle."""
-    setups = {"ordinary": (spark, small_folder), "rough": (spark_at_scale, rough_folder)}
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["ledger"])
-        for item in request.session.items
-        if item.originalname == "test_query_matches_its_definition"
-    ]
-
-    def run(name: str, ledger: str):
-        session, folder = setups[ledger]
-        return QUERIES[name](session, folder).toArrow(), folder
-
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+# The queries that list days, tables or rules whether or not there is data.
+ROWS_WITHOUT_DATA = {
+    "balance_sheet_rollup": 1,
+    "create_warehouse_tables": 11,
+    "detail_constraint_audit": 41,
+    "load_detail_layer": 6,
+    "mart_coverage": 64,
+    "resume_stopped_backfill": 31,
+}
 
 
 @pytest.mark.parametrize("ledger", ["ordinary", "rough"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(results, name, ledger):
-    result, folder = results[name, ledger].result()
-    with duckdb_over(folder) as duck:
-        actual, wanted = duck.from_arrow(result), duck.sql(definition(name))
-        assert list(zip(actual.columns, actual.types)) == list(zip(wanted.columns, wanted.types))
+@pytest.mark.parametrize("query", [name for name in QUERIES if name in defined_names()])
+def test_query_matches_its_definition(sweep, query, ledger):
+    with duckdb_over(sweep.folder(ledger)) as duck:
+        actual, wanted = duck.from_arrow(sweep.result(query, ledger)), duck.sql(definition(query))
+        assert (actual.columns, actual.types) == (wanted.columns, wanted.types)
         rows = bag(wanted.fetchall())
         assert rows, "the ledger gives this query nothing to find"
         assert bag(actual.fetchall()) == rows
+
+
+@pytest.mark.parametrize("ledger", ["empty"])
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_copes_with_empty_tables(sweep, query, ledger):
+    assert sweep.result(query, ledger).num_rows == ROWS_WITHOUT_DATA.get(query, 0)

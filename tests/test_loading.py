@@ -109,7 +109,7 @@ def test_a_failed_stage_stops_the_month_end_and_a_restart_loads_nothing_twice(sp
         "rate_feed": frame(spark, RATE_FEED, [(1, NOON, jan(2), None, 2, 70, None)]),
         "posting_feed": frame(spark, tables.POSTING_FEED, [(1, NOON, jan(3), 2, 1, 1, 2000)] * 2),
     }
-    with failing_writes(tables.BALANCES), pytest.raises(OSError, match="made-up"):
+    with failing_writes(warehouse, tables.BALANCES), pytest.raises(OSError, match="made-up"):
         month_end.close_month(warehouse, DAYS, **arrivals)
     assert logged_events(warehouse)[-1].event == "ERROR"
     assert warehouse.read(F101).isEmpty()

@@ -1,9 +1,8 @@
-"""The physical plans of the core calculations, and what every query does with no data at all."""
+"""The physical plans of the core calculations."""
 
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -11,9 +10,7 @@ import pytest
 from daybook import Period
 from daybook.books import Books
 from daybook.operators.legs import valued_legs
-from daybook.registry import ready_made_queries
 from daybook.reports.queries import top_accounts_by_ledger
-from tests.support import INPUT_TABLES, write_table
 
 
 @pytest.fixture
@@ -49,19 +46,3 @@ def test_large_dimensions_are_joined_on_keys_and_never_broadcast(spark_at_scale,
 
 def test_top_accounts_are_cut_before_the_shuffle(spark, small_folder, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_accounts_by_ledger(spark, small_folder)))
-
-
-def test_every_query_copes_with_empty_tables(spark, tmp_path):
-    for table in INPUT_TABLES:
-        write_table(tmp_path, table, [])
-    queries = ready_made_queries()
-    with ThreadPoolExecutor(6) as pool:
-        sizes = dict(zip(queries, pool.map(lambda query: len(query(spark, str(tmp_path)).collect()), queries.values())))
-    assert {name: size for name, size in sizes.items() if size} == {
-        "balance_sheet_rollup": 1,
-        "create_warehouse_tables": 11,
-        "detail_constraint_audit": 41,
-        "load_detail_layer": 6,
-        "mart_coverage": 64,
-        "resume_stopped_backfill": 31,
-    }

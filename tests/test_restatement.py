@@ -49,7 +49,7 @@ def test_late_postings_count_once_across_a_failure_and_a_rerun_of_their_day(spar
     earlier = files_of(closed, BALANCES, [jan(0), jan(1)])
 
     first = [(1, ENTERED, jan(2), 9, 1, 5, 5), (2, ENTERED, jan(3), 9, 1, 7, 7)]
-    with failing_writes(TURNOVER), pytest.raises(OSError, match="made-up"):
+    with failing_writes(closed, TURNOVER), pytest.raises(OSError, match="made-up"):
         restatement.restate_postings(closed, frame(spark, POSTING_FEED, first), DAYS)
     marts.backfill(closed, Period.day(jan(2)))
     second = [(3, ENTERED, jan(4), 2, 9, 1, 60)]

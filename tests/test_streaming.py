@@ -33,8 +33,8 @@ class Inbox:
         frame(self.spark, self.feed, rows).write.mode("append").parquet(self.folder)
         if crash:
             with (
-                mock.patch.object(ledger, "start", _crashing_start),
-                mock.patch.object(monitors, "start", _crashing_start),
+                mock.patch.object(ledger, "start", self._crashing_start),
+                mock.patch.object(monitors, "start", self._crashing_start),
                 pytest.raises(StreamingQueryException, match="made-up crash"),
             ):
                 self._drain()
@@ -43,13 +43,14 @@ class Inbox:
     def _drain(self):
         self.job(runner.watch_folder(self.spark, self.folder, self.feed)).awaitTermination()
 
+    def _crashing_start(self, warehouse, name, stream, apply_batch, every):
+        def apply_and_crash(batch, batch_no):
+            apply_batch(batch, batch_no)
+            raise RuntimeError("made-up crash")
 
-def _crashing_start(warehouse, name, stream, apply_batch, every):
-    def apply_and_crash(batch, batch_no):
-        apply_batch(batch, batch_no)
-        raise RuntimeError("made-up crash")
-
-    return runner.start(warehouse, name, stream, apply_and_crash, every)
+        # Streams of other tests may be running in the background.
+        ours = warehouse is self.job.args[0]
+        return runner.start(warehouse, name, stream, apply_and_crash if ours else apply_batch, every)
 
 
 def test_messages_are_stored_once(spark, tmp_path):
