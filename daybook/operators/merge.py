@@ -45,9 +45,3 @@ def classify_changes(changes: DataFrame, stored: DataFrame, table: Table, stamp:
     """
     joined = changes.join(before, list(table.key), "left")
     return joined.selectExpr(*changes.columns, f"{action} AS action", f"{applies} AS applies")
-
-
-def patched(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows, with ``changes`` in place of those that have their keys."""
-    untouched = stored.join(changes.select(*key), list(key), "left_anti")
-    return stacked([untouched, changes]).select(stored.columns)

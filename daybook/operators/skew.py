@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,13 +68,11 @@ class Facts:
 
     def join(self, lookup: DataFrame, max_rows: int, how: str = "left", where: Column | None = None) -> DataFrame:
         """Join on equal keys and ``where``. ``max_rows`` is an upper bound on the lookup's size."""
-        facts, keys = self.frame, self.keys
-        small = max_rows <= settings.broadcast_rows(facts.sparkSession)
-        if not small:
-            facts, keys = self._shuffled, self._shuffle_keys
-            if self._hot:
-                last_salt = F.when(self._hot.test, self._hot.tasks_for_largest - 1).otherwise(0)
-                lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        small = max_rows <= settings.broadcast_rows(self.frame.sparkSession)
+        facts, keys = (self._unmoved(), self.keys) if small else (self._salted(), self._shuffle_keys)
+        if not small and self._hot:
+            last_salt = F.when(self._hot.test, self._hot.tasks_for_largest - 1).otherwise(0)
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         twins = {key: f"_lookup_{key}" for key in keys}
         lookup = lookup.withColumnsRenamed(twins).hint("broadcast" if small else "merge")
         condition = F.expr(" AND ".join(f"{key} = {twin}" for key, twin in twins.items()))
@@ -91,9 +88,8 @@ class Facts:
     def _shuffle_keys(self) -> list[str]:
         return [*self.keys, "_salt"] if self._hot else self.keys
 
-    @cached_property
-    def _shuffled(self) -> DataFrame:
-        return self._salted()
+    def _unmoved(self) -> DataFrame:
+        return self.frame
 
     def _salted(self) -> DataFrame:
         if not self._hot:
@@ -104,20 +100,29 @@ class Facts:
 
 
 class ResidentFacts(Facts):
-    """Facts that an iteration joins again and again. If they must be shuffled, it happens once."""
+    """Facts that an iteration joins again and again, cached for the length of a ``with`` block.
+
+    If they must be shuffled, that happens once: the cache keeps them placed and sorted for the join.
+    """
 
     def __enter__(self) -> ResidentFacts:
+        self._cached: dict[str, DataFrame] = {}
         return self
 
     def __exit__(self, *_: object) -> None:
-        if "_shuffled" in vars(self):
-            self._shuffled.unpersist()
+        for frame in self._cached.values():
+            frame.unpersist()
 
-    @cached_property
-    def _shuffled(self) -> DataFrame:
-        tasks = settings.shuffle_partitions(self.frame.sparkSession)
-        placed = self._salted().repartition(tasks, *self._shuffle_keys)
-        return placed.sortWithinPartitions(*self._shuffle_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    def _unmoved(self) -> DataFrame:
+        if "unmoved" not in self._cached:
+            self._cached["unmoved"] = self.frame.persist()
+        return self._cached["unmoved"]
+
+    def _salted(self) -> DataFrame:
+        if "salted" not in self._cached:
+            tasks, keys = settings.shuffle_partitions(self.frame.sparkSession), self._shuffle_keys
+            self._cached["salted"] = super()._salted().repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+        return self._cached["salted"]
 
 
 def running_totals(

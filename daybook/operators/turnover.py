@@ -68,13 +68,10 @@ def daily_turnover(
     return convert_totals(totals, accounts, rates, period, overlaps)
 
 
-def add_totals(totals: DataFrame, earlier: DataFrame, how: str) -> DataFrame:
-    """Add the ``earlier`` own-currency amounts of the same account-days to ``totals``.
-
-    ``how`` is the join type: ``left`` keeps the rows of ``totals`` only, ``full`` those of both.
-    """
+def add_totals(totals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ``totals`` plus the ``earlier`` own-currency amounts of the same account-days, where there are any."""
     amounts = {amount: f"earlier_{amount}" for amount in ("credit_amount", "debet_amount")}
-    joined = totals.join(earlier.withColumnsRenamed(amounts), ACCOUNT_DAY, how)
+    joined = totals.join(earlier.withColumnsRenamed(amounts), ACCOUNT_DAY, "left")
     added = joined.withColumns({amount: add_known(amount, other) for amount, other in amounts.items()})
     return added.drop(*amounts.values())
 

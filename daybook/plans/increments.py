@@ -25,5 +25,5 @@ def grown_turnover(
     added = stage(uncounted_totals(stored, postings, counter))
     earlier = added.matching(stored, *ACCOUNT_DAY).drop(counter, "credit_amount_rub", "debet_amount_rub")
     accounts = added.matching(warehouse.read(ACCOUNTS), "account_rk")
-    turnover = convert_totals(add_totals(added.frame, earlier, "left"), accounts, warehouse.read(RATES), period)
+    turnover = convert_totals(add_totals(added.frame, earlier), accounts, warehouse.read(RATES), period)
     return stage_for(TURNOVER, turnover, earliest=F.min("on_date"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.balances import compare_balances, daily_balances, opening_balances
 from daybook.operators.history import account_history
-from daybook.operators.merge import patched, stacked
+from daybook.operators.merge import stacked
 from daybook.operators.turnover import convert_totals
 from daybook.period import ONE_DAY, Period
 from daybook.plans import feeds
@@ -91,9 +91,8 @@ class _Restatement:
                 warehouse.read(ACCOUNTS),
             )
         )
-        day_before = old if opening is None else patched(old, opening, BALANCES.key)
-        moves = stacked([turnover.not_matching(moves, *TURNOVER.key), turnover.frame])
-        new = daily_balances(day_before, moves, versions, days, with_opening=True)
+        day_before = old if opening is None else stage(opening).patch(old, *BALANCES.key)
+        new = daily_balances(day_before, turnover.patch(moves, *TURNOVER.key), versions, days, with_opening=True)
         changes = stage_for(BALANCES, compare_balances(old, new))
 
         # Turnover goes last: until it is stored, a rerun finds the same work to do.

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.books import Books
 from daybook.defaults import MONTH
 from daybook.operators.balances import closing_balances
-from daybook.operators.turnover import account_totals, add_totals, convert_totals
+from daybook.operators.turnover import ACCOUNT_DAY, account_totals, add_totals, convert_totals
 from daybook.period import Period
 from daybook.plans.feeds import complete_messages
+from daybook.plans.parallel import side_by_side
 from daybook.reports import accounts, currency, trial_balance
 from daybook.sources.scratch import stage
 from daybook.sources.tables import CHART, CURRENCIES, POSTING_FEED
@@ -18,15 +19,18 @@ from daybook.sources.tables import CHART, CURRENCIES, POSTING_FEED
 def f101_restatement_diff(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The figures of the trial balance that the late postings change."""
     books = Books(spark, folder, period)
+    booked, opening = side_by_side(spark, lambda: stage(books.turnover).frame, lambda: stage(books.opening).frame)
 
-    def report(totals: DataFrame) -> DataFrame:
-        turnover = convert_totals(totals, books.accounts, books.rates, period)
-        balances = books.opening.unionByName(closing_balances(books.opening, turnover, books.accounts, period))
-        return trial_balance.form_101(balances, turnover, books.accounts, books.read(CHART), period)
+    def report(turnover: DataFrame) -> DataFrame:
+        balances = opening.unionByName(closing_balances(opening, turnover, books.accounts, period))
+        return stage(trial_balance.form_101(balances, turnover, books.accounts, books.read(CHART), period)).frame
 
-    booked = stage(books.totals).frame
-    late = account_totals(complete_messages(books.read(POSTING_FEED)).where(period.covers("oper_date")))
-    return trial_balance.form_101_changes(report(booked), report(add_totals(late, booked, "full")))
+    def restated() -> DataFrame:
+        late = account_totals(complete_messages(books.read(POSTING_FEED)).where(period.covers("oper_date")))
+        changed = stage(convert_totals(add_totals(late, booked), books.accounts, books.rates, period))
+        return changed.patch(booked, *ACCOUNT_DAY)
+
+    return trial_balance.form_101_changes(*side_by_side(spark, lambda: report(booked), lambda: report(restated())))
 
 
 def daily_trial_balance(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:

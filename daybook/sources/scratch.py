@@ -47,9 +47,14 @@ class Staged:
         """Those of ``rows`` whose key occurs among the staged rows."""
         return rows.join(self._keys(key), list(key), "left_semi").selectExpr(*rows.columns)
 
-    def not_matching(self, rows: DataFrame, *key: str) -> DataFrame:
-        """Those of ``rows`` whose key does not occur among the staged rows."""
-        return rows.join(self._keys(key), list(key), "left_anti").selectExpr(*rows.columns)
+    def patch(self, rows: DataFrame, *key: str, keep: Column | None = None) -> DataFrame:
+        """``rows``, with the staged rows in place of those that have their keys.
+
+        A staged row for which ``keep`` does not hold only takes its key out.
+        """
+        untouched = rows.join(self._keys(key), list(key), "left_anti")
+        kept = self.frame if keep is None else self.frame.where(keep)
+        return untouched.unionByName(kept, allowMissingColumns=True).selectExpr(*rows.columns)
 
     def narrowed(self, frame: DataFrame) -> Staged:
         """A filter or projection of the staged rows. ``rows`` is then an upper bound."""

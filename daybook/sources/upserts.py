@@ -43,6 +43,5 @@ def upsert(warehouse: Warehouse, table: Table, changes: Staged, keep: Column | N
     partitions = changes.metrics["partitions"]
     if not partitions:
         return
-    untouched = changes.not_matching(warehouse.read(table, partitions, lineage=True), *table.key)
-    kept = changes.frame.where(F.lit(True) if keep is None else keep)
-    warehouse.replace(table, untouched.unionByName(kept, allowMissingColumns=True), partitions)
+    stored = warehouse.read(table, partitions, lineage=True)
+    warehouse.replace(table, changes.patch(stored, *table.key, keep=keep), partitions)
