@@ -1,9 +1,5 @@
 -- Three steps that close, starting from the smallest account.
-WITH step AS MATERIALIZED (
-    SELECT oper_date, debet_amount AS amount, debet_account_rk AS payer, credit_account_rk AS payee, count(*) AS n
-    FROM ft_posting_f WHERE debet_amount > 0 AND debet_account_rk <> credit_account_rk
-    GROUP BY ALL
-)
+WITH step AS MATERIALIZED (SELECT *, count(*) AS n FROM {{transfers}} WHERE amount > 0 GROUP BY ALL)
 SELECT a.oper_date, a.amount, a.payer AS first_rk, b.payer AS second_rk, c.payer AS third_rk, least(a.n, b.n, c.n) AS rounds
 FROM step a
 JOIN step b ON b.oper_date = a.oper_date AND b.amount = a.amount AND b.payer = a.payee

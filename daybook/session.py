@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     # Lets Spark drop a checkpoint once nothing uses it, which a stream needs to run for long.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Row counts reach a job over the listener bus, which drops events when its queue is full.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # A job runs many short plans; keeping their compiled code spares each rerun the warm-up.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python line of every expression costs more than building the expression.

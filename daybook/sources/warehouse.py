@@ -14,7 +14,7 @@ from daybook.period import Period
 from daybook.sources import folders
 from daybook.sources.catalog import Catalog
 from daybook.sources.literals import literal_rows
-from daybook.sources.schema import Table
+from daybook.sources.schema import SINGLE_PARTITION, Table
 
 _FEW_ROWS = 1000
 
@@ -105,7 +105,8 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, max_rows: int | None = None) -> int:
         """Add rows and return their number. Knowing ``max_rows`` spares a handful of rows the shuffle."""
         few = max_rows is not None and max_rows <= _FEW_ROWS
-        return self._write(table, _as_stored(rows, table), "append", few).rows
+        stored = _as_stored(rows, table)
+        return self._write(table, stored.coalesce(1) if few else _rebalanced(stored, table), "append").rows
 
     def append_values(self, table: Table, rows: Sequence[Mapping[str, object]]) -> int:
         """Add rows that the job holds as Python values."""
@@ -117,12 +118,12 @@ class Warehouse:
         A ``Period`` names the partitions of its days. A partition that gets no row ends up empty,
         and a row outside the partitions fails the write, since it would displace a neighbour's rows.
         """
-        stale, stored = self.partitions(table), _as_stored(rows, table)
+        stale, stored, names = self.partitions(table), _as_stored(rows, table), set()
         if partitions is not None:
             names = {str(name) for name in partitions}
             stale &= names
             stored = _confined(stored, table, names)
-        written = self._write(table, stored, "overwrite")
+        written = self._write(table, _rebalanced(stored, table, one_partition=len(names) == 1), "overwrite")
         emptied = sorted(stale - written.partitions)
         for name in emptied:
             nothing = self._no_rows(table).drop(table.partitioning.name)
@@ -131,18 +132,15 @@ class Warehouse:
             self.catalog.announce(table, emptied)
         return written.rows
 
-    def _write(self, table: Table, stored: DataFrame, mode: str, few: bool = False) -> Written:
+    def _write(self, table: Table, stored: DataFrame, mode: str) -> Written:
         if table in self.external:
             raise ValueError(f"{table} is external and cannot be written")
-        partition = table.partitioning.name
         observation = Observation()
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        arranged = stored.coalesce(1) if few else stored.hint("rebalance", partition)
         writer = (
-            arranged.observe(observation, F.expr("count(1) AS rows"), partitions_of(table).alias("partitions"))
+            stored.observe(observation, F.expr("count(1) AS rows"), partitions_of(table).alias("partitions"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy(table.partitioning.name)
         )
         with _WRITE_LOCKS[self.location(table)]:
             writer.parquet(self.location(table))
@@ -172,6 +170,13 @@ def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
+def _rebalanced(stored: DataFrame, table: Table, one_partition: bool = False) -> DataFrame:
+    """The rows in tasks of even size: a quiet day gets one file, and a busy one is split over many."""
+    if one_partition or table.partitioning == SINGLE_PARTITION:
+        return stored.hint("rebalance")
+    return stored.hint("rebalance", table.partitioning.name)
+
+
 def _confined(stored: DataFrame, table: Table, names: set[str]) -> DataFrame:
     """The same rows, failing on the first one that belongs to none of the named partitions."""
     column = table.partitioning.name

@@ -45,8 +45,13 @@ LATENESS = Table(
     key=("hour_start",),
 )
 
+# run_id is a START's own id, or the parent that a closing event names.
 SEEN_EVENTS = Table(
-    "monitor", "run_events", (*RUN_LOG.fields, Field("link", BIGINT)), RUN_LOG.key, RUN_LOG.partitioning
+    "monitor",
+    "run_events",
+    (*RUN_LOG.fields, Field("run_id", BIGINT), Field("started_on", DATE)),
+    key=RUN_LOG.key,
+    partitioning=RUN_LOG.partitioning,
 )
 
 ALERTS = Table(
@@ -109,33 +114,48 @@ def watch_runs(
     """
 
     def review(batch: DataFrame, _batch_no: int) -> None:
-        events = stage_for(SEEN_EVENTS, batch.where(F.col("event").isin(START, END, ERROR)).withColumn("link", _link()))
+        run_id = F.when(F.col("event") == START, F.col("log_id")).otherwise(parent_digits().try_cast("bigint"))
+        events = _stage_events(
+            batch.where(F.col("event").isin(START, END, ERROR)).withColumns(
+                {"run_id": run_id, "started_on": F.to_date("started_at")}
+            )
+        )
         append_new(warehouse, SEEN_EVENTS, events)
         seen = warehouse.read(SEEN_EVENTS)
-        touched = stage(_linked_to(_by_either_link(starts(seen)), events).dropDuplicates(["log_id"]))
-        answers = _linked_to(closings(seen), stage(_by_either_link(touched.frame).select("link")))
-        runs = with_alerts(pair_runs(touched.frame.unionByName(answers)), slow_after_sec)
+        touched = _stage_events(_linked(starts(seen), events, _own_link()))
+        answers = _linked(closings(seen), touched, _links())
+        runs = with_alerts(pair_runs(touched.frame.unionByName(stage(answers).frame)), slow_after_sec)
         upsert(warehouse, ALERTS, stage_for(ALERTS, runs.select(ALERTS.columns)), keep=F.col("alert").isNotNull())
 
     return start(warehouse, "watch_runs", log, review, every)
 
 
-def _link() -> Column:
+def _stage_events(events: DataFrame) -> Staged:
+    ranges = {column: F.array(F.min(column), F.max(column)) for column in ("run_id", "started_on")}
+    return stage_for(SEEN_EVENTS, events, **ranges)
+
+
+def _own_link() -> Column:
     """A hash of what ties an event to its run: the START's id, or else the process and start time.
 
     Links only narrow down which events are paired again, so a collision costs time and nothing else.
     """
-    return (
-        F.when(F.col("event") == START, F.xxhash64("log_id"))
-        .when(parent_digits().isNotNull(), F.xxhash64(parent_digits().try_cast("bigint")))
-        .otherwise(F.xxhash64("process", "started_at"))
-    )
+    return F.expr("IF(run_id IS NULL, xxhash64(process, started_at), xxhash64(run_id))")
+
 
+def _links() -> Column:
+    """A row per link by which an event can be found. A closing event may point to a START in either way."""
+    by_time = F.when(F.col("event") == START, F.xxhash64("process", "started_at"))
+    return F.explode(F.array_compact(F.array(_own_link(), by_time)))
 
-def _by_either_link(opened: DataFrame) -> DataFrame:
-    """Each START twice, once for each link by which a closing event could point to it."""
-    return opened.withColumn("link", F.explode(F.array(F.xxhash64("log_id"), F.xxhash64("process", "started_at"))))
 
+def _linked(seen: DataFrame, others: Staged, their_links: Column) -> DataFrame:
+    """The seen events that share a link with ``others``.
 
-def _linked_to(events: DataFrame, others: Staged) -> DataFrame:
-    return Facts(events, ["link"]).join(others.frame.select("link").distinct(), others.rows, "left_semi")
+    Ids and start days rise with time, so Parquet's statistics keep the search to the recent files.
+    """
+    near = F.col("run_id").between(*others.metrics["run_id"])
+    near |= F.col("started_on").between(*others.metrics["started_on"])
+    wanted = others.frame.select(their_links.alias("link")).distinct()
+    found = Facts(seen.where(near).withColumn("link", _links()), ["link"]).join(wanted, 2 * others.rows, "left_semi")
+    return found.drop("link").distinct()

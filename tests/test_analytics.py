@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.analytics import account_types, anomalies, jobs, queries, segments, sketches
 from daybook.analytics.tables import MODEL_QUALITY, SEGMENT_MODEL
+from daybook.books import Books
 from daybook.definitions import definition
 from daybook.functions.accounts import ASSET, LIABILITY
 from daybook.plans.sandbox import TURNOVER_INPUTS, warehouse_over
@@ -210,6 +211,16 @@ def test_planted_oddities_get_the_highest_scores(spark):
     assert [(first[:5], first.reason), (second[:5], second.reason)] == list(zip(planted, ["amount", "counterparty"]))
 
 
+def test_inflated_amounts_stand_out_in_an_ordinary_ledger(spark, medium_folder):
+    books = Books(spark, medium_folder)
+    positive = sorted(books.postings.where("credit_amount > 0 AND debet_amount > 0").collect())
+    # Made-up copies of ordinary postings, a thousand times as large.
+    planted = [(*row[:3], row[3] * 1000, row[4] * 1000) for row in random.Random(2).sample(positive, 100)]
+    postings = books.postings.union(frame(spark, POSTINGS, planted))
+    scores = {row[:5]: row.score for row in anomalies.score_postings(postings, books.accounts, books.rates).collect()}
+    assert np.median([scores[row] for row in planted]) > np.quantile(list(scores.values()), 0.98)
+
+
 def test_every_posting_gets_one_finite_score(ledger):
     spark, folder = ledger
     scored = queries.unusual_posting_scores(spark, folder).collect()
