@@ -1,10 +1,4 @@
-"""Groups of accounts that post to each other in both directions, directly or through others.
-
-These are connected components, found by randomised contraction (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). Every node moves to the neighbour, or itself,
-that comes first in a fresh pseudo-random order. That shrinks the graph by a constant factor, so
-the number of iterations is logarithmic in the size of a group, even if it is one long chain.
-"""
+"""Groups of accounts that post to each other in both directions, directly or through others."""
 
 from __future__ import annotations
 
@@ -12,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.network.edges import both_ways, transfers
+from daybook.operators.components import component_labels
 from daybook.operators.skew import Facts
-from daybook.sources.scratch import Staged, stage, stage_as_table
+from daybook.sources.scratch import stage
 
 
 def linked_groups(postings: DataFrame) -> DataFrame:
@@ -26,45 +21,10 @@ def linked_groups(postings: DataFrame) -> DataFrame:
         .drop("mutual")
     )
     accounts = both_ways(links.frame, "low", "high").groupBy("account_rk").agg(F.count("*").alias("links"))
-    members = stage(accounts.join(component_labels(links), "account_rk")).frame
+    labels = component_labels(links).withColumnRenamed("node", "account_rk")
+    members = stage(accounts.join(labels, "account_rk")).frame
     groups = stage(
         members.groupBy("label").agg(F.min("account_rk").alias("group_rk"), F.count("*").alias("group_size"))
     )
     described = Facts(members, ["label"]).join(groups.frame, groups.rows, "inner")
     return described.select("account_rk", "group_rk", "group_size", "links")
-
-
-def component_labels(edges: Staged) -> DataFrame:
-    """For each ``account_rk`` on an edge (``low``, ``high``), a ``label`` shared by exactly its component."""
-    contractions = []
-    while edges.rows or not contractions:
-        moves = stage_as_table(_choose_labels(edges.frame, seed=len(contractions)))
-        contractions.append(moves)
-        moved = _relabel(edges.frame, ["low", "high"], moves.frame, moves.rows)
-        between = moved.where("low <> high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-        edges = stage(between.distinct())
-
-    # Unwinding from the smallest graph to the largest touches every node once.
-    last = contractions.pop()
-    labels, rows = last.frame, last.rows
-    for moves in reversed(contractions):
-        labels, rows = _relabel(moves.frame, ["label"], labels, rows), moves.rows
-    return labels
-
-
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, the first among itself and its neighbours. Hashing a bigint cannot tie two of them."""
-    own_place, partner_place = F.xxhash64(F.lit(seed), "account_rk"), F.xxhash64(F.lit(seed), "partner")
-    first = F.when(partner_place < own_place, F.col("partner")).otherwise(F.col("account_rk"))
-    label = F.min_by(first, F.least(own_place, partner_place))
-    return both_ways(edges, "low", "high").groupBy("account_rk").agg(label.alias("label"))
-
-
-def _relabel(frame: DataFrame, columns: list[str], labels: DataFrame, max_rows: int) -> DataFrame:
-    """Replace the nodes in these columns by their labels. A node without one has no edges left and stays."""
-    relabelled = frame
-    for column in columns:
-        lookup = labels.selectExpr(f"account_rk AS {column}", "label AS new_label")
-        joined = Facts(relabelled, [column], source=frame).join(lookup, max_rows)
-        relabelled = joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
-    return relabelled

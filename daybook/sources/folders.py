@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
@@ -25,11 +27,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where missing."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
 
 
-def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a new file; it is an error if there is one already."""
+    file_system, path = locate(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """The folder's Hadoop file system and path. PySpark has no call of its own for either."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import settings
+from daybook.sources.folders import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -66,13 +67,25 @@ class Staged:
         return F.broadcast(keys) if self.rows <= settings.broadcast_rows(keys.sparkSession) else keys.distinct()
 
 
+@dataclass(frozen=True)
+class StagedTable(Staged):
+    """A result that ``stage_as_table`` wrote to a new folder of its own."""
+
+    _folder: str
+
+    def discard(self) -> None:
+        """Remove the table, once everything that reads it has been stored."""
+        file_system, path = locate(self.frame.sparkSession, self._folder)
+        file_system.delete(path, True)
+
+
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """Compute ``frame`` now and checkpoint it; ``metrics`` are aggregates taken in the same pass."""
     shared_folder(frame.sparkSession)
     return _staged(frame, metrics, lambda observed: observed.checkpoint())
 
 
-def stage_as_table(frame: DataFrame, **metrics: Column) -> Staged:
+def stage_as_table(frame: DataFrame, **metrics: Column) -> StagedTable:
     """Like ``stage``, but as Parquet, so that later scans can skip data and Spark knows its true size.
 
     A checkpoint inherits the size estimate of its plan, and an iteration that joins such results to
@@ -85,7 +98,8 @@ def stage_as_table(frame: DataFrame, **metrics: Column) -> Staged:
         observed.write.parquet(folder)
         return spark.read.schema(frame.schema).parquet(folder)
 
-    return _staged(frame, metrics, store)
+    staged = _staged(frame, metrics, store)
+    return StagedTable(staged.frame, staged.rows, staged.metrics, folder)
 
 
 def _staged(frame: DataFrame, metrics: dict[str, Column], store: Callable[[DataFrame], DataFrame]) -> Staged:
