@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from graphlib import CycleError, TopologicalSorter
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,19 +59,35 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_steps: int
 def move_quotas(wishes: Mapping[tuple[int, int], int], room: Sequence[int]) -> dict[tuple[int, int], int]:
     """How many of the ``wishes`` to move (from, to) are granted, if each shard may grow by its ``room``.
 
-    Opposite wishes cancel out and are always granted. The others take free room, and free some in turn.
+    Wishes that form a circle, such as two opposite ones, change no size and are granted first. The rest
+    take what room is left, in an order in which every shard has sent its leavers before it receives.
     """
-    quotas = {(origin, target): min(count, wishes.get((target, origin), 0)) for (origin, target), count in wishes.items()}
-    room, changed = list(room), True
-    while changed:
-        changed = False
-        for (origin, target), count in sorted(wishes.items()):
-            if granted := min(count - quotas[origin, target], room[target]):
-                quotas[origin, target] += granted
-                room[target] -= granted
-                room[origin] += granted
-                changed = True
-    return quotas
+    waiting, room = Counter(wishes), list(room)
+    for origin, target in wishes:
+        _cancel(waiting, [(origin, target), (target, origin)])
+    turn = {shard: place for place, shard in enumerate(_without_circles(waiting))}
+    for origin, target in sorted(+waiting, key=lambda route: (turn[route[1]], route[0])):
+        granted = min(waiting[origin, target], room[target])
+        waiting[origin, target] -= granted
+        room[target] -= granted
+        room[origin] += granted
+    return {route: count - waiting[route] for route, count in wishes.items()}
+
+
+def _without_circles(waiting: Counter[tuple[int, int]]) -> list[int]:
+    """Cancel circles of routes until none is left; return the shards with every target before its origins."""
+    while True:
+        shards = TopologicalSorter()
+        for origin, target in sorted(+waiting):
+            shards.add(origin, target)
+        try:
+            return list(shards.static_order())
+        except CycleError as circle:
+            _cancel(waiting, list(pairwise(reversed(circle.args[1]))))
+
+
+def _cancel(waiting: Counter[tuple[int, int]], circle: list[tuple[int, int]]) -> None:
+    waiting.subtract(dict.fromkeys(circle, min(waiting[route] for route in circle)))
 
 
 def _neighbours(rows: DataFrame, links: DataFrame) -> DataFrame:
