@@ -27,7 +27,7 @@ from daybook.operators.components import component_labels
 from daybook.operators.skew import Facts
 from daybook.sources.scratch import StagedTable
 
-_SKETCH = "doc_key long, text_key long, doc_id long, node long, size long, halves array<long>, bitmap array<long>"
+_SKETCH = "doc_key long, text_key long, doc_id long, node long, size long, halves array<long>"
 _SKETCH_BLOCK_BYTES = 512 << 10
 _TILE_SETS = 1000
 
@@ -68,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     docs = keyed(docs)
     sketches = store(map_blocks(docs, lambda block: _sketch(block, similarity), _SKETCH, "text", _SKETCH_BLOCK_BYTES))
     labels = _link_sets(docs, sketches.frame, similarity)
-    labelled = Facts(sketches.frame.drop("halves", "bitmap"), ["node"]).join(labels.frame, labels.rows)
+    labelled = Facts(sketches.frame.drop("halves"), ["node"]).join(labels.frame, labels.rows)
     members = store(labelled.withColumn("label", F.coalesce("label", "node")))
     sketches.discard()
 
@@ -106,7 +106,6 @@ def _sketch(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
             "node": sets.set_prints(),
             "size": np.diff(sets.bounds),
             "halves": matrix_to_lists(sets.half_keys(similarity.halves, similarity.hashes_per_half)),
-            "bitmap": matrix_to_lists(sets.parity_bitmaps()),
         }
     )
 
@@ -118,12 +117,13 @@ def _link_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
     graph = _Graph(sets.frame, similarity)
     graph.confirm(_closest(_leader_pairs(members.frame, sets.frame, similarity)))
 
-    unsettled = store(_in_mixed_buckets(graph.labelled(members.frame)).select("bucket", "node"))
-    if unsettled.rows:
-        hopeful = store(_able_to_link(unsettled.frame, sets.frame, similarity))
-        # The likeliest partner of each set comes first, so that few pairs are left for the complete pass.
-        if hopeful.rows and graph.confirm(_closest(_pairs_across(graph.labelled(hopeful.frame), sets.frame, similarity))):
-            graph.confirm(_pairs_across(graph.labelled(hopeful.frame), sets.frame, similarity))
+    unsettled = store(_in_mixed_buckets(graph.labelled(members.frame)).select("bucket", "node", "label"))
+    if unsettled.rows and (hopeful := store(_able_to_link(unsettled.frame, sets.frame, similarity))).rows:
+        apart = hopeful.frame.where("label <> leader_label")
+        graph.confirm(_closest(_leader_pairs(apart, sets.frame, similarity)))
+        rest = store(_in_mixed_buckets(graph.labelled(hopeful.frame.select("bucket", "node", "slack"))))
+        if rest.rows:
+            graph.confirm(_pairs_across(rest.frame, sets.frame, similarity))
     for step in (members, sets, unsettled):
         step.discard()
     return graph.labels
@@ -137,8 +137,8 @@ class _Graph:
         self._similarity = similarity
         self.labels: StagedTable | None = None
 
-    def confirm(self, candidates: DataFrame) -> int:
-        """Add those pairs (``node``, ``other``) whose full sets are similar enough. Returns how many were tried."""
+    def confirm(self, candidates: DataFrame) -> None:
+        """Add those pairs (``node``, ``other``) whose full sets are similar enough."""
         pairs = store(candidates.selectExpr("least(node, other) AS low", "greatest(node, other) AS high").distinct())
         joined = lookup(pairs.frame, pairs.rows)
         for end in ("high", "low"):
@@ -151,7 +151,6 @@ class _Graph:
         elif links.rows:
             earlier = self.labels.frame.where("node <> label").selectExpr("node AS low", "label AS high")
             self.labels = store(component_labels(store(links.frame.union(earlier))))
-        return pairs.rows
 
     def labelled(self, nodes: DataFrame) -> DataFrame:
         """Add each node's ``label``; one without links is its own."""
@@ -231,39 +230,46 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members that have too many shingles of their own to be linked with any other in the bucket.
+    """The members that could still be linked across components, each with its ``slack`` and a new ``leader``.
 
-    This empties, in linear time, the large buckets of documents that merely share some boilerplate.
+    A shingle that no other component has counts against every such link, and the slack is what then
+    remains of a set's share of the margin. A link needs two slacks that add up to 0 at least, so the
+    member with the most is tried first. This settles, in linear time, the large buckets of documents
+    that merely share some boilerplate.
     """
-    involved = sets.join(members.select("node").distinct(), "node", "left_semi")
-    holders = involved.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    sole = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    counted = involved.select("node", "size").join(sole.groupBy("node").count(), "node", "left")
-    slack = similarity.margin(F.col("size"), F.coalesce("count", F.lit(0))).alias("slack")
-    rated = store(members.join(counted.select("node", slack), "node")).frame
-    best = rated.groupBy("bucket").agg(F.max("slack").alias("most"))
-    return rated.join(best, "bucket").where("slack + most >= 0").select("bucket", "node")
+    involved = sets.join(members.select("node", "label").distinct(), "node")
+    shingles = involved.select("node", "size", "label", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(label) <> max(label) AS crosses"))
+    crossing = store(spread.where("crosses").drop("crosses"))
+    shared = Facts(shingles, ["shingle"]).join(crossing.frame, crossing.rows, "inner").groupBy("node", "size").count()
+    enough = shared.where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
+    slacks = enough.select("node", similarity.margin(F.col("size"), F.expr("size - count")).alias("slack"))
+    rated = store(members.join(slacks, "node")).frame
+    best = F.expr("max(struct(slack AS most, node AS leader, label AS leader_label)) AS best")
+    leaders = rated.groupBy("bucket").agg(best).select("bucket", "best.*")
+    return rated.join(leaders, "bucket").where("slack + most >= 0")
 
 
 def _pairs_across(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The plausible pairs of a bucket's members that lie in different components.
+    """The plausible pairs of a mixed bucket's members that lie in different components.
 
     Each has a member outside the main component. Large buckets are compared in tiles, by many tasks.
     """
-    mixed = store(_in_mixed_buckets(members)).frame.join(sets.drop("shingles"), "node")
+    mixed, facts = members.join(sets.drop("shingles"), "node"), ["label", "slack", "size", "bitmap"]
     rows, columns = F.ceil(F.col("rest") / _TILE_SETS), F.ceil(F.col("all") / _TILE_SETS)
     outsiders = mixed.where("label <> main").select(
         "bucket",
         F.pmod("node", rows).alias("tile_row"),
         F.explode(F.sequence(F.lit(0), columns - 1)).alias("tile_column"),
-        *["node", "label", "size", "bitmap"],
+        "node",
+        *facts,
     )
     everyone = mixed.select(
         "bucket",
         F.explode(F.sequence(F.lit(0), rows - 1)).alias("tile_row"),
         F.pmod("node", columns).alias("tile_column"),
         F.col("node").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ["label", "size", "bitmap"]),
+        *(F.col(name).alias(f"other_{name}") for name in facts),
     )
     tiles = outsiders.join(everyone, ["bucket", "tile_row", "tile_column"])
-    return _plausible(tiles.where("label <> other_label"), similarity)
+    return _plausible(tiles.where("label <> other_label AND slack + other_slack >= 0"), similarity)
