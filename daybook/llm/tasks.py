@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
@@ -23,22 +24,23 @@ from daybook.sources.scratch import new_folder
 BLOCK_BYTES = 2 << 20
 
 _shipped: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once per application, so that they need not have it installed."""
-    if spark.sparkContext in _shipped:
-        return
     package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
+    with _shipping:
+        if spark.sparkContext in _shipped or not package.is_dir():
+            return
         archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w") as files:
             for source in package.rglob("*.py"):
                 files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{new_folder(spark, 'code')}/{package.name}.zip"
+        path = f"{new_folder(spark, package.name)}.zip"
         write_file(spark, path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
-    _shipped.add(spark.sparkContext)
+        _shipped.add(spark.sparkContext)
 
 
 def map_blocks(
