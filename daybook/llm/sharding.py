@@ -7,7 +7,7 @@ how many may move between any two shards without overfilling one. Unlinked docum
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from graphlib import CycleError, TopologicalSorter
 from itertools import accumulate, pairwise
@@ -22,24 +22,29 @@ from daybook.operators.skew import Facts
 
 _ID_BYTES = 8
 _STEPS_WITHOUT_GAIN = 2
+_GROUP_WEIGHT = 1024
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
-    """Link each document (``doc_id``) to the first one with the same text (``other_id``). Null is empty."""
+    """Link each document (``doc_id``) to the first one with the same text (``other_id``). Null is empty.
+
+    A group's links share one ``weight`` among them, so a huge group cannot crowd small ones out of a shard.
+    """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
     digests = store(keyed(docs).select("doc_id", digest)).frame
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("copies"))
     firsts = store(groups.where("copies > 1"))
     linked = Facts(digests, ["digest"]).join(firsts.frame, firsts.rows, "inner")
-    return linked.where("doc_id <> other_id").select("doc_id", "other_id")
+    return linked.where("doc_id <> other_id").selectExpr("doc_id", "other_id", f"ceil({_GROUP_WEIGHT} / copies) AS weight")
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_steps: int = 20) -> DataFrame:
     """Put every row into one of ``shards`` shards, whose row counts are at most one apart, cutting few ``links``.
 
-    ``links`` (``doc_id``, ``other_id``) have no direction, and one given twice weighs double. Returns one
-    row per input row: ``doc_id``, ``size`` (the text's UTF-8 bytes, and 8 for the id), ``text_crc32``,
-    ``shard`` and ``slot``, its place in the shard from 0. Only counts per pair of shards are collected.
+    ``links`` (``doc_id``, ``other_id`` and maybe a positive integer ``weight``) have no direction, and
+    repeated ones add up. Returns one row per input row: ``doc_id``, ``size`` (the text's UTF-8 bytes, and
+    8 for the id), ``text_crc32``, ``shard`` and ``slot``, its place in the shard from 0. Only counts per
+    pair of shards are collected.
 
     A null text counts as empty. Rows whose id is null or not unique are placed as if unlinked, and links
     to unknown ids are ignored. A group that exceeds a shard spills into others.
@@ -92,8 +97,10 @@ def _cancel(waiting: Counter[tuple[int, int]], circle: list[tuple[int, int]]) ->
 
 def _neighbours(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Both directions of each link, for the documents that have an id of their own."""
-    ends = links.select(F.col("doc_id").cast("long").alias("one"), F.col("other_id").cast("long").alias("other"))
-    both_ways = ends.where("one <> other").selectExpr("stack(2, one, other, other, one) AS (doc_id, neighbour)")
+    weight = "weight" if "weight" in links.columns else "1"
+    ends = links.selectExpr("bigint(doc_id) AS one", "bigint(other_id) AS other", f"bigint({weight}) AS weight")
+    real = ends.where("one <> other AND weight > 0")
+    both_ways = real.selectExpr("stack(2, one, other, other, one) AS (doc_id, neighbour)", "weight")
     unique = rows.groupBy("doc_id").count().where("count = 1")
     return store(both_ways.join(unique, "doc_id", "left_semi")).frame
 
@@ -102,13 +109,13 @@ def _propagate(neighbours: DataFrame, capacities: list[int], max_steps: int) ->
     """The ``shard`` of each linked document, from the step at which the fewest links were cut."""
     nodes = store(neighbours.select("doc_id").distinct()).frame
     # A document counts as its own neighbour, so that one join brings it its own shard too.
-    edges = Facts(neighbours.unionByName(nodes.withColumn("neighbour", F.col("doc_id"))), ["neighbour"])
+    edges = Facts(neighbours.union(nodes.selectExpr("doc_id", "doc_id AS neighbour", "0L AS weight")), ["neighbour"])
     labels = numbered(nodes, [], ["doc_id"], "turn").selectExpr("doc_id", f"int(turn % {len(capacities)}) AS shard")
     best, best_step = None, 0
     for step in range(max_steps + 1):
         labels = store(labels)
         seen = edges.join(labels.frame.withColumnRenamed("doc_id", "neighbour"), labels.rows, "inner")
-        wishes = store(_wishes(seen, towards_smaller=step % 2 == 0), cut=F.coalesce(F.sum("cut"), F.lit(0)))
+        wishes = store(_wishes(seen, step), cut=F.coalesce(F.sum("cut"), F.lit(0)))
         if best is None or wishes.metrics["cut"] < best.metrics["cut"]:
             best, best_step = wishes, step
         if not best.metrics["cut"] or step - best_step >= _STEPS_WITHOUT_GAIN:
@@ -117,21 +124,23 @@ def _propagate(neighbours: DataFrame, capacities: list[int], max_steps: int) ->
     return best.frame.select("doc_id", "shard")
 
 
-def _wishes(seen: DataFrame, towards_smaller: bool) -> DataFrame:
+def _wishes(seen: DataFrame, step: int) -> DataFrame:
     """Per document: its ``shard``, its ``cut`` links, the ``target`` it would rather be in and the ``gain``.
 
     Documents follow smaller ids in one step and larger ones in the next, or two would forever swap places.
+    One that would do as well elsewhere offers to go, which makes room for others where all shards are full.
     """
     tallies = seen.groupBy("doc_id", "shard").agg(
-        F.expr("count_if(neighbour <> doc_id) AS votes"),
+        F.expr("sum(weight) AS votes"),
         F.expr("bool_or(neighbour = doc_id) AS home"),
-        F.expr(f"bool_or(neighbour {'<' if towards_smaller else '>'} doc_id) AS allowed"),
+        F.expr(f"bool_or(neighbour {'>' if step % 2 else '<'} doc_id) AS allowed"),
     )
+    appeal = f"struct(votes, NOT home, xxhash64(doc_id, shard, {step}), shard)"
     choices = tallies.groupBy("doc_id").agg(
         F.expr("max(shard) FILTER (WHERE home) AS shard"),
         F.expr("max(votes) FILTER (WHERE home) AS at_home"),
         F.expr("sum(votes) AS links"),
-        F.expr("max(struct(votes, home, shard)) FILTER (WHERE home OR allowed) AS best"),
+        F.expr(f"max({appeal}) FILTER (WHERE home OR allowed) AS best"),
     )
     return choices.selectExpr(
         "doc_id", "shard", "links - at_home AS cut", "best.shard AS target", "best.votes - at_home AS gain"
@@ -140,18 +149,23 @@ def _wishes(seen: DataFrame, towards_smaller: bool) -> DataFrame:
 
 def _move(wishes: DataFrame, capacities: list[int]) -> DataFrame:
     """The new labels. Where a quota is short, those with the most to gain go first."""
-    counts = {(origin, target): count for origin, target, count in wishes.groupBy("shard", "target").count().collect()}
-    room = list(capacities)
-    for (origin, _), count in counts.items():
+    wishes = wishes.withColumn("urgency", F.expr("-ceil(log2(gain + 1))"))
+    room, by_urgency, granted = list(capacities), defaultdict(Counter), Counter()
+    for origin, target, urgency, count in wishes.groupBy("shard", "target", "urgency").count().collect():
         room[origin] -= count
-    granted = move_quotas({route: count for route, count in counts.items() if route[0] != route[1]}, room)
+        if origin != target:
+            by_urgency[urgency][origin, target] = count
+    for wanted in accumulate(by_urgency[urgency] for urgency in sorted(by_urgency)):
+        for (origin, target), count in move_quotas(wanted - granted, room).items():
+            granted[origin, target] += count
+            room[origin] += count
+            room[target] -= count
     rows = [(*route, quota) for route, quota in granted.items()]
     quotas = lookup(integer_table(wishes.sparkSession, rows, ["shard", "target", "quota"]), len(rows))
 
-    movers = wishes.where("gain > 0").withColumn("urgency", -F.floor(F.log2("gain")))
-    queued = numbered(movers, ["shard", "target"], ["doc_id"], "turn", first_by=["urgency"])
+    queued = numbered(wishes.where("shard <> target"), ["shard", "target"], ["doc_id"], "turn", first_by=["urgency"])
     moved = queued.join(quotas, ["shard", "target"]).selectExpr("doc_id", "if(turn < quota, target, shard) AS shard")
-    return wishes.where("gain = 0").select("doc_id", "shard").unionByName(moved)
+    return wishes.where("shard = target").select("doc_id", "shard").unionByName(moved)
 
 
 def _fill(unlinked: DataFrame, loads: Mapping[int, int], capacities: list[int]) -> DataFrame:
