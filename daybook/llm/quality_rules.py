@@ -18,7 +18,7 @@ from daybook.llm.robust_covariance import chi_squared_quantile, mcd_estimates, w
 from daybook.llm.steps import lookup, store
 from daybook.operators.skew import Facts
 
-STATISTICS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
+STATISTICS = "n_words word_chars n_symbols n_capitals n_stutters n_lines n_dup_lines n_repeat_words".split()
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 5
 
@@ -28,6 +28,7 @@ _COORDINATES = {
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.025,
     "sqrt(n_capitals / word_chars)": 0.04,
+    "sqrt(n_stutters / n_words)": 0.07,
     "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.12,
 }
@@ -94,8 +95,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def text_statistics(frame: DataFrame) -> DataFrame:
     """Replace the column ``text`` by its ``STATISTICS``.
 
-    ``word_chars`` counts the code points in words, ``n_lines`` the lines that have a word, ``n_dup_lines``
-    those equal to an earlier one, and ``n_repeat_words`` the words in five-word windows that occur twice.
+    ``word_chars`` counts the code points in words, ``n_stutters`` the words equal to the one before,
+    ``n_lines`` the lines that have a word, ``n_dup_lines`` those equal to an earlier one, and
+    ``n_repeat_words`` the words in five-word windows that occur twice.
     """
     others = [name for name in frame.columns if name != "text"]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -106,6 +108,7 @@ def text_statistics(frame: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")),
         F.regexp_count(text, F.lit(_SYMBOL)),
         F.regexp_count(text, F.lit(r"\p{Lu}")),
+        F.size(F.filter("words", lambda word, at: word == F.get("words", at - 1))),
         F.size("lines"),
         F.size("lines") - F.size(F.array_distinct("lines")),
         F.coalesce(covered_words(F.col("repeats"), _REPEAT_WINDOW), F.lit(0)),

@@ -1,9 +1,9 @@
 """Minimum-covariance-determinant estimates for any number of cohorts at once, in Spark's built-in functions.
 
-These are the concentration steps of FAST-MCD (Rousseeuw and Van Driessen, 1999) from a deterministic
-start: take the share of points closest to the estimate, estimate again from those, and repeat until the
-determinant stops falling. A step is one aggregation over all points. It sums their moments in thin
-shells of distance, so no cohort is ever sorted or gathered, however large it is.
+This is FAST-MCD (Rousseeuw and Van Driessen, 1999). A concentration step takes the share of points
+closest to an estimate and estimates again from those, which lowers the determinant. Several starts get
+two such steps, and the best goes on until it settles. A step is one aggregation over all points. It sums
+their moments in thin shells of distance, so no cohort is ever sorted or gathered, however large it is.
 
 The identity is added to every covariance, which keeps it invertible where most points agree on a
 coordinate. Scale each coordinate so that a difference of 1 is negligible.
@@ -22,6 +22,8 @@ from daybook.llm.steps import store
 from daybook.operators.skew import Facts
 from daybook.sources.scratch import StagedTable
 
+_DRAWN_STARTS = 9
+_TRIAL_STEPS = 2
 _SHELLS_PER_DOUBLING = 64
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -32,7 +34,7 @@ def mcd_estimates(
     support: float = 0.75,
     min_points: int = 50,
     max_steps: int = 20,
-    tolerance: float = 1e-3,
+    tolerance: float = 0.01,
 ) -> StagedTable:
     """Estimate each ``cohort`` that has ``min_points`` from the tightest ``support`` of its ``vector`` values.
 
@@ -40,15 +42,20 @@ def mcd_estimates(
     covariance. The steps end once no cohort's log-determinant changes by more than ``tolerance``.
     """
     facts = Facts(points, ["cohort"])
-    estimates = store(_starting_estimates(points, dimensions, min_points))
-    for _ in range(max_steps):
+    central = store(_central_starts(points, dimensions, min_points)).frame
+    estimates = store(central.union(_drawn_starts(points, dimensions).join(central, "cohort", "left_semi")))
+    for step in range(1, max(max_steps, _TRIAL_STEPS) + 1):
         measured = with_distance(facts.join(estimates.frame, estimates.rows, "inner"), dimensions)
-        better = store(_concentrate(measured, dimensions, support), change=F.max("change"))
+        tighter = _concentrate(measured, dimensions, support)
+        if step == _TRIAL_STEPS:
+            place = F.row_number().over(Window.partitionBy("cohort").orderBy(_log_determinant(dimensions), "start"))
+            tighter = tighter.withColumn("place", place).where("place = 1").drop("place")
+        stored = store(tighter, change=F.max("change"))
         estimates.discard()
-        estimates = better.narrowed(better.frame.drop("change"))
-        if (better.metrics["change"] or 0) <= tolerance:
+        estimates = stored.narrowed(stored.frame.drop("change"))
+        if step >= _TRIAL_STEPS and (stored.metrics["change"] or 0) <= tolerance:
             break
-    return estimates
+    return estimates.narrowed(estimates.frame.drop("start"))
 
 
 def with_distance(frame: DataFrame, dimensions: int) -> DataFrame:
@@ -79,7 +86,8 @@ def _consistency(support: float, dimensions: int) -> float:
     return support / _cube_root_law(dimensions + 2).cdf(math.cbrt(edge))
 
 
-def _starting_estimates(points: DataFrame, dimensions: int, min_points: int) -> DataFrame:
+def _central_starts(points: DataFrame, dimensions: int, min_points: int) -> DataFrame:
+    """For each cohort that is large enough, a start from the quartiles of each coordinate."""
     # Rounding bounds the distinct values that the exact quartiles have to count.
     quartiles = [F.percentile(F.rint(F.col("vector")[i] * 10) / 10, [0.25, 0.5, 0.75]) for i in range(dimensions)]
     cohorts = points.groupBy("cohort").agg(F.count("*").alias("points"), F.array(*quartiles).alias("quartiles"))
@@ -89,31 +97,49 @@ def _starting_estimates(points: DataFrame, dimensions: int, min_points: int) ->
 
     centre = F.transform("quartiles", lambda three: three[1])
     large = cohorts.where(F.col("points") >= min_points)
-    return _with_estimate(large, dimensions, centre, covariance).select("cohort", "estimate")
+    return _with_estimate(large, dimensions, centre, covariance).selectExpr("cohort", "-1L AS start", "estimate")
+
+
+def _drawn_starts(points: DataFrame, dimensions: int) -> DataFrame:
+    """Starts from subsets so small that some are likely to be free of outliers. A hash draws them."""
+    draw, moments = F.xxhash64("vector"), _moments(dimensions)
+    seat = F.pmod(draw, F.lit(_DRAWN_STARTS * (dimensions + 1))).alias("seat")
+    drawn = points.groupBy("cohort", seat).agg(*(F.min_by(F.expr(moment), draw).alias(name) for name, moment in moments))
+    subsets = drawn.groupBy("cohort", (F.col("seat") % _DRAWN_STARTS).alias("start"))
+    means = subsets.agg(*(F.avg(name).alias(name) for name, _ in moments))
+    return _from_moments(means, dimensions, 1.0).select("cohort", "start", "estimate")
+
+
+def _moments(dimensions: int) -> list[tuple[str, str]]:
+    """The name of each first and second moment, and SQL for what it is the mean of."""
+    first = [(f"mean{i}", f"vector[{i}]") for i in range(dimensions)]
+    return first + [(f"mean{i}_{j}", f"vector[{i}] * vector[{j}]") for i in range(dimensions) for j in range(i + 1)]
 
 
 def _concentrate(measured: DataFrame, dimensions: int, support: float) -> DataFrame:
-    moments = {f"mean{i}": f"vector[{i}]" for i in range(dimensions)}
-    moments |= {f"mean{i}_{j}": f"vector[{i}] * vector[{j}]" for i in range(dimensions) for j in range(i + 1)}
+    moments = _moments(dimensions)
     shell = F.floor(F.log2(1 + F.col("distance")) * _SHELLS_PER_DOUBLING).alias("shell")
-    shells = measured.groupBy("cohort", shell).agg(
+    shells = measured.groupBy("cohort", "start", shell).agg(
         F.count("*").alias("points"),
         F.max(_log_determinant(dimensions)).alias("before"),
-        *(F.expr(f"avg({moment}) AS {name}") for name, moment in moments.items()),
+        *(F.expr(f"sum({moment}) AS {name}") for name, moment in moments),
     )
-    cohort = Window.partitionBy("cohort")
+    cohort = Window.partitionBy("cohort", "start")
     closer = F.sum("points").over(cohort.orderBy("shell")) - F.col("points")
     taken = F.least("points", support * F.sum("points").over(cohort) - closer)
     inner = shells.withColumn("taken", taken).where("taken > 0")
-    subsets = inner.groupBy("cohort").agg(
-        F.max("before").alias("before"), *(F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in moments)
+    subsets = inner.groupBy("cohort", "start").agg(
+        F.max("before").alias("before"),
+        *(F.expr(f"sum(taken / points * {name}) / sum(taken) AS {name}") for name, _ in moments),
     )
+    estimated = _from_moments(subsets, dimensions, _consistency(support, dimensions))
+    change = F.abs(_log_determinant(dimensions) - F.col("before"))
+    return estimated.select("cohort", "start", "estimate", change.alias("change"))
 
-    def covariance(i: int, j: int) -> Column:
-        return F.expr(f"mean{i}_{j} - mean{i} * mean{j}") * _consistency(support, dimensions)
 
-    estimated = _with_estimate(subsets, dimensions, F.array(*(f"mean{i}" for i in range(dimensions))), covariance)
-    return estimated.select("cohort", "estimate", F.abs(_log_determinant(dimensions) - F.col("before")).alias("change"))
+def _from_moments(means: DataFrame, dimensions: int, inflation: float) -> DataFrame:
+    centre = F.array(*(f"mean{i}" for i in range(dimensions)))
+    return _with_estimate(means, dimensions, centre, lambda i, j: F.expr(f"mean{i}_{j} - mean{i} * mean{j}") * inflation)
 
 
 def _with_estimate(
