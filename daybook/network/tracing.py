@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.network.edges import transfers
 from daybook.operators.merge import stacked
-from daybook.operators.skew import Facts
+from daybook.operators.skew import Facts, ResidentFacts
 from daybook.sources.scratch import Staged, stage
 
 # A source holds its money from the start. Days are counted from 1970-01-01 here.
@@ -33,21 +31,23 @@ def trace_funds(postings: DataFrame, sources: DataFrame) -> DataFrame:
     earliest arrival by at most k steps. Only accounts whose date has just improved are followed, and
     every few steps the graph sheds what can no longer improve anything, so a long thin trail is cheap.
     """
-    edges = transfers(postings).where("amount > 0").selectExpr("payer", "payee", "unix_date(oper_date) AS day")
+    paid = transfers(postings).where("amount > 0").selectExpr("payer", "payee", "unix_date(oper_date) AS day")
+    edges = stage(paid.distinct()).frame
     state = stage(
         sources.distinct().selectExpr(
             "account_rk", f"{_BEFORE_ANY_DAY} AS reached", "0 AS fewest_steps", "true AS improved"
         ),
         improved=F.count("*"),
     )
-    settled = []
-    for step in count(1):
-        if not state.metrics["improved"]:
-            break
-        if step >= _FIRST_PRUNING and step.bit_count() == 1:
+    settled, step, next_pruning = [], 1, _FIRST_PRUNING
+    while state.metrics["improved"]:
+        if step == next_pruning:
             edges, state, done = _pruned(edges, state)
             settled.append(done)
-        state = _advanced(edges, state, step)
+            next_pruning *= 2
+        with ResidentFacts(edges, ["payer"]) as graph:
+            while state.metrics["improved"] and step < next_pruning:
+                state, step = _advanced(graph, state, step), step + 1
     return (
         stacked([*settled, state.frame])
         .where("fewest_steps > 0")
@@ -55,10 +55,10 @@ def trace_funds(postings: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _advanced(edges: DataFrame, state: Staged, step: int) -> Staged:
+def _advanced(graph: Facts, state: Staged, step: int) -> Staged:
     """The state after the accounts that have just improved took one more step."""
     frontier = state.frame.where("improved").selectExpr("account_rk AS payer", "reached")
-    taken = Facts(edges, ["payer"]).join(frontier, state.metrics["improved"], "inner", where=F.expr("day >= reached"))
+    taken = graph.join(frontier, state.metrics["improved"], "inner", where=F.expr("day >= reached"))
     offers = taken.selectExpr("payee AS account_rk", "day AS offered", f"{step} AS fewest_steps")
     merged = (
         stacked([offers, state.frame])

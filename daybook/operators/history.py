@@ -13,15 +13,16 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import ledger_of
 from daybook.operators.merge import latest_per_key
-from daybook.operators.skew import Facts
+from daybook.operators.skew import Facts, HotKeyFinder, find_hot_keys
 from daybook.period import Period
+from daybook.sources.scratch import stage
 
 OPEN_END = date.max
 
@@ -29,9 +30,8 @@ OPEN_END = date.max
 _TOP_LEVEL = 21
 
 # An entity with more versions than this is joined by buckets of 32 days, so that a fact is compared
-# with a few of them and not with all. The longest histories get that index; the rest do without.
+# with a few of them and not with all.
 LONG_HISTORY = 64
-MAX_INDEXED_ENTITIES = 500
 
 
 class Overlaps(Enum):
@@ -210,17 +210,14 @@ def merge_adjacent(intervals: DataFrame, key: str, *values: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Shape:
-    """How large a dimension is, and which entities have long histories between which buckets."""
+    """At most how many ``rows`` a dimension brings to a join, and how many of its entities have a ``long`` history.
 
-    versions: int
-    long_histories: list[int]
-    first_bucket: int = 0
-    last_bucket: int = 0
+    ``long_histories`` lists those, each ``_entity`` with the ``_last_bucket`` in which a version of it starts.
+    """
 
-    def bucket(self, key: str, day: str) -> str:
-        """SQL for the second join key: a day's bucket, up to the last one, or 0 for a short history."""
-        entities = ", ".join(map(repr, self.long_histories))
-        return f"IF({key} IN ({entities}), least({_bucket_number(day)}, {self.last_bucket}), 0)"
+    rows: int
+    long: int = 0
+    long_histories: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -240,33 +237,33 @@ class Lookup:
         return joined.drop("_entity", "_valid_from", "_valid_to")
 
     def join(
-        self, facts: DataFrame, day: str, key: str | None = None, prefix: str = "", source: DataFrame | None = None
+        self, facts: DataFrame, day: str, key: str | None = None, prefix: str = "", hot: HotKeyFinder | None = None
     ) -> DataFrame:
         """For any facts; ``key`` names their entity column and ``prefix`` goes before the new columns.
 
         Measures the dimension first, to choose between a broadcast and a salted shuffle; for that
-        choice and for ``source``, see ``Facts``.
+        choice and for ``hot``, which finds the hot entities, see ``Facts``.
         """
-        key = key or self.history.key
-        shape, intervals, keys = self._shape, self._intervals(key, prefix), [key]
-        # A version gives a span where it starts, and lets at most one older version resume where it ends.
-        max_rows = 2 * shape.versions
-        if shape.long_histories:
-            buckets = f"explode(sequence({shape.bucket(key, '_valid_from')}, {shape.bucket(key, '_valid_to')}))"
-            intervals = intervals.withColumn("_bucket", F.expr(buckets))
-            bucket = F.expr(shape.bucket(key, day))
-            facts = facts.withColumn("_bucket", bucket)
-            source = None if source is None else source.withColumn("_bucket", bucket)
-            keys.append("_bucket")
-            max_rows += self._bucket_copies(shape)
+        key, shape = key or self.history.key, self._shape
+        hot = hot or cache(lambda: find_hot_keys(facts, [key]))
+        indexed, keys, intervals = facts, [key], self.indexed_intervals(key, prefix)
+        if shape.long:
+            marked = Facts(facts, keys, hot=hot).join(shape.long_histories.withColumnRenamed("_entity", key), shape.long)
+            indexed, keys = marked.withColumn("_bucket", _bucket(day)).drop("_last_bucket"), [key, "_bucket"]
         valid = F.expr(f"{day} BETWEEN _valid_from AND _valid_to")
-        joined = Facts(facts, keys, source).join(intervals, max_rows, where=valid)
+        joined = Facts(indexed, keys, hot=hot).join(intervals, shape.rows, where=valid)
         return joined.drop("_bucket", "_valid_from", "_valid_to")
 
-    def _bucket_copies(self, shape: _Shape) -> int:
-        """At most how many rows the index adds. Disjoint spans share out an entity's buckets."""
-        copied = len(shape.long_histories) if self.overlaps is Overlaps.LATEST else shape.versions
-        return copied * (shape.last_bucket - shape.first_bucket)
+    def indexed_intervals(self, key: str, prefix: str = "") -> DataFrame:
+        """What ``join`` compares facts with: if any history is long, each interval once per ``_bucket`` it touches."""
+        intervals, shape = self._intervals(key, prefix), self._shape
+        if not shape.long:
+            return intervals
+        # No entity is hot here, since the calendar bounds its intervals.
+        long_histories = shape.long_histories.withColumnRenamed("_entity", key)
+        marked = Facts(intervals, [key], hot=lambda: None).join(long_histories, shape.long)
+        buckets = F.explode(F.sequence(_bucket("_valid_from"), _bucket("_valid_to")))
+        return marked.withColumn("_bucket", buckets).drop("_last_bucket")
 
     def _intervals(self, key: str, prefix: str = "") -> DataFrame:
         return self._resolved.selectExpr(
@@ -283,26 +280,27 @@ class Lookup:
 
     @cached_property
     def _shape(self) -> _Shape:
-        key, versions = self.history.key, self.history.versions(period=self.period)
+        # A version gives a span where it starts, and lets at most one older version resume where it ends.
+        versions = self.history.versions(period=self.period)
         if self.period and len(self.period) <= LONG_HISTORY:
-            return _Shape(versions.count(), [])
-        bucket = _bucket_number("valid_from")
-        # One row for all short histories together, then one for each of the longest.
-        sizes = (
-            versions.groupBy(key)
-            .agg(F.expr("count(1) AS versions"), F.expr(f"min({bucket}) AS first"), F.expr(f"max({bucket}) AS last"))
-            .groupBy(F.expr(f"IF(versions > {LONG_HISTORY}, {key}, NULL) AS entity"))
-            .agg(F.expr("sum(versions) AS versions"), F.expr("min(first) AS first"), F.expr("max(last) AS last"))
-            .orderBy(F.expr("entity IS NOT NULL"), F.desc("versions"))
-            .take(MAX_INDEXED_ENTITIES)
-        )
-        longest = [size for size in sizes if size["entity"] is not None]
-        return _Shape(
-            sum(size["versions"] for size in sizes) if len(sizes) < MAX_INDEXED_ENTITIES else versions.count(),
-            [size["entity"] for size in longest],
-            min((size["first"] for size in longest), default=0),
-            max((size["last"] for size in longest), default=0),
+            return _Shape(2 * versions.count())
+        first, last = _bucket_number("valid_from"), _bucket_number("valid_to")
+        reach = f"(max({first}) - min({first}))"
+        # Disjoint spans share out an entity's buckets; overlapping versions may each run through all of them.
+        copies = reach if self.overlaps is Overlaps.LATEST else f"least(sum({last} - {first}), count(1) * {reach})"
+        entities = versions.groupBy(F.col(self.history.key).alias("_entity")).agg(
+            F.expr(f"count(1) > {LONG_HISTORY} AS long"),
+            F.expr(f"2 * count(1) + IF(count(1) > {LONG_HISTORY}, {copies}, 0) AS rows"),
+            F.expr(f"max({first}) AS _last_bucket"),
         )
+        measured = stage(entities, size=F.expr("coalesce(sum(rows), 0)"), long=F.count_if("long"))
+        long_histories = measured.frame.where("long").select("_entity", "_last_bucket")
+        return _Shape(measured.metrics["size"], measured.metrics["long"], long_histories)
+
+
+def _bucket(day: str) -> Column:
+    """The second join key: a day's bucket, up to its entity's last one, or 0 for a short history."""
+    return F.expr(f"IF(_last_bucket IS NULL, 0, least({_bucket_number(day)}, _last_bucket))")
 
 
 def _bucket_number(day: str) -> str:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import in_roubles, rate_or_par
 from daybook.operators.history import account_history, currency_history
+from daybook.operators.skew import HotKeyFinder, HotKeys, find_hot_keys
 from daybook.period import Period
+from daybook.sources.scratch import stage
 
 CREDIT = "credit"
 DEBIT = "debit"
@@ -36,8 +40,10 @@ def signed_amount() -> Column:
 
 def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Every leg with the ledger, currency and rate in force on its booking day, and its rouble value."""
-    legs = account_history(accounts).lookup("ledger_account", "currency_rk").join(split_legs(postings), "oper_date")
-    legs = currency_history(rates).lookup("reduced_cource").join(legs, "oper_date")
+    hot_accounts, hot_currencies = _hot_keys(postings, accounts)
+    account = account_history(accounts).lookup("ledger_account", "currency_rk")
+    legs = account.join(split_legs(postings), "oper_date", hot=hot_accounts)
+    legs = currency_history(rates).lookup("reduced_cource").join(legs, "oper_date", hot=hot_currencies)
     return legs.select(
         "oper_date",
         "side",
@@ -66,9 +72,33 @@ def valued_postings(
         postings = postings.where(period.covers("oper_date"))
     account = account_history(accounts).lookup("ledger_account", "currency_rk", period=period)
     rate = currency_history(rates).lookup("reduced_cource", period=period)
+    hot_accounts, hot_currencies = _hot_keys(postings, accounts)
     valued = postings
     for side in sides:
-        valued = account.join(valued, "oper_date", key=f"{side}_account_rk", prefix=f"{side}_", source=postings)
-        valued = rate.join(valued, "oper_date", key=f"{side}_currency_rk")
+        valued = account.join(valued, "oper_date", key=f"{side}_account_rk", prefix=f"{side}_", hot=hot_accounts)
+        valued = rate.join(valued, "oper_date", key=f"{side}_currency_rk", hot=hot_currencies)
         valued = valued.withColumn(f"{side}_amount_rub", in_roubles(f"{side}_amount")).drop("reduced_cource")
     return valued
+
+
+def _hot_keys(postings: DataFrame, accounts: DataFrame) -> tuple[HotKeyFinder, HotKeyFinder]:
+    """Finders of the hot accounts and currencies of both sides. They share one pass, made only if a join asks."""
+
+    @cache
+    def legs_per_account() -> DataFrame:
+        return stage(split_legs(postings).groupBy("account_rk").count()).frame
+
+    @cache
+    def hot_accounts() -> HotKeys | None:
+        return find_hot_keys(legs_per_account(), ["account_rk"], "count")
+
+    @cache
+    def hot_currencies() -> HotKeys | None:
+        # An account counts for every currency it ever had. A hot one may also be busy outside its versions.
+        currencies = accounts.select("account_rk", "currency_rk").distinct()
+        legs = legs_per_account().join(currencies, "account_rk", "left")
+        if hot := hot_accounts():
+            legs = legs.unionByName(legs_per_account().where(hot.test), allowMissingColumns=True)
+        return find_hot_keys(legs, ["currency_rk"], "count")
+
+    return hot_accounts, hot_currencies

@@ -8,43 +8,54 @@ Joins and windows over single postings do, and get it here.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook import settings
-from daybook.sources.scratch import stage
+from daybook.sources.scratch import stage, stage_as_table
+
+_SAMPLES_PER_SLICE = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task."""
+    """The values of the columns ``keys`` that are too large for one task, by their hashes."""
 
-    test: Column
+    keys: Sequence[str]
+    hashes: list[int]
     tasks_for_largest: int
     tasks_for_all: int
 
+    @property
+    def test(self) -> Column:
+        """Whether a row has one of them."""
+        return F.xxhash64(*self.keys).isin(self.hashes)
+
+
+HotKeyFinder = Callable[[], HotKeys | None]
+
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str], weight: str = "1") -> HotKeys | None:
-    """Find the keys that would fill more than half of an average shuffle partition, if any.
+    """Find, in one pass, the keys that would fill more than half of an average shuffle partition, if any.
 
     There can be at most twice as many as there are partitions, so their hashes fit in the plan.
     If the rows have been counted per key already, ``weight`` names the column with the counts.
     """
-    spark, size = frame.sparkSession, F.expr(f"sum({weight}) AS size")
-    rows = frame.agg(size).first()["size"] or 0
-    task_rows = max(settings.hot_key_rows(spark), rows // (2 * settings.shuffle_partitions(spark)))
-    if rows <= task_rows:
-        return None
-    key_hash = F.xxhash64(*keys)
-    sizes = dict(frame.groupBy(key_hash).agg(size).where(F.col("size") > task_rows).collect())
+    most, fewest_rows = 2 * settings.shuffle_partitions(frame.sparkSession), settings.hot_key_rows(frame.sparkSession)
+    weighted = frame.select(F.xxhash64(*keys).alias("hash"), F.expr(weight).alias("weight"))
+    large = weighted.rollup("hash").agg(F.sum("weight").alias("size")).where(F.col("size") > fewest_rows)
+    largest = dict(large.orderBy(F.desc("size"), "hash").take(most + 1))
+    task_rows = max(fewest_rows, largest.pop(None, 0) // most)
+    sizes = {key_hash: size for key_hash, size in largest.items() if size > task_rows}
     if not sizes:
         return None
     return HotKeys(
-        test=key_hash.isin(list(sizes)),
+        keys,
+        list(sizes),
         tasks_for_largest=math.ceil(max(sizes.values()) / task_rows),
         tasks_for_all=math.ceil(sum(sizes.values()) / task_rows),
     )
@@ -58,15 +69,18 @@ class Facts:
     each of which gets a copy of the matching lookup rows.
 
     Finding the hot keys takes a pass over the facts. In a chain of joins, give the facts as they
-    were before it as ``source``, so that this pass does not repeat the earlier joins.
+    were before it as ``source``, so that this pass does not repeat the earlier joins. Or give
+    ``hot``, which knows the hot values of the leading keys without a pass of its own.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> None:
+    def __init__(
+        self, frame: DataFrame, keys: Sequence[str], source: DataFrame | None = None, hot: HotKeyFinder | None = None
+    ) -> None:
         self.frame = frame
         self.keys = list(keys)
-        self.source = frame if source is None else source
+        self._find_hot = hot or (lambda: find_hot_keys(frame if source is None else source, keys))
 
-    def join(self, lookup: DataFrame, max_rows: int, how: str = "left", where: Column | None = None) -> DataFrame:
+    def join(self, lookup: DataFrame, max_rows: float, how: str = "left", where: Column | None = None) -> DataFrame:
         """Join on equal keys and ``where``. ``max_rows`` is an upper bound on the lookup's size."""
         small = max_rows <= settings.broadcast_rows(self.frame.sparkSession)
         facts, keys = (self._unmoved(), self.keys) if small else (self._salted(), self._shuffle_keys)
@@ -82,7 +96,8 @@ class Facts:
 
     @cached_property
     def _hot(self) -> HotKeys | None:
-        return find_hot_keys(self.source, self.keys)
+        hot = self._find_hot()
+        return hot and replace(hot, keys=self.keys[: len(hot.keys)])
 
     @property
     def _shuffle_keys(self) -> list[str]:
@@ -94,8 +109,9 @@ class Facts:
     def _salted(self) -> DataFrame:
         if not self._hot:
             return self.frame
-        # The input partition parts even identical rows, and is the same when a task is retried.
-        salt = F.spark_partition_id() % self._hot.tasks_for_largest
+        # The hash parts the rows of one input partition, and the partition parts identical rows.
+        # Both are the same when a task is retried.
+        salt = F.pmod(F.hash(*self.frame.columns).cast("long") + F.spark_partition_id(), self._hot.tasks_for_largest)
         return self.frame.withColumn("_salt", F.when(self._hot.test, salt).otherwise(0))
 
 
@@ -140,12 +156,12 @@ def running_totals(
     ``sizes``, the ``count`` of rows per group, saves the pass that looks for hot groups.
     """
     if not group:
-        return _sliced_totals(frame, group, order, totals, settings.shuffle_partitions(frame.sparkSession))
+        slices = settings.shuffle_partitions(frame.sparkSession)
+        return _sliced_totals(_in_slices(frame, order, F.lit(True), slices), group, order, totals)
     hot = find_hot_keys(frame, group) if sizes is None else find_hot_keys(sizes, group, "count")
     if not hot:
         return _window_totals(frame, group, order, totals)
-    ordinary = _window_totals(frame.where(~hot.test), group, order, totals)
-    return ordinary.unionByName(_sliced_totals(frame.where(hot.test), group, order, totals, hot.tasks_for_all))
+    return _sliced_totals(_in_slices(frame, [*group, *order], hot.test, hot.tasks_for_all), group, order, totals)
 
 
 def _window_totals(
@@ -155,16 +171,34 @@ def _window_totals(
     return frame.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
 
 
+def _in_slices(frame: DataFrame, order: Sequence[str], chosen: Column, slices: int) -> DataFrame:
+    """Add ``_slice``, which cuts the ``chosen`` rows into even stretches of ``order`` and is null for the others.
+
+    The rows are computed once and stored where they are. A sample gives the bounds between the slices,
+    and each row finds its own by binary search, so nothing is shuffled here.
+    """
+    # The row's number breaks ties, so that a run of identical rows can be cut too.
+    numbered = frame.withColumns({"_tie": F.monotonically_increasing_id(), "_slice": F.when(chosen, 0)})
+    stored = stage_as_table(numbered, chosen=F.count("_slice"))
+    place, one_in = F.struct(*order, "_tie"), max(stored.metrics["chosen"] // (slices * _SAMPLES_PER_SLICE), 1)
+    sample = stored.frame.where(f"_slice = 0 AND pmod(xxhash64(_tie), {one_in}) = 0")
+    evenly_spaced = f"transform(sequence(1L, {slices}L), n -> get(places, int(n * size(places) DIV {slices})))"
+    in_order = sample.agg(F.sort_array(F.collect_list(place)).alias("places"))
+    bounds = stage(in_order.selectExpr(f"{evenly_spaced} AS bounds")).frame.scalar()
+
+    sliced, so_far = stored.frame, F.col("_slice")
+    for bit in reversed(range((slices - 1).bit_length())):
+        beyond = place >= F.get(bounds, so_far + (1 << bit) - 1)
+        sliced = sliced.withColumn("_slice", so_far + F.when(beyond, 1 << bit).otherwise(0))
+    return sliced.drop("_tie")
+
+
 def _sliced_totals(
-    frame: DataFrame, group: Sequence[str], order: Sequence[str], totals: dict[str, Column], slices: int
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], totals: dict[str, Column]
 ) -> DataFrame:
-    """Cut the sorted rows into even slices, sum within each, and add what the earlier slices hold."""
-    # The input partition breaks ties, so that a run of identical rows can be cut too. The cuts come
-    # from a sample; staging makes sure that both passes below see the same ones.
-    ranged = frame.withColumn("_tie", F.spark_partition_id()).repartitionByRange(slices, *group, *order, "_tie")
-    sliced = stage(ranged.select(*frame.columns, F.spark_partition_id().alias("_slice"))).frame
-
-    sums = sliced.groupBy(*group, "_slice").agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    """Sum within each slice or unsliced group, in one shuffle, and add what the earlier slices hold."""
+    by_slice = sliced.where("_slice IS NOT NULL").groupBy(*group, "_slice")
+    sums = by_slice.agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     types = {name: sums.schema[name].dataType for name in totals}
     # This window sees one row per slice. Only a slice's first group can have begun in an earlier
     # one, so at most one row per slice is broadcast, too.
@@ -175,7 +209,9 @@ def _sliced_totals(
         F.struct(*(F.sum(name).over(earlier).cast(types[name]).alias(name) for name in totals)).alias("_carried"),
     ).where("_earlier > 0")
 
-    within = _window_totals(sliced.repartitionById(slices, "_slice"), [*group, "_slice"], order, totals)
+    tasks = settings.shuffle_partitions(sliced.sparkSession)
+    dealt = sliced.withColumn("_task", F.coalesce("_slice", F.hash(*group, "_slice"))).repartitionById(tasks, "_task")
+    within = _window_totals(dealt, [*group, "_task"], order, totals)
     joined = within.join(F.broadcast(carried), F.struct(*group, "_slice") == F.col("_place"), "left")
     whole = {name: F.coalesce(F.expr(f"{name} + _carried.{name}").cast(types[name]), name) for name in totals}
-    return joined.withColumns(whole).select(*frame.columns, *totals)
+    return joined.withColumns(whole).drop("_slice", "_task", *carried.columns)

@@ -14,11 +14,12 @@ from daybook.sources.tables import TURNOVER
 ACCOUNT_DAY = ["on_date", "account_rk"]
 
 
-def account_totals(postings: DataFrame, *latest: str) -> DataFrame:
+def account_totals(postings: DataFrame, *latest: str, **figures: Column) -> DataFrame:
     """Own-currency ``credit_amount`` and ``debet_amount`` per day and account that has a leg.
 
     A leg counts as zero on the opposite side and sums skip nulls, so a total is null only if the
-    account has nothing but null amounts on that side. ``latest`` columns keep their greatest value.
+    account has nothing but null amounts on that side. ``latest`` columns keep their greatest value,
+    and ``figures`` are further aggregates over the legs.
     Spark sums within each input partition first, so a busy account adds nothing to the shuffle.
     """
 
@@ -32,6 +33,7 @@ def account_totals(postings: DataFrame, *latest: str) -> DataFrame:
             side_total(CREDIT).alias("credit_amount"),
             side_total(DEBIT).alias("debet_amount"),
             *(F.max(column).alias(column) for column in latest),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
     )
 

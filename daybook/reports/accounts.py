@@ -10,29 +10,33 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounts import balance_change, is_asset
 from daybook.functions.money import TOTAL, as_money, or_zero, total, zero
-from daybook.operators.balances import with_previous_day
+from daybook.operators.balances import daily_balances, with_previous_day
 from daybook.operators.history import account_history
 from daybook.operators.legs import signed_amount, split_legs
 from daybook.operators.merge import stacked
 from daybook.operators.skew import running_totals
-from daybook.operators.turnover import ACCOUNT_DAY
+from daybook.operators.turnover import ACCOUNT_DAY, account_totals
 from daybook.period import Period
 from daybook.sources.scratch import stage
 
 
-def statement_lines(postings: DataFrame, balances: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+def statement_lines(postings: DataFrame, opening: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """Every account's statement: its legs in order, numbered, each with the balance after it.
 
-    Days on which the account has no balance are left out. ``balances`` must include the day before
+    Days on which the account has no balance are left out. ``opening`` has the balances of the day before
     the period. A statement is cut into daily pages, and a very long page is cut further, so a busy
     account is shared among tasks. Each page starts with a heading row that brings the line number,
     the balance and the account's direction into the running totals, so the legs are never joined.
     """
     page = ["account_rk", "oper_date"]
-    legs = split_legs(postings.where(period.covers("oper_date")))
-
-    days = with_previous_day(balances).where(period.covers("on_date") & F.col("balance_out").isNotNull())
-    pages = legs.groupBy(page).count().join(days.withColumnRenamed("on_date", "oper_date"), page, "left")
+    postings = postings.where(period.covers("oper_date"))
+    legs = split_legs(postings)
+
+    # One pass sizes the pages and sums them. A statement is in the account's own currency, so it needs no rates.
+    moves = stage(account_totals(postings, count=F.count("*"))).frame
+    turnover = moves.withColumns({"credit_amount_rub": zero(), "debet_amount_rub": zero()})
+    balances = daily_balances(opening, turnover, accounts, period, with_opening=True)
+    pages = moves.join(with_previous_day(balances), ACCOUNT_DAY, "left").withColumnRenamed("on_date", "oper_date")
     listed = F.col("balance_out").isNotNull()
     earlier = Window.partitionBy("account_rk").orderBy("oper_date").rowsBetween(Window.unboundedPreceding, -1)
     headings = stage(

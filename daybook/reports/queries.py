@@ -60,7 +60,7 @@ def top_accounts_by_ledger(spark: SparkSession, folder: str, period: Period = MO
 def account_statement_lines(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """Every account's statement for the period."""
     books = Books(spark, folder, period)
-    return accounts.statement_lines(books.postings, books.balance_mart, books.accounts, period)
+    return accounts.statement_lines(books.postings, books.opening, books.accounts, period)
 
 
 def account_month_summary(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:

@@ -47,6 +47,12 @@ def test_a_salted_join_is_a_join(facts):
     assert largest_task_share(joined.where("payload < 600 OR payload IS NULL")) < 0.3
 
 
+def test_a_hot_key_is_split_even_if_its_rows_arrive_in_one_partition(facts):
+    gathered = facts.withColumn("number", F.monotonically_increasing_id()).repartition("key")
+    joined = Facts(gathered, ["key"]).join(facts.sparkSession.range(1000).toDF("key"), max_rows=1000)
+    assert largest_task_share(joined) < 0.3
+
+
 @pytest.mark.parametrize("group", [["key"], []])
 def test_running_totals_are_a_window(facts, group):
     so_far = Window.partitionBy(*group).orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
