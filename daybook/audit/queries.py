@@ -160,7 +160,7 @@ def _runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged run with its outcome and duration."""
-    return _runs(spark, folder).drop("message")
+    return _runs(spark, folder).drop("closing_id")
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,4 +175,4 @@ def stale_balance_dates(spark: SparkSession, folder: str, seed_day: date = MONTH
 
 def tidy_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The run log rewritten with one linked closing event per run."""
-    return runs.tidy_events(_runs(spark, folder))
+    return runs.tidy_log(read_table(spark, folder, tables.RUN_LOG))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +14,11 @@ from daybook.functions.log_text import (
     ERROR,
     OPEN,
     SEED_PROCESS,
-    START,
     TURNOVER_PROCESS,
-    date_text,
+    error_message,
+    subject_of,
 )
-from daybook.operators.runs import event_text
+from daybook.operators.runs import closings, event_text, pair_runs, starts
 from daybook.operators.skew import Facts, running_totals
 from daybook.sources.scratch import stage
 
@@ -102,27 +103,22 @@ def with_alerts(runs: DataFrame, slow_after_sec: int) -> DataFrame:
     return runs.withColumn("alert", alert)
 
 
-def tidy_events(runs: DataFrame) -> DataFrame:
-    """The log as it should have been written: per run a START and at most one closing event.
+def tidy_log(log: DataFrame) -> DataFrame:
+    """The log as it should have been written: per run its START, untouched, and at most one closing event.
 
-    Stray and repeated closings are gone, and every closing text names its START, which older
-    processes did not do. ``run_id`` is the START's ``log_id``.
+    Stray and repeated closings are gone, and every closing text names its START, which older processes
+    did not do. Where one event closed several runs, the first run keeps it; each other gets a copy whose
+    id is the bitwise complement of its START's.
     """
-    events = runs.select(
-        "*",
-        F.explode(F.expr(f"array_remove(array('{START}', status), '{OPEN}')")).alias("event"),
-        date_text().alias("subject"),
-        F.col("log_id").alias("parent_log_id"),
-    )
-    return events.select(
-        F.col("log_id").alias("run_id"),
-        "process",
-        "event",
-        "started_at",
-        F.when(F.col("event") != START, F.col("finished_at")).alias("finished_at"),
-        F.when(F.col("event") == END, F.col("rows_affected")).alias("rows_affected"),
-        event_text().alias("extra"),
-    )
+    opened = starts(log).select("log_id", "object_name", subject_of().alias("subject"))
+    closed = stage(pair_runs(log).where("closing_id IS NOT NULL").join(opened, "log_id")).frame
+    events = closings(log).select(F.col("log_id").alias("closing_id"), "created_at", error_message().alias("message"))
+    claims = closed.groupBy("closing_id").agg(F.min("log_id").alias("first_run")).join(events, "closing_id")
+    # Messages are free text, so no number of rows is few enough to broadcast them.
+    linked = Facts(closed, ["closing_id"]).join(claims, math.inf, "inner")
+    own_id = F.expr("IF(log_id = first_run, closing_id, ~log_id)")
+    rewritten = linked.withColumns({"parent_log_id": F.col("log_id"), "log_id": own_id, "event": F.col("status")})
+    return starts(log).union(rewritten.withColumn("extra", event_text()).select(log.columns))
 
 
 def numbered_steps(log: DataFrame) -> DataFrame:

@@ -15,6 +15,6 @@ SELECT s.log_id, s.process,
           try_cast(substr(s.extra, 9, 10) AS DATE), NULL) AS on_date,
        ifnull(c.event, 'OPEN') AS status, s.started_at, c.finished_at, c.rows_affected,
        ((epoch_us(c.finished_at) - epoch_us(s.started_at))::DECIMAL(24,0) * 0.000001)::DECIMAL(18,3) AS duration_sec,
-       c.extra AS closing_text
+       c.log_id AS closing_id
 FROM opened s LEFT JOIN claim c ON c.start_id = s.log_id
 QUALIFY row_number() OVER (PARTITION BY s.log_id ORDER BY c.log_id DESC) = 1

@@ -1,2 +1,2 @@
 -- Every run with its outcome and duration.
-SELECT * EXCLUDE (closing_text) FROM {{closed_runs}}
+SELECT * EXCLUDE (closing_id) FROM {{closed_runs}}

@@ -127,9 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     command("init", _init, stored | {"--detail": {"metavar": "FOLDER"}})
     command("load", loading.load_delivery, stored | {"delivery": {"help": "a folder of text files"}})
     command("seed", marts.seed_balances, stored | day | overlaps)
-    command("fill-turnover", marts.fill_turnover, stored | day)
-    command("fill-balances", marts.fill_balances, stored | day)
-    command("close-day", marts.close_day, stored | day)
+    command("fill-turnover", marts.fill_turnover, stored | day | overlaps)
+    command("fill-balances", marts.fill_balances, stored | day | overlaps)
+    command("close-day", marts.close_day, stored | day | overlaps)
     command("backfill", marts.backfill, stored | period)
     command("rebuild", marts.rebuild, stored | period)
     command("resume", recovery.resume_backfill, stored | period)

@@ -16,8 +16,8 @@ SEED_PROCESS = "seed_balance_{:%Y_%m_%d}"
 # The texts of the events: what the run is about, then its START's id and how it went.
 DATE_TEXT = "on_date="
 SEED_TEXT = "init from ds.ft_balance_f"
-END_TEXT = "%s; parent_log_id=%s; duration_sec=%s"
-ERROR_TEXT = "%s; parent_log_id=%s; sqlerrm=%s"
+END_TEXT = "parent_log_id=%s; duration_sec=%s"
+ERROR_TEXT = "parent_log_id=%s; sqlerrm=%s"
 
 
 def duration_sql(started_at: str = "started_at", finished_at: str = "finished_at") -> str:
@@ -31,9 +31,9 @@ def filled_sql(template: str, *values: str) -> str:
     return f"format_string('{template}', {texts})"
 
 
-def date_text(on_date: str = "on_date") -> Column:
-    """The text that names a run's processing date."""
-    return F.concat(F.lit(DATE_TEXT), F.col(on_date).cast("string"))
+def subject_of(extra: str = "extra") -> Column:
+    """A START's text as far as a closing text can repeat it: up to any link or message that it quotes."""
+    return F.nullif(F.regexp_replace(extra, "(?s)[; ]*(parent_log_id|sqlerrm)=.*", ""), F.lit(""))
 
 
 def logged_date(extra: str = "extra") -> Column:

@@ -18,7 +18,7 @@ from daybook.sources.schema import Table
 SEPARATOR = ";"
 HEADER, REJECTED, ACCEPTED = "header", "rejected", "accepted"
 
-# line_id orders the lines of a delivery; file_name and line_no identify a line across deliveries.
+# line_id orders the lines of a delivery, and line_no those of a file.
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "target_table")
 
 
@@ -77,6 +77,23 @@ def stray_lines(lines: DataFrame, known: Iterable[Table]) -> DataFrame:
     return stray.selectExpr(*LINE_COLUMNS, "line_text", "'unknown_table' AS reason", "string(NULL) AS column_name")
 
 
+def file_prints(lines: DataFrame) -> DataFrame:
+    """Per file and target, its ``first_line`` and ``last_line`` and a ``file_print`` of its own name and content.
+
+    The folder is no part of the fingerprint, so a file is recognised wherever it is delivered again.
+    """
+    content = "count(1), bit_xor(xxhash64(line_no, line_text))"
+    return (
+        _numbered(lines)
+        .groupBy("file_name", "target_table")
+        .agg(
+            F.expr(f"xxhash64(substring_index(file_name, '/', -1), target_table, {content}) AS file_print"),
+            F.expr("min(line_no) AS first_line"),
+            F.expr("max(line_no) AS last_line"),
+        )
+    )
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Lines that carry no position within their file are identified by their id."""
     return lines if "line_no" in lines.columns else lines.withColumn("line_no", F.col("line_id"))

@@ -17,12 +17,12 @@ def event_text() -> Column:
     A run without a parent link is paired by its start time instead, and closes without a text
     unless it failed.
     """
-    ended = log_text.filled_sql(log_text.END_TEXT, "subject", "parent_log_id", log_text.duration_sql())
-    failed = log_text.filled_sql(log_text.ERROR_TEXT, "subject", "parent_log_id", "message")
+    ended = log_text.filled_sql(log_text.END_TEXT, "parent_log_id", log_text.duration_sql())
+    failed = log_text.filled_sql(log_text.ERROR_TEXT, "parent_log_id", "message")
     return F.expr(f"""
         CASE WHEN event = '{START}' THEN subject
-             WHEN event = '{ERROR}' THEN {failed}
-             WHEN parent_log_id IS NOT NULL THEN {ended} END
+             WHEN event = '{ERROR}' THEN concat_ws('; ', subject, {failed})
+             WHEN parent_log_id IS NOT NULL THEN concat_ws('; ', subject, {ended}) END
     """)
 
 
@@ -37,13 +37,13 @@ def closings(log: DataFrame) -> DataFrame:
 
 
 def pair_runs(log: DataFrame) -> DataFrame:
-    """One row per START, with the outcome, duration and error ``message`` of its last closing event.
+    """One row per START, with the outcome and duration of its last closing event, and that one's ``closing_id``.
 
     A closing event that names a parent belongs to that START alone; any other belongs to every
     START of its process with the same start time. Closing events are reduced to the last one per
     parent or start time before they are joined, so no number of repeats multiplies rows.
     """
-    outcome = F.struct("log_id", "event", "finished_at", "rows_affected", log_text.error_message().alias("message"))
+    outcome = F.struct("log_id", "event", "finished_at", "rows_affected")
     closing = closings(log).select(
         "process", "started_at", log_text.parent_digits().alias("parent"), outcome.alias("closing")
     )
@@ -72,6 +72,6 @@ def pair_runs(log: DataFrame) -> DataFrame:
             "closing.finished_at",
             "closing.rows_affected",
             F.expr(log_text.duration_sql(finished_at="closing.finished_at")).alias("duration_sec"),
-            "closing.message",
+            F.col("closing.log_id").alias("closing_id"),
         )
     )

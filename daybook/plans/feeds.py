@@ -13,6 +13,7 @@ from daybook.operators.constraints import acceptable, unacceptable
 from daybook.period import Period
 from daybook.plans.merging import Merged, merge_changes
 from daybook.plans.parallel import side_by_side
+from daybook.plans.progress import counted_loads
 from daybook.plans.run_log import Run, logged
 from daybook.sources.schema import Table
 from daybook.sources.tables import (
@@ -23,6 +24,7 @@ from daybook.sources.tables import (
     POSTINGS,
     RATE_FEED,
     RATES,
+    STREAMED_POSTINGS,
     months_of,
     quarantine_of,
 )
@@ -43,9 +45,10 @@ def load_posting_feed(warehouse: Warehouse, feed: DataFrame) -> int:
     def store() -> int:
         days_late = F.datediff(F.to_date("entered_at"), "oper_date")
         offered = stage_for(LATE_POSTINGS, complete_messages(feed).withColumn("days_late", days_late))
-        # A number is only ever compared with those of the same booking day, so other months do not matter.
+        # The number must exceed those of these months, and all that are marked as counted and need not be read.
+        counted = max(counted_loads(warehouse).values(), default=0)
         stored = warehouse.read(LATE_POSTINGS, offered.metrics["partitions"], lineage=True)
-        load_no = (stored.agg(F.max("load_no")).first()[0] or 0) + 1
+        load_no = (stored.where(F.col("load_no") > counted).agg(F.max("load_no")).first()[0] or counted) + 1
         numbered = offered.frame.withColumn("load_no", F.lit(load_no))
         return append_new(warehouse, LATE_POSTINGS, offered.narrowed(numbered))
 
@@ -65,12 +68,20 @@ def load_rate_feed(warehouse: Warehouse, feed: DataFrame) -> Merged:
     return _load_changes(warehouse, feed, RATE_FEED, RATES)
 
 
-def late_postings(warehouse: Warehouse, period: Period) -> DataFrame:
-    """The stored late postings that are booked in a period, each with its ``load_no``."""
-    stored = warehouse.read(LATE_POSTINGS, months_of(period), lineage=True)
+def late_postings(warehouse: Warehouse, period: Period, after_load: int = 0) -> DataFrame:
+    """The stored late postings that are booked in a period, each with its ``load_no``.
+
+    A file holds one load, so Parquet's statistics skip those up to ``after_load`` unread.
+    """
+    stored = warehouse.read(LATE_POSTINGS, months_of(period), lineage=True).where(F.col("load_no") > after_load)
     return stored.where(period.covers("oper_date")).select(*POSTINGS.columns, "load_no")
 
 
+def streamed_postings(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The postings of a period that came by stream, each with its ``batch_no``."""
+    return warehouse.read(STREAMED_POSTINGS, months_of(period), lineage=True).where(period.covers("oper_date"))
+
+
 def _load_changes(warehouse: Warehouse, records: DataFrame, feed: Table, target: Table) -> Merged:
     def merge() -> Merged:
         return merge_changes(warehouse, target, stage_for(target, acceptable(records, target)), target.lineage_columns)

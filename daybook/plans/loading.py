@@ -9,21 +9,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.extracts import ACCEPTED, HEADER, REJECTED, judge_lines, rejected_lines, stray_lines
-from daybook.operators.merge import stacked
+from daybook.operators.extracts import ACCEPTED, HEADER, REJECTED, file_prints, judge_lines, rejected_lines, stray_lines
+from daybook.operators.merge import latest_per_key, stacked
+from daybook.operators.skew import Facts
 from daybook.plans.merging import Merged, merge_changes
 from daybook.plans.parallel import side_by_side
 from daybook.plans.run_log import Run, logged
 from daybook.sources.deliveries import read_delivery
 from daybook.sources.schema import Table
 from daybook.sources.scratch import Staged, stage
-from daybook.sources.tables import DETAIL_TABLES, REJECTED_LINES
+from daybook.sources.tables import DETAIL_TABLES, LOADED_FILES, REJECTED_LINES
 from daybook.sources.upserts import append_new, stage_for
 from daybook.sources.warehouse import Warehouse, partitions_of
 
 LOAD_PROCESS = "load_detail"
 
 
+class ChangedFile(ValueError):
+    """A file that was loaded before has other content now."""
+
+    def __init__(self, name: str) -> None:
+        super().__init__(f"{name} has changed since it was loaded; deliver its new lines under another name or folder")
+
+
 @dataclass(frozen=True)
 class Loaded:
     """What a delivery held for one table and what became of it. Postings have no key and no merge."""
@@ -47,21 +55,28 @@ def load_delivery(
 
     Postings are appended, repeats included; the other tables are merged on their keys, where the
     last line wins. Rejected lines, and lines for no known table, go to quarantine. Each line is
-    parsed once, and loading the same delivery again changes no table.
+    parsed once.
+
+    A file is known by its name and content, and is loaded once, from whichever folder. So a repeated
+    delivery changes no table and undoes no later correction. If a path comes back with other content,
+    nothing tells which of its postings are new, and ``ChangedFile`` refuses the whole delivery.
     """
 
     def load(run: Run, judged: Staged) -> Loaded:
-        loaded = _store_accepted(warehouse, run.target, judged)
+        loaded = _store_accepted(warehouse, run.target, judged, files)
         run.finish(loaded.rows_inserted + loaded.rows_replaced)
         return loaded
 
-    spark = warehouse.spark
     runs = [Run(LOAD_PROCESS, table, f"target={table.name}") for table in tables]
     with logged(warehouse, *runs):
         lines = _lines_of(warehouse, delivery)
-        judged = side_by_side(spark, *(partial(_judge, lines, table) for table in tables))
-        _store_rejected(warehouse, lines, [staged.frame for staged in judged])
-        loaded = side_by_side(spark, *(partial(load, run, staged) for run, staged in zip(runs, judged, strict=True)))
+        files, *judged = _examine(warehouse, lines, tables)
+        _store_rejected(warehouse, lines, judged, files)
+        try:
+            loaded = side_by_side(warehouse.spark, *(partial(load, *pair) for pair in zip(runs, judged, strict=True)))
+        finally:
+            done = [run.target.name for run in runs if run.finished_at]
+            warehouse.append(LOADED_FILES, files.frame.where(F.col("target_table").isin(done)), files.rows)
     return dict(zip(tables, loaded, strict=True))
 
 
@@ -70,8 +85,8 @@ def check_delivery(warehouse: Warehouse, delivery: DataFrame | str) -> int:
     run = Run("check_delivery", REJECTED_LINES, "target=all")
     with logged(warehouse, run):
         lines = _lines_of(warehouse, delivery)
-        judged = side_by_side(warehouse.spark, *(partial(_judge, lines, table) for table in DETAIL_TABLES))
-        return run.finish(_store_rejected(warehouse, lines, [staged.frame for staged in judged]))
+        files, *judged = _examine(warehouse, lines, DETAIL_TABLES)
+        return run.finish(_store_rejected(warehouse, lines, judged, files))
 
 
 def load_summary(warehouse: Warehouse, loads: dict[Table, Loaded]) -> DataFrame:
@@ -99,19 +114,43 @@ def _lines_of(warehouse: Warehouse, delivery: DataFrame | str) -> DataFrame:
     return read_delivery(warehouse.spark, delivery) if isinstance(delivery, str) else delivery
 
 
+def _examine(warehouse: Warehouse, lines: DataFrame, tables: Sequence[Table]) -> list[Staged]:
+    """The delivery's new files, followed by the judged lines of each table."""
+    judging = (partial(_judge, lines, table) for table in tables)
+    return side_by_side(warehouse.spark, partial(_new_files, warehouse, lines), *judging)
+
+
+def _new_files(warehouse: Warehouse, lines: DataFrame) -> Staged:
+    """One copy of each file that has not been loaded yet."""
+    loaded = warehouse.read(LOADED_FILES)
+    new = latest_per_key(file_prints(lines), ["file_print"], ["file_name"]).join(loaded, "file_print", "left_anti")
+    used = loaded.selectExpr("file_name AS path", "target_table AS target", "first_line AS first", "last_line AS last")
+    same_lines = F.expr("file_name = path AND target_table = target AND first_line <= last AND first <= last_line")
+    files = stage(new.join(used, same_lines, "left"), changed=F.min("path"))
+    if files.metrics["changed"] is not None:
+        raise ChangedFile(files.metrics["changed"])
+    return files
+
+
+def _from_files(lines: DataFrame, files: Staged) -> DataFrame:
+    """The lines that belong to these files, each with its ``file_print``."""
+    file = ["file_name", "target_table"]
+    return Facts(lines, file).join(files.frame.select(*file, "file_print"), files.rows, "inner")
+
+
 def _judge(lines: DataFrame, table: Table) -> Staged:
     verdict = F.col("verdict")
     counts = {name: F.count_if(verdict == name) for name in (HEADER, REJECTED, ACCEPTED)}
     return stage(judge_lines(lines, table), partitions=partitions_of(table, where=verdict == ACCEPTED), **counts)
 
 
-def _store_rejected(warehouse: Warehouse, lines: DataFrame, judged: list[DataFrame]) -> int:
-    rejected = stacked([stray_lines(lines, DETAIL_TABLES), *map(rejected_lines, judged)])
-    return append_new(warehouse, REJECTED_LINES, stage_for(REJECTED_LINES, rejected))
+def _store_rejected(warehouse: Warehouse, lines: DataFrame, judged: list[Staged], files: Staged) -> int:
+    rejected = stacked([stray_lines(lines, DETAIL_TABLES), *(rejected_lines(staged.frame) for staged in judged)])
+    return append_new(warehouse, REJECTED_LINES, stage_for(REJECTED_LINES, _from_files(rejected, files)))
 
 
-def _store_accepted(warehouse: Warehouse, table: Table, judged: Staged) -> Loaded:
-    accepted = judged.narrowed(judged.frame.where(F.col("verdict") == ACCEPTED))
+def _store_accepted(warehouse: Warehouse, table: Table, judged: Staged, files: Staged) -> Loaded:
+    accepted = judged.narrowed(_from_files(judged.frame.where(F.col("verdict") == ACCEPTED), files))
     counts = (judged.metrics[HEADER], judged.metrics[REJECTED], judged.metrics[ACCEPTED])
     if not table.key:
         return Loaded(*counts, append_new(warehouse, table, accepted, key=table.lineage_columns))

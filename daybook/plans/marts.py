@@ -1,11 +1,13 @@
 """Filling the turnover and balance marts, for a day or for any range of days.
 
 Every job replaces all rows of its days, even with none, and leaves other days alone. It can
-therefore be run again at will, but it does not carry its result into later days.
+therefore be run again at will. It does not carry its result into later days, but notes that they are
+stale, so that the next restatement does.
 
-The one-day jobs repeat a row for each overlapping version or rate, so bad dimension data shows in
-the mart. The range jobs use the version in force and report the overlaps instead, because repeats
-would multiply from one day to the next.
+By default the one-day jobs repeat a row for each overlapping version or rate, so bad dimension data
+shows in the mart. Those repeats multiply from one day to the next, and nothing else builds on them.
+The range jobs use the version in force and report the overlaps instead; a nightly run that is to be
+built on should ask for the same with ``Overlaps.LATEST``.
 """
 
 from __future__ import annotations
@@ -13,20 +15,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.audit.dimensions import interval_faults
-from daybook.functions.log_text import BALANCE_PROCESS, SEED_PROCESS, SEED_TEXT, TURNOVER_PROCESS
-from daybook.operators.balances import balance_steps, opening_balances, roll_forward
+from daybook.functions.log_text import SEED_PROCESS, SEED_TEXT
+from daybook.operators.balances import balance_steps, daily_balances, opening_balances, roll_forward
 from daybook.operators.history import Overlaps, account_history, currency_history, each_day
 from daybook.operators.merge import stacked
 from daybook.operators.turnover import account_totals, convert_totals
 from daybook.period import Period
-from daybook.plans.feeds import late_postings
+from daybook.plans.feeds import late_postings, streamed_postings
 from daybook.plans.parallel import side_by_side
-from daybook.plans.run_log import Run, logged, period_text
+from daybook.plans.progress import mark_stale, refilling_balances
+from daybook.plans.run_log import DailyRuns, Run, logged
+from daybook.sources.schema import Table
 from daybook.sources.scratch import stage
 from daybook.sources.tables import ACCOUNTS, BALANCES, OVERLAP_REPORT, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from daybook.sources.warehouse import Warehouse
@@ -37,47 +42,46 @@ logger = logging.getLogger(__name__)
 def seed_balances(warehouse: Warehouse, day: date, overlaps: Overlaps = Overlaps.REPEAT) -> int:
     """Start the balance mart from the source snapshot of ``day``; return the number of rows."""
     run = Run(SEED_PROCESS.format(day), BALANCES, SEED_TEXT, linked=False)
-    with logged(warehouse, run):
+    with logged(warehouse, run), refilling_balances(warehouse, Period.day(day)):
         snapshot = warehouse.read_days(SNAPSHOTS, Period.day(day))
         opening = opening_balances(snapshot, warehouse.read(RATES), day, overlaps)
         return run.finish(warehouse.replace(BALANCES, opening, Period.day(day)))
 
 
-def fill_turnover(warehouse: Warehouse, day: date) -> int:
+def fill_turnover(warehouse: Warehouse, day: date, overlaps: Overlaps = Overlaps.REPEAT) -> int:
     """Fill one day of the turnover mart from its postings; return the number of rows."""
     period = Period.day(day)
-    run = _turnover_run(period)
-    with logged(warehouse, run):
-        return run.finish(warehouse.replace(TURNOVER, _turnover(warehouse, period, Overlaps.REPEAT), period))
+    runs = DailyRuns(TURNOVER, period)
+    with logged(warehouse, *runs):
+        return runs.finish(_refill_turnover(warehouse, period, overlaps))
 
 
-def fill_balances(warehouse: Warehouse, day: date) -> int:
+def fill_balances(warehouse: Warehouse, day: date, overlaps: Overlaps = Overlaps.REPEAT) -> int:
     """Fill one day of the balance mart from the stored day before and the day's stored turnover."""
     period = Period.day(day)
-    run = _balance_run(period)
-    with logged(warehouse, run):
-        turnover = warehouse.read_days(TURNOVER, period)
-        balances = roll_forward(_day_before(warehouse, period), turnover, warehouse.read(ACCOUNTS), day)
-        return run.finish(warehouse.replace(BALANCES, balances, period))
+    runs = DailyRuns(BALANCES, period)
+    with logged(warehouse, *runs), refilling_balances(warehouse, period):
+        balances = _balances_of_day(warehouse, day, warehouse.read_days(TURNOVER, period), overlaps)
+        return runs.finish(_replace_days(warehouse, BALANCES, balances, period))
 
 
-def close_day(warehouse: Warehouse, day: date) -> None:
+def close_day(warehouse: Warehouse, day: date, overlaps: Overlaps = Overlaps.REPEAT) -> None:
     """The nightly run: fill a day of both marts. If either calculation fails, neither mart changes."""
     period = Period.day(day)
-    runs = _turnover_run(period), _balance_run(period)
-    with logged(warehouse, *runs):
-        turnover = stage(_turnover(warehouse, period, Overlaps.REPEAT)).frame
-        balances = stage(roll_forward(_day_before(warehouse, period), turnover, warehouse.read(ACCOUNTS), day))
+    runs = DailyRuns(TURNOVER, period), DailyRuns(BALANCES, period)
+    with logged(warehouse, *chain(*runs)):
+        turnover = stage(_turnover(warehouse, period, overlaps)).frame
+        balances = stage(_balances_of_day(warehouse, day, turnover, overlaps))
         _publish(warehouse, period, runs, turnover, balances.frame)
 
 
 def backfill_turnover(warehouse: Warehouse, period: Period, overlaps: Overlaps = Overlaps.LATEST) -> int:
     """Fill a range of days of the turnover mart in one pass; return the number of rows."""
-    run = _turnover_run(period)
-    with logged(warehouse, run):
+    runs = DailyRuns(TURNOVER, period)
+    with logged(warehouse, *runs):
         rows, _ = side_by_side(
             warehouse.spark,
-            lambda: run.finish(warehouse.replace(TURNOVER, _turnover(warehouse, period, overlaps), period)),
+            lambda: runs.finish(_refill_turnover(warehouse, period, overlaps)),
             lambda: report_overlaps(warehouse, period),
         )
         return rows
@@ -106,8 +110,8 @@ def rebuild(warehouse: Warehouse, period: Period) -> None:
 def _backfill(
     warehouse: Warehouse, period: Period, review: Callable[[DataFrame], None] | None, *meanwhile: Callable[[], object]
 ) -> None:
-    runs = _turnover_run(period), _balance_run(period)
-    with logged(warehouse, *runs):
+    runs = DailyRuns(TURNOVER, period), DailyRuns(BALANCES, period)
+    with logged(warehouse, *chain(*runs)):
         turnover, *_ = side_by_side(
             warehouse.spark,
             lambda: stage(_turnover(warehouse, period, Overlaps.LATEST)).frame,
@@ -133,33 +137,42 @@ def report_overlaps(warehouse: Warehouse, period: Period) -> int:
     return found
 
 
-def _turnover_run(period: Period) -> Run:
-    return Run(TURNOVER_PROCESS, TURNOVER, period_text(period))
-
-
-def _balance_run(period: Period) -> Run:
-    return Run(BALANCE_PROCESS, BALANCES, period_text(period))
-
-
 def _day_before(warehouse: Warehouse, period: Period) -> DataFrame:
     return warehouse.read_days(BALANCES, Period.day(period.eve))
 
 
+def _balances_of_day(warehouse: Warehouse, day: date, turnover: DataFrame, overlaps: Overlaps) -> DataFrame:
+    inputs = _day_before(warehouse, Period.day(day)), turnover, warehouse.read(ACCOUNTS)
+    return roll_forward(*inputs, day) if overlaps is Overlaps.REPEAT else daily_balances(*inputs, Period.day(day))
+
+
 def _turnover(warehouse: Warehouse, period: Period, overlaps: Overlaps) -> DataFrame:
-    """Turnover from the booked and the late postings; each row notes the last load that it counts."""
-    postings = stacked([warehouse.read_days(POSTINGS, period), late_postings(warehouse, period)])
-    totals = account_totals(postings, "load_no")
+    """Turnover from the booked, late and streamed postings; each row notes the last load and batch it counts."""
+    booked = warehouse.read_days(POSTINGS, period)
+    postings = stacked([booked, late_postings(warehouse, period), streamed_postings(warehouse, period)])
+    totals = account_totals(postings, *TURNOVER.lineage_columns)
     return convert_totals(totals, warehouse.read(ACCOUNTS), warehouse.read(RATES), period, overlaps)
 
 
+def _refill_turnover(warehouse: Warehouse, period: Period, overlaps: Overlaps) -> dict[date, int]:
+    mark_stale(warehouse, period)
+    return _replace_days(warehouse, TURNOVER, _turnover(warehouse, period, overlaps), period)
+
+
+def _replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, period: Period) -> dict[date, int]:
+    written = warehouse.replace(mart, rows, period)
+    return {period.first: written} if len(period) == 1 else warehouse.rows_per_day(mart, period)
+
+
 def _publish(
-    warehouse: Warehouse, period: Period, runs: tuple[Run, Run], turnover: DataFrame, balances: DataFrame
+    warehouse: Warehouse, period: Period, runs: tuple[DailyRuns, DailyRuns], turnover: DataFrame, balances: DataFrame
 ) -> None:
     """Copy staged results into both marts. Only storage can fail now, and a rerun repairs that."""
-    written = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace(TURNOVER, turnover, period),
-        lambda: warehouse.replace(BALANCES, balances, period),
-    )
-    for run, rows in zip(runs, written, strict=True):
-        run.finish(rows)
+    with refilling_balances(warehouse, period):
+        written = side_by_side(
+            warehouse.spark,
+            lambda: _replace_days(warehouse, TURNOVER, turnover, period),
+            lambda: _replace_days(warehouse, BALANCES, balances, period),
+        )
+    for mart_runs, rows_per_day in zip(runs, written, strict=True):
+        mart_runs.finish(rows_per_day)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Callable, Iterable
 from datetime import date
 
@@ -15,6 +17,11 @@ from daybook.plans.marts import backfill
 from daybook.sources.tables import BALANCES, CLOSED_DAYS, TURNOVER
 from daybook.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+# The SQL states of an error in the data: any data exception, and what a query raises itself.
+_DATA_ERROR = re.compile("SQLSTATE: (22|P0001)")
+
 # Decides from a day's computed turnover whether the day may be closed.
 SignOff = Callable[[date, DataFrame], bool]
 
@@ -30,8 +37,8 @@ class DayRefused(RuntimeError):
 def resume_backfill(warehouse: Warehouse, period: Period, sign_off: SignOff | None = None) -> None:
     """Backfill the days of ``period`` that no earlier call for the same period has closed.
 
-    All open days are tried as one range. If that fails, the days before the first failing one are
-    closed all the same and the failure is passed on; that day and the later ones are not written.
+    All open days are tried as one range. If the data of a day fails it, the days before are closed all
+    the same. After any failure, the days still open are left empty in both marts and the error is passed on.
     Progress is kept in its own table, since a day without postings leaves no trace in a mart.
     """
     progress = warehouse.read(CLOSED_DAYS, [period])
@@ -39,30 +46,37 @@ def resume_backfill(warehouse: Warehouse, period: Period, sign_off: SignOff | No
     if last_closed == period.last:
         return
     attempt = (last_attempt or 0) + 1
+    first_open = last_closed + ONE_DAY if last_closed else period.first
 
     def record(days: Iterable[date | None]) -> None:
         shared = {"from_date": period.first, "to_date": period.last, "attempt": attempt}
         warehouse.append_values(CLOSED_DAYS, [{**shared, "on_date": day} for day in days])
 
     def close(days: Period) -> None:
+        nonlocal first_open
         try:
             backfill(warehouse, days, _review(days, sign_off) if sign_off else None)
         except DayRefused as refusal:
             if refusal.day > days.first:
                 close(days.split(refusal.day)[0])
             raise
-        except Exception:
-            if len(days) == 1:
+        except Exception as error:
+            if len(days) == 1 or not _DATA_ERROR.search(str(error)):
                 raise
             # A failed Spark job does not say which day is to blame; halving finds it.
             for half in days.split(days.first + len(days) // 2 * ONE_DAY):
                 close(half)
         else:
             record(days)
+            first_open = days.last + ONE_DAY
 
     # A row without a day makes the attempt count even if it closes nothing.
     record([None])
-    close(Period(last_closed + ONE_DAY, period.last) if last_closed else period)
+    try:
+        close(Period(first_open, period.last))
+    except Exception:
+        _empty(warehouse, Period(first_open, period.last))
+        raise
 
 
 def closed_day_totals(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -83,6 +97,15 @@ def closed_day_totals(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
+def _empty(warehouse: Warehouse, days: Period) -> None:
+    """Empty what can be emptied. Storage that is still broken must not hide the first error."""
+    for mart in (TURNOVER, BALANCES):
+        try:
+            warehouse.clear(mart, days)
+        except Exception:
+            logger.exception("could not empty %s of %s", days, mart)
+
+
 def _review(days: Period, sign_off: SignOff) -> Callable[[DataFrame], None]:
     def review(turnover: DataFrame) -> None:
         for day in days:

@@ -4,6 +4,8 @@ Each job leaves the marts as a fresh backfill would. ``period`` names closed day
 day after the opening snapshot; days that have been closed since its end are brought along. No job
 reads the booked postings again: own-currency totals come from the turnover mart. Only the accounts
 concerned are recomputed, from the first day concerned, and only days that differ are rewritten.
+Where an earlier job has left days stale, by filling a day again without those after it, all accounts
+are concerned from there on.
 
 The jobs return the balance rows that changed, as ``compare_balances`` describes them. After a
 failure they can simply be run again.
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +27,11 @@ from daybook.operators.history import account_history
 from daybook.operators.merge import stacked
 from daybook.operators.turnover import convert_totals
 from daybook.period import ONE_DAY, Period
-from daybook.plans import feeds
+from daybook.plans import feeds, progress
 from daybook.plans.increments import grown_turnover
 from daybook.plans.merging import Merged
-from daybook.plans.run_log import Run, logged, period_text
+from daybook.plans.parallel import side_by_side
+from daybook.plans.run_log import DailyRuns, logged
 from daybook.sources.scratch import Staged, stage
 from daybook.sources.tables import ACCOUNTS, BALANCES, RATES, SNAPSHOTS, TURNOVER
 from daybook.sources.upserts import stage_for, upsert
@@ -39,9 +43,15 @@ def restate_postings(warehouse: Warehouse, feed: DataFrame, period: Period) -> D
     period = _with_later_closed_days(warehouse, period)
     with _restating(warehouse, "restate_postings", period) as restatement:
         feeds.load_posting_feed(warehouse, feed)
-        stored = warehouse.read_days(TURNOVER, period, lineage=True)
-        turnover = grown_turnover(warehouse, stored, feeds.late_postings(warehouse, period), "load_no", period)
-        return restatement.apply(_days_from(turnover.metrics["earliest"], period), turnover, turnover)
+        counted = progress.counted_loads(warehouse)
+        pending = feeds.late_postings(warehouse, period, after_load=min(counted.get(day, 0) for day in period))
+        booking_days, last_load = pending.agg(F.collect_set("oper_date"), F.max("load_no")).first()
+        stored = warehouse.read(TURNOVER, booking_days, lineage=True)
+        turnover = grown_turnover(warehouse, stored, pending, "load_no", period)
+        changes = restatement.apply(_days_from(turnover.metrics["earliest"], period), turnover, turnover)
+        if last_load:
+            progress.mark_counted(warehouse, period, last_load)
+        return changes
 
 
 def restate_rates(warehouse: Warehouse, feed: DataFrame, period: Period) -> DataFrame:
@@ -69,8 +79,9 @@ def restate_accounts(warehouse: Warehouse, feed: DataFrame, period: Period) -> D
 @dataclass(frozen=True)
 class _Restatement:
     warehouse: Warehouse
-    turnover_run: Run
-    balance_run: Run
+    period: Period
+    turnover_runs: DailyRuns
+    balance_runs: DailyRuns
 
     def reconverted(self, days: Period, accounts: Staged) -> Staged:
         """The accounts' turnover rows whose rouble amounts come out differently now."""
@@ -83,8 +94,10 @@ class _Restatement:
     def apply(self, days: Period, accounts: Staged, turnover: Staged, opening: DataFrame | None = None) -> DataFrame:
         """Recompute the accounts' balances with the changed ``turnover`` and ``opening`` rows; store both."""
         warehouse = self.warehouse
+        stale = progress.stale_days(warehouse).intersection(self.period)
+        days = Period(min({days.first} | stale), days.last)
         old, moves, versions = (
-            accounts.matching(rows, "account_rk")
+            rows if stale else accounts.matching(rows, "account_rk")
             for rows in (
                 warehouse.read_days(BALANCES, days.with_eve),
                 warehouse.read_days(TURNOVER, days),
@@ -95,26 +108,35 @@ class _Restatement:
         new = daily_balances(day_before, turnover.patch(moves, *TURNOVER.key), versions, days, with_opening=True)
         changes = stage_for(BALANCES, compare_balances(old, new))
 
-        # Turnover goes last: until it is stored, a rerun finds the same work to do.
-        new_rows = changes.frame.withColumnsRenamed({f"new_{value}": value for value in BALANCES.values})
-        upsert(warehouse, BALANCES, changes.narrowed(new_rows), keep=F.col("change_type") != "removed")
-        upsert(warehouse, TURNOVER, turnover)
-        self.turnover_run.finish(turnover.rows)
-        self.balance_run.finish(changes.rows)
+        def store() -> None:
+            # Turnover goes last: until it is stored, a rerun finds the same work to do.
+            new_rows = changes.frame.withColumnsRenamed({f"new_{value}": value for value in BALANCES.values})
+            upsert(warehouse, BALANCES, changes.narrowed(new_rows), keep=F.col("change_type") != "removed")
+            upsert(warehouse, TURNOVER, turnover)
+            progress.mark_current(warehouse, self.period)
+
+        def count() -> list[dict[date, int]]:
+            return [dict(rows.frame.groupBy("on_date").count().collect()) for rows in (turnover, changes)]
+
+        _, (turnover_rows, balance_rows) = side_by_side(warehouse.spark, store, count)
+        self.turnover_runs.finish(turnover_rows)
+        self.balance_runs.finish(balance_rows)
         return changes.frame
 
 
 @contextmanager
-def _restating(warehouse: Warehouse, process: str, period: Period) -> Iterator[_Restatement]:
-    runs = [Run(process, mart, period_text(period)) for mart in (TURNOVER, BALANCES)]
-    with logged(warehouse, *runs):
-        yield _Restatement(warehouse, *runs)
+def _restating(warehouse: Warehouse, job: str, period: Period) -> Iterator[_Restatement]:
+    """A restatement leaves every day of its period current, so the log has it as a run of each."""
+    runs = [DailyRuns(mart, period, f"job={job}") for mart in (TURNOVER, BALANCES)]
+    with logged(warehouse, *chain(*runs)):
+        yield _Restatement(warehouse, period, *runs)
 
 
 def _with_later_closed_days(warehouse: Warehouse, period: Period) -> Period:
     """Balances build on each other, so stopping at the period's end would leave later days stale."""
-    closed, last = warehouse.partitions(BALANCES), period.last
-    while str(last + ONE_DAY) in closed:
+    later = [day for day in map(date.fromisoformat, warehouse.partitions(BALANCES)) if day > period.last]
+    closed, last = warehouse.rows_per_day(BALANCES, later), period.last
+    while last + ONE_DAY in closed:
         last += ONE_DAY
     return Period(period.first, last)
 

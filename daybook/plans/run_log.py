@@ -5,21 +5,23 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from daybook.functions.log_text import DATE_TEXT, END, ERROR, START
+from daybook.functions.log_text import BALANCE_PROCESS, DATE_TEXT, END, ERROR, START, TURNOVER_PROCESS
 from daybook.operators.runs import event_text
 from daybook.period import Period
 from daybook.sources.literals import literal_rows
 from daybook.sources.schema import Table
-from daybook.sources.tables import RUN_LOG
+from daybook.sources.tables import BALANCES, RUN_LOG, TURNOVER
 from daybook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_MART_PROCESSES = {TURNOVER: TURNOVER_PROCESS, BALANCES: BALANCE_PROCESS}
+
 _EVENT_SCHEMA = """
     log_id bigint, process string, object_name string, event string, started_at timestamp_ntz,
     finished_at timestamp_ntz, rows_affected bigint, created_at timestamp_ntz,
@@ -71,8 +73,27 @@ class Run:
         return rows
 
 
+class DailyRuns:
+    """One job's work on the days of a mart. Each day is a run of its own in the log, as if it were filled alone."""
+
+    def __init__(self, mart: Table, period: Period, note: str | None = None) -> None:
+        self._runs = {
+            day: Run(_MART_PROCESSES[mart], mart, "; ".join(filter(None, [f"{DATE_TEXT}{day}", note]))) for day in period
+        }
+
+    def __iter__(self) -> Iterator[Run]:
+        return iter(self._runs.values())
+
+    def finish(self, rows_per_day: Mapping[date, int]) -> int:
+        """Note that all days were written at this moment, and return their number of rows."""
+        moment = now()
+        for day, run in self._runs.items():
+            run.rows, run.finished_at = rows_per_day.get(day, 0), moment
+        return sum(rows_per_day.values())
+
+
 def period_text(period: Period) -> str:
-    """The subject of a run over a period. It is filed under the last day, on which later days build."""
+    """The subject of a report on a period. It is filed under the last day."""
     last_day = f"{DATE_TEXT}{period.last}"
     return last_day if len(period) == 1 else f"{last_day}; from_date={period.first}"
 

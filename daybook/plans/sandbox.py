@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from daybook.period import Period
-from daybook.plans import feeds, marts, setup
+from daybook.plans import feeds, marts
+from daybook.plans.parallel import side_by_side
 from daybook.sources.folders import read_table
 from daybook.sources.schema import Table
 from daybook.sources.scratch import new_folder
@@ -24,7 +26,7 @@ def warehouse_over(
     """A new warehouse in the shared folder. It ``reads`` some tables in place and copies those it ``changes``."""
     external = {table: read_table(spark, folder, table) for table in reads if table not in changes}
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), external)
-    setup.fill_empty_tables(warehouse, {table: read_table(spark, folder, table) for table in changes})
+    side_by_side(spark, *(partial(warehouse.replace, table, read_table(spark, folder, table)) for table in changes))
     return warehouse
 
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.constraints import violation_counts
 from daybook.operators.merge import stacked
 from daybook.plans.parallel import side_by_side
 from daybook.sources.catalog import Catalog
@@ -16,6 +17,10 @@ from daybook.sources.tables import F101, F101_COPY, PUBLISHED_TABLES
 from daybook.sources.warehouse import Warehouse
 
 
+class BrokenConstraints(ValueError):
+    """Rows lack a required value, exceed a length or repeat a key."""
+
+
 def create_tables(warehouse: Warehouse) -> None:
     """Declare the layers ``ds``, ``dm`` and ``logs`` and their tables in the warehouse's catalog.
 
@@ -28,8 +33,17 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def fill_empty_tables(warehouse: Warehouse, given: Mapping[Table, DataFrame]) -> None:
-    """Store the given rows in those tables that have never been written; the others keep theirs."""
+    """Store the given rows in those tables that have never been written; the others keep theirs.
+
+    If any of those rows breaks a constraint, nothing is stored and ``BrokenConstraints`` lists the faults.
+    """
     empty = [table for table in given if not warehouse.partitions(table)]
+    if not empty:
+        return
+    broken = stacked(violation_counts(given[table], table) for table in empty).where("violating_rows > 0").collect()
+    if broken:
+        faults = (f"{name}.{column}: {rule} in {rows} rows" for name, rule, column, rows, _ in sorted(broken))
+        raise BrokenConstraints("; ".join(faults))
     side_by_side(warehouse.spark, *(partial(warehouse.replace, table, given[table]) for table in empty))
 
 

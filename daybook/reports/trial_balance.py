@@ -32,24 +32,14 @@ def form_101(
 
     All figures are roubles, split into accounts in the home currency and the others. An account is
     classified by its last-starting version that is valid in the period, and left out without one.
-    Of ``balances``, only the day before the period and its last day are used.
+    Of ``balances``, only the day before the period and its last day are used. The job fails if either
+    mart repeats an account-day, since a sum would hide the repeat.
     """
-    rouble_balance = F.col("balance_out_rub")
-    balance_figures = balances.where(F.col("on_date").isin(period.eve, period.last)).select(
-        "account_rk",
-        F.when(F.col("on_date") == period.eve, rouble_balance).alias("balance_in"),
-        F.when(F.col("on_date") == period.last, rouble_balance).alias("balance_out"),
-    )
-    turnover_figures = (
-        turnover.where(period.covers("on_date"))
-        .groupBy("account_rk")
-        .agg(F.sum("debet_amount_rub").alias("turn_deb"), F.sum("credit_amount_rub").alias("turn_cre"))
-    )
     at_home = F.col("currency_code") == home_currency
     return (
         account_history(accounts)
         .latest_in(period, "ledger_account", "char_type", "currency_code")
-        .join(stacked([balance_figures, turnover_figures]), "account_rk", "left")
+        .join(_account_figures(balances, turnover, period), "account_rk", "left")
         .groupBy("ledger_account", F.col("char_type").alias("characteristic"))
         .agg(
             *(total(figure, at_home).alias(f"{figure}_rub") for figure in F101_FIGURES),
@@ -62,6 +52,35 @@ def form_101(
     )
 
 
+def _account_figures(balances: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
+    """The form's figures per account. Every mart row sets a bit of its own, so counting the bits finds repeats."""
+    opens = f"on_date = DATE '{period.eve}'"
+    balance_figures = balances.where(F.col("on_date").isin(period.eve, period.last)).selectExpr(
+        "account_rk",
+        f"IF({opens}, 0, 1) AS bit",
+        f"IF({opens}, balance_out_rub, NULL) AS balance_in",
+        f"IF({opens}, NULL, balance_out_rub) AS balance_out",
+    )
+    turnover_figures = turnover.where(period.covers("on_date")).selectExpr(
+        "account_rk",
+        f"2 + datediff(on_date, DATE '{period.first}') AS bit",
+        "debet_amount_rub AS turn_deb",
+        "credit_amount_rub AS turn_cre",
+    )
+    words = range((len(period) + 1) // 64 + 1)
+    bits_set = " + ".join(f"bit_count(bit_or(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0)))" for word in words)
+    repeat = """
+        raise_error(concat('account ', account_rk, ' has several balance or turnover rows for one day',
+                           '; fill the period again with one row per account'))
+    """
+    return (
+        stacked([balance_figures, turnover_figures])
+        .groupBy("account_rk")
+        .agg(F.expr(f"count(1) = {bits_set} AS sound"), *(F.sum(figure).alias(figure) for figure in F101_FIGURES))
+        .where(f"IF(sound, true, {repeat})")
+    )
+
+
 def form_101_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The figures that differ between two editions of a period's report; a missing row counts as zeros."""
     line = ["ledger_account", "characteristic"]

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,27 +44,31 @@ class Staged:
     rows: int
     metrics: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows were counted to be few enough for their keys to be broadcast."""
+        return self.rows <= settings.broadcast_rows(self.frame.sparkSession)
+
     def matching(self, rows: DataFrame, *key: str) -> DataFrame:
         """Those of ``rows`` whose key occurs among the staged rows."""
         return rows.join(self._keys(key), list(key), "left_semi").selectExpr(*rows.columns)
 
-    def patch(self, rows: DataFrame, *key: str, keep: Column | None = None) -> DataFrame:
-        """``rows``, with the staged rows in place of those that have their keys.
+    def others(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Those of ``rows`` whose key does not occur among the staged rows."""
+        return rows.join(self._keys(key), list(key), "left_anti").selectExpr(*rows.columns)
 
-        A staged row for which ``keep`` does not hold only takes its key out.
-        """
-        untouched = rows.join(self._keys(key), list(key), "left_anti")
-        kept = self.frame if keep is None else self.frame.where(keep)
-        return untouched.unionByName(kept, allowMissingColumns=True).selectExpr(*rows.columns)
+    def patch(self, rows: DataFrame, *key: str) -> DataFrame:
+        """``rows``, with the staged rows in place of those that have their keys."""
+        return self.others(rows, *key).unionByName(self.frame, allowMissingColumns=True).selectExpr(*rows.columns)
 
-    def narrowed(self, frame: DataFrame) -> Staged:
+    def narrowed(self, frame: DataFrame) -> Self:
         """A filter or projection of the staged rows. ``rows`` is then an upper bound."""
         return replace(self, frame=frame)
 
     def _keys(self, key: tuple[str, ...]) -> DataFrame:
-        """Broadcast if the rows were counted to be few enough, and else rid of repeats before the shuffle."""
+        """Broadcast if they are few, and else rid of repeats before the shuffle."""
         keys = self.frame.select(*key)
-        return F.broadcast(keys) if self.rows <= settings.broadcast_rows(keys.sparkSession) else keys.distinct()
+        return F.broadcast(keys) if self.is_small else keys.distinct()
 
 
 @dataclass(frozen=True)

@@ -48,6 +48,9 @@ def unchecked(table: Table) -> tuple[Field, ...]:
 # Which change a row stems from. Of two changes, the greater pair is the newer.
 CHANGE_STAMP = (Field("entered_at", TIMESTAMP, required=True), Field("change_id", BIGINT, required=True))
 
+# Which delivered line a row stems from: a fingerprint of its file's name and content, and its number there.
+LINE_IDENTITY = (Field("file_print", BIGINT), Field("line_no", BIGINT))
+
 # ---------------------------------------------------------------------------------- detail layer
 
 POSTINGS = Table(
@@ -61,7 +64,7 @@ POSTINGS = Table(
         Field("debet_amount", MONEY),
     ),
     partitioning=by_day("oper_date"),
-    lineage=(Field("file_name", TEXT), Field("line_no", BIGINT)),
+    lineage=LINE_IDENTITY,
 )
 
 SNAPSHOTS = Table(
@@ -250,6 +253,25 @@ CLOSED_DAYS = Table(
     partitioning=BY_PERIOD,
 )
 
+# The closed days whose balances no longer follow from the day before and their own turnover.
+STALE_DAYS = Table("logs", "stale_days", (Field("on_date", DATE),), key=("on_date",))
+
+# Per booking day, a load of late postings up to which both marts are known to be complete.
+COUNTED_LOADS = Table("logs", "counted_loads", (Field("on_date", DATE), Field("load_no", BIGINT)), key=("on_date",))
+
+LOADED_FILES = Table(
+    "logs",
+    "loaded_files",
+    (
+        Field("target_table", TEXT),
+        Field("file_print", BIGINT),
+        Field("file_name", TEXT),
+        Field("first_line", BIGINT),
+        Field("last_line", BIGINT),
+    ),
+    key=("target_table", "file_print"),
+)
+
 OVERLAP_REPORT = Table(
     "logs",
     "overlap_report",
@@ -307,6 +329,14 @@ LATE_POSTINGS = Table(
     lineage=(Field("load_no", BIGINT),),
 )
 
+STREAMED_POSTINGS = Table(
+    "ds",
+    "ft_streamed_posting_f",
+    POSTINGS.fields,
+    partitioning=by_month_of("oper_date"),
+    lineage=(Field("batch_no", BIGINT),),
+)
+
 REPAIRED_ACCOUNTS = Table("ds", "md_account_repaired_d", ACCOUNTS.fields, key=ACCOUNTS.key)
 
 
@@ -316,6 +346,4 @@ def quarantine_of(feed: Table) -> Table:
     return replace(feed, layer="quarantine", fields=feed.fields + fault)
 
 
-REJECTED_LINES = replace(
-    quarantine_of(EXTRACT_LINES), key=("file_name", "line_no"), lineage=(Field("line_no", BIGINT),)
-)
+REJECTED_LINES = replace(quarantine_of(EXTRACT_LINES), key=("file_print", "line_no"), lineage=LINE_IDENTITY)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.sources.schema import Table
 from daybook.sources.scratch import Staged, stage
-from daybook.sources.warehouse import Warehouse, partitions_of
+from daybook.sources.warehouse import Warehouse, partitions_of, rebalanced
 
 
 def stage_for(table: Table, rows: DataFrame, **metrics: Column) -> Staged:
@@ -38,10 +38,15 @@ def append_new(warehouse: Warehouse, table: Table, offered: Staged, key: Sequenc
 def upsert(warehouse: Warehouse, table: Table, changes: Staged, keep: Column | None = None) -> None:
     """Put the changes in place of the stored rows with the same keys.
 
-    A change for which ``keep`` does not hold takes its key out of the table instead.
+    A change for which ``keep`` does not hold takes its key out of the table instead. Where the changes
+    are few, the other rows go from their old files straight to their new ones, without a shuffle.
     """
     partitions = changes.metrics["partitions"]
     if not partitions:
         return
     stored = warehouse.read(table, partitions, lineage=True)
-    warehouse.replace(table, changes.patch(stored, *table.key, keep=keep), partitions)
+    new = changes.frame if keep is None else changes.frame.where(keep)
+    if changes.is_small:
+        new = rebalanced(new, table)
+    rows = changes.others(stored, *table.key).unionByName(new, allowMissingColumns=True)
+    warehouse.replace(table, rows, partitions, arranged=changes.is_small)

@@ -6,6 +6,7 @@ import threading
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -102,35 +103,52 @@ class Warehouse:
             return self.read(table, lineage=lineage).where(period.covers(table.partitioning.name))
         return self.read(table, partitions=period, lineage=lineage)
 
+    def rows_per_day(self, table: Table, days: Iterable[date]) -> dict[date, int]:
+        """The number of stored rows on each of these days that has any. No column is read for this."""
+        return dict(self.read(table, days).groupBy(table.partitioning.name).count().collect())
+
     def append(self, table: Table, rows: DataFrame, max_rows: int | None = None) -> int:
         """Add rows and return their number. Knowing ``max_rows`` spares a handful of rows the shuffle."""
         few = max_rows is not None and max_rows <= _FEW_ROWS
         stored = _as_stored(rows, table)
-        return self._write(table, stored.coalesce(1) if few else _rebalanced(stored, table), "append").rows
+        return self._write(table, stored.coalesce(1) if few else rebalanced(stored, table), "append").rows
 
     def append_values(self, table: Table, rows: Sequence[Mapping[str, object]]) -> int:
         """Add rows that the job holds as Python values."""
         return self.append(table, literal_rows(self.spark, rows, table.schema()), len(rows))
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> int:
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None, arranged: bool = False
+    ) -> int:
         """Make ``rows`` the content of these partitions, or of the whole table; return their number.
 
         A ``Period`` names the partitions of its days. A partition that gets no row ends up empty,
         and a row outside the partitions fails the write, since it would displace a neighbour's rows.
+        Rows that are ``arranged`` in tasks of few partitions already are written without a shuffle.
         """
         stale, stored, names = self.partitions(table), _as_stored(rows, table), set()
         if partitions is not None:
             names = {str(name) for name in partitions}
             stale &= names
             stored = _confined(stored, table, names)
-        written = self._write(table, _rebalanced(stored, table, one_partition=len(names) == 1), "overwrite")
-        emptied = sorted(stale - written.partitions)
+        if not arranged:
+            stored = rebalanced(stored, table, one_partition=len(names) == 1)
+        written = self._write(table, stored, "overwrite")
+        self.clear(table, stale - written.partitions)
+        return written.rows
+
+    def replace_values(self, table: Table, rows: Sequence[Mapping[str, object]]) -> int:
+        """Make rows that the job holds as Python values the content of a small table."""
+        return self.replace(table, literal_rows(self.spark, rows, table.schema()).coalesce(1), arranged=True)
+
+    def clear(self, table: Table, partitions: Iterable[object]) -> None:
+        """Leave these partitions without rows."""
+        emptied = sorted(self.partitions(table) & {str(name) for name in partitions})
         for name in emptied:
             nothing = self._no_rows(table).drop(table.partitioning.name)
             nothing.write.mode("overwrite").parquet(self._partition_folder(table, name))
         if emptied and self.catalog:
             self.catalog.announce(table, emptied)
-        return written.rows
 
     def _write(self, table: Table, stored: DataFrame, mode: str) -> Written:
         if table in self.external:
@@ -170,11 +188,12 @@ def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def _rebalanced(stored: DataFrame, table: Table, one_partition: bool = False) -> DataFrame:
-    """The rows in tasks of even size: a quiet day gets one file, and a busy one is split over many."""
+def rebalanced(rows: DataFrame, table: Table, one_partition: bool = False) -> DataFrame:
+    """A table's rows in tasks of even size: a quiet day gets one file, and a busy one is split over many."""
     if one_partition or table.partitioning == SINGLE_PARTITION:
-        return stored.hint("rebalance")
-    return stored.hint("rebalance", table.partitioning.name)
+        return rows.hint("rebalance")
+    name, derived = table.partitioning.name, table.partitioning.derived
+    return (rows if name in rows.columns else rows.withColumn(name, F.expr(derived))).hint("rebalance", name)
 
 
 def _confined(stored: DataFrame, table: Table, names: set[str]) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.period import Period
 from daybook.plans.feeds import load_account_feed, load_posting_feed
 from daybook.plans.increments import grown_turnover
+from daybook.plans.parallel import side_by_side
 from daybook.plans.restatement import restate_postings
-from daybook.sources.tables import POSTINGS, TURNOVER
+from daybook.sources.tables import POSTINGS, STREAMED_POSTINGS, TURNOVER
 from daybook.sources.upserts import upsert
 from daybook.sources.warehouse import Warehouse, partitions_of
 from daybook.streaming.runner import start
@@ -30,14 +31,21 @@ def maintain_turnover(warehouse: Warehouse, postings: DataFrame, every: str | No
     """Add postings of any date to the turnover mart, rewriting only the days that a batch touches.
 
     Each batch adds to the own-currency totals and converts them anew, so rouble amounts are never
-    sums of rounded parts. Do not backfill days from postings that the stream is also given.
+    sums of rounded parts. The postings are kept, so a later run for their day counts them too; the same
+    postings must therefore not be delivered in files as well.
     """
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        days = batch.agg(partitions_of(POSTINGS)).first()[0]
-        stored = warehouse.read(TURNOVER, days, lineage=True)
+        days, months = batch.agg(partitions_of(POSTINGS), partitions_of(STREAMED_POSTINGS)).first()
         numbered = batch.withColumn("batch_no", F.lit(batch_no))
-        upsert(warehouse, TURNOVER, grown_turnover(warehouse, stored, numbered, "batch_no"))
+
+        def keep() -> None:
+            if warehouse.read(STREAMED_POSTINGS, months, lineage=True).where(F.col("batch_no") == batch_no).isEmpty():
+                warehouse.append(STREAMED_POSTINGS, numbered)
+
+        stored = warehouse.read(TURNOVER, days, lineage=True)
+        _, grown = side_by_side(warehouse.spark, keep, lambda: grown_turnover(warehouse, stored, numbered, "batch_no"))
+        upsert(warehouse, TURNOVER, grown)
 
     return start(warehouse, "maintain_turnover", postings, add, every)
 

@@ -90,10 +90,10 @@ def failing_writes(warehouse: Warehouse, table: Table) -> Iterator[None]:
     """Make every attempt to replace rows of the table fail, as broken storage would."""
     replace = warehouse.replace
 
-    def broken(target, *arguments):
+    def broken(target, *arguments, **options):
         if target == table:
             raise OSError("made-up storage failure")
-        return replace(target, *arguments)
+        return replace(target, *arguments, **options)
 
     with mock.patch.object(warehouse, "replace", broken):
         yield

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -10,7 +11,7 @@ from daybook import Warehouse
 from daybook.cli import main
 from daybook.functions.accounts import ASSET, LIABILITY
 from daybook.operators.extracts import judge_lines
-from daybook.plans import feeds, loading, month_end
+from daybook.plans import feeds, loading, month_end, setup
 from daybook.sources import tables
 from daybook.sources.deliveries import read_delivery
 from daybook.sources.tables import ACCOUNTS, F101, POSTINGS, RATE_FEED, RATES, REJECTED_LINES, SNAPSHOTS
@@ -86,6 +87,52 @@ def test_a_folder_loads_once_even_when_it_grows(spark, tmp_path):
     assert (files_of(warehouse, SNAPSHOTS), files_of(warehouse, REJECTED_LINES)) == before
 
 
+def test_a_file_is_known_by_its_name_and_content_and_not_by_its_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    monday, tuesday = ({"ft_posting_f.csv": [f"2018-01-05;1;2;{amount};4", "cut;"]} for amount in (3, 5))
+
+    def inserted(folder, files):
+        return loading.load_delivery(warehouse, deliver(tmp_path / folder, files), [POSTINGS])[POSTINGS].rows_inserted
+
+    assert (inserted("inbox", monday), inserted("copy", monday)) == (1, 0)
+    with pytest.raises(loading.ChangedFile, match="inbox/ft_posting_f.csv has changed"):
+        inserted("inbox", tuesday)
+    assert logged_events(warehouse)[-1].event == "ERROR"
+    assert inserted("tuesday", tuesday) == 1
+    assert bag(warehouse.read(POSTINGS)) == expected(POSTINGS, [(jan(5), 1, 2, 3, 4), (jan(5), 1, 2, 5, 4)])
+    assert warehouse.read(REJECTED_LINES).count() == 2
+
+
+def test_a_delivery_loaded_again_does_not_undo_a_later_correction(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    files = {"md_exchange_rate_d.csv": ["2018-01-02;;2;65;"], "ft_balance_f.csv": ["2017-12-31;1;1;10"]}
+    load = partial(loading.load_delivery, warehouse, deliver(tmp_path / "delivery", files), [RATES, SNAPSHOTS])
+    with failing_writes(warehouse, SNAPSHOTS), pytest.raises(OSError, match="made-up"):
+        load()
+    feeds.load_rate_feed(warehouse, frame(spark, RATE_FEED, [(1, NOON, jan(2), None, 2, 70, None)]))
+    corrected = files_of(warehouse, RATES)
+    assert [loaded.rows_inserted for loaded in load().values()] == [0, 1]
+    assert files_of(warehouse, RATES) == corrected
+    assert bag(warehouse.read(RATES)) == expected(RATES, [(jan(2), None, 2, 70, None)])
+
+
+def test_the_first_fill_refuses_rows_that_break_a_constraint(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = {
+        SNAPSHOTS: worked.SNAPSHOTS,
+        POSTINGS: [(jan(1), None, 2, 3, 3)],
+        RATES: [(jan(1), None, 2, 60, "8400"), (jan(1), jan(9), 2, 61, None)],
+    }
+    with pytest.raises(setup.BrokenConstraints) as refusal:
+        setup.fill_empty_tables(warehouse, {table: frame(spark, table, given) for table, given in rows.items()})
+    assert str(refusal.value).split("; ") == [
+        "ft_posting_f.credit_account_rk: not_null in 1 rows",
+        "md_exchange_rate_d.data_actual_date: duplicate_key in 2 rows",
+        "md_exchange_rate_d.code_iso_num: too_long in 1 rows",
+    ]
+    assert not any(map(warehouse.partitions, rows))
+
+
 def test_the_newest_acceptable_change_wins_in_any_order_of_arrival(spark, tmp_path):
     warehouse = worked_warehouse(spark, tmp_path, stored=[RATES])
     newest = (2, NOON, jan(2), None, 2, 61, None)
@@ -125,7 +172,7 @@ def test_the_command_line_runs_a_night(spark, small_folder, tmp_path, capsys):
     root = str(tmp_path)
     main(["init", root, "--detail", small_folder])
     main(["seed", root, "2017-12-31", "--overlaps", "latest"])
-    main(["close-day", root, "2018-01-01"])
+    main(["close-day", root, "2018-01-01", "--overlaps", "latest"])
     main(["f101", root, "2018-01-01..2018-01-01"])
     seeded, reported = map(int, capsys.readouterr().out.split())
     warehouse = Warehouse(spark, root)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 
 from daybook import Overlaps, Period
+from daybook.audit.runs import stale_dates
 from daybook.operators.runs import pair_runs
-from daybook.plans import marts, recovery
-from daybook.sources.tables import BALANCES, OVERLAP_REPORT, POSTINGS, RUN_LOG, TURNOVER
+from daybook.plans import marts, publishing, recovery, restatement
+from daybook.sources.tables import ACCOUNTS, BALANCES, OVERLAP_REPORT, POSTING_FEED, POSTINGS, RUN_LOG, TURNOVER
 from tests import worked_ledger as worked
-from tests.support import bag, expected, files_of, frame, jan, logged_events
+from tests.support import bag, expected, failing_writes, files_of, frame, jan, logged_events
 from tests.worked_ledger import DAYS, worked_warehouse
 
 OVERFLOW = "NUMERIC_VALUE_OUT_OF_RANGE"
@@ -87,12 +89,46 @@ def test_overlapping_rates_repeat_daily_rows_and_are_reported_by_a_backfill(spar
 
     with pytest.raises(Exception, match="account 2 has several"):
         marts.backfill(warehouse, Period(jan(2), jan(4)))
+    with pytest.raises(Exception, match="account 2 has several"):
+        publishing.fill_f101(warehouse, Period.day(jan(1)))
 
     marts.backfill(warehouse, Period.day(jan(1)))
     assert credited_roubles() == [110]
     assert bag(warehouse.read(OVERLAP_REPORT)) == bag([(jan(1), jan(1), "md_exchange_rate_d", 2, jan(1), jan(1))])
 
 
+def test_nights_with_the_versions_in_force_equal_a_backfill_and_can_be_restated(spark, tmp_path):
+    warehouse = worked_warehouse(spark, tmp_path, rates=[*worked.RATES, (jan(1), jan(2), 2, 55, None)])
+    overlapping = [*worked.ACCOUNTS, worked.version(2, jan(2), jan(3), worked.ASSET, 2)]
+    warehouse = warehouse.reading(ACCOUNTS, frame(spark, ACCOUNTS, overlapping))
+    nights = Period(jan(1), jan(3))
+    marts.seed_balances(warehouse, jan(0), Overlaps.LATEST)
+    marts.close_day(warehouse, jan(1), Overlaps.LATEST)
+    marts.fill_turnover(warehouse, jan(2), Overlaps.LATEST)
+    marts.fill_balances(warehouse, jan(2), Overlaps.LATEST)
+    marts.close_day(warehouse, jan(3), Overlaps.LATEST)
+    late = frame(spark, POSTING_FEED, [(1, datetime(2018, 2, 1), jan(3), 2, 1, 1, 60)])
+    assert restatement.restate_postings(warehouse, late, nights).count() == 2
+
+    nightly = bag(warehouse.read(TURNOVER)), bag(warehouse.read(BALANCES))
+    marts.rebuild(warehouse, nights)
+    assert (bag(warehouse.read(TURNOVER)), bag(warehouse.read(BALANCES))) == nightly
+
+
+def test_a_range_is_logged_day_by_day_so_that_stale_dates_show(spark, closed):
+    def stale():
+        dates = stale_dates(pair_runs(closed.read(RUN_LOG)), jan(0))
+        return [row.stale for row in sorted(dates.collect())]
+
+    runs = pair_runs(closed.read(RUN_LOG)).where("process = 'fill_account_turnover_f'")
+    assert bag(runs.select("on_date", "rows_affected")) == bag(zip(DAYS, [2, 6, 0, 3]))
+    assert stale() == [False] * 4
+    marts.backfill_turnover(closed, Period(jan(2), jan(5)))
+    assert stale() == [False, True, True, True]
+    restatement.restate_postings(closed, frame(spark, POSTING_FEED, []), DAYS)
+    assert stale() == [False] * 4
+
+
 def test_a_failed_calculation_changes_neither_mart_and_is_logged(closed):
     with pytest.raises(Exception, match=OVERFLOW):
         marts.fill_turnover(with_postings(closed, [(jan(2), 1, 2, 1, 10**14)]), jan(2))
@@ -141,6 +177,18 @@ def test_a_backfill_stopped_by_bad_data_keeps_the_days_before_and_resumes(spark,
     assert files_of(warehouse, BALANCES) | files_of(warehouse, TURNOVER) == finished
 
 
+@pytest.mark.parametrize("mart", [TURNOVER, BALANCES], ids=str)
+def test_a_failed_write_leaves_no_rows_of_the_open_days_and_is_not_retried(spark, tmp_path, mart):
+    warehouse = worked_warehouse(spark, tmp_path)
+    marts.seed_balances(warehouse, jan(0), Overlaps.LATEST)
+    with failing_writes(warehouse, mart), pytest.raises(OSError, match="made-up"):
+        recovery.resume_backfill(warehouse, DAYS)
+    assert_worked_marts(warehouse, through=jan(0))
+    assert sum(event.event == "ERROR" for event in logged_events(warehouse)) == 2 * len(DAYS)
+    recovery.resume_backfill(warehouse, DAYS)
+    assert_worked_marts(warehouse)
+
+
 def test_a_day_without_sign_off_stops_the_backfill(spark, tmp_path):
     def no_amount_is_missing(_day, turnover):
         return turnover.where("credit_amount IS NULL").isEmpty()

@@ -5,15 +5,20 @@ from __future__ import annotations
 from datetime import date, timedelta
 from itertools import product
 
+import pytest
+
 from daybook import Period
 from daybook.audit.dimensions import interval_faults, repaired_accounts
+from daybook.audit.runs import tidy_log
 from daybook.books import Books
 from daybook.functions.accounts import ASSET, LIABILITY
 from daybook.operators.balances import daily_balances, from_intervals, merge_steps, to_intervals
 from daybook.operators.constraints import violation_counts
 from daybook.operators.history import account_history, currency_history
+from daybook.operators.runs import pair_runs, starts
 from daybook.reports.accounts import trailing_turnover
-from daybook.sources.tables import ACCOUNTS, BALANCES, POSTINGS, RATES, TURNOVER
+from daybook.sources.scratch import stage
+from daybook.sources.tables import ACCOUNTS, BALANCES, POSTINGS, RATES, RUN_LOG, TURNOVER
 from tests.support import bag, frame, jan
 from tests.worked_ledger import version
 
@@ -65,6 +70,26 @@ def test_thousands_of_nested_versions_each_resume_in_turn(spark):
     assert bag(currency_history(rates).spans()) == bag(wanted)
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_every_one_of_many_long_histories_is_joined_by_buckets(request, session):
+    spark = request.getfixturevalue(session)
+    days = spark.range(600 * 70).selectExpr("id % 600 AS currency_rk", "DATE '2018-01-01' + int(id DIV 600) AS day", "id")
+    rates = days.selectExpr("currency_rk", "day AS data_actual_date", "day AS data_actual_end_date", "id AS version_id")
+    lookup = currency_history(rates).lookup("version_id")
+    compared = lookup.indexed_intervals("currency_rk").groupBy("currency_rk", "_bucket").count()
+    assert compared.selectExpr("max(count)").first()[0] == 32
+    assert lookup.join(days, "day").selectExpr("count(1)", "count_if(version_id = id)").first() == (600 * 70, 600 * 70)
+
+
+def test_a_tidied_log_has_the_same_runs_and_start_texts(spark, rough_folder):
+    log = Books(spark, rough_folder).read(RUN_LOG)
+    tidied = stage(tidy_log(log)).frame
+    assert bag(starts(tidied)) == bag(starts(log))
+    assert bag(pair_runs(tidied).drop("closing_id")) == bag(pair_runs(log).drop("closing_id"))
+    assert max(bag(tidied.select("log_id")).values()) == 1
+    assert tidied.where("event <> 'START' AND (extra LIKE ';%' OR extra NOT LIKE '%parent_log_id=%')").isEmpty()
+
+
 def test_balance_intervals_lose_nothing(spark, rough_folder):
     books = Books(spark, rough_folder)
     intervals = to_intervals(books.balance_mart)

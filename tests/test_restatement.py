@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import count
+from random import Random
 
 import pytest
 
-from daybook import Period
+from daybook import Overlaps, Period
 from daybook.defaults import MONTH
-from daybook.plans import marts, restatement
+from daybook.plans import feeds, marts, restatement
 from daybook.plans.sandbox import closed_warehouse
 from daybook.sources.folders import read_table
 from daybook.sources.tables import ACCOUNT_FEED, ACCOUNTS, BALANCES, POSTING_FEED, POSTINGS, RATE_FEED, RATES, TURNOVER
@@ -67,3 +69,36 @@ def test_days_closed_after_the_period_are_brought_along(spark, closed):
     feed = frame(spark, POSTING_FEED, [(1, ENTERED, jan(2), 9, 1, 5, 5)])
     changes = restatement.restate_postings(closed, feed, Period(jan(1), jan(2)))
     assert bag(changes) == bag((jan(day), 1, "changed", 20, 25, 20, 25) for day in (2, 3, 4))
+
+
+def test_a_posting_that_only_the_rerun_of_its_day_has_counted_is_carried_forward(spark, closed):
+    feed = frame(spark, POSTING_FEED, [(1, ENTERED, jan(2), 9, 1, 5, 5)])
+    feeds.load_posting_feed(closed, feed)
+    marts.backfill(closed, Period.day(jan(2)))
+    changes = restatement.restate_postings(closed, feed, DAYS)
+    assert bag(changes) == bag((jan(day), 1, "changed", 20, 25, 20, 25) for day in (3, 4))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_restatement_equals_a_rebuild_after_jobs_in_any_order(spark, closed, seed):
+    random, message_ids = Random(seed), count()
+
+    def day():
+        return random.choice(list(DAYS))
+
+    def feed():
+        messages = [(next(message_ids), ENTERED, day(), *random.sample(range(1, 7), 2), 3, 3) for _ in range(4)]
+        return frame(spark, POSTING_FEED, messages)
+
+    jobs = [
+        lambda: feeds.load_posting_feed(closed, feed()),
+        lambda: marts.fill_turnover(closed, day(), Overlaps.LATEST),
+        lambda: marts.fill_balances(closed, day(), Overlaps.LATEST),
+        lambda: marts.close_day(closed, day(), Overlaps.LATEST),
+        lambda: restatement.restate_postings(closed, feed(), DAYS),
+    ]
+    for job in [jobs[0], *random.sample(jobs, len(jobs)), jobs[-1]]:
+        job()
+    restated = both_marts(closed)
+    marts.rebuild(closed, DAYS)
+    assert both_marts(closed) == restated

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from daybook import Warehouse
 from daybook.functions.accounts import LIABILITY
+from daybook.plans import marts
 from daybook.sources import tables
 from daybook.streaming import ledger, monitors, runner
 from tests import worked_ledger as worked
@@ -71,6 +72,8 @@ def test_turnover_is_summed_before_it_is_rounded(spark, tmp_path):
     inbox.deliver([tiny], crash=True)
     rows = [(jan(2), 5, 0, 0, "0.00000002", "0.00000001"), (jan(2), 6, None, None, 0, 0)]
     assert bag(warehouse.read(tables.TURNOVER)) == expected(tables.TURNOVER, rows)
+    marts.fill_turnover(worked_warehouse(spark, tmp_path, postings=[]), jan(2))
+    assert bag(warehouse.read(tables.TURNOVER)) == expected(tables.TURNOVER, rows)
 
 
 def test_a_back_dated_posting_corrects_every_later_day(spark, closed, tmp_path):
