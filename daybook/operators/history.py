@@ -248,7 +248,8 @@ class Lookup:
         hot = hot or cache(lambda: find_hot_keys(facts, [key]))
         indexed, keys, intervals = facts, [key], self.indexed_intervals(key, prefix)
         if shape.long:
-            marked = Facts(facts, keys, hot=hot).join(shape.long_histories.withColumnRenamed("_entity", key), shape.long)
+            long_histories = shape.long_histories.withColumnRenamed("_entity", key)
+            marked = Facts(facts, keys, hot=hot).join(long_histories, shape.long)
             indexed, keys = marked.withColumn("_bucket", _bucket(day)).drop("_last_bucket"), [key, "_bucket"]
         valid = F.expr(f"{day} BETWEEN _valid_from AND _valid_to")
         joined = Facts(indexed, keys, hot=hot).join(intervals, shape.rows, where=valid)

@@ -15,7 +15,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        outcomes = [pool.submit(in_session(step)) for step in steps]
+        # Each step needs a wrapper of its own, or the threads would share one set of job properties.
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [outcome.result() for outcome in outcomes]

@@ -76,10 +76,8 @@ class Run:
 class DailyRuns:
     """One job's work on the days of a mart. Each day is a run of its own in the log, as if it were filled alone."""
 
-    def __init__(self, mart: Table, period: Period, note: str | None = None) -> None:
-        self._runs = {
-            day: Run(_MART_PROCESSES[mart], mart, "; ".join(filter(None, [f"{DATE_TEXT}{day}", note]))) for day in period
-        }
+    def __init__(self, mart: Table, period: Period, *notes: str) -> None:
+        self._runs = {day: Run(_MART_PROCESSES[mart], mart, "; ".join([f"{DATE_TEXT}{day}", *notes])) for day in period}
 
     def __iter__(self) -> Iterator[Run]:
         return iter(self._runs.values())

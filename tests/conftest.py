@@ -9,46 +9,22 @@ from pathlib import Path
 
 import pytest
 
-from daybook import settings
 from daybook.plans import marts
-from daybook.session import open_session
 from tests.rough_ledger import write_rough_ledger
+from tests.sessions import at_scale, small_data_session
 from tests.support import INPUT_TABLES, write_table
 from tests.sweep import Sweep
 from tests.worked_ledger import DAYS, worked_warehouse
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = open_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            # The tests run thousands of tiny plans, for which large pages and the optimising compiler never pay.
-            "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # A zone with daylight saving, to show that no result depends on it.
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return small_data_session({"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
 
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark):
-    """A session that takes the paths meant for large data: nothing is broadcast, and few rows make a key hot."""
-    session = spark.newSession()
-    session.conf.set(settings.BROADCAST_ROWS, "0")
-    session.conf.set(settings.HOT_KEY_ROWS, "5")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
+    return at_scale(spark)
 
 
 @pytest.fixture(scope="session")

@@ -73,7 +73,7 @@ def test_thousands_of_nested_versions_each_resume_in_turn(spark):
 @pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
 def test_every_one_of_many_long_histories_is_joined_by_buckets(request, session):
     spark = request.getfixturevalue(session)
-    days = spark.range(600 * 70).selectExpr("id % 600 AS currency_rk", "DATE '2018-01-01' + int(id DIV 600) AS day", "id")
+    days = spark.range(600 * 70).selectExpr("id % 600 AS currency_rk", "date('2018') + int(id DIV 600) AS day", "id")
     rates = days.selectExpr("currency_rk", "day AS data_actual_date", "day AS data_actual_end_date", "id AS version_id")
     lookup = currency_history(rates).lookup("version_id")
     compared = lookup.indexed_intervals("currency_rk").groupBy("currency_rk", "_bucket").count()

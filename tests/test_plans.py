@@ -1,9 +1,12 @@
-"""The physical plans of the core calculations."""
+"""The physical plans of the core calculations, and how much whole jobs read and shuffle."""
 
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +14,8 @@ from daybook import Period
 from daybook.books import Books
 from daybook.operators.legs import valued_legs
 from daybook.reports.queries import top_accounts_by_ledger
+from daybook.sources.tables import BALANCES, LATE_POSTINGS, POSTINGS
+from tests import workload
 
 
 @pytest.fixture
@@ -46,3 +51,22 @@ def test_large_dimensions_are_joined_on_keys_and_never_broadcast(spark_at_scale,
 
 def test_top_accounts_are_cut_before_the_shuffle(spark, small_folder, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_accounts_by_ledger(spark, small_folder)))
+
+
+@pytest.fixture(scope="module")
+def figures(small_folder, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("events")
+    command = [sys.executable, "-m", workload.__name__, small_folder, folder]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True)
+    return workload.measured(folder)
+
+
+@pytest.mark.parametrize("name", workload.QUERIES)
+def test_the_postings_are_scanned_twice_at_most_even_if_nothing_is_broadcast(spark, small_folder, figures, name):
+    assert 0 < figures[name][POSTINGS.name] <= 2 * Books(spark, small_folder).postings.count()
+
+
+def test_one_late_message_shuffles_no_other_mart_rows_and_rereads_no_earlier_load(figures):
+    assert figures[workload.ONE_MESSAGE][BALANCES.name] > 1000
+    assert figures[workload.ONE_MESSAGE][workload.SHUFFLED] < 40
+    assert figures[workload.ONE_MESSAGE][LATE_POSTINGS.name] <= 2
