@@ -97,8 +97,8 @@ class LanguageIdentifier:
         chances = _softmax(self._logits(count_grams(block)) / self.temperature)
         has_letter = block["text"].is_valid().to_numpy(zero_copy_only=False)
         choice = np.where(has_letter, chances.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(choice)
-        return pa.record_batch({"doc_id": block["doc_id"], "lang_pred": names, "score": chances.max(axis=1) * has_letter})
+        names, scores = pa.array([*self.languages, UNDETERMINED]).take(choice), chances.max(axis=1) * has_letter
+        return pa.record_batch({"doc_id": block["doc_id"], "lang_pred": names, "score": scores})
 
     def _logits(self, counts: SparseRows) -> np.ndarray:
         rows = _tf_idf(counts, self.idf)

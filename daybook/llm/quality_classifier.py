@@ -148,7 +148,8 @@ def featurise(block: pa.RecordBatch) -> SparseRows:
 
 def _inputs(docs: DataFrame, metadata: Sequence[Column]) -> DataFrame:
     hashes = F.array(*(F.xxhash64(F.lit(place), value) for place, value in enumerate(metadata))).cast("array<long>")
-    return docs.select(*key_columns(), F.col("doc_id").cast("long"), F.col("text").cast("string"), hashes.alias("metadata"))
+    content = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    return docs.select(*key_columns(), *content, hashes.alias("metadata"))
 
 
 def _counted(prints: np.ndarray, owners: np.ndarray, rows: int, bits: int) -> SparseRows:

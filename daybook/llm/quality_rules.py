@@ -119,9 +119,9 @@ def text_statistics(frame: DataFrame) -> DataFrame:
 
 def _with_repeats(frame: DataFrame) -> DataFrame:
     """Add ``repeats``, the sorted starts of the windows of ``words`` that occur twice; null if there are none."""
-    words, ordered = F.col("words"), F.col("ordered")
+    words, ordered, ahead = F.col("words"), F.col("ordered"), range(1, _REPEAT_WINDOW)
     openers = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    windows = F.transform(openers, lambda word, at: F.xxhash64(word, *(words[at + i] for i in range(1, _REPEAT_WINDOW))))
+    windows = F.transform(openers, lambda word, at: F.xxhash64(word, *(words[at + step] for step in ahead)))
     placed = F.transform("windows", lambda window, at: F.struct(window.alias("window"), at.alias("start")))
     any_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
 

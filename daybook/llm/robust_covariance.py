@@ -104,7 +104,8 @@ def _drawn_starts(points: DataFrame, dimensions: int) -> DataFrame:
     """Starts from subsets so small that some are likely to be free of outliers. A hash draws them."""
     draw, moments = F.xxhash64("vector"), _moments(dimensions)
     seat = F.pmod(draw, F.lit(_DRAWN_STARTS * (dimensions + 1))).alias("seat")
-    drawn = points.groupBy("cohort", seat).agg(*(F.min_by(F.expr(moment), draw).alias(name) for name, moment in moments))
+    winners = (F.min_by(F.expr(moment), draw).alias(name) for name, moment in moments)
+    drawn = points.groupBy("cohort", seat).agg(*winners)
     subsets = drawn.groupBy("cohort", (F.col("seat") % _DRAWN_STARTS).alias("start"))
     means = subsets.agg(*(F.avg(name).alias(name) for name, _ in moments))
     return _from_moments(means, dimensions, 1.0).select("cohort", "start", "estimate")
@@ -138,8 +139,10 @@ def _concentrate(measured: DataFrame, dimensions: int, support: float) -> DataFr
 
 
 def _from_moments(means: DataFrame, dimensions: int, inflation: float) -> DataFrame:
-    centre = F.array(*(f"mean{i}" for i in range(dimensions)))
-    return _with_estimate(means, dimensions, centre, lambda i, j: F.expr(f"mean{i}_{j} - mean{i} * mean{j}") * inflation)
+    def covariance(i: int, j: int) -> Column:
+        return F.expr(f"mean{i}_{j} - mean{i} * mean{j}") * inflation
+
+    return _with_estimate(means, dimensions, F.array(*(f"mean{i}" for i in range(dimensions))), covariance)
 
 
 def _with_estimate(

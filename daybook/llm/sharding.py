@@ -34,8 +34,8 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     digests = store(keyed(docs).select("doc_id", digest)).frame
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("copies"))
     firsts = store(groups.where("copies > 1"))
-    linked = Facts(digests, ["digest"]).join(firsts.frame, firsts.rows, "inner")
-    return linked.where("doc_id <> other_id").selectExpr("doc_id", "other_id", f"ceil({_GROUP_WEIGHT} / copies) AS weight")
+    linked = Facts(digests, ["digest"]).join(firsts.frame, firsts.rows, "inner").where("doc_id <> other_id")
+    return linked.selectExpr("doc_id", "other_id", f"ceil({_GROUP_WEIGHT} / copies) AS weight")
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_steps: int = 20) -> DataFrame:

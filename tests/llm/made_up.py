@@ -40,7 +40,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """Rows of an id, a text and maybe a language and a source, with all the clashing columns."""
-    given = literal_rows(spark, (dict(zip(COLUMNS, row)) for row in rows), "doc_id long, text string, lang string, source string")
+    schema = "doc_id long, text string, lang string, source string"
+    given = literal_rows(spark, (dict(zip(COLUMNS, row)) for row in rows), schema)
     return given.coalesce(partitions).select("*", *(F.lit("clash").alias(name) for name in CLASHING))
 
 

@@ -52,7 +52,8 @@ def test_a_huge_group_is_numbered_without_gaps_by_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(3000).selectExpr("id DIV 2 AS name", "int(id % 10 = 0) AS team", "id % 3 AS urgency")
-    result = numbered(rows, ["team"], ["name"], "turn", ["urgency"]).withColumn("task", F.spark_partition_id()).collect()
+    queued = numbered(rows, ["team"], ["name"], "turn", ["urgency"])
+    result = queued.withColumn("task", F.spark_partition_id()).collect()
     queue = sorted((row.turn, row.urgency) for row in result if row.team == 0)
     assert [turn for turn, _ in queue] == list(range(2700))
     assert [urgency for _, urgency in queue] == sorted(urgency for _, urgency in queue)

@@ -61,14 +61,16 @@ def test_quality_is_learned_from_words_structure_and_metadata(spark_at_scale):
         lambda text: (text, None, "content farm"),
     ]
     rows = [(number, *kinds[number % 4](prose(random, random.randint(20, 40)))) for number in range(1200)]
-    given = [(number, int(number % 4 == 0)) for number in range(1000)] + [(0, 0), (1, None), (None, 1), (7777, 1), (9000, 0)]
+    given = [(number, int(number % 4 == 0)) for number in range(1000)]
+    given += [(0, 0), (1, None), (None, 1), (7777, 1), (9000, 0)]
     labels = literal_rows(spark_at_scale, ({"doc_id": a, "quality": b} for a, b in given), "doc_id long, quality int")
     docs = documents(spark_at_scale, rows + odd_rows())
 
     scores = QualityModel.fit(docs, labels, metadata=[F.col("source")]).score(docs).collect()
     assert bag(row[:1] for row in scores) == bag(row[:1] for row in rows + odd_rows())
     assert all(0 <= score <= 1 for _, score in scores)
-    assert np.mean([(score > 0.5) == (doc_id % 4 == 0) for doc_id, score in scores if doc_id in range(1000, 1200)]) > 0.95
+    right = [(score > 0.5) == (doc_id % 4 == 0) for doc_id, score in scores if doc_id in range(1000, 1200)]
+    assert np.mean(right) > 0.95
 
 
 def test_without_labels_every_score_is_one_half(spark):
@@ -122,7 +124,8 @@ def test_languages_are_told_apart_even_if_one_is_rare(spark_at_scale):
     # Only the end of this text tells its language.
     asked.append((62, f"{'12 ' * 5000} {prose(random, 200, words['cc'])}", None))
     found = model.identify(documents(spark_at_scale, asked + odd_rows())).collect()
-    assert all(lang == list(vowels)[doc_id % 3] and 0.5 < score <= 1 for doc_id, lang, score in found if doc_id in range(99))
+    plain = [row for row in found if row.doc_id in range(99)]
+    assert all(lang == list(vowels)[doc_id % 3] and 0.5 < score <= 1 for doc_id, lang, score in plain)
     assert bag((doc_id, lang == "und", score == 0) for doc_id, lang, score in found) == bag(
         (doc_id, *[not any(map(str.isalpha, text or ""))] * 2) for doc_id, text, *_ in asked + odd_rows()
     )

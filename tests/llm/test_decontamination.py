@@ -14,8 +14,8 @@ from tests.support import bag
 
 RANDOM = Random(1)
 LONG, OTHER = prose(RANDOM, 40), prose(RANDOM, 13)
-ITEMS = [(10, LONG), (9, f"{OTHER} {LONG[:110]}"), (2, "One"), (3, "É é"), (4, "ba ba ba"), (5, "who is it, Sam or Max?")]
-ITEMS += [(6, None), (7, "?!"), (None, "nobody owns this item"), (10, LONG), (11, "ba " * 14)]
+ITEMS = [(10, LONG), (9, f"{OTHER} {LONG[:110]}"), (2, "One"), (3, "É é"), (4, "ba ba ba"), (6, None), (7, "?!")]
+ITEMS += [(5, "who is it, Sam or Max?"), (None, "nobody owns this item"), (10, LONG), (11, "ba " * 14)]
 TEXTS = [
     LONG.upper().replace(" ", ",\n"),
     " ".join(LONG.split()[5:17]),
@@ -53,8 +53,9 @@ def judged(doc_id, text):
 def test_every_occurrence_is_found_and_nothing_else(request, session, shingle):
     spark = request.getfixturevalue(session)
     found = contamination(documents(spark, ROWS), benchmark(spark, ITEMS), shingle=shingle).drop(*KEY).collect()
-    assert bag((*row[:3], ",".join(row.item_ids), row.contaminated) for row in found) == bag(judged(*row) for row in ROWS)
-    assert [judged(*row)[-1] for row in ROWS[:6]] == [True, False, True, False, True, False]
+    wanted = [judged(*row) for row in ROWS]
+    assert bag((*row[:3], ",".join(row.item_ids), row.contaminated) for row in found) == bag(wanted)
+    assert [row[-1] for row in wanted[:6]] == [True, False, True, False, True, False]
 
 
 def test_clean_rows_stay_as_they_are(spark):

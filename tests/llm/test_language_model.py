@@ -72,7 +72,8 @@ def test_a_mapped_trie_is_compact_and_answers_like_a_dictionary(tmp_path):
     codes = random.integers(1, 2**63, 300)
     trigrams = np.unique(random.choice(codes[:250], (3, 40_000)), axis=1)
     levels = [(grams, random.uniform(-2, 6, grams.shape[1])) for grams in (np.unique(trigrams[:2], axis=1), trigrams)]
-    stored = {tuple(gram): round(value / STEP) for grams, values in levels for gram, value in zip(grams.T.tolist(), values)}
+    pairs = (pair for grams, values in levels for pair in zip(grams.T.tolist(), values))
+    stored = {tuple(gram): round(value / STEP) for gram, value in pairs}
     path = tmp_path / "a shard.trie"
     write_trie(str(path), Trie.encode(levels))
     assert path.stat().st_size < 3.2 * len(stored)

@@ -57,7 +57,8 @@ def test_the_estimate_ignores_a_fifth_of_outliers(spark):
 
     measured = with_distance(points.where("cohort = 'dirty'").join(estimates, "cohort"), 3).select("vector", "distance")
     vectors, distances = map(np.array, zip(*measured.collect()))
-    assert distances == pytest.approx((np.linalg.solve(factors["dirty"], (vectors - found["dirty"].centre).T) ** 2).sum(0))
+    whitened = np.linalg.solve(factors["dirty"], (vectors - found["dirty"].centre).T)
+    assert distances == pytest.approx((whitened**2).sum(axis=0))
     assert (distances > chi_squared_quantile(0.999, 3)).sum() == pytest.approx(1000, abs=10)
 
 

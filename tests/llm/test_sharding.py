@@ -34,7 +34,8 @@ def test_quotas_overfill_no_shard_and_refuse_only_where_one_is_full(wishes, room
         left[origin] += quota
         left[target] -= quota
     assert min(left) >= 0
-    assert all(quotas[route] == count or (0 <= quotas[route] < count and not left[route[1]]) for route, count in wishes.items())
+    assert all(0 <= quotas[route] <= count for route, count in wishes.items())
+    assert all(quotas[route] == count or not left[route[1]] for route, count in wishes.items())
 
 
 def test_full_shards_can_trade_in_a_circle():
