@@ -3,7 +3,8 @@
 They are found by randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). Every node moves to the neighbour, or itself, that comes first in a fresh
 pseudo-random order. That shrinks the graph by a constant factor, so the number of iterations is
-logarithmic in the size of a component, even if it is one long chain.
+logarithmic in the size of a component, even if it is one long chain. Stars, the commonest shape, go
+faster: a leaf always joins its hub, and every other iteration takes the nodes in their natural order.
 """
 
 from __future__ import annotations
@@ -14,35 +15,38 @@ from pyspark.sql import functions as F
 from daybook.operators.skew import Facts
 from daybook.sources.scratch import Staged, stage, stage_as_table
 
+_EDGES_PER_TASK = 50_000
+
 
 def component_labels(edges: Staged) -> DataFrame:
     """For each ``node`` on an edge (``low``, ``high``), a ``label`` shared by exactly its component."""
     contractions = []
     while edges.rows or not contractions:
-        moves = stage_as_table(_choose_labels(edges.frame, seed=len(contractions)))
+        tasks = 1 + edges.rows // _EDGES_PER_TASK
+        moves = stage_as_table(_choose_labels(edges.frame, iteration=len(contractions)).coalesce(tasks))
         contractions.append(moves)
-        moved = _relabel(edges.frame, ["low", "high"], moves.frame, moves.rows)
+        moved = relabel(edges.frame, ["low", "high"], moves.frame, moves.rows)
         between = moved.where("low <> high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-        edges = stage(between.distinct())
+        edges = stage(between.distinct().coalesce(tasks))
 
     # Unwinding from the smallest graph to the largest touches every node once.
     last = contractions.pop()
     labels, rows = last.frame, last.rows
     for moves in reversed(contractions):
-        labels, rows = _relabel(moves.frame, ["label"], labels, rows), moves.rows
+        labels, rows = relabel(moves.frame, ["label"], labels, rows), moves.rows
     return labels
 
 
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_labels(edges: DataFrame, iteration: int) -> DataFrame:
     """Per node, the first among itself and its neighbours. Hashing a bigint cannot tie two of them."""
-    own_place, partner_place = F.xxhash64(F.lit(seed), "node"), F.xxhash64(F.lit(seed), "partner")
-    first = F.when(partner_place < own_place, F.col("partner")).otherwise(F.col("node"))
-    label = F.min_by(first, F.least(own_place, partner_place))
+    own_place, partner_place = (f"xxhash64({iteration}, {column})" for column in ("node", "partner"))
+    by_hash = f"IF(count(1) = 1 OR min({partner_place}) < {own_place}, min_by(partner, {partner_place}), node)"
+    label = by_hash if iteration % 2 else "least(node, min(partner))"
     both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, partner)")
-    return both_ways.groupBy("node").agg(label.alias("label"))
+    return both_ways.groupBy("node").agg(F.expr(f"{label} AS label"))
 
 
-def _relabel(frame: DataFrame, columns: list[str], labels: DataFrame, max_rows: int) -> DataFrame:
+def relabel(frame: DataFrame, columns: list[str], labels: DataFrame, max_rows: int) -> DataFrame:
     """Replace the nodes in these columns by their labels. A node without one has no edges left and stays."""
     relabelled = frame
     for column in columns:
