@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounts import balance_change, is_asset
 from daybook.functions.money import TOTAL, as_money, or_zero, total, zero
-from daybook.operators.balances import daily_balances, with_previous_day
+from daybook.operators.balances import balance_steps, net_debit
 from daybook.operators.history import account_history
 from daybook.operators.legs import signed_amount, split_legs
 from daybook.operators.merge import stacked
@@ -35,8 +35,9 @@ def statement_lines(postings: DataFrame, opening: DataFrame, accounts: DataFrame
     # One pass sizes the pages and sums them. A statement is in the account's own currency, so it needs no rates.
     moves = stage(account_totals(postings, count=F.count("*"))).frame
     turnover = moves.withColumns({"credit_amount_rub": zero(), "debet_amount_rub": zero()})
-    balances = daily_balances(opening, turnover, accounts, period, with_opening=True)
-    pages = moves.join(with_previous_day(balances), ACCOUNT_DAY, "left").withColumnRenamed("on_date", "oper_date")
+    # Every day with turnover begins a step, so the idle days between them are never filled in.
+    closing = balance_steps(opening, turnover, accounts, period).withColumnRenamed("valid_from", "on_date")
+    pages = moves.join(closing, ACCOUNT_DAY, "left").withColumnRenamed("on_date", "oper_date")
     listed = F.col("balance_out").isNotNull()
     earlier = Window.partitionBy("account_rk").orderBy("oper_date").rowsBetween(Window.unboundedPreceding, -1)
     headings = stage(
@@ -47,7 +48,7 @@ def statement_lines(postings: DataFrame, opening: DataFrame, accounts: DataFrame
             *page,
             "count",
             F.coalesce(F.sum(F.when(listed, F.col("count"))).over(earlier), F.lit(0)).alias("lines"),
-            or_zero(balance_change(F.col("balance_in"))).alias("net_debit"),
+            or_zero(balance_change(F.col("balance_out")) - net_debit()).alias("net_debit"),
             F.coalesce(F.when(listed, balance_change(F.lit(1))), F.lit(0)).alias("sign"),
         )
     ).frame
