@@ -10,7 +10,7 @@ import pyarrow as pa
 from daybook.llm.arrays import bounds_of, ranges, reduce_rows, row_numbers, run_starts
 from daybook.llm.words import Words, combine, scramble, window_prints
 
-BITMAP_LONGS = 32
+_BITMAP_LONGS = 32
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,8 @@ class ShingleSets:
 
         Two bitmaps differ in no more bits than their sets do in shingles, so they can rule out a pair for certain.
         """
-        bits, sets = 64 * BITMAP_LONGS, len(self.bounds) - 1
+        bits, sets = 64 * _BITMAP_LONGS, len(self.bounds) - 1
         flipped = row_numbers(self.bounds) * bits + (self.prints.view(np.int64) & (bits - 1))
         parity = np.zeros(sets * bits, np.uint8)
         np.add.at(parity, flipped, np.uint8(1))
-        return np.packbits(parity & 1).view(np.int64).reshape(sets, BITMAP_LONGS)
+        return np.packbits(parity & 1).view(np.int64).reshape(sets, _BITMAP_LONGS)

@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import matrix_to_lists, to_lists
-from daybook.llm.corpus import KEY, LAST_ID, keyed, wrapped
-from daybook.llm.minhash import BITMAP_LONGS, ShingleSets
+from daybook.llm.corpus import KEY, LAST_ID, array_sum, keyed, wrapped
+from daybook.llm.minhash import ShingleSets
 from daybook.llm.steps import lookup, store
 from daybook.llm.tasks import map_blocks
-from daybook.operators.components import component_labels
-from daybook.operators.skew import Facts
+from daybook.operators.components import component_labels, relabel
+from daybook.operators.skew import Facts, find_hot_keys
 from daybook.sources.scratch import StagedTable
 
 _SKETCH = "doc_key long, text_key long, doc_id long, node long, size long, halves array<long>"
@@ -94,7 +94,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = wrapped(docs)
     kept = rows.join(lookup(surplus.frame, surplus.rows), KEY, "left_anti")
     if repeated := surplus.metrics["repeated"]:
-        kept = kept.union(rows.join(lookup(surplus.frame.where("kept"), repeated), KEY, "left_semi").dropDuplicates(KEY))
+        copies = rows.join(lookup(surplus.frame.where("kept"), repeated), KEY, "left_semi")
+        kept = kept.union(copies.dropDuplicates(KEY))
     return kept.select("row.*")
 
 
@@ -140,22 +141,32 @@ class _Graph:
     def confirm(self, candidates: DataFrame) -> None:
         """Add those pairs (``node``, ``other``) whose full sets are similar enough."""
         pairs = store(candidates.selectExpr("least(node, other) AS low", "greatest(node, other) AS high").distinct())
-        joined = lookup(pairs.frame, pairs.rows)
+        joined = pairs.frame
         for end in ("high", "low"):
-            joined = joined.join(self._sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"), end)
+            sets = self._sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set")
+            joined = joined.join(sets.join(lookup(pairs.frame, pairs.rows), end, "left_semi"), end)
         sizes = F.size("low_set").cast("long") + F.size("high_set")
         differences = sizes - 2 * F.size(F.array_intersect("low_set", "high_set"))
         links = store(joined.where(self._similarity.margin(sizes, differences) >= 0).select("low", "high"))
         if self.labels is None:
             self.labels = store(component_labels(links))
         elif links.rows:
-            earlier = self.labels.frame.where("node <> label").selectExpr("node AS low", "label AS high")
-            self.labels = store(component_labels(store(links.frame.union(earlier))))
+            self.labels = self._merged(links.frame)
 
     def labelled(self, nodes: DataFrame) -> DataFrame:
         """Add each node's ``label``; one without links is its own."""
-        joined = nodes.join(lookup(self.labels.frame, self.labels.rows), "node", "left")
-        return joined.withColumn("label", F.coalesce("label", "node"))
+        return _renamed(nodes.withColumn("label", F.col("node")), "label", self.labels)
+
+    def _merged(self, links: DataFrame) -> StagedTable:
+        """The labels after some more links. Only the small graph between the components is searched."""
+        between = _renamed(_renamed(links, "low", self.labels), "high", self.labels)
+        merged = store(component_labels(store(between)))
+        newcomers = merged.frame.join(lookup(self.labels.frame, self.labels.rows), "node", "left_anti")
+        return store(_renamed(self.labels.frame, "label", merged).unionByName(newcomers))
+
+
+def _renamed(frame: DataFrame, column: str, labels: StagedTable) -> DataFrame:
+    return relabel(frame, [column], labels.frame, labels.rows)
 
 
 def _bucket_members(sketches: DataFrame) -> StagedTable:
@@ -205,7 +216,7 @@ def _leader_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity) -
 
 def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that neither their sizes nor their bitmaps rule out, with the ``margin`` that these leave."""
-    flipped = F.expr(" + ".join(f"bit_count(bitmap[{i}] ^ other_bitmap[{i}])" for i in range(BITMAP_LONGS)))
+    flipped = array_sum(F.expr("zip_with(bitmap, other_bitmap, (own, other) -> bit_count(own ^ other))"))
     margin = similarity.margin(F.expr("size + other_size"), F.greatest(F.expr("abs(size - other_size)"), flipped))
     return pairs.select("node", "other", margin.alias("margin")).where("margin >= 0")
 
@@ -237,11 +248,13 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     member with the most is tried first. This settles, in linear time, the large buckets of documents
     that merely share some boilerplate.
     """
-    involved = sets.join(members.select("node", "label").distinct(), "node")
+    nodes = store(members.select("node", "label").distinct())
+    involved = sets.join(lookup(nodes.frame, nodes.rows), "node")
     shingles = involved.select("node", "size", "label", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.expr("min(label) <> max(label) AS crosses"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(label) <> max(label) AS crosses"), F.count("*").alias("sets"))
     crossing = store(spread.where("crosses").drop("crosses"))
-    shared = Facts(shingles, ["shingle"]).join(crossing.frame, crossing.rows, "inner").groupBy("node", "size").count()
+    held = Facts(shingles, ["shingle"], hot=lambda: find_hot_keys(crossing.frame, ["shingle"], "sets"))
+    shared = held.join(crossing.frame, crossing.rows, "inner").groupBy("node", "size").count()
     enough = shared.where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
     slacks = enough.select("node", similarity.margin(F.col("size"), F.expr("size - count")).alias("slack"))
     rated = store(members.join(slacks, "node")).frame
