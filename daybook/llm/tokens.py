@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import string
+from array import array
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,10 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _STOPS = ".,!"
 _REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 120
-_CHUNKS_PER_CALL = 4096
+
+# A byte-level vocabulary spells a printable byte as itself, and the others as the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 
 
 class Encoder:
@@ -40,8 +44,6 @@ class Encoder:
         highest = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
         self._cuts_words = _splits_words(json.loads(self.definition))
-        self._remembered: dict[bytes, bytes] = {}
-        self._room = _REMEMBERED_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds. A null text is empty."""
@@ -56,41 +58,57 @@ class Encoder:
         is_cut[byte_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_chunks(chunks.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        encoded = pa.array(self._chunk_ids.of(chunks.dictionary), pa.binary())
         ids, chunk_bounds = from_binary(encoded.take(chunks.indices), self.dtype)
         bounds = chunk_bounds[np.searchsorted(cuts, byte_bounds)]
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
+    def _chunk_ids(self) -> _ChunkIds:
+        return _ChunkIds(Tokenizer.from_str(self.definition), self.dtype.char, self._cuts_words)
+
+
+class _ChunkIds(dict[bytes, bytes]):
+    """The packed ids of any chunk of UTF-8. They are remembered for as long as there is room."""
+
+    def __init__(self, tokenizer: Tokenizer, type_code: str, byte_level: bool) -> None:
+        super().__init__()
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        return tokenizer
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        self._type_code, self._byte_level, self._room = type_code, byte_level, _REMEMBERED_BYTES
 
-    def _encode_chunks(self, chunks: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._remembered.get, chunks))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(missing, _CHUNKS_PER_CALL):
-            texts = [chunks[place].decode("utf-8", "replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = np.array(encoding.ids, self.dtype).tobytes()
-                if self._room > 0:
-                    self._remembered[chunks[place]] = encoded[place]
-                    self._room -= _BYTES_PER_ENTRY + len(chunks[place]) + len(encoded[place])
-        return encoded
+    def of(self, chunks: pa.Array) -> list[bytes]:
+        """The ids of each chunk."""
+        return list(map(self.__getitem__, chunks.to_numpy(zero_copy_only=False).tolist()))
+
+    def __missing__(self, chunk: bytes) -> bytes:
+        text = chunk.decode("utf-8", "replace")
+        # A plain word needs no splitting, only merging. Unicode versions disagree about four-byte letters.
+        if self._byte_level and text.removeprefix(" ").isalpha() and b"\xf0" not in chunk:
+            ids = [token.id for token in self._merge(codecs.charmap_decode(chunk, None, _SPELLING)[0])]
+        else:
+            ids = self._encode(text, add_special_tokens=False).ids
+        packed = array(self._type_code, ids).tobytes()
+        if self._room > 0:
+            self[chunk] = packed
+            self._room -= _BYTES_PER_ENTRY + len(chunk) + len(packed)
+        return packed
 
 
 def _splits_words(definition: dict) -> bool:
     """Whether the tokenizer encodes each word, with the space before it, on its own."""
     splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(set(token["content"]) & {" ", *_STOPS} or token["lstrip"] or token["rstrip"] for token in added)
+        and all(map(_stands_apart, definition.get("added_tokens") or []))
     )
+
+
+def _stands_apart(added: dict) -> bool:
+    """Whether an added token can neither span a cut nor hide in a plain word."""
+    content = added["content"]
+    return not (added["lstrip"] or added["rstrip"] or content.isalpha() or set(content) & {" ", *_STOPS})

@@ -53,6 +53,11 @@ def test_encoding_in_chunks_gives_the_ids_of_the_whole_text(encoder, ids_of, tex
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [ids_of(text) for text in texts]
 
 
+def test_a_word_with_any_letter_is_encoded_as_the_tokenizer_does(encoder, ids_of):
+    text = "".join(f" a{letter}b" for letter in map(chr, range(0x11000)) if letter.isalpha())
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path, text = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), "Hello,  World's end."
     ids, _ = Encoder(path, end_id=70_000).encode(pa.array([text]))
@@ -119,7 +124,8 @@ def test_written_matrices_give_back_every_token(spark, encoder, ids_of, tmp_path
     assert len(set(table["sequence_id"].to_pylist())) == len(table)
     matrix = TokenMatrix.of(table.to_batches()[0])
     assert matrix.input_ids.shape == (len(table), 64) and matrix.mask.mean() > 0.98
-    assert matrix.position_ids[matrix.mask].tolist() == [at for size in np.diff(matrix.cu_seqlens) for at in range(size)]
+    positions = [at for size in np.diff(matrix.cu_seqlens) for at in range(size)]
+    assert matrix.position_ids[matrix.mask].tolist() == positions
     assert set(matrix.input_ids[~matrix.mask]) == {1} and set(matrix.position_ids[~matrix.mask]) == {0}
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_sequences(sequences, str(tmp_path / "tokens"))
