@@ -72,14 +72,16 @@ def shared_windows(docs: DataFrame, min_words: int = 50) -> Iterator[tuple[int,
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = parcels.bucket_count(spark, text_bytes // (min_words - seed + 1))
     send = partial(_send_anchors, seed=seed, min_words=min_words, buckets=buckets)
-    shared = _compare(map_blocks(docs, send, parcels.SCHEMA))
+    # Where a window is sent depends on its block, so a retried task must form the same blocks.
+    shared = _compare(map_blocks(docs.sortWithinPartitions(KEY), send, parcels.SCHEMA), buckets)
     yield seed, shared
 
     grow = partial(_grow_anchors, seed=seed, length=length, min_words=min_words)
     windows = _store_windows(map_blocks(docs.join(shared.frame, KEY), grow, _WINDOWS))
     while True:
-        send = partial(_send_windows, buckets=parcels.bucket_count(spark, windows.metrics["windows"]))
-        shared = _compare(map_blocks(windows.frame, send, parcels.SCHEMA, "prints", _WINDOW_BLOCK_BYTES))
+        buckets = parcels.bucket_count(spark, windows.metrics["windows"])
+        send = partial(_send_windows, buckets=buckets)
+        shared = _compare(map_blocks(windows.frame, send, parcels.SCHEMA, "prints", _WINDOW_BLOCK_BYTES), buckets)
         try:
             yield length, shared
             if not shared.rows:
@@ -112,9 +114,14 @@ def _store_windows(windows: DataFrame) -> StagedTable:
     return store(windows.where("length(prints) > 0"), windows=total)
 
 
-def _compare(sent: DataFrame) -> StagedTable:
-    answers = sent.groupBy("bucket").applyInArrow(_answer, "doc_key long, text_key long, marks binary")
-    return store(answers.groupBy(*KEY).agg(F.collect_set("marks").alias("marks")))
+def _compare(sent: DataFrame, buckets: int) -> StagedTable:
+    """Let equal windows meet, and bring the marks of the shared ones back together by document."""
+    answers = sent.groupBy("bucket").applyInArrow(lambda bucket: _answer(bucket, buckets), parcels.SCHEMA)
+    return store(answers.groupBy("bucket").applyInArrow(_gather, "doc_key long, text_key long, marks binary"))
+
+
+def _without_repeated_rows(block: pa.RecordBatch) -> pa.RecordBatch:
+    return block.take(np.unique([block[name].to_numpy() for name in KEY], axis=1, return_index=True)[1])
 
 
 def _anchors(words: Words, short: np.ndarray, seed: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +136,7 @@ def _anchors(words: Words, short: np.ndarray, seed: int, min_words: int) -> tupl
 
 
 def _send_anchors(block: pa.RecordBatch, seed: int, min_words: int, buckets: int) -> pa.RecordBatch:
+    block = _without_repeated_rows(block)
     words = Words.split(block["text"])
     short = window_prints(words.prints(), seed)
     _, anchors = _anchors(words, short, seed, min_words)
@@ -142,7 +150,9 @@ def _send_windows(block: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     return _send(block, row_numbers(bounds), starts, from_binary(block["prints"], np.uint64)[0], buckets)
 
 
-def _send(block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, prints: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _send(
+    block: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, prints: np.ndarray, buckets: int
+) -> pa.RecordBatch:
     """Wrap windows by fingerprint. Only a block's first document with a fingerprint goes to its bucket.
 
     The later ones know their answer already and are spread evenly, so a common passage swamps no task.
@@ -164,26 +174,33 @@ def _flags(prints: np.ndarray, doc_keys: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
+def _answer(bucket: pa.Table, buckets: int) -> pa.Table:
     prints, doc_keys, text_keys, marks = parcels.unwrap(bucket, 4)
     marks |= _flags(prints, doc_keys)
     shared = np.flatnonzero(marks & _SHARED)
-    bounds = run_bounds(doc_keys[shared], text_keys[shared])
-    firsts, answers = shared[bounds[:-1]], to_binary(marks[shared].astype(np.uint32), bounds)
-    return pa.table({"doc_key": doc_keys[firsts], "text_key": text_keys[firsts], "marks": answers})
+    answers = [doc_keys[shared], text_keys[shared], marks[shared]]
+    return pa.table(parcels.wrap(combine(*answers[:2]), buckets, answers))
+
+
+def _gather(bucket: pa.Table) -> pa.Table:
+    answers = parcels.unwrap(bucket, 3)
+    doc_keys, text_keys, marks = answers[:, np.lexsort(answers[:2])]
+    bounds = run_bounds(doc_keys, text_keys)
+    columns = [doc_keys[bounds[:-1]], text_keys[bounds[:-1]], to_binary(marks.astype(np.uint32), bounds)]
+    return pa.table(columns, names=[*KEY, "marks"])
 
 
 def _marked(block: pa.RecordBatch, flag: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the start of each of the block's ``marks`` that has this flag, in order of rows."""
-    marks, bounds = from_binary(block["marks"].flatten(), np.uint32)
-    pieces = block["marks"].value_lengths().fill_null(0).to_numpy()
-    rows = np.repeat(np.repeat(np.arange(len(block)), pieces), np.diff(bounds))
+    marks, bounds = from_binary(block["marks"], np.uint32)
+    rows = row_numbers(bounds)
     flagged = np.flatnonzero(marks & flag)
     return rows[flagged], (marks[flagged] >> _FLAG_BITS).astype(np.int64)
 
 
 def _grow_anchors(block: pa.RecordBatch, seed: int, length: int, min_words: int) -> pa.RecordBatch:
     """The two halves, of ``length`` words each, of every passage whose anchor is shared."""
+    block = _without_repeated_rows(block)
     words = Words.split(block["text"])
     short = window_prints(words.prints(), seed)
     passages, anchors = _anchors(words, short, seed, min_words)
