@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.corpus import KEY, key_columns, keyed
 from daybook.llm.sparse import SparseRows, minibatches, training_sample
-from daybook.llm.steps import store
+from daybook.llm.steps import store, with_summary
 from daybook.llm.tasks import blocks, map_blocks, ship_library
-from daybook.operators.skew import Facts
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -167,9 +166,8 @@ def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
 def _examples(known: DataFrame) -> DataFrame:
     """Priorities that are spread the wider, the commoner a language is, so that the least ones are balanced."""
     labelled = store(known.select(*KEY, "label")).frame
-    sizes = store(labelled.groupBy("label").count())
     priority = F.abs(F.xxhash64(*KEY).cast("double")) * F.col("count")
-    return Facts(labelled, ["label"]).join(sizes.frame, sizes.rows).withColumn("priority", priority)
+    return with_summary(labelled, "label", labelled.groupBy("label").count()).withColumn("priority", priority)
 
 
 def _inverse_document_frequencies(known: DataFrame) -> np.ndarray:

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import matrix_to_lists, to_lists
 from daybook.llm.corpus import KEY, LAST_ID, array_sum, keyed, wrapped
 from daybook.llm.minhash import ShingleSets
-from daybook.llm.steps import lookup, store
+from daybook.llm.steps import CorpusFacts, lookup, store, with_summary
 from daybook.llm.tasks import map_blocks
 from daybook.operators.components import component_labels, relabel
-from daybook.operators.skew import Facts, find_hot_keys
 from daybook.sources.scratch import StagedTable
 
 _SKETCH = "doc_key long, text_key long, doc_id long, node long, size long, halves array<long>"
@@ -68,22 +67,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     docs = keyed(docs)
     sketches = store(map_blocks(docs, lambda block: _sketch(block, similarity), _SKETCH, "text", _SKETCH_BLOCK_BYTES))
     labels = _link_sets(docs, sketches.frame, similarity)
-    labelled = Facts(sketches.frame.drop("halves"), ["node"]).join(labels.frame, labels.rows)
+    labelled = CorpusFacts(sketches.frame.drop("halves"), ["node"]).join(labels.frame, labels.rows)
     members = store(labelled.withColumn("label", F.coalesce("label", "node")))
     sketches.discard()
 
-    leaders = store(members.frame.where("size > 0").groupBy("label").agg(F.min(F.struct(*KEY)).alias("leader")))
-    leader = F.coalesce(F.when(F.col("size") > 0, F.col("leader")), F.struct(*KEY))
-    return (
-        Facts(members.frame, ["label"])
-        .join(leaders.frame, leaders.rows)
-        .select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.when(leader["doc_key"] < LAST_ID, leader["doc_key"]).otherwise(F.col("doc_id")).alias("component_id"),
-            (leader == F.struct(*KEY)).alias("kept"),
-            *KEY,
-        )
+    groups = members.frame.where("size > 0").groupBy("label").agg(F.min(F.struct(*KEY)).alias("leader"), _count())
+    leader = F.coalesce("leader", F.struct(*KEY))
+    return with_summary(members.frame, "label", groups.where("count > 1"), "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.when(leader["doc_key"] < LAST_ID, leader["doc_key"]).otherwise(F.col("doc_id")).alias("component_id"),
+        (leader == F.struct(*KEY)).alias("kept"),
+        *KEY,
     )
 
 
@@ -99,6 +94,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
+def _count() -> Column:
+    return F.count("*").alias("count")
+
+
 def _sketch(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     sets = ShingleSets.of(block["text"], similarity.shingle_words)
     return pa.record_batch(
@@ -141,6 +140,7 @@ class _Graph:
     def confirm(self, candidates: DataFrame) -> None:
         """Add those pairs (``node``, ``other``) whose full sets are similar enough."""
         pairs = store(candidates.selectExpr("least(node, other) AS low", "greatest(node, other) AS high").distinct())
+        # Both sides of these joins are plain shuffles, so Spark splits the pairs of a busy leader by itself.
         joined = pairs.frame
         for end in ("high", "low"):
             sets = self._sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set")
@@ -174,21 +174,17 @@ def _bucket_members(sketches: DataFrame) -> StagedTable:
     distinct = sketches.where("size > 0").select("node", "halves").dropDuplicates(["node"])
     halves = distinct.select("node", F.explode("halves").alias("half"))
     # A half key that no other set has cannot be part of a shared table key.
-    common = store(halves.groupBy("half").count().where("count > 1").drop("count"))
-    shared = Facts(halves, ["half"]).join(common.frame, common.rows, "inner")
+    shared = with_summary(halves, "half", halves.groupBy("half").count().where("count > 1"))
     first = shared.groupBy("node").agg(F.collect_list("half").alias("halves")).withColumn("one", F.explode("halves"))
     both = first.withColumn("two", F.explode("halves")).where("one < two")
     entries = store(both.select("node", F.xxhash64("one", "two").alias("key")))
 
     # A bucket is named after its members, so the same meeting in many tables counts once.
-    tables = entries.frame.groupBy("key").agg(
-        F.bit_xor("node").alias("bucket"), F.min("node").alias("leader"), F.count("*").alias("members")
+    buckets = entries.frame.groupBy("key").agg(
+        F.bit_xor("node").alias("bucket"), F.min("node").alias("leader"), _count()
     )
-    buckets = store(tables.where("members > 1").drop("members"))
-    met = Facts(entries.frame, ["key"]).join(buckets.frame, buckets.rows, "inner")
-    members = store(met.drop("key").distinct())
-    for step in (common, entries, buckets):
-        step.discard()
+    members = store(with_summary(entries.frame, "key", buckets.where("count > 1")).drop("key", "count").distinct())
+    entries.discard()
     return members
 
 
@@ -226,18 +222,18 @@ def _closest(pairs: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several labels, with the commonest as ``main`` and counts of ``all`` and ``rest``."""
+    """The members of buckets with several labels, with their ``count``, their ``main`` label and the ``rest``."""
     buckets = (
         members.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "label"))["label"].alias("main"),
-            F.sum("count").alias("all"),
+            F.sum("count").alias("count"),
             (F.sum("count") - F.max("count")).alias("rest"),
         )
     )
-    return members.join(buckets.where("rest > 0"), "bucket")
+    return with_summary(members, "bucket", buckets.where("rest > 0"))
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -251,16 +247,14 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     nodes = store(members.select("node", "label").distinct())
     involved = sets.join(lookup(nodes.frame, nodes.rows), "node")
     shingles = involved.select("node", "size", "label", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.expr("min(label) <> max(label) AS crosses"), F.count("*").alias("sets"))
-    crossing = store(spread.where("crosses").drop("crosses"))
-    held = Facts(shingles, ["shingle"], hot=lambda: find_hot_keys(crossing.frame, ["shingle"], "sets"))
-    shared = held.join(crossing.frame, crossing.rows, "inner").groupBy("node", "size").count()
+    spread = shingles.groupBy("shingle").agg(F.expr("min(label) <> max(label) AS crosses"), _count())
+    shared = with_summary(shingles, "shingle", spread.where("crosses")).groupBy("node", "size").count()
     enough = shared.where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
     slacks = enough.select("node", similarity.margin(F.col("size"), F.expr("size - count")).alias("slack"))
     rated = store(members.join(slacks, "node")).frame
     best = F.expr("max(struct(slack AS most, node AS leader, label AS leader_label)) AS best")
-    leaders = rated.groupBy("bucket").agg(best).select("bucket", "best.*")
-    return rated.join(leaders, "bucket").where("slack + most >= 0")
+    leaders = rated.groupBy("bucket").agg(best, _count()).select("bucket", "count", "best.*")
+    return with_summary(rated, "bucket", leaders).where("slack + most >= 0")
 
 
 def _pairs_across(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -269,7 +263,7 @@ def _pairs_across(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     Each has a member outside the main component. Large buckets are compared in tiles, by many tasks.
     """
     mixed, facts = members.join(sets.drop("shingles"), "node"), ["label", "slack", "size", "bitmap"]
-    rows, columns = F.ceil(F.col("rest") / _TILE_SETS), F.ceil(F.col("all") / _TILE_SETS)
+    rows, columns = F.ceil(F.col("rest") / _TILE_SETS), F.ceil(F.col("count") / _TILE_SETS)
     outsiders = mixed.where("label <> main").select(
         "bucket",
         F.pmod("node", rows).alias("tile_row"),

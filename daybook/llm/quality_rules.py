@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.corpus import KEY, WORD, covered_words, key_columns, words_of
 from daybook.llm.robust_covariance import chi_squared_quantile, mcd_estimates, with_distance
-from daybook.llm.steps import lookup, store
-from daybook.operators.skew import Facts
+from daybook.llm.steps import CorpusFacts, lookup, store
 
 STATISTICS = "n_words word_chars n_symbols n_capitals n_stutters n_lines n_dup_lines n_repeat_words".split()
 _SYMBOL = "[#*$%&|<>]"
@@ -75,7 +74,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     judged = measured.withColumn("narrowest", F.lit(None))
     for cohort in cohorts:
-        facts = Facts(judged.withColumn("cohort", cohort), ["cohort"], source=measured.withColumn("cohort", cohort))
+        facts = CorpusFacts(judged.withColumn("cohort", cohort), ["cohort"], measured.withColumn("cohort", cohort))
         joined = facts.join(estimates.frame, estimates.rows)
         judged = joined.select(*measured.columns, F.coalesce("narrowest", "estimate").alias("narrowest"))
     judged = with_distance(judged.withColumnRenamed("narrowest", "estimate"), len(_COORDINATES))

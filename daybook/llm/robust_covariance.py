@@ -18,8 +18,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.steps import store
-from daybook.operators.skew import Facts
+from daybook.llm.steps import CorpusFacts, store
 from daybook.sources.scratch import StagedTable
 
 _DRAWN_STARTS = 9
@@ -41,7 +40,7 @@ def mcd_estimates(
     Returns ``cohort`` and ``estimate``, a struct of the ``centre`` and the Cholesky ``factor`` of the
     covariance. The steps end once no cohort's log-determinant changes by more than ``tolerance``.
     """
-    facts = Facts(points, ["cohort"])
+    facts = CorpusFacts(points, ["cohort"])
     central = store(_central_starts(points, dimensions, min_points)).frame
     estimates = store(central.union(_drawn_starts(points, dimensions).join(central, "cohort", "left_semi")))
     for step in range(1, max(max_steps, _TRIAL_STEPS) + 1):

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.corpus import keyed
 from daybook.llm.numbering import numbered
-from daybook.llm.steps import integer_table, lookup, store
-from daybook.operators.skew import Facts
+from daybook.llm.steps import CorpusFacts, integer_table, lookup, store, with_summary
 
 _ID_BYTES = 8
 _STEPS_WITHOUT_GAIN = 2
@@ -32,10 +31,9 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
     digests = store(keyed(docs).select("doc_id", digest)).frame
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("copies"))
-    firsts = store(groups.where("copies > 1"))
-    linked = Facts(digests, ["digest"]).join(firsts.frame, firsts.rows, "inner").where("doc_id <> other_id")
-    return linked.selectExpr("doc_id", "other_id", f"ceil({_GROUP_WEIGHT} / copies) AS weight")
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("count"))
+    linked = with_summary(digests, "digest", groups.where("count > 1")).where("doc_id <> other_id")
+    return linked.selectExpr("doc_id", "other_id", f"ceil({_GROUP_WEIGHT} / count) AS weight")
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_steps: int = 20) -> DataFrame:
@@ -109,7 +107,8 @@ def _propagate(neighbours: DataFrame, capacities: list[int], max_steps: int) ->
     """The ``shard`` of each linked document, from the step at which the fewest links were cut."""
     nodes = store(neighbours.select("doc_id").distinct()).frame
     # A document counts as its own neighbour, so that one join brings it its own shard too.
-    edges = Facts(neighbours.union(nodes.selectExpr("doc_id", "doc_id AS neighbour", "0L AS weight")), ["neighbour"])
+    loops = nodes.selectExpr("doc_id", "doc_id AS neighbour", "0L AS weight")
+    edges = CorpusFacts(neighbours.union(loops), ["neighbour"])
     labels = numbered(nodes, [], ["doc_id"], "turn").selectExpr("doc_id", f"int(turn % {len(capacities)}) AS shard")
     best, best_step = None, 0
     for step in range(max_steps + 1):

@@ -1,4 +1,4 @@
-"""The stored steps of a long job, and the disk space that they give back once they have served."""
+"""The stored steps of a long job, and the disk and memory that they give back once they have served."""
 
 from __future__ import annotations
 
@@ -11,17 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import settings
+from daybook.operators.skew import Facts, find_hot_keys
 from daybook.sources.scratch import StagedTable, stage_as_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Texts take most of an executor's memory, so lookups get a tenth of the library's broadcast limit.
 _BROADCAST_SHARE = 10
+_HEAP_RESERVE = 400 << 20
+
+
+class CorpusFacts(Facts):
+    """Facts whose lookups are broadcast only within the lower limit for jobs on texts."""
+
+    def join(self, lookup: DataFrame, max_rows: float, how: str = "left", where: Column | None = None) -> DataFrame:
+        return super().join(lookup, max_rows * _BROADCAST_SHARE, how, where)
 
 
 def store(frame: DataFrame, **metrics: Column) -> StagedTable:
-    """Write ``frame`` to the shared folder, and let Spark drop the shuffle files that led to it."""
+    """Write ``frame`` to the shared folder, and let Spark drop the shuffle files and broadcasts that led to it."""
     with _shuffle_cleanup(frame.sparkSession):
-        return stage_as_table(frame, **metrics)
+        stored = stage_as_table(frame, **metrics)
+    _release_memory(frame.sparkSession)
+    return stored
 
 
 def lookup(frame: DataFrame, rows: int) -> DataFrame:
@@ -30,12 +41,26 @@ def lookup(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if few else frame
 
 
+def with_summary(frame: DataFrame, key: str, summary: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to a ``summary`` with one row per ``key``, whose ``count`` of rows tells which keys are hot."""
+    stored = store(summary)
+    facts = CorpusFacts(frame, [key], hot=lambda: find_hot_keys(stored.frame, [key], "count"))
+    return facts.join(stored.frame, stored.rows, how)
+
+
 def integer_table(spark: SparkSession, rows: Sequence[Sequence[int]], names: Sequence[str]) -> DataFrame:
     """A small table of longs. It is handed over as Arrow, so reading it starts no Python on the executors."""
     columns = np.array(rows, np.int64).reshape(-1, len(names)).T
     return spark.createDataFrame(pa.table(list(columns), names=list(names)))
 
 
+def _release_memory(spark: SparkSession) -> None:
+    """Spark frees broadcasts only when its JVM collects garbage, so ask for that once the heap nears its limit."""
+    runtime = spark._jvm.java.lang.Runtime.getRuntime()
+    if runtime.maxMemory() - runtime.totalMemory() < _HEAP_RESERVE:
+        runtime.gc()
+
+
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -41,9 +41,10 @@ class Encoder:
         """``path`` defaults to the byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
         self.definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
         self.end_id = end_id
-        highest = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if highest < 2**16 else "<u4")
-        self._cuts_words = _splits_words(json.loads(self.definition))
+        parsed = json.loads(self.definition)
+        ids = max(end_id + 1, len(parsed["model"]["vocab"]) + len(parsed["added_tokens"]))
+        self.dtype = np.dtype("<u2" if ids <= 2**16 else "<u4")
+        self._cuts_words = _splits_words(parsed)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds. A null text is empty."""
@@ -104,7 +105,7 @@ def _splits_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and all(map(_stands_apart, definition.get("added_tokens") or []))
+        and all(map(_stands_apart, definition["added_tokens"]))
     )
 
 
