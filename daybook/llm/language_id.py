@@ -165,9 +165,10 @@ def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
 
 def _examples(known: DataFrame) -> DataFrame:
     """Priorities that are spread the wider, the commoner a language is, so that the least ones are balanced."""
-    labelled = store(known.select(*KEY, "label")).frame
+    labelled = store(known.select(*KEY, "label"))
+    sizes = labelled.frame.groupBy("label").count()
     priority = F.abs(F.xxhash64(*KEY).cast("double")) * F.col("count")
-    return with_summary(labelled, "label", labelled.groupBy("label").count()).withColumn("priority", priority)
+    return with_summary(labelled.frame, labelled.rows, "label", sizes).withColumn("priority", priority)
 
 
 def _inverse_document_frequencies(known: DataFrame) -> np.ndarray:

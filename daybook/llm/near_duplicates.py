@@ -24,7 +24,7 @@ from daybook.llm.minhash import ShingleSets
 from daybook.llm.steps import CorpusFacts, lookup, store, with_summary
 from daybook.llm.tasks import map_blocks
 from daybook.operators.components import component_labels, relabel
-from daybook.sources.scratch import StagedTable
+from daybook.sources.scratch import Staged, StagedTable
 
 _SKETCH = "doc_key long, text_key long, doc_id long, node long, size long, halves array<long>"
 _SKETCH_BLOCK_BYTES = 512 << 10
@@ -66,14 +66,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     docs = keyed(docs)
     sketches = store(map_blocks(docs, lambda block: _sketch(block, similarity), _SKETCH, "text", _SKETCH_BLOCK_BYTES))
-    labels = _link_sets(docs, sketches.frame, similarity)
+    labels = _link_sets(docs, sketches, similarity)
     labelled = CorpusFacts(sketches.frame.drop("halves"), ["node"]).join(labels.frame, labels.rows)
     members = store(labelled.withColumn("label", F.coalesce("label", "node")))
     sketches.discard()
 
     groups = members.frame.where("size > 0").groupBy("label").agg(F.min(F.struct(*KEY)).alias("leader"), _count())
     leader = F.coalesce("leader", F.struct(*KEY))
-    return with_summary(members.frame, "label", groups.where("count > 1"), "left").select(
+    return with_summary(members.frame, members.rows, "label", groups.where("count > 1"), "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(leader["doc_key"] < LAST_ID, leader["doc_key"]).otherwise(F.col("doc_id")).alias("component_id"),
@@ -110,19 +110,20 @@ def _sketch(block: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     )
 
 
-def _link_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> StagedTable:
+def _link_sets(docs: DataFrame, sketches: Staged, similarity: Similarity) -> StagedTable:
     """A ``label`` for every distinct set (``node``) that has a link, shared by exactly its component."""
-    members = _bucket_members(sketches)
+    members = _bucket_members(sketches.frame, sketches.rows * similarity.halves)
     sets = _full_sets(docs, sketches, members.frame, similarity)
-    graph = _Graph(sets.frame, similarity)
+    graph = _Graph(sets, similarity)
     graph.confirm(_closest(_leader_pairs(members.frame, sets.frame, similarity)))
 
-    unsettled = store(_in_mixed_buckets(graph.labelled(members.frame)).select("bucket", "node", "label"))
-    if unsettled.rows and (hopeful := store(_able_to_link(unsettled.frame, sets.frame, similarity))).rows:
+    mixed = _in_mixed_buckets(graph.labelled(members.frame), members.rows)
+    unsettled = store(mixed.select("bucket", "node", "label"), members.rows)
+    if unsettled.rows and (hopeful := _able_to_link(unsettled, sets, similarity)).rows:
         apart = hopeful.frame.where("label <> leader_label")
         graph.confirm(_closest(_leader_pairs(apart, sets.frame, similarity)))
-        rest = store(_in_mixed_buckets(graph.labelled(hopeful.frame.select("bucket", "node", "slack"))))
-        if rest.rows:
+        mixed = _in_mixed_buckets(graph.labelled(hopeful.frame.select("bucket", "node", "slack")), hopeful.rows)
+        if (rest := store(mixed, hopeful.rows)).rows:
             graph.confirm(_pairs_across(rest.frame, sets.frame, similarity))
     for step in (members, sets, unsettled):
         step.discard()
@@ -132,18 +133,19 @@ def _link_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) ->
 class _Graph:
     """The links confirmed so far, and the components that they form."""
 
-    def __init__(self, sets: DataFrame, similarity: Similarity) -> None:
+    def __init__(self, sets: Staged, similarity: Similarity) -> None:
         self._sets = sets
         self._similarity = similarity
         self.labels: StagedTable | None = None
 
     def confirm(self, candidates: DataFrame) -> None:
         """Add those pairs (``node``, ``other``) whose full sets are similar enough."""
-        pairs = store(candidates.selectExpr("least(node, other) AS low", "greatest(node, other) AS high").distinct())
+        ends = candidates.selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
+        pairs = store(ends.distinct(), self._sets.rows)
         # Both sides of these joins are plain shuffles, so Spark splits the pairs of a busy leader by itself.
         joined = pairs.frame
         for end in ("high", "low"):
-            sets = self._sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set")
+            sets = self._sets.frame.selectExpr(f"node AS {end}", f"shingles AS {end}_set")
             joined = joined.join(sets.join(lookup(pairs.frame, pairs.rows), end, "left_semi"), end)
         sizes = F.size("low_set").cast("long") + F.size("high_set")
         differences = sizes - 2 * F.size(F.array_intersect("low_set", "high_set"))
@@ -169,26 +171,27 @@ def _renamed(frame: DataFrame, column: str, labels: StagedTable) -> DataFrame:
     return relabel(frame, [column], labels.frame, labels.rows)
 
 
-def _bucket_members(sketches: DataFrame) -> StagedTable:
+def _bucket_members(sketches: DataFrame, half_keys: int) -> StagedTable:
     """The ``node`` values of each ``bucket`` that has several, with its ``leader``."""
     distinct = sketches.where("size > 0").select("node", "halves").dropDuplicates(["node"])
     halves = distinct.select("node", F.explode("halves").alias("half"))
     # A half key that no other set has cannot be part of a shared table key.
-    shared = with_summary(halves, "half", halves.groupBy("half").count().where("count > 1"))
+    shared = with_summary(halves, half_keys, "half", halves.groupBy("half").count().where("count > 1"))
     first = shared.groupBy("node").agg(F.collect_list("half").alias("halves")).withColumn("one", F.explode("halves"))
     both = first.withColumn("two", F.explode("halves")).where("one < two")
-    entries = store(both.select("node", F.xxhash64("one", "two").alias("key")))
+    entries = store(both.select("node", F.xxhash64("one", "two").alias("key")), half_keys)
 
     # A bucket is named after its members, so the same meeting in many tables counts once.
     buckets = entries.frame.groupBy("key").agg(
         F.bit_xor("node").alias("bucket"), F.min("node").alias("leader"), _count()
     )
-    members = store(with_summary(entries.frame, "key", buckets.where("count > 1")).drop("key", "count").distinct())
+    met = with_summary(entries.frame, entries.rows, "key", buckets.where("count > 1"))
+    members = store(met.drop("key", "count").distinct(), entries.rows)
     entries.discard()
     return members
 
 
-def _full_sets(docs: DataFrame, sketches: DataFrame, members: DataFrame, similarity: Similarity) -> StagedTable:
+def _full_sets(docs: DataFrame, sketches: Staged, members: DataFrame, similarity: Similarity) -> StagedTable:
     """The ``shingles``, ``size`` and ``bitmap`` of each node in a bucket, from one document that has them."""
 
     def spell(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -199,9 +202,11 @@ def _full_sets(docs: DataFrame, sketches: DataFrame, members: DataFrame, similar
             {"node": block["node"], "size": np.diff(sets.bounds), "bitmap": bitmaps, "shingles": shingles}
         )
 
-    owners = store(sketches.select("node", *KEY).dropDuplicates(["node"]).join(members, "node", "left_semi"))
+    one_each = sketches.frame.select("node", *KEY).dropDuplicates(["node"])
+    owners = store(one_each.join(members, "node", "left_semi"), sketches.rows)
     texts = docs.join(lookup(owners.frame, owners.rows), KEY).select("node", "text").dropDuplicates(["node"])
-    return store(map_blocks(texts, spell, "node long, size long, bitmap array<long>, shingles array<long>"))
+    spelled = map_blocks(texts, spell, "node long, size long, bitmap array<long>, shingles array<long>")
+    return store(spelled, shingles=F.sum("size"))
 
 
 def _leader_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,7 +226,7 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("node").agg(F.max_by("other", "margin").alias("other"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, rows: int) -> DataFrame:
     """The members of buckets with several labels, with their ``count``, their ``main`` label and the ``rest``."""
     buckets = (
         members.groupBy("bucket", "label")
@@ -233,10 +238,10 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("rest"),
         )
     )
-    return with_summary(members, "bucket", buckets.where("rest > 0"))
+    return with_summary(members, rows, "bucket", buckets.where("rest > 0"))
 
 
-def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _able_to_link(members: Staged, sets: Staged, similarity: Similarity) -> Staged:
     """The members that could still be linked across components, each with its ``slack`` and a new ``leader``.
 
     A shingle that no other component has counts against every such link, and the slack is what then
@@ -244,17 +249,18 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     member with the most is tried first. This settles, in linear time, the large buckets of documents
     that merely share some boilerplate.
     """
-    nodes = store(members.select("node", "label").distinct())
-    involved = sets.join(lookup(nodes.frame, nodes.rows), "node")
+    nodes = store(members.frame.select("node", "label").distinct(), members.rows)
+    involved = sets.frame.join(lookup(nodes.frame, nodes.rows), "node")
     shingles = involved.select("node", "size", "label", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(F.expr("min(label) <> max(label) AS crosses"), _count())
-    shared = with_summary(shingles, "shingle", spread.where("crosses")).groupBy("node", "size").count()
+    crossing = with_summary(shingles, sets.metrics["shingles"], "shingle", spread.where("crosses"))
+    shared = crossing.groupBy("node", "size").count()
     enough = shared.where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
     slacks = enough.select("node", similarity.margin(F.col("size"), F.expr("size - count")).alias("slack"))
-    rated = store(members.join(slacks, "node")).frame
+    rated = store(members.frame.join(slacks, "node"), members.rows)
     best = F.expr("max(struct(slack AS most, node AS leader, label AS leader_label)) AS best")
-    leaders = rated.groupBy("bucket").agg(best, _count()).select("bucket", "count", "best.*")
-    return with_summary(rated, "bucket", leaders).where("slack + most >= 0")
+    leaders = rated.frame.groupBy("bucket").agg(best, _count()).select("bucket", "count", "best.*")
+    return store(with_summary(rated.frame, rated.rows, "bucket", leaders).where("slack + most >= 0"), rated.rows)
 
 
 def _pairs_across(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

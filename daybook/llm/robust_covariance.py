@@ -24,6 +24,7 @@ from daybook.sources.scratch import StagedTable
 _DRAWN_STARTS = 9
 _TRIAL_STEPS = 2
 _SHELLS_PER_DOUBLING = 64
+_USUAL_SHELLS = 10 * _SHELLS_PER_DOUBLING
 _NORMAL_QUARTILE_RANGE = 1.349
 
 
@@ -49,7 +50,7 @@ def mcd_estimates(
         if step == _TRIAL_STEPS:
             place = F.row_number().over(Window.partitionBy("cohort").orderBy(_log_determinant(dimensions), "start"))
             tighter = tighter.withColumn("place", place).where("place = 1").drop("place")
-        stored = store(tighter, change=F.max("change"))
+        stored = store(tighter, estimates.rows * _USUAL_SHELLS, change=F.max("change"))
         estimates.discard()
         estimates = stored.narrowed(stored.frame.drop("change"))
         if step >= _TRIAL_STEPS and (stored.metrics["change"] or 0) <= tolerance:

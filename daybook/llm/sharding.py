@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from daybook.llm.corpus import keyed
 from daybook.llm.numbering import numbered
 from daybook.llm.steps import CorpusFacts, integer_table, lookup, store, with_summary
+from daybook.sources.scratch import Staged
 
 _ID_BYTES = 8
 _STEPS_WITHOUT_GAIN = 2
@@ -30,10 +31,11 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     A group's links share one ``weight`` among them, so a huge group cannot crowd small ones out of a shard.
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
-    digests = store(keyed(docs).select("doc_id", digest)).frame
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("count"))
-    linked = with_summary(digests, "digest", groups.where("count > 1")).where("doc_id <> other_id")
-    return linked.selectExpr("doc_id", "other_id", f"ceil({_GROUP_WEIGHT} / count) AS weight")
+    digests = store(keyed(docs).select("doc_id", digest))
+    groups = digests.frame.groupBy("digest").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("count"))
+    linked = with_summary(digests.frame, digests.rows, "digest", groups.where("count > 1"))
+    weight = F.ceil(_GROUP_WEIGHT / F.col("count")).alias("weight")
+    return linked.where("doc_id <> other_id").select("doc_id", "other_id", weight)
 
 
 def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_steps: int = 20) -> DataFrame:
@@ -52,7 +54,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_steps: int
     rows = store(keyed(docs).select("doc_id", size, F.crc32(content).alias("text_crc32")))
     capacities = [rows.rows // shards + (shard < rows.rows % shards) for shard in range(shards)]
 
-    labels = _propagate(_neighbours(rows.frame, links), capacities, max_steps)
+    labels = _propagate(rows, _both_ways(links), capacities, max_steps)
     loads = Counter(dict(labels.groupBy("shard").count().collect()))
     labelled = store(rows.frame.join(lookup(labels, loads.total()), "doc_id", "left")).frame
     linked = numbered(labelled.where("shard IS NOT NULL"), ["shard"], ["doc_id"], "slot")
@@ -93,28 +95,26 @@ def _cancel(waiting: Counter[tuple[int, int]], circle: list[tuple[int, int]]) ->
     waiting.subtract(dict.fromkeys(circle, min(waiting[route] for route in circle)))
 
 
-def _neighbours(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Both directions of each link, for the documents that have an id of their own."""
+def _both_ways(links: DataFrame) -> Staged:
     weight = "weight" if "weight" in links.columns else "1"
     ends = links.selectExpr("bigint(doc_id) AS one", "bigint(other_id) AS other", f"bigint({weight}) AS weight")
     real = ends.where("one <> other AND weight > 0")
-    both_ways = real.selectExpr("stack(2, one, other, other, one) AS (doc_id, neighbour)", "weight")
-    unique = rows.groupBy("doc_id").count().where("count = 1")
-    return store(both_ways.join(unique, "doc_id", "left_semi")).frame
+    return store(real.selectExpr("stack(2, one, other, other, one) AS (doc_id, neighbour)", "weight"))
 
 
-def _propagate(neighbours: DataFrame, capacities: list[int], max_steps: int) -> DataFrame:
-    """The ``shard`` of each linked document, from the step at which the fewest links were cut."""
-    nodes = store(neighbours.select("doc_id").distinct()).frame
+def _propagate(rows: Staged, neighbours: Staged, capacities: list[int], max_steps: int) -> DataFrame:
+    """The ``shard`` of each linked document with an id of its own, from the step that cut the fewest links."""
+    unique = rows.frame.groupBy("doc_id").count().where("count = 1")
+    nodes = store(neighbours.frame.select("doc_id").distinct().join(unique, "doc_id").drop("count"), rows.rows).frame
     # A document counts as its own neighbour, so that one join brings it its own shard too.
     loops = nodes.selectExpr("doc_id", "doc_id AS neighbour", "0L AS weight")
-    edges = CorpusFacts(neighbours.union(loops), ["neighbour"])
+    edges = CorpusFacts(neighbours.frame.union(loops), ["neighbour"])
     labels = numbered(nodes, [], ["doc_id"], "turn").selectExpr("doc_id", f"int(turn % {len(capacities)}) AS shard")
     best, best_step = None, 0
     for step in range(max_steps + 1):
-        labels = store(labels)
+        labels = store(labels, neighbours.rows)
         seen = edges.join(labels.frame.withColumnRenamed("doc_id", "neighbour"), labels.rows, "inner")
-        wishes = store(_wishes(seen, step), cut=F.coalesce(F.sum("cut"), F.lit(0)))
+        wishes = store(_wishes(seen, step), neighbours.rows, cut=F.coalesce(F.sum("cut"), F.lit(0)))
         if best is None or wishes.metrics["cut"] < best.metrics["cut"]:
             best, best_step = wishes, step
         if not best.metrics["cut"] or step - best_step >= _STEPS_WITHOUT_GAIN:
@@ -141,7 +141,7 @@ def _wishes(seen: DataFrame, step: int) -> DataFrame:
         F.expr("sum(votes) AS links"),
         F.expr(f"max({appeal}) FILTER (WHERE home OR allowed) AS best"),
     )
-    return choices.selectExpr(
+    return choices.where("shard IS NOT NULL").selectExpr(
         "doc_id", "shard", "links - at_home AS cut", "best.shard AS target", "best.votes - at_home AS gain"
     )
 

@@ -18,6 +18,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Texts take most of an executor's memory, so lookups get a tenth of the library's broadcast limit.
 _BROADCAST_SHARE = 10
 _HEAP_RESERVE = 400 << 20
+_ROWS_PER_TASK = 20_000
 
 
 class CorpusFacts(Facts):
@@ -27,8 +28,13 @@ class CorpusFacts(Facts):
         return super().join(lookup, max_rows * _BROADCAST_SHARE, how, where)
 
 
-def store(frame: DataFrame, **metrics: Column) -> StagedTable:
-    """Write ``frame`` to the shared folder, and let Spark drop the shuffle files and broadcasts that led to it."""
+def store(frame: DataFrame, work: int | None = None, /, **metrics: Column) -> StagedTable:
+    """Write ``frame`` to the shared folder, and let Spark drop the shuffle files and broadcasts that led to it.
+
+    ``work``, about how many rows its last stage reads, keeps a small step from leaving a file per shuffle partition.
+    """
+    if work is not None:
+        frame = frame.coalesce(1 + work // _ROWS_PER_TASK)
     with _shuffle_cleanup(frame.sparkSession):
         stored = stage_as_table(frame, **metrics)
     _release_memory(frame.sparkSession)
@@ -41,9 +47,9 @@ def lookup(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if few else frame
 
 
-def with_summary(frame: DataFrame, key: str, summary: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows to a ``summary`` with one row per ``key``, whose ``count`` of rows tells which keys are hot."""
-    stored = store(summary)
+def with_summary(frame: DataFrame, rows: int, key: str, summary: DataFrame, how: str = "inner") -> DataFrame:
+    """Join about so many ``rows`` to their ``summary`` by ``key``, whose ``count`` tells which keys are hot."""
+    stored = store(summary, rows)
     facts = CorpusFacts(frame, [key], hot=lambda: find_hot_keys(stored.frame, [key], "count"))
     return facts.join(stored.frame, stored.rows, how)
 
