@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daybook.llm.arrays import bounds_of, from_binary, ranges, reduce_rows, run_bounds, to_binary
+from daybook.llm.arrays import bounds_of, from_binary, reduce_rows, run_bounds, run_starts, to_binary
 from daybook.llm.corpus import KEY
 from daybook.llm.steps import lookup, store
 from daybook.llm.tasks import map_blocks
@@ -53,14 +53,18 @@ class SparseRows:
 
     def take(self, rows: np.ndarray) -> SparseRows:
         """The rows with these numbers."""
-        sizes = self.bounds[rows + 1] - self.bounds[rows]
-        places = ranges(self.bounds[rows], sizes)
-        return SparseRows(bounds_of(sizes), self.features[places], self.values[places])
+        starts, ends = self.bounds[rows], self.bounds[rows + 1]
+        spans = [slice(0), *map(slice, starts, ends)]
+        columns = (np.concatenate([column[span] for span in spans]) for column in (self.features, self.values))
+        return SparseRows(bounds_of(ends - starts), *columns)
 
     def compacted(self) -> tuple[np.ndarray, SparseRows]:
         """The features that occur, and these rows with each feature replaced by its place among them."""
-        used, places = np.unique(self.features, return_inverse=True)
-        return used, replace(self, features=places)
+        ordered = np.sort(self.features)
+        used = ordered[run_starts(ordered)]
+        places = np.empty(used.max(initial=0) + 1, np.int32)
+        places[used] = np.arange(len(used))
+        return used, replace(self, features=places[self.features])
 
     def transposed_dot(self, per_row: np.ndarray) -> np.ndarray:
         """The product of the transposed matrix with one that has a row per row. The rows must be compacted."""
