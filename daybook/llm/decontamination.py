@@ -38,7 +38,7 @@ def contamination(
     windows = store(_item_windows(benchmark, window))
     shingles = store(_window_shingles(windows.frame, shingle), widths=F.collect_set("width"))
     found = store(_find_shingles(docs, shingles, sorted(shingles.metrics["widths"]) or [shingle]))
-    candidates = store(_candidates(found.frame.where("known"), shingles), stretches=F.sum(F.size("stretches")))
+    candidates = store(_candidates(found.frame.where("known"), shingles))
     hits = store(_hits(_verified(docs, candidates, windows)))
     for step in (windows, shingles, candidates):
         step.discard()
@@ -120,7 +120,7 @@ def _candidates(places: DataFrame, shingles: Staged) -> DataFrame:
 
 def _verified(docs: DataFrame, candidates: Staged, windows: Staged) -> DataFrame:
     """The stretches that equal a window, each with the items that have that window."""
-    suspects = docs.join(lookup(candidates.frame, candidates.metrics["stretches"] or 0), KEY)
+    suspects = docs.join(lookup(candidates.frame.select(KEY), candidates.rows), KEY).join(candidates.frame, KEY)
     stretches = suspects.select(*KEY, "stretches", _words()).select(*KEY, "words", F.inline_outer("stretches"))
     passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
     spelled = stretches.select(*KEY, "start", F.expr("start + length AS end"), passage.alias("passage"))
