@@ -16,10 +16,10 @@ def stale_days(warehouse: Warehouse) -> set[date]:
     return {row.on_date for row in warehouse.read(STALE_DAYS).collect()}
 
 
-def mark_stale(warehouse: Warehouse, days: Iterable[date]) -> None:
+def mark_stale(warehouse: Warehouse, days: Iterable[date | str]) -> None:
     """Note that the inputs of these days' balances are about to change. Days not closed yet need no note."""
-    closed = warehouse.partitions(BALANCES)
-    _change_stale_days(warehouse, added={day for day in days if str(day) in closed}, removed=set())
+    closed = warehouse.partitions(BALANCES) & set(map(str, days))
+    _change_stale_days(warehouse, added=set(map(date.fromisoformat, closed)), removed=set())
 
 
 def mark_current(warehouse: Warehouse, period: Period) -> None:

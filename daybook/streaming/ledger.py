@@ -10,6 +10,7 @@ from daybook.period import Period
 from daybook.plans.feeds import load_account_feed, load_posting_feed
 from daybook.plans.increments import grown_turnover
 from daybook.plans.parallel import side_by_side
+from daybook.plans.progress import mark_stale
 from daybook.plans.restatement import restate_postings
 from daybook.sources.tables import POSTINGS, STREAMED_POSTINGS, TURNOVER
 from daybook.sources.upserts import upsert
@@ -45,6 +46,7 @@ def maintain_turnover(warehouse: Warehouse, postings: DataFrame, every: str | No
 
         stored = warehouse.read(TURNOVER, days, lineage=True)
         _, grown = side_by_side(warehouse.spark, keep, lambda: grown_turnover(warehouse, stored, numbered, "batch_no"))
+        mark_stale(warehouse, days)
         upsert(warehouse, TURNOVER, grown)
 
     return start(warehouse, "maintain_turnover", postings, add, every)

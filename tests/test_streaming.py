@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from daybook import Warehouse
 from daybook.functions.accounts import LIABILITY
-from daybook.plans import marts
+from daybook.plans import marts, restatement
 from daybook.sources import tables
 from daybook.streaming import ledger, monitors, runner
 from tests import worked_ledger as worked
@@ -76,6 +76,12 @@ def test_turnover_is_summed_before_it_is_rounded(spark, tmp_path):
     assert bag(warehouse.read(tables.TURNOVER)) == expected(tables.TURNOVER, rows)
 
 
+def test_a_restatement_carries_streamed_turnover_into_the_balances(spark, closed, tmp_path):
+    Inbox(spark, tmp_path, tables.POSTINGS, partial(ledger.maintain_turnover, closed)).deliver([MESSAGE[2:]])
+    changes = restatement.restate_postings(closed, frame(spark, tables.POSTING_FEED, []), DAYS)
+    assert bag(changes) == bag((jan(day), 1, "changed", 20, 25, 20, 25) for day in (2, 3, 4))
+
+
 def test_a_back_dated_posting_corrects_every_later_day(spark, closed, tmp_path):
     inbox = Inbox(spark, tmp_path, tables.POSTING_FEED, partial(ledger.maintain_marts, closed, period=DAYS))
     inbox.deliver([MESSAGE, (4, TEN, jan(40), 9, 1, 99, 99)], crash=True)
