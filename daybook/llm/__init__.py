@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, scoring, packing and sharding.
 
 The operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. They select the
-columns they need before anything else, so other columns never matter, whatever their names.
+columns they need before anything else, so other columns never matter, whatever their names. Texts of
+any length are read whole, and a table without rows gives a result without rows, but with its columns.
 """

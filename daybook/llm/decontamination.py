@@ -33,6 +33,7 @@ def contamination(
 
     A null or empty text has no words, and as an item it matches nothing. An item with a null id hits
     words but is not listed. Rows with null or repeated ids are judged each by its own text.
+    Equally rare shingles are ordered by their hashes. An empty benchmark hits nothing.
     """
     docs = keyed(docs)
     windows = store(_item_windows(benchmark, window))

@@ -84,6 +84,7 @@ class LanguageIdentifier:
         """One row per input row: ``doc_id``, ``lang_pred`` and ``score``, the calibrated chance that it is right.
 
         Only the text is read, and all of it. One that is null or has no letter is ``und``, with score 0.
+        Of equally likely languages, the first by name is chosen.
         """
         texts = keyed(docs).select("doc_id", F.when(F.col("text").rlike(_LETTER), F.col("text")).alias("text"))
         if not self.languages:

@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A null, empty or blank text has no shingles and is linked with nothing. A null id ranks last, so it is
     kept only in a group without any id. Rows that share an id are grouped each by its own text; if they
-    lead the same group, the rows of one text are kept.
+    lead the same group, the rows of one text are kept. No documents give no rows.
     """
     docs = keyed(docs)
     sketches = store(map_blocks(docs, lambda block: _sketch(block, similarity), _SKETCH, "text", _SKETCH_BLOCK_BYTES))

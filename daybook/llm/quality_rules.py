@@ -59,7 +59,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     its ``traits``, the values of the cohort's columns, follow.
 
     A null or empty text has no words and fails. A null language or source is a value like any other.
-    Repeated rows all count, and get the same verdict.
+    Repeated rows all count, and get the same verdict. No documents give no rows.
     """
     traits = _traits(rules)
     statistics = text_statistics(docs.select(F.col("doc_id").cast("long"), *key_columns(), traits, "text"))

@@ -47,7 +47,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_steps: int
     pair of shards are collected.
 
     A null text counts as empty. Rows whose id is null or not unique are placed as if unlinked, and links
-    to unknown ids are ignored. A group that exceeds a shard spills into others.
+    to unknown ids are ignored. A group that exceeds a shard spills into others. No documents give no rows.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     size = (F.length(content).cast("long") + _ID_BYTES).alias("size")

@@ -48,7 +48,7 @@ def cut_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     kept words stays as it was. Windows are judged on the input, and compared by 64-bit fingerprints.
 
     A text that loses nothing is returned as it is, also a null or empty one. Repeats within one document
-    stay, and so do those between rows of the same id. A null id ranks after all others.
+    stay, and so do those between rows of the same id. A null id ranks last. No documents give no rows.
     """
     return _with_cuts(docs, min_words).select(F.col("row.doc_id").cast("long").alias("doc_id"), "cut.*")
 
