@@ -172,21 +172,21 @@ def _window_totals(
 
 
 def _in_slices(frame: DataFrame, order: Sequence[str], chosen: Column, slices: int) -> DataFrame:
-    """Add ``_slice``, which cuts the ``chosen`` rows into even stretches of ``order`` and is null for the others.
+    """Mark the ``chosen`` rows as ``_chosen``, and give each its ``_slice``, an even stretch of ``order``.
 
     The rows are computed once and stored where they are. A sample gives the bounds between the slices,
     and each row finds its own by binary search, so nothing is shuffled here.
     """
     # The row's number breaks ties, so that a run of identical rows can be cut too.
-    numbered = frame.withColumns({"_tie": F.monotonically_increasing_id(), "_slice": F.when(chosen, 0)})
-    stored = stage_as_table(numbered, chosen=F.count("_slice"))
+    numbered = frame.withColumns({"_tie": F.monotonically_increasing_id(), "_chosen": chosen})
+    stored = stage_as_table(numbered, chosen=F.count_if("_chosen"))
     place, one_in = F.struct(*order, "_tie"), max(stored.metrics["chosen"] // (slices * _SAMPLES_PER_SLICE), 1)
-    sample = stored.frame.where(f"_slice = 0 AND pmod(xxhash64(_tie), {one_in}) = 0")
+    sample = stored.frame.where(f"_chosen AND pmod(xxhash64(_tie), {one_in}) = 0")
     evenly_spaced = f"transform(sequence(1L, {slices}L), n -> get(places, int(n * size(places) DIV {slices})))"
     in_order = sample.agg(F.sort_array(F.collect_list(place)).alias("places"))
     bounds = stage(in_order.selectExpr(f"{evenly_spaced} AS bounds")).frame.scalar()
 
-    sliced, so_far = stored.frame, F.col("_slice")
+    sliced, so_far = stored.frame.withColumn("_slice", F.when(F.col("_chosen"), 0)), F.col("_slice")
     for bit in reversed(range((slices - 1).bit_length())):
         beyond = place >= F.get(bounds, so_far + (1 << bit) - 1)
         sliced = sliced.withColumn("_slice", so_far + F.when(beyond, 1 << bit).otherwise(0))
@@ -197,7 +197,8 @@ def _sliced_totals(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], totals: dict[str, Column]
 ) -> DataFrame:
     """Sum within each slice or unsliced group, in one shuffle, and add what the earlier slices hold."""
-    by_slice = sliced.where("_slice IS NOT NULL").groupBy(*group, "_slice")
+    # Spark would expand a filter on ``_slice`` into every path of the binary search.
+    by_slice = sliced.where("_chosen").groupBy(*group, "_slice")
     sums = by_slice.agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     types = {name: sums.schema[name].dataType for name in totals}
     # This window sees one row per slice. Only a slice's first group can have begun in an earlier
@@ -214,4 +215,4 @@ def _sliced_totals(
     within = _window_totals(dealt, [*group, "_task"], order, totals)
     joined = within.join(F.broadcast(carried), F.struct(*group, "_slice") == F.col("_place"), "left")
     whole = {name: F.coalesce(F.expr(f"{name} + _carried.{name}").cast(types[name]), name) for name in totals}
-    return joined.withColumns(whole).drop("_slice", "_task", *carried.columns)
+    return joined.withColumns(whole).drop("_chosen", "_slice", "_task", *carried.columns)

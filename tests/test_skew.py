@@ -61,6 +61,12 @@ def test_running_totals_are_a_window(facts, group):
     assert largest_task_share(result) < 0.3
 
 
+def test_the_plan_of_running_totals_stays_small_with_very_many_slices(facts, capsys):
+    facts.sparkSession.conf.set("spark.sql.shuffle.partitions", "50000")
+    running_totals(facts, [], ["amount"], {"place": F.lit(1)}).explain()
+    assert len(capsys.readouterr().out) < 50_000
+
+
 def test_a_posting_reversed_very_often_is_paired_completely(spark):
     postings = spark.range(55_000).selectExpr(
         "DATE '2018-01-01' + int(id DIV 20000) AS oper_date",
