@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial, reduce
+from itertools import pairwise
+from typing import Iterator
 
 import numpy as np
 import pandas as pd
@@ -57,7 +58,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model in a folder that every executor can reach: the table ``words``, the ``tries`` and their list ``shards``."""
+    """A model in a folder that every executor can reach: its ``words``, its ``tries`` and their list, ``shards``."""
 
     spark: SparkSession
     folder: str
@@ -90,7 +91,7 @@ class LanguageModel:
         lower = bigrams.frame.selectExpr("first AS second", "second AS third", "probability AS lower")
         trigrams = Facts(ngrams.frame.where(F.col("third") != NO_WORD), ["second", "third"]).join(lower, bigrams.rows)
         shards = max(math.ceil(ngrams.rows / ngrams_per_shard), 1)
-        written = _write_tries(bigrams.frame, trigrams, shards, f"{model.folder}/tries", smoothing)
+        written = _write_tries(bigrams.frame.drop("probability"), trigrams, shards, f"{model.folder}/tries", smoothing)
         written.frame.withColumn("shards", F.lit(shards)).write.parquet(f"{model.folder}/shards")
         for step in (counted, ngrams, bigrams, written):
             step.discard()
@@ -109,16 +110,18 @@ class LanguageModel:
         table = words.where("common").select("code", "word", "count", "backoff").toArrow()
         common = self.spark.sparkContext.broadcast(CommonWords(table.sort_by("code").drop_columns("code")))
 
-        counted = store(map_blocks(docs, lambda block: _sum_common_words(block, common.value), _WORD_SUMS)).frame
+        stored = store(map_blocks(docs, lambda block: _sum_common_words(block, common.value), _WORD_SUMS))
+        counted, ngram_sums = stored.frame, self._ngram_sums(docs, stored.rows, common)
         rare = Facts(counted.select(*KEY, F.explode("rare").alias("word")), ["word"])
         rare_sums = rare.join(words.where("NOT common"), distinct - len(table), "inner").select(
             *KEY, F.expr("1 AS known"), F.expr("log10(count + 1) AS counts"), F.expr("log10(backoff) AS backoffs")
         )
         # Rows that are equal in id and text have added to the same sums, which are divided among them again.
-        parts = [counted.select(*KEY, F.expr("1 AS copies")), rare_sums, self._ngram_sums(docs, common)]
+        parts = [counted.select(*KEY, F.expr("1 AS copies")), rare_sums, ngram_sums]
         stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         names = ["known", "counts", "backoffs", "steps"]
-        sums = stacked.groupBy(*KEY).agg(*(F.expr(f"coalesce(sum({name}), 0) / sum(copies) AS {name}") for name in names))
+        shares = (F.expr(f"coalesce(sum({name}), 0) / sum(copies) AS {name}") for name in names)
+        sums = stacked.groupBy(*KEY).agg(*shares)
 
         base = F.expr("log_counts + counts") - F.col("n_tokens") * math.log10(tokens + distinct + 1)
         return counted.join(store(sums).frame, KEY).select(
@@ -133,7 +136,7 @@ class LanguageModel:
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def _ngram_sums(self, docs: DataFrame, common: Broadcast[CommonWords]) -> DataFrame:
+    def _ngram_sums(self, docs: DataFrame, rows: int, common: Broadcast[CommonWords]) -> DataFrame:
         """Per document, the sum of the values of its bigrams and trigrams, in ``steps``."""
         listed = self._table("shards")
         shards, traffic = listed.agg(F.max("shards"), F.sum("traffic")).first()
@@ -141,10 +144,12 @@ class LanguageModel:
         asked = map_blocks(docs.drop("doc_id"), ask, parcels.SCHEMA, block_bytes=BLOCK_BYTES)
         # Any task can map any shard, so a shard gets as many tasks as its share of the training text calls for.
         tasks = F.ceil(F.col("traffic") / (traffic or 1) * settings.shuffle_partitions(self.spark))
-        routed = asked.join(lookup(listed, shards or 0), "bucket").withColumn("lane", F.pmod(F.xxhash64("parcel"), tasks))
-        dealt = routed.select("bucket", "lane", "uri", "size", "parcel").hint("rebalance", "bucket", "lane")
-        answers = dealt.sortWithinPartitions("bucket").mapInArrow(_answer, "doc_key long, text_key long, steps long")
-        return store(answers.groupBy(*KEY).agg(F.sum("steps").alias("steps"))).frame
+        routed = asked.withColumn("sender", F.spark_partition_id()).join(lookup(listed, shards or 0), "bucket")
+        lane = F.pmod("sender", tasks).alias("lane")
+        dealt = routed.select("bucket", lane, "uri", "size", "parcel").hint("rebalance", "bucket", "lane")
+        answer = partial(_answer, buckets=parcels.bucket_count(self.spark, rows))
+        answers = dealt.sortWithinPartitions("bucket").mapInArrow(answer, parcels.SCHEMA)
+        return store(answers.groupBy("bucket").applyInArrow(_add_up, "doc_key long, text_key long, steps long")).frame
 
 
 def _shard_of[Codes: (Column, np.ndarray)](first: Codes, second: Codes, shards: int) -> Codes:
@@ -182,7 +187,9 @@ def _smoothed_bigrams(ngrams: DataFrame, words: DataFrame, word_total: int, smoo
     return store(both.select(*bigrams.columns, *(value.cast("float") for value in smoothed)))
 
 
-def _write_tries(bigrams: DataFrame, trigrams: DataFrame, shards: int, folder: str, smoothing: Smoothing) -> StagedTable:
+def _write_tries(
+    bigrams: DataFrame, trigrams: DataFrame, shards: int, folder: str, smoothing: Smoothing
+) -> StagedTable:
     """Write one trie per shard, and list them. Each attempt has a file of its own, so a retry does no harm."""
 
     def write(two: pa.Table, three: pa.Table) -> pa.Table:
@@ -192,7 +199,7 @@ def _write_tries(bigrams: DataFrame, trigrams: DataFrame, shards: int, folder: s
 
     make_folder(bigrams.sparkSession, folder)
     bucket = _shard_of(F.col("first"), F.col("second"), shards).cast("int")
-    two, three = (grams.withColumn("bucket", bucket).groupBy("bucket") for grams in (bigrams.drop("probability"), trigrams))
+    two, three = (grams.withColumn("bucket", bucket).groupBy("bucket") for grams in (bigrams, trigrams))
     return store(two.cogroup(three).applyInArrow(write, "bucket int, uri string, traffic long"))
 
 
@@ -200,7 +207,8 @@ def _encode_shard(bigrams: pa.Table, trigrams: pa.Table, smoothing: Smoothing) -
     two = np.array([bigrams[name].to_numpy() for name in ("first", "second")])
     three = np.array([trigrams[name].to_numpy() for name in ("first", "second", "third")])
     contexts = pd.Index(combine(scramble(two[0]), two[1])).get_indexer(combine(scramble(three[0]), three[1]))
-    own = (trigrams["count"].to_numpy() - smoothing.discount) / (bigrams["count"].to_numpy()[contexts] + smoothing.prior)
+    context_counts = bigrams["count"].to_numpy()[contexts]
+    own = (trigrams["count"].to_numpy() - smoothing.discount) / (context_counts + smoothing.prior)
     backoffs = 1 - np.bincount(contexts, own, len(bigrams))
     lifts = 1 + own / (backoffs[contexts] * trigrams["lower"].to_numpy())
     return Trie.encode([(two, np.log10(bigrams["lift"].to_numpy() * backoffs)), (three, np.log10(lifts))])
@@ -232,13 +240,26 @@ def _ask(block: pa.RecordBatch, common: Broadcast[CommonWords], shards: int) ->
     return parcels.wrap(_shard_of(first, second, shards).view(np.uint64), shards, [first, second, third, *owners])
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Look the n-grams up, and send each document's sum for the shard on to that document's bucket."""
     open_trie = lru_cache(maxsize=1)(Trie.open)
     for block in blocks(batches, "parcel", _LOOKUP_BYTES):
-        shards = run_bounds(block["bucket"].to_numpy())
-        for start, end in zip(shards, shards[1:]):
+        for start, end in pairwise(run_bounds(block["bucket"].to_numpy())):
             records = parcels.unwrap(block[start:end], 5)
-            steps = open_trie(block["uri"][start].as_py()).path_sums(records[:3])
-            documents = run_bounds(*records[3:])
-            keys = dict(zip(KEY, records[3:, documents[:-1]]))
-            yield pa.record_batch(keys | {"steps": reduce_rows(np.add, steps, documents)})
+            sums = _summed_runs(records[3:], open_trie(block["uri"][start].as_py()).path_sums(records[:3]))
+            yield parcels.wrap(combine(*sums[:2]), buckets, sums)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.empty((3, 0), np.int64)
+    for block in blocks(batches, "parcel", _LOOKUP_BYTES):
+        records = np.hstack([totals, parcels.unwrap(block, 3)])
+        records = records[:, np.lexsort(records[:2])]
+        totals = _summed_runs(records[:2], records[2])
+    yield pa.record_batch(list(totals), names=[*KEY, "steps"])
+
+
+def _summed_runs(keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The two parts of the key and the sum of the steps, for each run of equal keys."""
+    runs = run_bounds(*keys)
+    return np.array([*keys[:, runs[:-1]], reduce_rows(np.add, steps, runs)])
