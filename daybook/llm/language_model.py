@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass
-from functools import lru_cache, partial, reduce
+from functools import cache, lru_cache, partial, reduce
 from itertools import pairwise
 from typing import Iterator
 
@@ -30,12 +30,12 @@ from daybook import settings
 from daybook.llm import parcels
 from daybook.llm.arrays import reduce_rows, row_numbers, run_bounds, to_lists
 from daybook.llm.corpus import KEY, keyed
-from daybook.llm.ngram_counts import BLOCK_BYTES, NO_WORD, CommonWords, Tokens, count_ngrams, count_words
+from daybook.llm.ngram_counts import NO_WORD, CommonWords, Tokens, count_ngrams, count_words
 from daybook.llm.ngram_trie import STEP, Trie, write_trie
-from daybook.llm.steps import lookup, store
+from daybook.llm.steps import CorpusFacts, lookup, lookup_rows, store
 from daybook.llm.tasks import blocks, map_blocks
 from daybook.llm.words import combine, scramble
-from daybook.operators.skew import Facts
+from daybook.operators.skew import HotKeyFinder, find_hot_keys
 from daybook.sources.folders import make_folder
 from daybook.sources.scratch import StagedTable, new_folder
 
@@ -88,8 +88,7 @@ class LanguageModel:
         common.unpersist()
 
         bigrams = _smoothed_bigrams(ngrams.frame, model._table("words"), tokens + counted.rows + 1, smoothing)
-        lower = bigrams.frame.selectExpr("first AS second", "second AS third", "probability AS lower")
-        trigrams = Facts(ngrams.frame.where(F.col("third") != NO_WORD), ["second", "third"]).join(lower, bigrams.rows)
+        trigrams = _with_lower_order(ngrams.frame.where(F.col("third") != NO_WORD), bigrams)
         shards = max(math.ceil(ngrams.rows / ngrams_per_shard), 1)
         written = _write_tries(bigrams.frame.drop("probability"), trigrams, shards, f"{model.folder}/tries", smoothing)
         written.frame.withColumn("shards", F.lit(shards)).write.parquet(f"{model.folder}/shards")
@@ -112,7 +111,7 @@ class LanguageModel:
 
         stored = store(map_blocks(docs, lambda block: _sum_common_words(block, common.value), _WORD_SUMS))
         counted, ngram_sums = stored.frame, self._ngram_sums(docs, stored.rows, common)
-        rare = Facts(counted.select(*KEY, F.explode("rare").alias("word")), ["word"])
+        rare = CorpusFacts(counted.select(*KEY, F.explode("rare").alias("word")), ["word"])
         rare_sums = rare.join(words.where("NOT common"), distinct - len(table), "inner").select(
             *KEY, F.expr("1 AS known"), F.expr("log10(count + 1) AS counts"), F.expr("log10(backoff) AS backoffs")
         )
@@ -141,7 +140,7 @@ class LanguageModel:
         listed = self._table("shards")
         shards, traffic = listed.agg(F.max("shards"), F.sum("traffic")).first()
         ask = partial(_ask, common=common, shards=shards or 1)
-        asked = map_blocks(docs.drop("doc_id"), ask, parcels.SCHEMA, block_bytes=BLOCK_BYTES)
+        asked = map_blocks(docs.drop("doc_id"), ask, parcels.SCHEMA)
         # Any task can map any shard, so a shard gets as many tasks as its share of the training text calls for.
         tasks = F.ceil(F.col("traffic") / (traffic or 1) * settings.shuffle_partitions(self.spark))
         routed = asked.withColumn("sender", F.spark_partition_id()).join(lookup(listed, shards or 0), "bucket")
@@ -177,16 +176,39 @@ def _smoothed_bigrams(ngrams: DataFrame, words: DataFrame, word_total: int, smoo
     """Each stored bigram with its ``count``, its ``probability`` and its ``lift`` over backing off."""
     bigrams = ngrams.where(F.col("third") == NO_WORD).drop("third")
     words = words.where(F.col("count") >= smoothing.min_count)
-    contexts = words.where("backoff < 1").selectExpr("code AS first", "count AS first_count", "backoff")
-    after = Facts(bigrams, ["first"]).join(contexts, contexts.count())
-    successors = words.selectExpr("code AS second", "count AS second_count")
-    both = Facts(after, ["second"], source=bigrams).join(successors, successors.count())
+    # Most bigrams have two frequent words. As codes are ranks, those words are few enough to broadcast.
+    few = lookup_rows(words.sparkSession)
+    frequent = F.greatest("first", "second") <= few
+    both = _with_word_counts(bigrams.where(frequent), words.where(F.col("code") <= few), few).union(
+        _with_word_counts(bigrams.where(~frequent), words, words.count())
+    )
     own = (F.col("count") - smoothing.discount) / (F.col("first_count") + smoothing.prior)
     backed_off = F.col("backoff") * (F.col("second_count") + 1) / word_total
     smoothed = [(own + backed_off).alias("probability"), (1 + own / backed_off).alias("lift")]
     return store(both.select(*bigrams.columns, *(value.cast("float") for value in smoothed)))
 
 
+def _with_word_counts(bigrams: DataFrame, words: DataFrame, rows: int) -> DataFrame:
+    hot = _hot_among(words, ["code"])
+    contexts = words.selectExpr("code AS first", "count AS first_count", "backoff")
+    successors = words.selectExpr("code AS second", "count AS second_count")
+    with_context = CorpusFacts(bigrams, ["first"], hot=hot).join(contexts, rows)
+    return CorpusFacts(with_context, ["second"], hot=hot).join(successors, rows)
+
+
+def _with_lower_order(trigrams: DataFrame, bigrams: StagedTable) -> DataFrame:
+    """Add ``lower``, the probability of each trigram's last word after the one before it."""
+    lower = bigrams.frame.selectExpr("first AS second", "second AS third", "probability AS lower")
+    hot = _hot_among(bigrams.frame, ["first", "second"])
+    return CorpusFacts(trigrams, ["second", "third"], hot=hot).join(lower, bigrams.rows)
+
+
+def _hot_among(counted: DataFrame, keys: list[str]) -> HotKeyFinder:
+    """An n-gram is part of no more longer ones than its count, so only the commonest need looking at."""
+    commonest = counted.where(F.col("count") > settings.hot_key_rows(counted.sparkSession))
+    return cache(lambda: find_hot_keys(commonest, keys, "count"))
+
+
 def _write_tries(
     bigrams: DataFrame, trigrams: DataFrame, shards: int, folder: str, smoothing: Smoothing
 ) -> StagedTable:

@@ -27,7 +27,8 @@ from daybook.sources.scratch import StagedTable
 END = 0
 # The third word of an n-gram that has only two. Codes of words start above it.
 NO_WORD = 0
-BLOCK_BYTES = 4 << 20
+# Words repeat more within a larger block, which leaves fewer counts for Spark to add up.
+_WORD_BLOCK_BYTES = 8 << 20
 _RARE = 1 << 62
 _LEVELS_PER_DOUBLING = 8
 
@@ -93,7 +94,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         runs = run_bounds(prints)
         return pa.record_batch({"word": prints[runs[:-1]], "count": np.diff(runs)})
 
-    partial_counts = map_blocks(texts, count, "word long, count long", block_bytes=2 * BLOCK_BYTES)
+    partial_counts = map_blocks(texts, count, "word long, count long", block_bytes=_WORD_BLOCK_BYTES)
     return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -106,7 +107,7 @@ def count_ngrams(texts: DataFrame, common: Broadcast[CommonWords], tokens: int,
     spark = texts.sparkSession
     last_hot = int((common.value.table["count"].to_numpy() > settings.hot_key_rows(spark)).sum())
     send = partial(_send, common=common, last_hot=last_hot, buckets=parcels.bucket_count(spark, tokens))
-    sent = map_blocks(texts, send, parcels.SCHEMA, block_bytes=BLOCK_BYTES)
+    sent = map_blocks(texts, send, parcels.SCHEMA)
     schema = "first long, second long, third long, count long"
     counted = store(sent.groupBy("bucket").applyInArrow(lambda bucket: _count(bucket, last_hot, min_count), schema))
 

@@ -41,10 +41,14 @@ def store(frame: DataFrame, work: int | None = None, /, **metrics: Column) -> St
     return stored
 
 
+def lookup_rows(spark: SparkSession) -> int:
+    """The most rows that a job on texts broadcasts."""
+    return settings.broadcast_rows(spark) // _BROADCAST_SHARE
+
+
 def lookup(frame: DataFrame, rows: int) -> DataFrame:
     """The narrow side of a join, of at most ``rows`` rows: broadcast if those are few, and else shuffled."""
-    few = rows * _BROADCAST_SHARE <= settings.broadcast_rows(frame.sparkSession)
-    return F.broadcast(frame) if few else frame
+    return F.broadcast(frame) if rows <= lookup_rows(frame.sparkSession) else frame
 
 
 def with_summary(frame: DataFrame, rows: int, key: str, summary: DataFrame, how: str = "inner") -> DataFrame:
