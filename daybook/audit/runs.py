@@ -16,6 +16,7 @@ from daybook.functions.log_text import (
     SEED_PROCESS,
     TURNOVER_PROCESS,
     error_message,
+    logged_date,
     subject_of,
 )
 from daybook.operators.runs import closings, event_text, pair_runs, starts
@@ -126,3 +127,11 @@ def numbered_steps(log: DataFrame) -> DataFrame:
     run = ["started_at", "process"]
     steps = running_totals(log.select(run).distinct(), [], run, {"step": F.lit(1)})
     return log.join(steps, run).select(F.col("step").cast("int"), *log.columns)
+
+
+def daily_mart_events(log: DataFrame) -> DataFrame:
+    """The events of the mart jobs with their ``on_date``; ``run_no`` counts the runs of that mart and date."""
+    events = log.where(F.col("process").isin(TURNOVER_PROCESS, BALANCE_PROCESS)).withColumn("on_date", logged_date())
+    run_no = F.dense_rank().over(Window.partitionBy("process", "on_date").orderBy("started_at"))
+    details = ["event", "log_id", "object_name", "started_at", "finished_at", "rows_affected", "extra"]
+    return events.select(run_no.alias("run_no"), "process", "on_date", *details)

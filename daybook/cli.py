@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from daybook.functions.accounts import HOME_CURRENCY
 from daybook.operators.history import Overlaps
 from daybook.period import Period
-from daybook.plans import loading, marts, month_end, publishing, recovery, restatement, setup, upkeep
+from daybook.plans import loading, marts, month_end, nightly, publishing, recovery, register, restatement, setup, upkeep
+from daybook.plans.carry_over import carry_over
+from daybook.plans.first_fill import insert_first_rows
 from daybook.registry import ready_made_queries
 from daybook.session import open_session
 from daybook.sources import tables
@@ -47,11 +49,12 @@ def parse_period(text: str) -> Period:
     return Period.month(month.year, month.month)
 
 
-def _init(warehouse: Warehouse, detail: str | None) -> None:
+def _init(warehouse: Warehouse, detail: str | None, quarantine: bool) -> None:
     """Fill the empty detail tables from a folder of Parquet tables, and declare the catalog if one is used."""
     if detail:
         given = {table: read_table(warehouse.spark, detail, table) for table in tables.DETAIL_TABLES}
-        setup.fill_empty_tables(warehouse, given)
+        fill = insert_first_rows if quarantine else setup.fill_empty_tables
+        fill(warehouse, given)
     if warehouse.catalog:
         setup.create_tables(warehouse)
 
@@ -66,6 +69,11 @@ def _restate(warehouse: Warehouse, kind: str, feed: str, period: Period) -> int:
     return job(warehouse, _feed(warehouse, table, feed), period).count()
 
 
+def _publish_nights(warehouse: Warehouse, feed: str, period: Period, nights: Period) -> int:
+    """Publish a period's balances night by night while late postings arrive, keeping every edition."""
+    return nightly.publish_nights(warehouse, _feed(warehouse, tables.POSTING_FEED, feed), period, nights)
+
+
 def _close_month(
     warehouse: Warehouse, account_feed: str | None, rate_feed: str | None, posting_feed: str | None, **options
 ) -> str:
@@ -91,13 +99,9 @@ def _stream_marts(warehouse: Warehouse, inbox: str, period: Period, every: str |
     ledger.maintain_marts(warehouse, messages, period, every).awaitTermination()
 
 
-def _query(name: str, folder: str, out: str | None) -> None:
+def _query(name: str, folder: str) -> DataFrame:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = ready_made_queries()[name](open_session(), folder)
-    if out:
-        result.write.parquet(out)
-    else:
-        result.show(truncate=False)
+    return ready_made_queries()[name](open_session(), folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,18 +127,27 @@ def _parser() -> argparse.ArgumentParser:
     overlaps = {"--overlaps": {"type": Overlaps, "default": Overlaps.REPEAT, "metavar": "{repeat,latest}"}}
     arrivals = {f"--{name}": {"metavar": "PATH"} for name in ("delivery", "account-feed", "rate-feed", "posting-feed")}
     opening = {"--from-snapshot": {"action": argparse.BooleanOptionalAction, "default": True}}
-
-    command("init", _init, stored | {"--detail": {"metavar": "FOLDER"}})
-    command("load", loading.load_delivery, stored | {"delivery": {"help": "a folder of text files"}})
+    delivery = {"delivery": {"help": "a folder of text files"}}
+    lenient = {"--quarantine": {"action": "store_true", "help": "set faulty rows aside instead of refusing all"}}
+    out = {"--out": {"help": "a new folder for the result, as Parquet"}}
+
+    command("init", _init, stored | {"--detail": {"metavar": "FOLDER"}} | lenient)
+    command("load", loading.load_delivery, stored | delivery)
+    command("receive", register.receive_delivery, stored | delivery | {"--number": {"type": int}})
+    command("register", register.read_register, stored | out)
     command("seed", marts.seed_balances, stored | day | overlaps)
     command("fill-turnover", marts.fill_turnover, stored | day | overlaps)
     command("fill-balances", marts.fill_balances, stored | day | overlaps)
     command("close-day", marts.close_day, stored | day | overlaps)
     command("backfill", marts.backfill, stored | period)
     command("rebuild", marts.rebuild, stored | period)
+    command("carry-over", carry_over, stored | period)
+    command("publish-nights", _publish_nights, stored | {"feed": {}} | period | {"nights": span})
+    command("published", nightly.published_balances, stored | period | {"night": day["day"]} | out)
     command("resume", recovery.resume_backfill, stored | period)
     command("restate", _restate, stored | {"kind": {"choices": _RESTATEMENTS}, "feed": {}} | period)
     command("f101", publishing.fill_f101, stored | period | home)
+    command("check-f101", publishing.check_f101, stored | period | out)
     command("export-f101", publishing.export_f101, stored | period | {"--parent": {"metavar": "FOLDER"}})
     command("import-f101", publishing.import_f101, stored | period | {"folder": {}})
     command("close-month", _close_month, stored | {"month": span} | arrivals | opening | home)
@@ -143,15 +156,15 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream, stored | {"kind": {"choices": _STREAMS}} | inbox)
     command("stream-marts", _stream_marts, stored | inbox | period)
     named = {"name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"}}
-    command("query", _query, named | {"folder": {}, "--out": {"help": "a new folder for the result, as Parquet"}})
+    command("query", _query, named | {"folder": {}} | out)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print the row count or folder that it returns."""
+    """Run the job that the arguments name, and print the number, folder or rows that it returns."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     options = vars(_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, out = options.pop("job"), options.pop("out", None)
     if "root" in options:
         spark, prefix = open_session(), options.pop("catalog")
         catalog = None if prefix is None else Catalog(spark, prefix)
@@ -159,3 +172,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     outcome = job(**options)
     if isinstance(outcome, int | str):
         print(outcome)
+    elif out:
+        outcome.write.parquet(out)
+    elif isinstance(outcome, DataFrame):
+        outcome.show(truncate=False)

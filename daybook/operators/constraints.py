@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.skew import Facts
 from daybook.sources.schema import Table
-from daybook.sources.scratch import stage
+from daybook.sources.scratch import stage, stage_as_table
 
 
 def row_rules(table: Table) -> dict[tuple[str, str], str]:
@@ -40,6 +40,25 @@ def unacceptable(records: DataFrame, table: Table) -> DataFrame:
     return with_first_fault(records, table).where("reason IS NOT NULL")
 
 
+def judge_inserts(rows: DataFrame, table: Table, order: str) -> DataFrame:
+    """Like ``with_first_fault``, for rows that are inserted into an empty table by ascending ``order``.
+
+    A row that fits is a ``duplicate_key`` if an earlier one that fits has its key. Nulls come first, and
+    ties stay as they were read. The first row per key is an aggregate, so no task gathers a key's rows.
+    """
+    checked = with_first_fault(rows, table)
+    if not table.key:
+        return checked
+    # Writing fixes the positions, which tell even identical rows apart.
+    turn = F.struct(order, F.monotonically_increasing_id().alias("position"))
+    queued = stage_as_table(checked.withColumn("_turn", turn)).frame
+    by_key = queued.where("reason IS NULL").groupBy(*table.key)
+    repeated = stage(by_key.agg(F.min("_turn").alias("_first"), F.count("*").alias("_rows")).where("_rows > 1"))
+    reason = F.expr("coalesce(reason, IF(_turn > _first, 'duplicate_key', NULL))")
+    judged = Facts(queued, table.key).join(repeated.frame, repeated.rows).withColumn("reason", reason)
+    return judged.select(checked.columns)
+
+
 def violations(records: DataFrame, table: Table, record_id: str) -> DataFrame:
     """Every ``rule`` that each record breaks, per ``column_name``. Copies of a record count once.
 

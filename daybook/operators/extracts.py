@@ -78,16 +78,18 @@ def stray_lines(lines: DataFrame, known: Iterable[Table]) -> DataFrame:
 
 
 def file_prints(lines: DataFrame) -> DataFrame:
-    """Per file and target, its ``first_line`` and ``last_line`` and a ``file_print`` of its own name and content.
+    """Per file and target, its ``line_count``, ``first_line``, ``last_line`` and a ``file_print``.
 
-    The folder is no part of the fingerprint, so a file is recognised wherever it is delivered again.
+    The fingerprint covers the file's own name and its content, a null line as an empty one. The folder is
+    no part of it, so a file is recognised wherever it is delivered again.
     """
-    content = "count(1), bit_xor(xxhash64(line_no, line_text))"
+    content = "count(1), bit_xor(xxhash64(line_no, coalesce(line_text, '')))"
     return (
         _numbered(lines)
         .groupBy("file_name", "target_table")
         .agg(
             F.expr(f"xxhash64(substring_index(file_name, '/', -1), target_table, {content}) AS file_print"),
+            F.expr("count(1) AS line_count"),
             F.expr("min(line_no) AS first_line"),
             F.expr("max(line_no) AS last_line"),
         )

@@ -77,6 +77,11 @@ def late_postings(warehouse: Warehouse, period: Period, after_load: int = 0) ->
     return stored.where(period.covers("oper_date")).select(*POSTINGS.columns, "load_no")
 
 
+def late_messages(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The stored messages that are booked in a period, with their ids and times of entry."""
+    return warehouse.read(LATE_POSTINGS, months_of(period)).where(period.covers("oper_date"))
+
+
 def streamed_postings(warehouse: Warehouse, period: Period) -> DataFrame:
     """The postings of a period that came by stream, each with its ``batch_no``."""
     return warehouse.read(STREAMED_POSTINGS, months_of(period), lineage=True).where(period.covers("oper_date"))

@@ -34,8 +34,12 @@ class ChangedFile(ValueError):
 
 @dataclass(frozen=True)
 class Loaded:
-    """What a delivery held for one table and what became of it. Postings have no key and no merge."""
+    """What a delivery held for one table and what became of it. Postings have no key and no merge.
 
+    ``accepted`` has the sound lines with their typed columns, whether or not their files were new.
+    """
+
+    accepted: DataFrame
     header_lines: int
     rejected_lines: int
     accepted_lines: int
@@ -49,7 +53,7 @@ class Loaded:
 
 
 def load_delivery(
-    warehouse: Warehouse, delivery: DataFrame | str, tables: Sequence[Table] = DETAIL_TABLES
+    warehouse: Warehouse, delivery: DataFrame | str, tables: Sequence[Table] = DETAIL_TABLES, reused_paths: bool = False
 ) -> dict[Table, Loaded]:
     """Load the lines meant for ``tables``, from a frame of extract lines or a folder of files.
 
@@ -60,6 +64,7 @@ def load_delivery(
     A file is known by its name and content, and is loaded once, from whichever folder. So a repeated
     delivery changes no table and undoes no later correction. If a path comes back with other content,
     nothing tells which of its postings are new, and ``ChangedFile`` refuses the whole delivery.
+    With ``reused_paths``, the caller vouches that it is another file, and all of it is loaded.
     """
 
     def load(run: Run, judged: Staged) -> Loaded:
@@ -69,8 +74,8 @@ def load_delivery(
 
     runs = [Run(LOAD_PROCESS, table, f"target={table.name}") for table in tables]
     with logged(warehouse, *runs):
-        lines = _lines_of(warehouse, delivery)
-        files, *judged = _examine(warehouse, lines, tables)
+        lines = lines_of(warehouse, delivery)
+        files, *judged = _examine(warehouse, lines, tables, reused_paths)
         _store_rejected(warehouse, lines, judged, files)
         try:
             loaded = side_by_side(warehouse.spark, *(partial(load, *pair) for pair in zip(runs, judged, strict=True)))
@@ -84,8 +89,8 @@ def check_delivery(warehouse: Warehouse, delivery: DataFrame | str) -> int:
     """Quarantine a delivery's bad lines without loading the good ones; count the newly stored lines."""
     run = Run("check_delivery", REJECTED_LINES, "target=all")
     with logged(warehouse, run):
-        lines = _lines_of(warehouse, delivery)
-        files, *judged = _examine(warehouse, lines, DETAIL_TABLES)
+        lines = lines_of(warehouse, delivery)
+        files, *judged = _examine(warehouse, lines, DETAIL_TABLES, reused_paths=False)
         return run.finish(_store_rejected(warehouse, lines, judged, files))
 
 
@@ -110,20 +115,23 @@ def load_summary(warehouse: Warehouse, loads: dict[Table, Loaded]) -> DataFrame:
     return stacked(summary(table, loaded) for table, loaded in loads.items())
 
 
-def _lines_of(warehouse: Warehouse, delivery: DataFrame | str) -> DataFrame:
+def lines_of(warehouse: Warehouse, delivery: DataFrame | str) -> DataFrame:
+    """The lines of a delivery that is given as a folder of files, or as a frame already."""
     return read_delivery(warehouse.spark, delivery) if isinstance(delivery, str) else delivery
 
 
-def _examine(warehouse: Warehouse, lines: DataFrame, tables: Sequence[Table]) -> list[Staged]:
+def _examine(warehouse: Warehouse, lines: DataFrame, tables: Sequence[Table], reused_paths: bool) -> list[Staged]:
     """The delivery's new files, followed by the judged lines of each table."""
     judging = (partial(_judge, lines, table) for table in tables)
-    return side_by_side(warehouse.spark, partial(_new_files, warehouse, lines), *judging)
+    return side_by_side(warehouse.spark, partial(_new_files, warehouse, lines, reused_paths), *judging)
 
 
-def _new_files(warehouse: Warehouse, lines: DataFrame) -> Staged:
+def _new_files(warehouse: Warehouse, lines: DataFrame, reused_paths: bool) -> Staged:
     """One copy of each file that has not been loaded yet."""
     loaded = warehouse.read(LOADED_FILES)
     new = latest_per_key(file_prints(lines), ["file_print"], ["file_name"]).join(loaded, "file_print", "left_anti")
+    if reused_paths:
+        return stage(new)
     used = loaded.selectExpr("file_name AS path", "target_table AS target", "first_line AS first", "last_line AS last")
     same_lines = F.expr("file_name = path AND target_table = target AND first_line <= last AND first <= last_line")
     files = stage(new.join(used, same_lines, "left"), changed=F.min("path"))
@@ -150,9 +158,10 @@ def _store_rejected(warehouse: Warehouse, lines: DataFrame, judged: list[Staged]
 
 
 def _store_accepted(warehouse: Warehouse, table: Table, judged: Staged, files: Staged) -> Loaded:
-    accepted = judged.narrowed(_from_files(judged.frame.where(F.col("verdict") == ACCEPTED), files))
+    accepted = judged.frame.where(F.col("verdict") == ACCEPTED)
+    new = judged.narrowed(_from_files(accepted, files))
     counts = (judged.metrics[HEADER], judged.metrics[REJECTED], judged.metrics[ACCEPTED])
     if not table.key:
-        return Loaded(*counts, append_new(warehouse, table, accepted, key=table.lineage_columns))
-    merged = merge_changes(warehouse, table, accepted, order=["line_id"])
-    return Loaded(*counts, merged.inserted, merged)
+        return Loaded(accepted, *counts, append_new(warehouse, table, new, key=table.lineage_columns))
+    merged = merge_changes(warehouse, table, new, order=["line_id"])
+    return Loaded(accepted, *counts, merged.inserted, merged)

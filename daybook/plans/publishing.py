@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.audit.closing import trial_balance_control
 from daybook.functions.accounts import HOME_CURRENCY
 from daybook.period import Period
 from daybook.plans.run_log import Run, logged, period_text
@@ -33,6 +34,12 @@ def fill_f101(warehouse: Warehouse, period: Period, home_currency: str = HOME_CU
         return run.finish(warehouse.replace(F101, report, [period]))
 
 
+def check_f101(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Check that each line of a period's stored report adds up, and explain any difference. Nothing is written."""
+    marts = warehouse.read_days(BALANCES, period.with_eve), warehouse.read_days(TURNOVER, period)
+    return trial_balance_control(warehouse.read(F101, [period]), *marts, warehouse.read(ACCOUNTS), period)
+
+
 def export_f101(warehouse: Warehouse, period: Period, parent: str | None = None) -> str:
     """Write a period's report as text files and return their folder.
 

@@ -13,11 +13,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.audit.runs import daily_mart_events
+from daybook.books import Books
 from daybook.defaults import DAY, MONTH
 from daybook.operators.history import Overlaps
 from daybook.operators.merge import stacked
 from daybook.period import Period
-from daybook.plans import feeds, loading, marts, month_end, publishing, recovery, restatement, setup
+from daybook.plans import feeds, first_fill, loading, marts, month_end, nightly, publishing, recovery, restatement, setup
+from daybook.plans.carry_over import carry_over
 from daybook.plans.sandbox import (
     MART_INPUTS,
     TURNOVER_INPUTS,
@@ -31,11 +34,14 @@ from daybook.sources.scratch import new_folder
 from daybook.sources.tables import (
     ACCOUNT_FEED,
     ACCOUNTS,
+    BALANCE_HISTORY,
     BALANCES,
     CHART,
     DETAIL_TABLES,
     EXTRACT_LINES,
     F101,
+    FEED_OF,
+    OPENING_CHECK,
     POSTING_FEED,
     POSTINGS,
     RATE_FEED,
@@ -91,6 +97,33 @@ def backfill_balances(spark: SparkSession, folder: str, period: Period = MONTH)
     return closed_warehouse(spark, folder, period).read(BALANCES)
 
 
+def backfill_daily_log(spark: SparkSession, folder: str, period: Period = MONTH, rerun: date = DAY) -> DataFrame:
+    """The START and END that the log holds per mart and date, after the monthly run and the rerun of one day."""
+    warehouse = warehouse_over(spark, folder, MART_INPUTS)
+    warehouse.replace(BALANCES, Books(spark, folder, period).opening, [period.eve])
+    marts.backfill(warehouse, period)
+    marts.backfill(warehouse, Period.day(rerun))
+    return daily_mart_events(warehouse.read(RUN_LOG))
+
+
+def carry_over_month(
+    spark: SparkSession, folder: str, period: Period = MONTH, since: date = date(2017, 12, 25)
+) -> DataFrame:
+    """A period that opens from the stored close of the days before it, with that opening checked against the source."""
+    warehouse = closed_warehouse(spark, folder, Period(since, period.eve))
+    carry_over(warehouse, period)
+    return warehouse.read(OPENING_CHECK, [period]).drop("from_date", "to_date")
+
+
+def published_balance_history(
+    spark: SparkSession, folder: str, period: Period = MONTH, last_night: date = date(2018, 2, 9)
+) -> DataFrame:
+    """Every balance that was published for a period while its late postings arrived, with its run of nights."""
+    warehouse = warehouse_over(spark, folder, MART_INPUTS)
+    nightly.publish_nights(warehouse, read_table(spark, folder, POSTING_FEED), period, Period(period.first, last_night))
+    return warehouse.read(BALANCE_HISTORY)
+
+
 def resume_stopped_backfill(
     spark: SparkSession, folder: str, period: Period = MONTH, stop_on: date = date(2018, 1, 17)
 ) -> DataFrame:
@@ -136,6 +169,15 @@ def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
     return setup.table_inventory(warehouse)
 
 
+def validated_first_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """What an empty warehouse stored and refused of the given rows and of the three feeds."""
+    warehouse = warehouse_over(spark, folder)
+    given = {table: read_table(spark, folder, table) for table in (*DETAIL_TABLES, RUN_LOG)}
+    arrived = {table: read_table(spark, folder, feed) for table, feed in FEED_OF.items()}
+    first_fill.insert_first_rows(warehouse, given, arrived)
+    return first_fill.fill_outcomes(warehouse, given)
+
+
 def load_detail_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Per detail table, what became of the delivered lines."""
     warehouse = warehouse_over(spark, folder, changes=DETAIL_TABLES)
@@ -206,6 +248,13 @@ def f101_report(spark: SparkSession, folder: str, period: Period = MONTH) -> Dat
     return warehouse.read(F101)
 
 
+def f101_control_check(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+    """Whether each line of the stored trial balance adds up, with any difference explained by its causes."""
+    warehouse = closed_warehouse(spark, folder, period, reads=(CHART,))
+    publishing.fill_f101(warehouse, period)
+    return publishing.check_f101(warehouse, period)
+
+
 def f101_export_import(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The trial balance after a trip through text files, each row checked against the original."""
     warehouse = closed_warehouse(spark, folder, period, reads=(CHART,))

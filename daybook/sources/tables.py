@@ -178,6 +178,22 @@ BALANCES = Table(
     partitioning=by_day("on_date"),
 )
 
+# Every balance that was ever published, with the nights on which it was; a null end means that it still is.
+BALANCE_HISTORY = Table(
+    "dm",
+    "dm_account_balance_history",
+    (
+        Field("on_date", DATE),
+        Field("account_rk", BIGINT),
+        Field("known_from", DATE),
+        Field("known_to", DATE),
+        Field("balance_out", MONEY),
+        Field("balance_out_rub", MONEY),
+    ),
+    key=("on_date", "account_rk", "known_from"),
+    partitioning=by_day("on_date"),
+)
+
 # Form 101 gives each figure for home-currency accounts (rub), for the others (val) and for both.
 F101_FIGURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
 F101_MEASURES = tuple(f"{figure}_{part}" for figure in F101_FIGURES for part in ("rub", "val", "total"))
@@ -272,6 +288,67 @@ LOADED_FILES = Table(
     key=("target_table", "file_print"),
 )
 
+BY_DELIVERY = Partitioning("delivery", INT)
+
+DELIVERY_REGISTER = Table(
+    "logs",
+    "delivery_register",
+    (
+        Field("delivery", INT),
+        Field("file_name", TEXT),
+        Field("target_table", TEXT),
+        Field("status", TEXT),
+        Field("line_count", BIGINT),
+        Field("accepted_lines", BIGINT),
+    ),
+    key=("delivery", "file_name", "target_table"),
+    partitioning=BY_DELIVERY,
+    lineage=(Field("file_print", BIGINT),),
+)
+
+# Per delivery, the file that had the last word on each key, and the feed change that the row stemmed from after it.
+DELIVERED_KEYS = Table(
+    "logs",
+    "delivered_keys",
+    (
+        Field("delivery", INT),
+        Field("target_table", TEXT),
+        Field("row_key", TEXT),
+        Field("file_name", TEXT),
+        Field("change_id", BIGINT),
+    ),
+    key=("delivery", "target_table", "row_key"),
+    partitioning=BY_DELIVERY,
+)
+
+# The last night of each run that added to a period's balance history.
+PUBLISHED_NIGHTS = Table(
+    "logs",
+    "published_nights",
+    (Field("from_date", DATE), Field("to_date", DATE), Field("night", DATE)),
+    key=("from_date", "to_date", "night"),
+    partitioning=BY_PERIOD,
+)
+
+OPENING_CHECK = Table(
+    "logs",
+    "opening_check",
+    (
+        Field("from_date", DATE),
+        Field("to_date", DATE),
+        Field("account_rk", BIGINT),
+        Field("opening", MONEY),
+        Field("opening_rub", MONEY),
+        Field("source_balance", MONEY),
+        Field("difference", MONEY),
+        Field("status", TEXT),
+        Field("closing", MONEY),
+        Field("closing_rub", MONEY),
+    ),
+    key=("from_date", "to_date", "account_rk"),
+    partitioning=BY_PERIOD,
+)
+
 OVERLAP_REPORT = Table(
     "logs",
     "overlap_report",
@@ -306,6 +383,8 @@ _CHANGE_HEADER = (Field("change_id", BIGINT, required=True), Field("entered_at",
 ACCOUNT_FEED = Table("feed", "account_feed", _CHANGE_HEADER + unchecked(ACCOUNTS), key=("change_id",))
 RATE_FEED = Table("feed", "rate_feed", _CHANGE_HEADER + unchecked(RATES), key=("change_id",))
 
+FEED_OF = {POSTINGS: POSTING_FEED, ACCOUNTS: ACCOUNT_FEED, RATES: RATE_FEED}
+
 EXTRACT_LINES = Table(
     "feed",
     "extract_lines",
@@ -346,4 +425,9 @@ def quarantine_of(feed: Table) -> Table:
     return replace(feed, layer="quarantine", fields=feed.fields + fault)
 
 
+def refused_rows_of(table: Table) -> Table:
+    """The table that keeps the rows which a first fill refused; ``record_id`` is set for those of a feed."""
+    return quarantine_of(Table(table.layer, table.name, (Field("record_id", BIGINT), *unchecked(table))))
+
+
 REJECTED_LINES = replace(quarantine_of(EXTRACT_LINES), key=("file_print", "line_no"), lineage=LINE_IDENTITY)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
@@ -55,6 +55,14 @@ def write_table(folder: Path, table: Table, rows: Iterable[Sequence]) -> None:
     pq.write_table(content, folder / f"{table.name}.parquet")
 
 
+def deliver(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write text files as a sender on Windows would, and return their folder."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8-sig")
+    return str(folder)
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset, with doubles cut to nine places."""
     if isinstance(rows, DataFrame):

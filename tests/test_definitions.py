@@ -10,6 +10,7 @@ from tests.sweep import QUERIES
 
 # The queries that list days, tables or rules whether or not there is data.
 ROWS_WITHOUT_DATA = {
+    "backfill_daily_log": 128,
     "balance_sheet_rollup": 1,
     "create_warehouse_tables": 11,
     "detail_constraint_audit": 41,

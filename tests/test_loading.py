@@ -16,7 +16,7 @@ from daybook.sources import tables
 from daybook.sources.deliveries import read_delivery
 from daybook.sources.tables import ACCOUNTS, F101, POSTINGS, RATE_FEED, RATES, REJECTED_LINES, SNAPSHOTS
 from tests import worked_ledger as worked
-from tests.support import bag, expected, failing_writes, files_of, frame, jan, logged_events
+from tests.support import bag, deliver, expected, failing_writes, files_of, frame, jan, logged_events
 from tests.worked_ledger import DAYS, worked_warehouse
 
 HEADER = ";".join(POSTINGS.columns)
@@ -39,13 +39,6 @@ VERDICTS = {
 }
 
 
-def deliver(folder, files):
-    for name, lines in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text("\r\n".join(lines) + "\r\n", encoding="utf-8-sig")
-    return str(folder)
-
-
 def test_each_line_gets_its_first_fault(spark):
     texts = list(VERDICTS)
     lines = frame(spark, tables.EXTRACT_LINES, [(at, "f", POSTINGS.name, text) for at, text in enumerate(texts)])
@@ -179,3 +172,8 @@ def test_the_command_line_runs_a_night(spark, small_folder, tmp_path, capsys):
     assert seeded == warehouse.read(SNAPSHOTS, [jan(0)]).count() > 0
     assert reported == warehouse.read(F101).count() > 0
     assert warehouse.partitions(tables.BALANCES) == {"2017-12-31", "2018-01-01"}
+
+    main(["check-f101", root, "2018-01-01..2018-01-01", "--out", f"{root}/control"])
+    assert 0 < spark.read.parquet(f"{root}/control").count() <= reported
+    main(["carry-over", root, "2018-01-02..2018-01-03"])
+    assert int(capsys.readouterr().out) == warehouse.read(tables.OPENING_CHECK).count() > 0
