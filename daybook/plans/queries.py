@@ -19,8 +19,9 @@ from daybook.defaults import DAY, MONTH
 from daybook.operators.history import Overlaps
 from daybook.operators.merge import stacked
 from daybook.period import Period
-from daybook.plans import feeds, first_fill, loading, marts, month_end, nightly, publishing, recovery, restatement, setup
+from daybook.plans import feeds, loading, marts, month_end, nightly, publishing, recovery, restatement, setup
 from daybook.plans.carry_over import carry_over
+from daybook.plans.first_fill import fill_outcomes, insert_first_rows
 from daybook.plans.sandbox import (
     MART_INPUTS,
     TURNOVER_INPUTS,
@@ -174,8 +175,8 @@ def validated_first_fill(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = warehouse_over(spark, folder)
     given = {table: read_table(spark, folder, table) for table in (*DETAIL_TABLES, RUN_LOG)}
     arrived = {table: read_table(spark, folder, feed) for table, feed in FEED_OF.items()}
-    first_fill.insert_first_rows(warehouse, given, arrived)
-    return first_fill.fill_outcomes(warehouse, given)
+    insert_first_rows(warehouse, given, arrived)
+    return fill_outcomes(warehouse, given)
 
 
 def load_detail_layer(spark: SparkSession, folder: str) -> DataFrame:
