@@ -49,11 +49,11 @@ _WORD_SUMS = (
 
 @dataclass(frozen=True)
 class Smoothing:
-    """An n-gram seen fewer than ``min_count`` times is discounted wholly: its share goes to the backoff."""
+    """By default every n-gram is kept. One seen fewer than ``min_count`` times leaves its share to the backoff."""
 
     discount: float = 0.9
     prior: float = 8.0
-    min_count: int = 2
+    min_count: int = 1
 
 
 @dataclass(frozen=True)

@@ -112,6 +112,16 @@ def test_scores_follow_the_formula_however_the_model_is_spread(request, session,
     assert by_id[200].score > by_id[200].base_score > by_id[201].score
 
 
+def test_word_order_seen_only_once_is_learnt(spark):
+    model = LanguageModel.fit(documents(spark, [(1, "a b c")]))
+    seen, backwards = sorted(model.score(documents(spark, [(1, "a b c"), (2, "c b a")])).collect())
+    word, own = 2 / 9, (1 - 0.9) / (1 + 8)
+    bigram = own + (1 - own) * word
+    trigram = own + (1 - own) * bigram
+    assert seen.score == pytest.approx(math.log10(bigram * trigram**3), abs=STEP * seen.n_tokens)
+    assert seen.score > seen.base_score >= backwards.score
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     scores = LanguageModel.fit(documents(spark, [])).score(documents(spark, [(1, "two words"), (2, None)]))
     assert bag(scores) == bag([(1, 3, 0, 0, 0.0, 0.0), (2, 1, 0, 0, 0.0, 0.0)])
