@@ -109,8 +109,8 @@ class LanguageModel:
         table = words.where("common").select("code", "word", "count", "backoff").toArrow()
         common = self.spark.sparkContext.broadcast(CommonWords(table.sort_by("code").drop_columns("code")))
 
-        stored = store(map_blocks(docs, lambda block: _sum_common_words(block, common.value), _WORD_SUMS))
-        counted, ngram_sums = stored.frame, self._ngram_sums(docs, stored.rows, common)
+        counted = store(map_blocks(docs, lambda block: _sum_common_words(block, common.value), _WORD_SUMS)).frame
+        ngram_sums = self._ngram_sums(docs, common)
         rare = CorpusFacts(counted.select(*KEY, F.explode("rare").alias("word")), ["word"])
         rare_sums = rare.join(words.where("NOT common"), distinct - len(table), "inner").select(
             *KEY, F.expr("1 AS known"), F.expr("log10(count + 1) AS counts"), F.expr("log10(backoff) AS backoffs")
@@ -135,7 +135,7 @@ class LanguageModel:
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    def _ngram_sums(self, docs: DataFrame, rows: int, common: Broadcast[CommonWords]) -> DataFrame:
+    def _ngram_sums(self, docs: DataFrame, common: Broadcast[CommonWords]) -> DataFrame:
         """Per document, the sum of the values of its bigrams and trigrams, in ``steps``."""
         listed = self._table("shards")
         shards, traffic = listed.agg(F.max("shards"), F.sum("traffic")).first()
@@ -146,9 +146,8 @@ class LanguageModel:
         routed = asked.withColumn("sender", F.spark_partition_id()).join(lookup(listed, shards or 0), "bucket")
         lane = F.pmod("sender", tasks).alias("lane")
         dealt = routed.select("bucket", lane, "uri", "size", "parcel").hint("rebalance", "bucket", "lane")
-        answer = partial(_answer, buckets=parcels.bucket_count(self.spark, rows))
-        answers = dealt.sortWithinPartitions("bucket").mapInArrow(answer, parcels.SCHEMA)
-        return store(answers.groupBy("bucket").applyInArrow(_add_up, "doc_key long, text_key long, steps long")).frame
+        answers = dealt.sortWithinPartitions("bucket").mapInArrow(_answer, "doc_key long, text_key long, steps long")
+        return store(answers.groupBy(*KEY).agg(F.sum("steps").alias("steps"))).frame
 
 
 def _shard_of[Codes: (Column, np.ndarray)](first: Codes, second: Codes, shards: int) -> Codes:
@@ -262,23 +261,14 @@ def _ask(block: pa.RecordBatch, common: Broadcast[CommonWords], shards: int) ->
     return parcels.wrap(_shard_of(first, second, shards).view(np.uint64), shards, [first, second, third, *owners])
 
 
-def _answer(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Look the n-grams up, and send each document's sum for the shard on to that document's bucket."""
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Look the n-grams up, and give a row for each document's sum in each shard."""
     open_trie = lru_cache(maxsize=1)(Trie.open)
     for block in blocks(batches, "parcel", _LOOKUP_BYTES):
         for start, end in pairwise(run_bounds(block["bucket"].to_numpy())):
             records = parcels.unwrap(block[start:end], 5)
             sums = _summed_runs(records[3:], open_trie(block["uri"][start].as_py()).path_sums(records[:3]))
-            yield parcels.wrap(combine(*sums[:2]), buckets, sums)
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.empty((3, 0), np.int64)
-    for block in blocks(batches, "parcel", _LOOKUP_BYTES):
-        records = np.hstack([totals, parcels.unwrap(block, 3)])
-        records = records[:, np.lexsort(records[:2])]
-        totals = _summed_runs(records[:2], records[2])
-    yield pa.record_batch(list(totals), names=[*KEY, "steps"])
+            yield pa.record_batch(list(sums), names=[*KEY, "steps"])
 
 
 def _summed_runs(keys: np.ndarray, steps: np.ndarray) -> np.ndarray:

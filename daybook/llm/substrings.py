@@ -73,7 +73,7 @@ def shared_windows(docs: DataFrame, min_words: int = 50) -> Iterator[tuple[int,
     buckets = parcels.bucket_count(spark, text_bytes // (min_words - seed + 1))
     send = partial(_send_anchors, seed=seed, min_words=min_words, buckets=buckets)
     # Where a window is sent depends on its block, so a retried task must form the same blocks.
-    shared = _compare(map_blocks(docs.sortWithinPartitions(KEY), send, parcels.SCHEMA), buckets)
+    shared = _compare(map_blocks(docs.sortWithinPartitions(KEY), send, parcels.SCHEMA))
     yield seed, shared
 
     grow = partial(_grow_anchors, seed=seed, length=length, min_words=min_words)
@@ -81,7 +81,7 @@ def shared_windows(docs: DataFrame, min_words: int = 50) -> Iterator[tuple[int,
     while True:
         buckets = parcels.bucket_count(spark, windows.metrics["windows"])
         send = partial(_send_windows, buckets=buckets)
-        shared = _compare(map_blocks(windows.frame, send, parcels.SCHEMA, "prints", _WINDOW_BLOCK_BYTES), buckets)
+        shared = _compare(map_blocks(windows.frame, send, parcels.SCHEMA, "prints", _WINDOW_BLOCK_BYTES))
         try:
             yield length, shared
             if not shared.rows:
@@ -114,10 +114,10 @@ def _store_windows(windows: DataFrame) -> StagedTable:
     return store(windows.where("length(prints) > 0"), windows=total)
 
 
-def _compare(sent: DataFrame, buckets: int) -> StagedTable:
+def _compare(sent: DataFrame) -> StagedTable:
     """Let equal windows meet, and bring the marks of the shared ones back together by document."""
-    answers = sent.groupBy("bucket").applyInArrow(lambda bucket: _answer(bucket, buckets), parcels.SCHEMA)
-    return store(answers.groupBy("bucket").applyInArrow(_gather, "doc_key long, text_key long, marks binary"))
+    answers = sent.groupBy("bucket").applyInArrow(_answer, "doc_key long, text_key long, mark long")
+    return store(answers.groupBy(*KEY).agg(F.collect_list("mark").alias("marks")))
 
 
 def _without_repeated_rows(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -174,26 +174,18 @@ def _flags(prints: np.ndarray, doc_keys: np.ndarray) -> np.ndarray:
     return flags
 
 
-def _answer(bucket: pa.Table, buckets: int) -> pa.Table:
+def _answer(bucket: pa.Table) -> pa.Table:
+    """A row for each shared window of the bucket."""
     prints, doc_keys, text_keys, marks = parcels.unwrap(bucket, 4)
     marks |= _flags(prints, doc_keys)
     shared = np.flatnonzero(marks & _SHARED)
-    answers = [doc_keys[shared], text_keys[shared], marks[shared]]
-    return pa.table(parcels.wrap(combine(*answers[:2]), buckets, answers))
-
-
-def _gather(bucket: pa.Table) -> pa.Table:
-    answers = parcels.unwrap(bucket, 3)
-    doc_keys, text_keys, marks = answers[:, np.lexsort(answers[:2])]
-    bounds = run_bounds(doc_keys, text_keys)
-    columns = [doc_keys[bounds[:-1]], text_keys[bounds[:-1]], to_binary(marks.astype(np.uint32), bounds)]
-    return pa.table(columns, names=[*KEY, "marks"])
+    return pa.table([doc_keys[shared], text_keys[shared], marks[shared]], names=[*KEY, "mark"])
 
 
 def _marked(block: pa.RecordBatch, flag: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the start of each of the block's ``marks`` that has this flag, in order of rows."""
-    marks, bounds = from_binary(block["marks"], np.uint32)
-    rows = row_numbers(bounds)
+    marks = block["marks"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(block)), block["marks"].value_lengths().fill_null(0).to_numpy())
     flagged = np.flatnonzero(marks & flag)
     return rows[flagged], (marks[flagged] >> _FLAG_BITS).astype(np.int64)
 

@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daybook.llm import parcels
 from daybook.llm.elias_fano import EliasFano
-from daybook.llm.language_model import LanguageModel, Smoothing
+from daybook.llm.language_model import LanguageModel, Smoothing, _answer
 from daybook.llm.ngram_trie import STEP, Trie, write_trie
 from tests.llm.made_up import VOCABULARY, documents, odd_rows, prose, rank, split, windows
 from tests.support import bag
@@ -83,6 +84,18 @@ def test_a_mapped_trie_is_compact_and_answers_like_a_dictionary(tmp_path):
     assert Trie.open(str(path)).path_sums(asked).tolist() == wanted
 
 
+def test_a_shard_answers_with_a_plain_row_per_document(tmp_path):
+    path = str(tmp_path / "a shard.trie")
+    levels = [(np.array([[1], [2]]), np.array([3 * STEP])), (np.array([[1], [2], [3]]), np.array([4 * STEP]))]
+    write_trie(path, Trie.encode(levels))
+    records = np.array([[1, 2, 3, 10, 100], [1, 2, 1, 10, 100], [1, 2, 3, 11, 101]])
+    asked = parcels.wrap(np.zeros(3, np.uint64), 1, list(records.T)).append_column("uri", [path])
+    assert [row for batch in _answer(iter([asked])) for row in batch.to_pylist()] == [
+        {"doc_key": 10, "text_key": 100, "steps": 10},
+        {"doc_key": 11, "text_key": 101, "steps": 7},
+    ]
+
+
 def test_the_plain_model_is_a_probability_distribution():
     texts = sentences(Random(0), 50)
     model, first, second = PlainModel(texts), *split(texts[0], lower=True)[:2]

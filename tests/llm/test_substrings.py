@@ -60,3 +60,10 @@ def test_windows_double_until_no_candidate_survives(spark):
     rows = [(1, short), (2, f"a {short}"), (3, f"{long} b"), (4, f"c {long} d"), (5, prose(random, 99))]
     levels = shared_windows(documents(spark, rows), 8)
     assert [(length, shared.rows) for length, shared in levels] == [(2, 4), (4, 4), (8, 4), (16, 2), (32, 0)]
+
+
+def test_spark_can_count_the_shared_windows_of_each_document(spark):
+    passage = prose(Random(6), 12)
+    rows = [(1, passage), (2, f"a {passage}"), (3, prose(Random(7), 12))]
+    shared = next(level for length, level in shared_windows(documents(spark, rows), 8) if length == 8)
+    assert bag(shared.frame.selectExpr("doc_key", "size(marks)")) == bag([(1, 5), (2, 5)])
