@@ -1,14 +1,12 @@
 """Writing a corpus as packed matrices of token ids, ready for attention over variable-length segments.
 
-Each task tokenises its documents, gathers them in pools of bounded size, and packs every pool by
-best-fit-decreasing. A pool of thousands of documents wastes hardly more room than one global packing,
-and the tokens are never shuffled.
+Spark tokenises the documents and counts the segments of each length. Best-fit-decreasing is planned on
+that histogram of the whole corpus, so the packing does not depend on how the table is split. A segment
+that fills a sequence needs no place, so only the shorter ones are shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import bounds_of, from_binary, ranges, reduce_rows, to_binary, to_lists
-from daybook.llm.best_fit import best_fit_decreasing, lay_out
+from daybook.llm.best_fit import Run, best_fit_decreasing, lay_out
 from daybook.llm.corpus import keyed
-from daybook.llm.tasks import blocks, map_blocks, ship_library
+from daybook.llm.numbering import numbered
+from daybook.llm.steps import integer_table, lookup, store
+from daybook.llm.tasks import map_blocks
 from daybook.llm.tokens import Encoder
 
+_CUT = "doc_id long, start long, length long, ids binary"
 _SEGMENTS = "doc_ids array<long>, starts array<long>, cu_seqlens array<int>"
 _SEQUENCES = f"n_tokens int, {_SEGMENTS}, dtype string, input_ids binary, position_ids binary"
 _MATRIX_TOKENS = 1 << 20
@@ -60,17 +61,21 @@ def packed_sequences(
     - ``input_ids``: the bytes of ``capacity`` ids of NumPy type ``dtype``, padded with ``pad_id``;
     - ``position_ids``: likewise, the positions, which restart with each segment and are 0 in the padding.
 
-    A task holds about ``pool_tokens`` ids at a time. A null or empty text is a segment of the end id alone.
-    Every row is packed, also one that repeats another or has a null id. No documents give no sequences.
+    A task pads at most about ``pool_tokens`` ids at a time, which has no effect on the packing. A null or
+    empty text is a segment of the end id alone. Every row is packed, also one that repeats another or has a
+    null id. No documents give no sequences.
     """
-    ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared, dtype = docs.sparkSession.sparkContext.broadcast(encoder), np.dtype(encoder.dtype)
+    texts = keyed(docs).select("doc_id", "text")
+    segments = store(map_blocks(texts, lambda block: _cut(block, shared.value, capacity), _CUT)).frame
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pool in _pools(batches, shared.value, pool_tokens):
-            yield from _pack_pool(*pool, capacity, pad_id)
-
-    sequences = keyed(docs).select("doc_id", "text").mapInArrow(pack, _SEQUENCES)
+    full = F.col("length") == capacity
+    alone = segments.where(full).selectExpr(
+        "array(doc_id) AS doc_ids", "array(start) AS starts", "array(length) AS lengths", "ids"
+    )
+    rows = alone.unionByName(store(_best_fit_rows(segments.where(~full), capacity)).frame)
+    block_bytes = min(pool_tokens, _MATRIX_TOKENS) * dtype.itemsize
+    sequences = map_blocks(rows, lambda block: _matrix(block, dtype, capacity, pad_id), _SEQUENCES, "ids", block_bytes)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
@@ -99,60 +104,37 @@ def _position_type(capacity: int) -> str:
     return "<u2" if capacity <= 2**16 else "<u4"
 
 
-def _pools(
-    batches: Iterator[pa.RecordBatch], encoder: Encoder, pool_tokens: int
-) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    """The ids and the tokens of as many documents at a time as make up ``pool_tokens``."""
-    doc_ids, tokens, size = [], [], 0
-    for block in blocks(batches):
-        ids, bounds = encoder.encode(block["text"])
-        doc_ids += block["doc_id"].to_pylist()
-        tokens += np.split(ids, bounds[1:-1])
-        size += len(ids)
-        if size >= pool_tokens:
-            yield pa.array(doc_ids, pa.int64()), tokens
-            doc_ids, tokens, size = [], [], 0
-    if tokens:
-        yield pa.array(doc_ids, pa.int64()), tokens
-
-
-def _pack_pool(doc_ids: pa.Array, tokens: list[np.ndarray], capacity: int, pad_id: int) -> Iterator[pa.RecordBatch]:
-    sizes = np.array([len(ids) for ids in tokens])
-    counts = -(-sizes // capacity)
-    document = np.repeat(np.arange(len(tokens)), counts)
+def _cut(block: pa.RecordBatch, encoder: Encoder, capacity: int) -> pa.RecordBatch:
+    """Each document's segments, of which only the last may be shorter than ``capacity``."""
+    ids, bounds = encoder.encode(block["text"])
+    counts = -(-np.diff(bounds) // capacity)
+    document = np.repeat(np.arange(len(block)), counts)
     starts = ranges(np.zeros_like(counts), counts) * capacity
-    rows, offsets = _places(np.minimum(sizes[document] - starts, capacity), capacity)
-
-    order = np.lexsort((offsets, rows))
-    matrix = rows[order] // max(_MATRIX_TOKENS // capacity, 1)
-    for chosen in np.split(order, np.flatnonzero(np.diff(matrix)) + 1):
-        segments = [tokens[owner][start : start + capacity] for owner, start in zip(document[chosen], starts[chosen])]
-        bounds = np.append(np.flatnonzero(offsets[chosen] == 0), len(chosen))
-        yield _matrix(doc_ids.take(document[chosen]), starts[chosen], segments, bounds, capacity, pad_id)
-
-
-def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row, and the offset in it, that best fit gives to each segment."""
-    by_length = np.argsort(lengths, kind="stable")
-    first_of_length = bounds_of(np.bincount(lengths))
-    rows, offsets = np.empty_like(lengths), np.empty_like(lengths)
-    for run in lay_out(best_fit_decreasing(Counter(lengths.tolist()), capacity)):
-        turn = np.arange(run.end_rank - run.first_rank)
-        chosen = by_length[first_of_length[run.length] + run.first_rank + turn]
-        rows[chosen] = run.first_bin + turn // run.each
-        offsets[chosen] = run.first_offset + turn % run.each * run.length
-    return rows, offsets
-
-
-def _matrix(
-    doc_ids: pa.Array, starts: np.ndarray, segments: list[np.ndarray], bounds: np.ndarray, capacity: int, pad_id: int
-) -> pa.RecordBatch:
-    """The rows that hold ``segments``, which are in order and are divided among the rows by ``bounds``."""
-    lengths = np.array([len(segment) for segment in segments])
+    cuts = np.append(bounds[document] + starts, len(ids))
+    columns = [block["doc_id"].take(document), starts, np.diff(cuts), to_binary(ids, cuts)]
+    return pa.record_batch(columns, names=["doc_id", "start", "length", "ids"])
+
+
+def _best_fit_rows(segments: DataFrame, capacity: int) -> DataFrame:
+    """One row per sequence: the ``doc_ids``, ``starts`` and ``lengths`` of its segments, and all their ``ids``."""
+    runs = lay_out(best_fit_decreasing(dict(segments.groupBy("length").count().collect()), capacity))
+    places = integer_table(segments.sparkSession, runs, Run._fields)
+    ranked = numbered(segments, ["length"], ["doc_id", "start", "ids"], "rank")
+    placed = ranked.join(lookup(places, len(runs)), "length").where("rank >= first_rank AND rank < end_rank")
+    offset = F.expr("first_offset + (rank - first_rank) % each * length AS offset")
+    in_order = F.sort_array(F.collect_list(F.struct(offset, *segments.columns))).alias("parts")
+    gathered = placed.groupBy(F.expr("first_bin + (rank - first_rank) div each")).agg(in_order)
+    ids = "aggregate(parts.ids, X'', (so_far, more) -> concat(so_far, more)) AS ids"
+    return gathered.selectExpr("parts.doc_id AS doc_ids", "parts.start AS starts", "parts.length AS lengths", ids)
+
+
+def _matrix(rows: pa.RecordBatch, dtype: np.dtype, capacity: int, pad_id: int) -> pa.RecordBatch:
+    """Pad each row's ``ids`` to ``capacity``, and number the positions in its segments."""
+    lengths, bounds = rows["lengths"].flatten().to_numpy(), bounds_of(rows["lengths"].value_lengths().to_numpy())
     n_tokens = reduce_rows(np.add, lengths, bounds)
     mask = np.arange(capacity) < n_tokens[:, None]
-    input_ids = np.full(mask.shape, pad_id, segments[0].dtype)
-    input_ids[mask] = np.concatenate(segments)
+    input_ids = np.full(mask.shape, pad_id, dtype)
+    input_ids[mask] = from_binary(rows["ids"], dtype)[0]
     position_ids = np.zeros(mask.shape, _position_type(capacity))
     position_ids[mask] = ranges(np.zeros_like(lengths), lengths)
     ends = np.cumsum(lengths) - np.repeat(bounds_of(n_tokens)[:-1], np.diff(bounds))
@@ -160,8 +142,8 @@ def _matrix(
     return pa.record_batch(
         {
             "n_tokens": n_tokens.astype(np.int32),
-            "doc_ids": to_lists(doc_ids, bounds),
-            "starts": to_lists(starts, bounds),
+            "doc_ids": to_lists(rows["doc_ids"].flatten(), bounds),
+            "starts": to_lists(rows["starts"].flatten(), bounds),
             "cu_seqlens": to_lists(np.insert(ends, bounds[:-1], 0).astype(np.int32), bounds + row),
             "dtype": pa.repeat(input_ids.dtype.str, len(mask)),
             "input_ids": to_binary(input_ids, row * capacity),

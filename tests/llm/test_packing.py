@@ -129,3 +129,11 @@ def test_written_matrices_give_back_every_token(spark, encoder, ids_of, tmp_path
     assert set(matrix.input_ids[~matrix.mask]) == {1} and set(matrix.position_ids[~matrix.mask]) == {0}
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_sequences(sequences, str(tmp_path / "tokens"))
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_gaps_are_filled_from_any_partition(spark_at_scale, encoder, partitions):
+    docs = spark_at_scale.range(0, 8, 1, partitions).selectExpr("id doc_id", "repeat(' the', if(id < 4, 39, 23)) text")
+    sequences = packed_sequences(docs, encoder, capacity=64, pool_tokens=64).collect()
+    assert [sequence.cu_seqlens for sequence in sequences] == [[0, 40, 64]] * 4
+    assert sorted(doc_id for sequence in sequences for doc_id in sequence.doc_ids) == list(range(8))
