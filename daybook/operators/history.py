@@ -22,7 +22,7 @@ from daybook.functions.accounts import ledger_of
 from daybook.operators.merge import latest_per_key
 from daybook.operators.skew import Facts, HotKeyFinder, find_hot_keys
 from daybook.period import Period
-from daybook.sources.scratch import stage
+from daybook.sources.scratch import Staged, stage
 
 OPEN_END = date.max
 
@@ -185,6 +185,12 @@ def each_day(intervals: DataFrame, first: str = "valid_from", last: str = "valid
     return intervals.selectExpr(f"explode(sequence({first}, {last})) AS on_date", *others)
 
 
+def stage_days(intervals: DataFrame) -> Staged:
+    """The counted rows of ``each_day``. Only the intervals are stored; their days are filled in as they are read."""
+    stored = stage(intervals, days=F.expr("coalesce(sum(datediff(valid_to, valid_from) + 1), 0)"))
+    return Staged(each_day(stored.frame), stored.metrics["days"], {})
+
+
 def merge_adjacent(intervals: DataFrame, key: str, *values: str) -> DataFrame:
     """Join an entity's disjoint intervals where one follows the other with equal ``values``.
 

@@ -22,8 +22,8 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.balances import compare_balances, daily_balances, opening_balances
-from daybook.operators.history import account_history
+from daybook.operators.balances import balance_steps, compare_balances, opening_balances
+from daybook.operators.history import account_history, stage_days
 from daybook.operators.merge import stacked
 from daybook.operators.turnover import convert_totals
 from daybook.period import ONE_DAY, Period
@@ -32,6 +32,8 @@ from daybook.plans.increments import grown_turnover
 from daybook.plans.merging import Merged
 from daybook.plans.parallel import side_by_side
 from daybook.plans.run_log import DailyRuns, logged
+from daybook.sizing import gathered, spread
+from daybook.sources.key_sets import KeySet
 from daybook.sources.scratch import Staged, stage
 from daybook.sources.tables import ACCOUNTS, BALANCES, RATES, SNAPSHOTS, TURNOVER
 from daybook.sources.upserts import stage_for, upsert
@@ -86,8 +88,8 @@ class _Restatement:
     def reconverted(self, days: Period, accounts: Staged) -> Staged:
         """The accounts' turnover rows whose rouble amounts come out differently now."""
         warehouse, roubles = self.warehouse, F.struct("credit_amount_rub", "debet_amount_rub")
-        stored = accounts.matching(warehouse.read_days(TURNOVER, days, lineage=True), "account_rk")
-        versions = accounts.matching(warehouse.read(ACCOUNTS), "account_rk")
+        inputs = warehouse.read_days(TURNOVER, days, lineage=True), warehouse.read(ACCOUNTS)
+        stored, versions = map(KeySet.of(accounts, "account_rk", among=inputs).matching, inputs)
         again = convert_totals(stored.withColumn("before", roubles), versions, warehouse.read(RATES), days)
         return stage_for(TURNOVER, again.where(~roubles.eqNullSafe(F.col("before"))).drop("before"))
 
@@ -96,22 +98,23 @@ class _Restatement:
         warehouse = self.warehouse
         stale = progress.stale_days(warehouse).intersection(self.period)
         days = Period(min({days.first} | stale), days.last)
-        old, moves, versions = (
-            rows if stale else accounts.matching(rows, "account_rk")
-            for rows in (
-                warehouse.read_days(BALANCES, days.with_eve),
-                warehouse.read_days(TURNOVER, days),
-                warehouse.read(ACCOUNTS),
-            )
+        inputs = (
+            warehouse.read_days(BALANCES, days.with_eve),
+            warehouse.read_days(TURNOVER, days),
+            warehouse.read(ACCOUNTS),
         )
-        day_before = old if opening is None else stage(opening).patch(old, *BALANCES.key)
-        new = daily_balances(day_before, turnover.patch(moves, *TURNOVER.key), versions, days, with_opening=True)
-        changes = stage_for(BALANCES, compare_balances(old, new))
+        concerned = None if stale else KeySet.of(accounts, "account_rk", among=inputs)
+        old, moves, versions = map(concerned.matching, inputs) if concerned else inputs
+        day_before = old.where(F.col("on_date") == days.eve)
+        if opening is not None:
+            day_before = stage(opening).patch(day_before, *BALANCES.key)
+        moves = turnover.patch(moves, *TURNOVER.key)
+        new = stage_days(balance_steps(day_before, moves, versions, days, with_opening=True))
+        changes = stage_for(BALANCES, compare_balances(old, spread(new.frame, new.rows, *BALANCES.key)))
 
         def store() -> None:
             # Turnover goes last: until it is stored, a rerun finds the same work to do.
-            new_rows = changes.frame.withColumnsRenamed({f"new_{value}": value for value in BALANCES.values})
-            upsert(warehouse, BALANCES, changes.narrowed(new_rows), keep=F.col("change_type") != "removed")
+            self._replace_balances(changes.metrics["partitions"], concerned, new)
             upsert(warehouse, TURNOVER, turnover)
             progress.mark_current(warehouse, self.period)
 
@@ -123,6 +126,15 @@ class _Restatement:
         self.balance_runs.finish(balance_rows)
         return changes.frame
 
+    def _replace_balances(self, days: list[str], concerned: KeySet | None, new: Staged) -> None:
+        """On these days, give the accounts concerned, or else all, their ``new`` balances. No row is shuffled."""
+        if not days:
+            return
+        rows = gathered(new.frame, new.rows).where(F.col("on_date").isin([date.fromisoformat(day) for day in days]))
+        if concerned:
+            rows = concerned.others(self.warehouse.read(BALANCES, days)).unionByName(rows)
+        self.warehouse.replace(BALANCES, rows, days, arranged=True)
+
 
 @contextmanager
 def _restating(warehouse: Warehouse, job: str, period: Period) -> Iterator[_Restatement]:

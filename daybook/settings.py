@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.daybook.broadcastRows"
 HOT_KEY_ROWS = "spark.daybook.hotKeyRows"
+TASK_ROWS = "spark.daybook.taskRows"
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task of a large sort, join or grouping gets."""
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

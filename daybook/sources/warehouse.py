@@ -33,8 +33,8 @@ class Written:
 
 def partitions_of(table: Table, where: Column | None = None) -> Column:
     """Aggregate: the names of the table's partitions that the rows belong to."""
-    name = F.expr(f"CAST({table.partitioning.derived or table.partitioning.name} AS string)")
-    return F.collect_set(name if where is None else F.when(where, name))
+    value = F.expr(table.partitioning.derived or table.partitioning.name)
+    return F.collect_set(value if where is None else F.when(where, value)).cast("array<string>")
 
 
 class Warehouse:
