@@ -25,10 +25,12 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
     )
     population = max(accounts.rows, 1)
     state, score = accounts.frame, f"{1 / population!r}D"
+    # Every iteration would broadcast its shares anew, so the limit applies to all of them together.
+    all_shares = population * iterations
     with ResidentFacts(edges, ["payer"]) as graph:
         for _ in range(iterations if accounts.rows else 0):
             shares = state.where("paid > 0").selectExpr("account_rk AS payer", f"({score}) / paid AS share")
-            flows = graph.join(shares, population, "inner").selectExpr("payee", "0L", "count * share")
+            flows = graph.join(shares, all_shares, "inner").selectExpr("payee", "0L", "count * share")
             step = stage(
                 accounts.frame.union(flows)
                 .groupBy("account_rk")

@@ -7,11 +7,13 @@ import re
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from threading import get_ident
 from unittest import mock
 
 import pytest
 
 from daybook import settings
+from daybook.network import rank
 from daybook.plans import marts, restatement
 from daybook.sources import tables
 from daybook.sources.key_sets import KeySet
@@ -56,6 +58,20 @@ def writes_of(warehouse):
         yield seen
 
 
+@contextmanager
+def staged_by(module):
+    """The plans that a module stages on this thread; queries of other tests may be running in the background."""
+    plans, thread = [], get_ident()
+
+    def noted(rows, **metrics):
+        if get_ident() == thread:
+            plans.append(plan_of(rows))
+        return stage(rows, **metrics)
+
+    with mock.patch.object(module, "stage", noted):
+        yield plans
+
+
 def test_keys_too_many_to_broadcast_split_a_table_exactly_and_without_a_shuffle(crowded):
     crowded.conf.set(settings.BROADCAST_ROWS, "500")
     rows = crowded.range(6000).selectExpr("IF(id = 1, NULL, id * id - 99) AS key", "id")
@@ -75,3 +91,11 @@ def test_many_restated_balances_are_stored_without_a_shuffle(crowded, closed):
     restated = bag(closed.read(tables.BALANCES))
     marts.rebuild(closed, DAYS)
     assert bag(closed.read(tables.BALANCES)) == restated
+
+
+def test_the_broadcast_limit_holds_for_all_iterations_of_the_rank_together(crowded):
+    crowded.conf.set(settings.BROADCAST_ROWS, "10")
+    ring = frame(crowded, tables.POSTINGS, [(jan(1), (payer + 1) % 5, payer, 1, 1) for payer in range(5)])
+    with staged_by(rank) as plans:
+        assert bag(rank.flow_rank(ring, iterations=3)) == bag((account, 0.2) for account in range(5))
+    assert "Broadcast" not in "".join(plans)
