@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from daybook.audit.dimensions import interval_faults
 from daybook.functions.log_text import SEED_PROCESS, SEED_TEXT
 from daybook.operators.balances import balance_steps, daily_balances, opening_balances, roll_forward
-from daybook.operators.history import Overlaps, account_history, currency_history, each_day
+from daybook.operators.history import Overlaps, account_history, currency_history, stage_days
 from daybook.operators.merge import stacked
 from daybook.operators.turnover import account_totals, convert_totals
 from daybook.period import Period
@@ -31,8 +31,9 @@ from daybook.plans.feeds import late_postings, streamed_postings
 from daybook.plans.parallel import side_by_side
 from daybook.plans.progress import mark_stale, refilling_balances
 from daybook.plans.run_log import DailyRuns, Run, logged
+from daybook.sizing import gathered
 from daybook.sources.schema import Table
-from daybook.sources.scratch import stage
+from daybook.sources.scratch import Staged, stage
 from daybook.sources.tables import ACCOUNTS, BALANCES, OVERLAP_REPORT, POSTINGS, RATES, SNAPSHOTS, TURNOVER
 from daybook.sources.warehouse import Warehouse
 
@@ -70,9 +71,9 @@ def close_day(warehouse: Warehouse, day: date, overlaps: Overlaps = Overlaps.REP
     period = Period.day(day)
     runs = DailyRuns(TURNOVER, period), DailyRuns(BALANCES, period)
     with logged(warehouse, *chain(*runs)):
-        turnover = stage(_turnover(warehouse, period, overlaps)).frame
-        balances = stage(_balances_of_day(warehouse, day, turnover, overlaps))
-        _publish(warehouse, period, runs, turnover, balances.frame)
+        turnover = stage(_turnover(warehouse, period, overlaps))
+        balances = stage(_balances_of_day(warehouse, day, turnover.frame, overlaps))
+        _publish(warehouse, period, runs, turnover, balances)
 
 
 def backfill_turnover(warehouse: Warehouse, period: Period, overlaps: Overlaps = Overlaps.LATEST) -> int:
@@ -114,14 +115,14 @@ def _backfill(
     with logged(warehouse, *chain(*runs)):
         turnover, *_ = side_by_side(
             warehouse.spark,
-            lambda: stage(_turnover(warehouse, period, Overlaps.LATEST)).frame,
+            lambda: stage(_turnover(warehouse, period, Overlaps.LATEST)),
             lambda: report_overlaps(warehouse, period),
             *meanwhile,
         )
         if review:
-            review(turnover)
-        steps = stage(balance_steps(_day_before(warehouse, period), turnover, warehouse.read(ACCOUNTS), period))
-        _publish(warehouse, period, runs, turnover, each_day(steps.frame))
+            review(turnover.frame)
+        steps = balance_steps(_day_before(warehouse, period), turnover.frame, warehouse.read(ACCOUNTS), period)
+        _publish(warehouse, period, runs, turnover, stage_days(steps))
 
 
 def report_overlaps(warehouse: Warehouse, period: Period) -> int:
@@ -159,20 +160,22 @@ def _refill_turnover(warehouse: Warehouse, period: Period, overlaps: Overlaps) -
     return _replace_days(warehouse, TURNOVER, _turnover(warehouse, period, overlaps), period)
 
 
-def _replace_days(warehouse: Warehouse, mart: Table, rows: DataFrame, period: Period) -> dict[date, int]:
-    written = warehouse.replace(mart, rows, period)
+def _replace_days(
+    warehouse: Warehouse, mart: Table, rows: DataFrame, period: Period, arranged: bool = False
+) -> dict[date, int]:
+    written = warehouse.replace(mart, rows, period, arranged=arranged)
     return {period.first: written} if len(period) == 1 else warehouse.rows_per_day(mart, period)
 
 
 def _publish(
-    warehouse: Warehouse, period: Period, runs: tuple[DailyRuns, DailyRuns], turnover: DataFrame, balances: DataFrame
+    warehouse: Warehouse, period: Period, runs: tuple[DailyRuns, DailyRuns], turnover: Staged, balances: Staged
 ) -> None:
-    """Copy staged results into both marts. Only storage can fail now, and a rerun repairs that."""
+    """Copy staged results straight into both marts. Only storage can fail now, and a rerun repairs that."""
+
+    def copy(mart: Table, staged: Staged) -> dict[date, int]:
+        return _replace_days(warehouse, mart, gathered(staged.frame, staged.rows), period, arranged=True)
+
     with refilling_balances(warehouse, period):
-        written = side_by_side(
-            warehouse.spark,
-            lambda: _replace_days(warehouse, TURNOVER, turnover, period),
-            lambda: _replace_days(warehouse, BALANCES, balances, period),
-        )
+        written = side_by_side(warehouse.spark, lambda: copy(TURNOVER, turnover), lambda: copy(BALANCES, balances))
     for mart_runs, rows_per_day in zip(runs, written, strict=True):
         mart_runs.finish(rows_per_day)

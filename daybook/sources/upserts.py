@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.sizing import gathered, spread
 from daybook.sources.schema import Table
 from daybook.sources.scratch import Staged, stage
 from daybook.sources.warehouse import Warehouse, partitions_of, rebalanced
@@ -40,6 +41,7 @@ def upsert(warehouse: Warehouse, table: Table, changes: Staged, keep: Column | N
 
     A change for which ``keep`` does not hold takes its key out of the table instead. Where the changes
     are few, the other rows go from their old files straight to their new ones, without a shuffle.
+    Otherwise they are shuffled once, to meet the keys.
     """
     partitions = changes.metrics["partitions"]
     if not partitions:
@@ -47,6 +49,9 @@ def upsert(warehouse: Warehouse, table: Table, changes: Staged, keep: Column | N
     stored = warehouse.read(table, partitions, lineage=True)
     new = changes.frame if keep is None else changes.frame.where(keep)
     if changes.is_small:
-        new = rebalanced(new, table)
-    rows = changes.others(stored, *table.key).unionByName(new, allowMissingColumns=True)
-    warehouse.replace(table, rows, partitions, arranged=changes.is_small)
+        kept, new = changes.others(stored, *table.key), rebalanced(new, table)
+    else:
+        size = stored.count()
+        keys = changes.narrowed(spread(changes.frame.select(*table.key), size, *table.key))
+        kept, new = gathered(keys.others(stored, *table.key), size), gathered(new, changes.rows)
+    warehouse.replace(table, kept.unionByName(new, allowMissingColumns=True), partitions, arranged=True)

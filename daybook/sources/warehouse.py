@@ -158,6 +158,7 @@ class Warehouse:
             stored.observe(observation, F.expr("count(1) AS rows"), partitions_of(table).alias("partitions"))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy(table.partitioning.name)
         )
         with _WRITE_LOCKS[self.location(table)]:

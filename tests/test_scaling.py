@@ -20,7 +20,7 @@ from daybook.sources.key_sets import KeySet
 from daybook.sources.scratch import stage
 from tests import worked_ledger as worked
 from tests.sessions import at_scale
-from tests.support import bag, frame, jan
+from tests.support import bag, expected, frame, jan
 from tests.worked_ledger import DAYS, worked_warehouse
 
 LATE = [(1, datetime(2018, 1, 4, 12), jan(2), 2, 1, 5, 5), (2, datetime(2018, 1, 4, 12), jan(3), 9, 3, 7, 7)]
@@ -99,3 +99,13 @@ def test_the_broadcast_limit_holds_for_all_iterations_of_the_rank_together(crowd
     with staged_by(rank) as plans:
         assert bag(rank.flow_rank(ring, iterations=3)) == bag((account, 0.2) for account in range(5))
     assert "Broadcast" not in "".join(plans)
+
+
+def test_closing_shuffles_no_finished_row_and_a_large_upsert_shuffles_only_to_match_keys(crowded, tmp_path):
+    warehouse = worked_warehouse(crowded, tmp_path)
+    with writes_of(warehouse) as writes:
+        marts.rebuild(warehouse, DAYS)
+        assert writes[tables.TURNOVER][-1] == writes[tables.BALANCES][-1] == []
+        assert bag(warehouse.read(tables.BALANCES)) == expected(tables.BALANCES, worked.BALANCES)
+        restatement.restate_postings(warehouse, frame(crowded, tables.POSTING_FEED, LATE), DAYS)
+        assert writes[tables.TURNOVER][-1] == [("on_date, account_rk", 2)] * 2
