@@ -2,7 +2,7 @@
 
 An *edition* is one account-day's balance over a run of nights, from ``known_from`` to ``known_to``.
 No night is recomputed: the editions are worked out backwards from the current marts, by taking out
-what each night's postings added. Only account-days that a late posting reaches are shuffled for that,
+what each night's postings added. The balances are shuffled once at most, to meet their corrections,
 and the calendar bounds an account's rows, however many postings it has.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import balance_change
@@ -18,9 +18,10 @@ from daybook.functions.money import TOTAL, as_money, or_zero, total
 from daybook.operators.balances import CURRENCY_SUFFIXES, net_debit
 from daybook.operators.history import account_history, each_day, merge_adjacent
 from daybook.operators.legs import CREDIT, DEBIT, split_legs
-from daybook.operators.merge import stacked
 from daybook.operators.turnover import ACCOUNT_DAY, convert_totals
 from daybook.period import Period
+from daybook.sizing import gathered, spread
+from daybook.sources.key_sets import KeySet
 from daybook.sources.scratch import stage
 from daybook.sources.tables import BALANCES
 
@@ -63,31 +64,27 @@ def balance_editions(balances: DataFrame, movements: DataFrame, nights: Period)
 
     A day is first published on its own night. ``known_to`` is null for an edition that the last night still has.
     """
-    moved = stage(movements)
+    moved, size = stage(movements), balances.count()
     first_night = F.greatest("on_date", F.lit(nights.first))
-    carried = _carried_forward(moved.frame, moved.matching(balances, "account_rk"))
+    reached = KeySet.of(moved, "account_rk", among=[balances]).matching(balances)
     corrections = stage(
-        carried.where(F.col("night") > first_night)
+        _carried_forward(moved.frame, spread(reached.where("balance_out IS NOT NULL"), size, "account_rk"))
+        .where(F.col("night") > first_night)
         .groupBy(*ACCOUNT_DAY, F.col("night").alias("known_from"))
         .agg(*(total(f"change{suffix}").alias(f"change{suffix}") for suffix in CURRENCY_SUFFIXES))
         .where("change <> 0 OR change_rub <> 0")
     )
-    firsts = balances.withColumn("known_from", first_night)
-    in_order = Window.partitionBy(*ACCOUNT_DAY).orderBy("known_from")
-    later = in_order.rowsBetween(1, Window.unboundedFollowing)
-    corrected = stacked([corrections.matching(firsts, *ACCOUNT_DAY), corrections.frame]).select(
+    corrected = _later_changes(spread(corrections.frame, size, *ACCOUNT_DAY))
+    editions = balances.join(corrected, ACCOUNT_DAY, "left").select(
         *ACCOUNT_DAY,
-        "known_from",
-        F.date_sub(F.lead("known_from").over(in_order), 1).alias("known_to"),
+        F.coalesce("known_from", first_night).alias("known_from"),
+        "known_to",
         *(
-            as_money(
-                F.first(f"balance_out{suffix}").over(in_order)
-                - or_zero(F.sum(f"change{suffix}").over(later).cast(TOTAL))
-            ).alias(f"balance_out{suffix}")
+            as_money(F.col(f"balance_out{suffix}") - or_zero(f"later{suffix}")).alias(f"balance_out{suffix}")
             for suffix in CURRENCY_SUFFIXES
         ),
     )
-    return _as_of(stacked([corrected, corrections.others(firsts, *ACCOUNT_DAY)]), nights.last)
+    return gathered(_as_of(editions, nights.last), size + corrections.rows)
 
 
 def continued(history: DataFrame, editions: DataFrame, nights: Period) -> DataFrame:
@@ -121,9 +118,32 @@ def _as_of(editions: DataFrame, night: date) -> DataFrame:
 
 
 def _carried_forward(movements: DataFrame, balances: DataFrame) -> DataFrame:
-    """Each movement on every day that builds on it: from its booking day until a day has no balance."""
-    kept = balances.where("balance_out IS NOT NULL").selectExpr(
+    """Each movement on every day that builds on it: from its booking day until ``balances`` lacks a day."""
+    kept = balances.selectExpr(
         *ACCOUNT_DAY, "on_date - row_number() OVER (PARTITION BY account_rk ORDER BY on_date) AS chain"
     )
-    reach = kept.selectExpr(*ACCOUNT_DAY, "max(on_date) OVER (PARTITION BY account_rk, chain) AS valid_to")
-    return each_day(movements.join(reach, ACCOUNT_DAY).withColumnRenamed("on_date", "valid_from"))
+    chains = kept.groupBy("account_rk", "chain").agg(
+        F.min("on_date").alias("since"), F.max("on_date").alias("valid_to")
+    )
+    reaching = movements.join(chains, "account_rk").where("on_date BETWEEN since AND valid_to")
+    return each_day(reaching.drop("chain", "since").withColumnRenamed("on_date", "valid_from"))
+
+
+def _later_changes(corrections: DataFrame) -> DataFrame:
+    """The editions of the corrected account-days, with what ``later`` nights add. The first has no ``known_from``."""
+    in_order = Window.partitionBy(*ACCOUNT_DAY).orderBy("known_from")
+
+    def edition(known_from: Column, superseded_on: Column, skipped: int) -> Column:
+        later = in_order.rowsBetween(skipped, Window.unboundedFollowing)
+        return F.struct(
+            known_from.alias("known_from"),
+            F.date_sub(superseded_on, 1).alias("known_to"),
+            *(F.sum(f"change{suffix}").over(later).cast(TOTAL).alias(f"later{suffix}") for suffix in CURRENCY_SUFFIXES),
+        )
+
+    return corrections.select(
+        *ACCOUNT_DAY,
+        F.lag("known_from").over(in_order).isNull().alias("earliest"),
+        edition(F.expr("date(NULL)"), F.col("known_from"), 0).alias("before"),
+        edition(F.col("known_from"), F.lead("known_from").over(in_order), 1).alias("after"),
+    ).selectExpr(*ACCOUNT_DAY, "inline(IF(earliest, array(before, after), array(after)))")

@@ -39,7 +39,7 @@ def publish_nights(warehouse: Warehouse, feed: DataFrame, period: Period, nights
         history = balance_editions(warehouse.read_days(BALANCES, days), movements, nights)
         if done:
             history = continued(warehouse.read_days(BALANCE_HISTORY, days), history, nights)
-        written = warehouse.replace(BALANCE_HISTORY, history, days)
+        written = warehouse.replace(BALANCE_HISTORY, history, days, arranged=not done)
         # This goes last: until it is stored, a rerun publishes the same nights again.
         mark = {"from_date": period.first, "to_date": period.last, "night": nights.last}
         warehouse.append_values(PUBLISHED_NIGHTS, [mark])

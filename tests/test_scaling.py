@@ -14,7 +14,7 @@ import pytest
 
 from daybook import settings
 from daybook.network import rank
-from daybook.plans import marts, restatement
+from daybook.plans import marts, nightly, restatement
 from daybook.sources import tables
 from daybook.sources.key_sets import KeySet
 from daybook.sources.scratch import stage
@@ -109,3 +109,12 @@ def test_closing_shuffles_no_finished_row_and_a_large_upsert_shuffles_only_to_ma
         assert bag(warehouse.read(tables.BALANCES)) == expected(tables.BALANCES, worked.BALANCES)
         restatement.restate_postings(warehouse, frame(crowded, tables.POSTING_FEED, LATE), DAYS)
         assert writes[tables.TURNOVER][-1] == [("on_date, account_rk", 2)] * 2
+
+
+def test_balances_are_shuffled_once_on_their_way_into_the_history(crowded, tmp_path):
+    warehouse = worked_warehouse(crowded, tmp_path)
+    with writes_of(warehouse) as writes:
+        nightly.publish_nights(warehouse, frame(crowded, tables.POSTING_FEED, LATE), DAYS, DAYS)
+    assert writes[tables.BALANCE_HISTORY] == [[("on_date, account_rk", 2)] * 2]
+    editions = warehouse.read(tables.BALANCE_HISTORY, [jan(2)]).where("account_rk = 1")
+    assert bag(editions) == bag([(jan(2), 1, jan(2), jan(3), 20, 20), (jan(2), 1, jan(4), None, 25, 25)])
