@@ -117,7 +117,8 @@ def balance_steps(
                            '; store that day again with one row per account'))
     """
     in_force = (
-        _events(opening, turnover, accounts, period)
+        account_history(accounts)
+        .spread(_events(opening, turnover, accounts, period), period)
         .selectExpr(
             "*",
             f"last(new_span) IGNORE NULLS OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS span",

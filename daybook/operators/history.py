@@ -22,6 +22,7 @@ from daybook.functions.accounts import ledger_of
 from daybook.operators.merge import latest_per_key
 from daybook.operators.skew import Facts, HotKeyFinder, find_hot_keys
 from daybook.period import Period
+from daybook.sizing import spread
 from daybook.sources.scratch import Staged, stage
 
 OPEN_END = date.max
@@ -119,6 +120,10 @@ class History:
         """Prepare to add ``columns`` to facts as of their own dates, all of which lie in ``period``."""
         return Lookup(self, columns, period, overlaps)
 
+    def spread(self, frame: DataFrame, period: Period, key: str | None = None) -> DataFrame:
+        """``frame`` dealt out by entity, over enough tasks for a row per entity and day of the period."""
+        return spread(frame, self.rows.count() * len(period), key or self.key)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, [self.key], ["version_date"])
 
@@ -239,7 +244,10 @@ class Lookup:
         """For facts with one row per entity and day. No key can be hot, so Spark picks the join."""
         key = self.history.key
         matches = F.expr(f"{key} = _entity AND {day} BETWEEN _valid_from AND _valid_to")
-        joined = facts.join(self._intervals("_entity"), matches, "left")
+        intervals = self._intervals("_entity")
+        if self.period:
+            intervals = self.history.spread(intervals, self.period, "_entity")
+        joined = facts.join(intervals, matches, "left")
         return joined.drop("_entity", "_valid_from", "_valid_to")
 
     def join(

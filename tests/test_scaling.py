@@ -13,6 +13,8 @@ from unittest import mock
 import pytest
 
 from daybook import settings
+from daybook.books import Books
+from daybook.definitions import definition
 from daybook.network import rank
 from daybook.plans import marts, nightly, restatement
 from daybook.sources import tables
@@ -20,7 +22,8 @@ from daybook.sources.key_sets import KeySet
 from daybook.sources.scratch import stage
 from tests import worked_ledger as worked
 from tests.sessions import at_scale
-from tests.support import bag, expected, frame, jan
+from tests.support import bag, duckdb_over, expected, frame, jan
+from tests.sweep import QUERIES
 from tests.worked_ledger import DAYS, worked_warehouse
 
 LATE = [(1, datetime(2018, 1, 4, 12), jan(2), 2, 1, 5, 5), (2, datetime(2018, 1, 4, 12), jan(3), 9, 3, 7, 7)]
@@ -33,6 +36,22 @@ def crowded(spark):
     return session
 
 
+@pytest.fixture
+def in_five_tasks(crowded, rough_folder):
+    """A session in which the rough ledger's account-days fill five tasks."""
+    books = Books(crowded, rough_folder)
+    crowded.conf.set(settings.TASK_ROWS, str(books.accounts.count() * len(books.period) // 5 + 1))
+    return crowded
+
+
+def checked(query, session, folder):
+    """A query's result, after it was compared with its definition."""
+    result = QUERIES[query](session, folder)
+    with duckdb_over(folder) as duck:
+        assert bag(result.select("*")) == bag(duck.sql(definition(query)).fetchall())
+    return result
+
+
 def plan_of(rows):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
@@ -118,3 +137,9 @@ def test_balances_are_shuffled_once_on_their_way_into_the_history(crowded, tmp_p
     assert writes[tables.BALANCE_HISTORY] == [[("on_date, account_rk", 2)] * 2]
     editions = warehouse.read(tables.BALANCE_HISTORY, [jan(2)]).where("account_rk = 1")
     assert bag(editions) == bag([(jan(2), 1, jan(2), jan(3), 20, 20), (jan(2), 1, jan(4), None, 25, 25)])
+
+
+def test_the_tasks_of_the_daily_trial_balance_follow_the_account_days(in_five_tasks, rough_folder):
+    found = shuffles(plan_of(checked("daily_trial_balance", in_five_tasks, rough_folder)))
+    assert {tasks for columns, tasks in found if columns == "_entity"} == {5}
+    assert ("account_rk", 5) in found
