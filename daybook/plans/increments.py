@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.operators.turnover import ACCOUNT_DAY, add_totals, convert_totals, uncounted_totals
 from daybook.period import Period
+from daybook.sizing import spread
+from daybook.sources.key_sets import KeySet
 from daybook.sources.scratch import Staged, stage
 from daybook.sources.tables import ACCOUNTS, RATES, TURNOVER
 from daybook.sources.upserts import stage_for
@@ -23,7 +25,14 @@ def grown_turnover(
     scanned, so a small load shuffles little. The metric ``earliest`` is the first day touched.
     """
     added = stage(uncounted_totals(stored, postings, counter))
-    earlier = added.matching(stored, *ACCOUNT_DAY).drop(counter, "credit_amount_rub", "debet_amount_rub")
-    accounts = added.matching(warehouse.read(ACCOUNTS), "account_rk")
-    turnover = convert_totals(add_totals(added.frame, earlier), accounts, warehouse.read(RATES), period)
+    if added.is_small:
+        new, earlier = added.frame, added.matching(stored, *ACCOUNT_DAY)
+    else:
+        new, earlier = spread(added.frame, added.rows + stored.count(), *ACCOUNT_DAY), stored
+    totals = add_totals(new, earlier.drop(counter, "credit_amount_rub", "debet_amount_rub"))
+    if period is None:
+        totals = spread(totals, added.rows, "account_rk")
+    accounts = warehouse.read(ACCOUNTS)
+    versions = KeySet.of(added, "account_rk", among=[accounts]).matching(accounts)
+    turnover = convert_totals(totals, versions, warehouse.read(RATES), period)
     return stage_for(TURNOVER, turnover, earliest=F.min("on_date"))

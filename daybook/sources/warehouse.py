@@ -107,11 +107,16 @@ class Warehouse:
         """The number of stored rows on each of these days that has any. No column is read for this."""
         return dict(self.read(table, days).groupBy(table.partitioning.name).count().collect())
 
-    def append(self, table: Table, rows: DataFrame, max_rows: int | None = None) -> int:
-        """Add rows and return their number. Knowing ``max_rows`` spares a handful of rows the shuffle."""
+    def append(self, table: Table, rows: DataFrame, max_rows: int | None = None, arranged: bool = False) -> int:
+        """Add rows and return their number.
+
+        Knowing ``max_rows`` spares a handful of rows the shuffle; for ``arranged``, see ``replace``.
+        """
         few = max_rows is not None and max_rows <= _FEW_ROWS
         stored = _as_stored(rows, table)
-        return self._write(table, stored.coalesce(1) if few else rebalanced(stored, table), "append").rows
+        if not arranged:
+            stored = stored.coalesce(1) if few else rebalanced(stored, table)
+        return self._write(table, stored, "append").rows
 
     def append_values(self, table: Table, rows: Sequence[Mapping[str, object]]) -> int:
         """Add rows that the job holds as Python values."""

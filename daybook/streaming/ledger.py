@@ -42,7 +42,7 @@ def maintain_turnover(warehouse: Warehouse, postings: DataFrame, every: str | No
 
         def keep() -> None:
             if warehouse.read(STREAMED_POSTINGS, months, lineage=True).where(F.col("batch_no") == batch_no).isEmpty():
-                warehouse.append(STREAMED_POSTINGS, numbered)
+                warehouse.append(STREAMED_POSTINGS, numbered, arranged=True)
 
         stored = warehouse.read(TURNOVER, days, lineage=True)
         _, grown = side_by_side(warehouse.spark, keep, lambda: grown_turnover(warehouse, stored, numbered, "batch_no"))

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from functools import partial
 from threading import get_ident
 from unittest import mock
 
@@ -20,6 +21,7 @@ from daybook.plans import marts, nightly, restatement
 from daybook.sources import tables
 from daybook.sources.key_sets import KeySet
 from daybook.sources.scratch import stage
+from daybook.streaming import ledger, runner
 from tests import worked_ledger as worked
 from tests.sessions import at_scale
 from tests.support import bag, duckdb_over, expected, frame, jan
@@ -143,3 +145,13 @@ def test_the_tasks_of_the_daily_trial_balance_follow_the_account_days(in_five_ta
     found = shuffles(plan_of(checked("daily_trial_balance", in_five_tasks, rough_folder)))
     assert {tasks for columns, tasks in found if columns == "_entity"} == {5}
     assert ("account_rk", 5) in found
+
+
+def test_a_large_batch_is_kept_without_a_shuffle_and_its_turnover_is_not_shuffled_by_day(crowded, tmp_path):
+    crowded.conf.set(settings.TASK_ROWS, "2")
+    warehouse = worked_warehouse(crowded, tmp_path)
+    with writes_of(warehouse) as writes:
+        runner.replay(warehouse.read(tables.POSTINGS), tables.POSTINGS, partial(ledger.maintain_turnover, warehouse), 2)
+    assert writes[tables.STREAMED_POSTINGS] == [[], []]
+    assert {columns for write in writes[tables.TURNOVER] for columns, _ in write} == {"on_date, account_rk"}
+    assert bag(warehouse.read(tables.TURNOVER)) == expected(tables.TURNOVER, worked.TURNOVER)
