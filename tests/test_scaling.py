@@ -14,6 +14,7 @@ from unittest import mock
 import pytest
 
 from daybook import settings
+from daybook.analytics.anomalies import score_postings
 from daybook.books import Books
 from daybook.definitions import definition
 from daybook.network import rank
@@ -155,3 +156,14 @@ def test_a_large_batch_is_kept_without_a_shuffle_and_its_turnover_is_not_shuffle
     assert writes[tables.STREAMED_POSTINGS] == [[], []]
     assert {columns for write in writes[tables.TURNOVER] for columns, _ in write} == {"on_date, account_rk"}
     assert bag(warehouse.read(tables.TURNOVER)) == expected(tables.TURNOVER, worked.TURNOVER)
+
+
+def test_postings_meet_their_habits_in_tasks_that_follow_their_number(spark, crowded, tmp_path):
+    def scores(session):
+        inputs = map(worked_warehouse(session, tmp_path).read, (tables.POSTINGS, tables.ACCOUNTS, tables.RATES))
+        return score_postings(*inputs)
+
+    crowded.conf.set(settings.TASK_ROWS, "2")
+    scored = scores(crowded)
+    assert shuffles(plan_of(scored))[0] == ("debet_account_rk, credit_account_rk", 4)
+    assert bag(scored) == bag(scores(spark))
