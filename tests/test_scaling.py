@@ -167,3 +167,15 @@ def test_postings_meet_their_habits_in_tasks_that_follow_their_number(spark, cro
     scored = scores(crowded)
     assert shuffles(plan_of(scored))[0] == ("debet_account_rk, credit_account_rk", 4)
     assert bag(scored) == bag(scores(spark))
+
+
+def test_corrected_rates_replace_balances_without_a_shuffle(crowded, closed):
+    crowded.conf.set(settings.BROADCAST_ROWS, "1")
+    warehouse = worked_warehouse(crowded, closed.root, stored=[tables.RATES])
+    feed = frame(crowded, tables.RATE_FEED, [(1, datetime(2018, 2, 1), *worked.RATES[0][:3], 55, None)])
+    with writes_of(warehouse) as writes:
+        restatement.restate_rates(warehouse, feed, DAYS)
+    assert writes[tables.BALANCES] == [[]]
+    balances = sorted(warehouse.read(tables.BALANCES).where("account_rk = 2").collect())
+    assert [row.balance_out_rub for row in balances] == [550, 660, 480, 480, 480]
+    assert warehouse.read(tables.BALANCES).count() == len(worked.BALANCES)
