@@ -179,3 +179,7 @@ def test_corrected_rates_replace_balances_without_a_shuffle(crowded, closed):
     balances = sorted(warehouse.read(tables.BALANCES).where("account_rk = 2").collect())
     assert [row.balance_out_rub for row in balances] == [550, 660, 480, 480, 480]
     assert warehouse.read(tables.BALANCES).count() == len(worked.BALANCES)
+
+
+def test_the_tasks_of_the_search_for_dropped_balances_follow_the_account_days(in_five_tasks, rough_folder):
+    assert shuffles(plan_of(checked("dropped_balances", in_five_tasks, rough_folder)))[0] == ("account_rk", 5)
