@@ -19,6 +19,7 @@ from daybook.books import Books
 from daybook.definitions import definition
 from daybook.network import rank
 from daybook.plans import marts, nightly, restatement
+from daybook.reports import queries as reports
 from daybook.sources import tables
 from daybook.sources.key_sets import KeySet
 from daybook.sources.scratch import stage
@@ -183,3 +184,10 @@ def test_corrected_rates_replace_balances_without_a_shuffle(crowded, closed):
 
 def test_the_tasks_of_the_search_for_dropped_balances_follow_the_account_days(in_five_tasks, rough_folder):
     assert shuffles(plan_of(checked("dropped_balances", in_five_tasks, rough_folder)))[0] == ("account_rk", 5)
+
+
+def test_the_tasks_of_both_editions_of_the_trial_balance_follow_the_account_days(in_five_tasks, rough_folder):
+    in_turn = mock.patch.object(reports, "side_by_side", lambda _, *steps: [step() for step in steps])
+    with in_turn, staged_by(reports) as plans:
+        checked("f101_restatement_diff", in_five_tasks, rough_folder)
+    assert [("account_rk", 5) in shuffles(plan) for plan in plans if "characteristic" in plan] == [True, True]
