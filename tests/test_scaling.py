@@ -18,7 +18,7 @@ from daybook.analytics.anomalies import score_postings
 from daybook.books import Books
 from daybook.definitions import definition
 from daybook.network import rank
-from daybook.plans import marts, nightly, restatement
+from daybook.plans import marts, nightly, restatement, upkeep
 from daybook.reports import queries as reports
 from daybook.sources import tables
 from daybook.sources.key_sets import KeySet
@@ -191,3 +191,10 @@ def test_the_tasks_of_both_editions_of_the_trial_balance_follow_the_account_days
     with in_turn, staged_by(reports) as plans:
         checked("f101_restatement_diff", in_five_tasks, rough_folder)
     assert [("account_rk", 5) in shuffles(plan) for plan in plans if "characteristic" in plan] == [True, True]
+
+
+def test_the_tasks_that_merge_balance_intervals_follow_the_account_days(in_five_tasks, rough_folder, tmp_path):
+    warehouse = worked_warehouse(in_five_tasks, tmp_path)
+    with writes_of(warehouse) as writes:
+        upkeep.store_balance_intervals(warehouse, Books(in_five_tasks, rough_folder).steps)
+    assert [tasks for columns, tasks in writes[tables.BALANCE_INTERVALS][0] if columns == "account_rk"][0] == 5
