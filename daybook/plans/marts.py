@@ -88,13 +88,19 @@ def backfill_turnover(warehouse: Warehouse, period: Period, overlaps: Overlaps =
         return rows
 
 
-def backfill(warehouse: Warehouse, period: Period, review: Callable[[DataFrame], None] | None = None) -> None:
+def backfill(
+    warehouse: Warehouse,
+    period: Period,
+    review: Callable[[DataFrame], None] | None = None,
+    reviewed: DataFrame | None = None,
+) -> None:
     """Fill a range of days of both marts, starting from the stored balances of the day before it.
 
     The number of Spark jobs does not depend on the length of the range. If either calculation
     fails, neither mart changes. ``review`` sees the computed turnover and may raise to stop the run.
+    A run for some of the days of a stopped one can take that turnover as ``reviewed``, and reads no postings.
     """
-    _backfill(warehouse, period, review)
+    _backfill(warehouse, period, review, reviewed=reviewed)
 
 
 def rebuild(warehouse: Warehouse, period: Period) -> None:
@@ -109,15 +115,22 @@ def rebuild(warehouse: Warehouse, period: Period) -> None:
 
 
 def _backfill(
-    warehouse: Warehouse, period: Period, review: Callable[[DataFrame], None] | None, *meanwhile: Callable[[], object]
+    warehouse: Warehouse,
+    period: Period,
+    review: Callable[[DataFrame], None] | None,
+    *meanwhile: Callable[[], object],
+    reviewed: DataFrame | None = None,
 ) -> None:
+    def staged_turnover() -> Staged:
+        if reviewed is None:
+            return stage(_turnover(warehouse, period, Overlaps.LATEST))
+        rows = reviewed.where(period.covers("on_date"))
+        return Staged(rows, rows.count(), {})
+
     runs = DailyRuns(TURNOVER, period), DailyRuns(BALANCES, period)
     with logged(warehouse, *chain(*runs)):
         turnover, *_ = side_by_side(
-            warehouse.spark,
-            lambda: stage(_turnover(warehouse, period, Overlaps.LATEST)),
-            lambda: report_overlaps(warehouse, period),
-            *meanwhile,
+            warehouse.spark, staged_turnover, lambda: report_overlaps(warehouse, period), *meanwhile
         )
         if review:
             review(turnover.frame)

@@ -6,6 +6,7 @@ import logging
 import re
 from collections.abc import Callable, Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +48,25 @@ def resume_backfill(warehouse: Warehouse, period: Period, sign_off: SignOff | No
         return
     attempt = (last_attempt or 0) + 1
     first_open = last_closed + ONE_DAY if last_closed else period.first
+    # Once the turnover of all open days is computed, every shorter range takes its days from it.
+    open_days, reviewed = Period(first_open, period.last), None
 
     def record(days: Iterable[date | None]) -> None:
         shared = {"from_date": period.first, "to_date": period.last, "attempt": attempt}
         warehouse.append_values(CLOSED_DAYS, [{**shared, "on_date": day} for day in days])
 
+    def review(days: Period, turnover: DataFrame) -> None:
+        nonlocal reviewed
+        if days == open_days:
+            reviewed = turnover
+        for day in days if sign_off else ():
+            if not sign_off(day, turnover.where(F.col("on_date") == day)):
+                raise DayRefused(day)
+
     def close(days: Period) -> None:
         nonlocal first_open
         try:
-            backfill(warehouse, days, _review(days, sign_off) if sign_off else None)
+            backfill(warehouse, days, partial(review, days), reviewed)
         except DayRefused as refusal:
             if refusal.day > days.first:
                 close(days.split(refusal.day)[0])
@@ -73,7 +84,7 @@ def resume_backfill(warehouse: Warehouse, period: Period, sign_off: SignOff | No
     # A row without a day makes the attempt count even if it closes nothing.
     record([None])
     try:
-        close(Period(first_open, period.last))
+        close(open_days)
     except Exception:
         _empty(warehouse, Period(first_open, period.last))
         raise
@@ -104,12 +115,3 @@ def _empty(warehouse: Warehouse, days: Period) -> None:
             warehouse.clear(mart, days)
         except Exception:
             logger.exception("could not empty %s of %s", days, mart)
-
-
-def _review(days: Period, sign_off: SignOff) -> Callable[[DataFrame], None]:
-    def review(turnover: DataFrame) -> None:
-        for day in days:
-            if not sign_off(day, turnover.where(F.col("on_date") == day)):
-                raise DayRefused(day)
-
-    return review

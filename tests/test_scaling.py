@@ -18,7 +18,7 @@ from daybook.analytics.anomalies import score_postings
 from daybook.books import Books
 from daybook.definitions import definition
 from daybook.network import rank
-from daybook.plans import marts, nightly, restatement, upkeep
+from daybook.plans import marts, nightly, recovery, restatement, upkeep
 from daybook.reports import queries as reports
 from daybook.sources import tables
 from daybook.sources.key_sets import KeySet
@@ -198,3 +198,13 @@ def test_the_tasks_that_merge_balance_intervals_follow_the_account_days(in_five_
     with writes_of(warehouse) as writes:
         upkeep.store_balance_intervals(warehouse, Books(in_five_tasks, rough_folder).steps)
     assert [tasks for columns, tasks in writes[tables.BALANCE_INTERVALS][0] if columns == "account_rk"][0] == 5
+
+
+def test_the_days_before_a_refused_one_are_closed_without_reading_the_postings_again(spark, tmp_path):
+    warehouse = worked_warehouse(spark, tmp_path)
+    with mock.patch.object(warehouse, "read_days", wraps=warehouse.read_days) as read:
+        with pytest.raises(recovery.DayRefused):
+            recovery.resume_backfill(warehouse, DAYS, sign_off=lambda day, _: day != jan(4))
+    assert [call.args[0] for call in read.call_args_list].count(tables.POSTINGS) == 1
+    earlier = [row for row in worked.TURNOVER if row[0] < jan(4)]
+    assert bag(warehouse.read(tables.TURNOVER)) == expected(tables.TURNOVER, earlier)
