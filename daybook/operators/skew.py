@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook import settings
-from daybook.sizing import spread
+from daybook.sizing import shuffle_tasks, spread
 from daybook.sources.scratch import stage, stage_as_table
 
 _SAMPLES_PER_SLICE = 100
@@ -163,15 +163,19 @@ def running_totals(
     The result is that of ``SUM(...) OVER (PARTITION BY group ORDER BY order ROWS UNBOUNDED
     PRECEDING)``, but no task sees a whole hot group. The group may be empty, for one sequence over
     all rows. The summed values must not be null, and their sums should stay within 37 digits.
-    ``sizes``, the ``count`` of rows per group, saves the pass that looks for hot groups.
+    ``sizes``, the ``count`` of rows per group, saves the pass that looks for hot groups, and
+    gets the rows enough tasks to be sorted in memory.
     """
     if not group:
         slices = settings.shuffle_partitions(frame.sparkSession)
-        return _sliced_totals(_in_slices(frame, order, F.lit(True), slices), group, order, totals)
+        return _sliced_totals(_in_slices(frame, order, F.lit(True), slices), group, order, totals, slices)
     hot = find_hot_keys(frame, group) if sizes is None else find_hot_keys(sizes, group, "count")
+    rows = 0 if sizes is None else sizes.agg(F.sum("count")).first()[0] or 0
     if not hot:
-        return _window_totals(frame, group, order, totals)
-    return _sliced_totals(_in_slices(frame, [*group, *order], hot.test, hot.tasks_for_all), group, order, totals)
+        # Shuffling first keeps Spark from working out the summed values beforehand and sending them along.
+        return _window_totals(spread(frame.repartition(*group), rows, *group), group, order, totals)
+    sliced = _in_slices(frame, [*group, *order], hot.test, hot.tasks_for_all)
+    return _sliced_totals(sliced, group, order, totals, shuffle_tasks(frame.sparkSession, rows))
 
 
 def _window_totals(
@@ -204,7 +208,7 @@ def _in_slices(frame: DataFrame, order: Sequence[str], chosen: Column, slices: i
 
 
 def _sliced_totals(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[str], totals: dict[str, Column]
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], totals: dict[str, Column], tasks: int
 ) -> DataFrame:
     """Sum within each slice or unsliced group, in one shuffle, and add what the earlier slices hold."""
     # Spark would expand a filter on ``_slice`` into every path of the binary search.
@@ -220,7 +224,6 @@ def _sliced_totals(
         F.struct(*(F.sum(name).over(earlier).cast(types[name]).alias(name) for name in totals)).alias("_carried"),
     ).where("_earlier > 0")
 
-    tasks = settings.shuffle_partitions(sliced.sparkSession)
     dealt = sliced.withColumn("_task", F.coalesce("_slice", F.hash(*group, "_slice"))).repartitionById(tasks, "_task")
     within = _window_totals(dealt, [*group, "_task"], order, totals)
     joined = within.join(F.broadcast(carried), F.struct(*group, "_slice") == F.col("_place"), "left")

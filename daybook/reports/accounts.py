@@ -17,6 +17,7 @@ from daybook.operators.merge import stacked
 from daybook.operators.skew import running_totals
 from daybook.operators.turnover import ACCOUNT_DAY, account_totals
 from daybook.period import Period
+from daybook.sizing import spread
 from daybook.sources.scratch import stage
 
 
@@ -33,11 +34,12 @@ def statement_lines(postings: DataFrame, opening: DataFrame, accounts: DataFrame
     legs = split_legs(postings)
 
     # One pass sizes the pages and sums them. A statement is in the account's own currency, so it needs no rates.
-    moves = stage(account_totals(postings, count=F.count("*"))).frame
-    turnover = moves.withColumns({"credit_amount_rub": zero(), "debet_amount_rub": zero()})
+    moves = stage(account_totals(postings, count=F.count("*")))
+    turnover = moves.frame.withColumns({"credit_amount_rub": zero(), "debet_amount_rub": zero()})
     # Every day with turnover begins a step, so the idle days between them are never filled in.
     closing = balance_steps(opening, turnover, accounts, period).withColumnRenamed("valid_from", "on_date")
-    pages = moves.join(closing, ACCOUNT_DAY, "left").withColumnRenamed("on_date", "oper_date")
+    by_day = spread(moves.frame, moves.rows, *ACCOUNT_DAY)
+    pages = by_day.join(closing, ACCOUNT_DAY, "left").withColumnRenamed("on_date", "oper_date")
     listed = F.col("balance_out").isNotNull()
     earlier = Window.partitionBy("account_rk").orderBy("oper_date").rowsBetween(Window.unboundedPreceding, -1)
     headings = stage(
@@ -53,11 +55,15 @@ def statement_lines(postings: DataFrame, opening: DataFrame, accounts: DataFrame
         )
     ).frame
 
-    entries = legs.withColumns({"lines": F.lit(1), "net_debit": or_zero(signed_amount()), "sign": F.lit(0)})
-    totals = {"line_no": F.col("lines"), "debit_balance": F.col("net_debit"), "direction": F.col("sign")}
+    # What a leg adds follows from its own columns, so it is worked out after the shuffle.
+    totals = {
+        "line_no": F.coalesce("lines", F.lit(1)),
+        "debit_balance": F.coalesce("net_debit", or_zero(signed_amount())),
+        "direction": F.coalesce("sign", F.lit(0)),
+    }
     order = ["side", "counter_account_rk", "amount"]
     return (
-        running_totals(stacked([headings.drop("count"), entries]), page, order, totals, sizes=headings)
+        running_totals(stacked([headings.drop("count"), legs]), page, order, totals, sizes=headings)
         .where("side IS NOT NULL AND direction <> 0")
         .select(
             "account_rk",

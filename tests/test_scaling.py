@@ -12,12 +12,14 @@ from threading import get_ident
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import settings
 from daybook.analytics.anomalies import score_postings
 from daybook.books import Books
 from daybook.definitions import definition
 from daybook.network import rank
+from daybook.operators.skew import running_totals
 from daybook.plans import marts, nightly, recovery, restatement, upkeep
 from daybook.reports import queries as reports
 from daybook.sources import tables
@@ -208,3 +210,13 @@ def test_the_days_before_a_refused_one_are_closed_without_reading_the_postings_a
     assert [call.args[0] for call in read.call_args_list].count(tables.POSTINGS) == 1
     earlier = [row for row in worked.TURNOVER if row[0] < jan(4)]
     assert bag(warehouse.read(tables.TURNOVER)) == expected(tables.TURNOVER, earlier)
+
+
+@pytest.mark.parametrize("hot_key_rows", [5, 10**9])
+def test_the_tasks_of_running_totals_follow_the_number_of_rows(crowded, hot_key_rows):
+    crowded.conf.set(settings.TASK_ROWS, "20")
+    crowded.conf.set(settings.HOT_KEY_ROWS, str(hot_key_rows))
+    rows = crowded.range(100).selectExpr("least(id DIV 10, 5) AS page", "id")
+    numbered = running_totals(rows, ["page"], ["id"], {"line": F.lit(1)}, sizes=rows.groupBy("page").count())
+    assert numbered.rdd.getNumPartitions() == 5
+    assert bag(numbered) == bag((page := min(n // 10, 5), n, n - 10 * page + 1) for n in range(100))
