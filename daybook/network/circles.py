@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.network.edges import both_ways, transfers
 from daybook.operators.skew import Facts
+from daybook.sizing import spread
 from daybook.sources.scratch import stage
 
 _SUM = ["oper_date", "amount"]
@@ -21,8 +22,10 @@ def circles(postings: DataFrame) -> DataFrame:
     how many circles there can be.
     """
     moves = transfers(postings).where("amount > 0")
+    size = postings.count()
+    # Nearly every leg is a group of its own, so summing before the shuffle would only fill the scan's memory.
     relays = stage(
-        both_ways(moves, "payer", "payee", *_SUM)
+        spread(both_ways(moves, "payer", "payee", *_SUM), 2 * size, *_SUM, "account_rk")
         .groupBy(*_SUM, "account_rk")
         .agg(F.expr("count(1) AS degree"), F.expr("count_if(outgoing) AS paying"))
         .where("paying > 0 AND paying < degree")
@@ -30,7 +33,7 @@ def circles(postings: DataFrame) -> DataFrame:
     relayed = moves
     for end in ("payer", "payee"):
         degrees = relays.frame.selectExpr(*_SUM, f"account_rk AS {end}", f"degree AS {end}_degree")
-        relayed = Facts(relayed, [*_SUM, end], source=moves).join(degrees, relays.rows, "inner")
+        relayed = Facts(relayed, [*_SUM, end], source=moves, rows=size).join(degrees, relays.rows, "inner")
     uphill = F.expr("(payer_degree, payer) < (payee_degree, payee) AS uphill")
     edges = stage(relayed.groupBy(*_SUM, "payer", "payee", uphill).count())
 

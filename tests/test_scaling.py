@@ -18,7 +18,7 @@ from daybook import settings
 from daybook.analytics.anomalies import score_postings
 from daybook.books import Books
 from daybook.definitions import definition
-from daybook.network import rank
+from daybook.network import circles, rank
 from daybook.operators.skew import running_totals
 from daybook.plans import marts, nightly, recovery, restatement, upkeep
 from daybook.reports import queries as reports
@@ -220,3 +220,12 @@ def test_the_tasks_of_running_totals_follow_the_number_of_rows(crowded, hot_key_
     numbered = running_totals(rows, ["page"], ["id"], {"line": F.lit(1)}, sizes=rows.groupBy("page").count())
     assert numbered.rdd.getNumPartitions() == 5
     assert bag(numbered) == bag((page := min(n // 10, 5), n, n - 10 * page + 1) for n in range(100))
+
+
+def test_the_legs_of_circles_are_grouped_in_tasks_that_follow_their_number(crowded):
+    crowded.conf.set(settings.TASK_ROWS, "2")
+    ring = frame(crowded, tables.POSTINGS, [(jan(1), (payer + 1) % 3, payer, 5, 5) for payer in range(3)])
+    with staged_by(circles) as plans:
+        assert bag(circles.circles(ring)) == bag([(jan(1), 5, 0, 1, 2, 1)])
+    assert shuffles(plans[0]) == [("oper_date, amount, account_rk", 3)]
+    assert plans[0].rindex("HashAggregate") < plans[0].index("Exchange")
