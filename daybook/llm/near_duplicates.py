@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import matrix_to_lists, to_lists
@@ -119,11 +119,10 @@ def _link_sets(docs: DataFrame, sketches: Staged, similarity: Similarity) -> Sta
 
     mixed = _in_mixed_buckets(graph.labelled(members.frame), members.rows)
     unsettled = store(mixed.select("bucket", "node", "label"), members.rows)
-    if unsettled.rows and (hopeful := _able_to_link(unsettled, sets, similarity)).rows:
-        apart = hopeful.frame.where("label <> leader_label")
-        graph.confirm(_closest(_leader_pairs(apart, sets.frame, similarity)))
-        mixed = _in_mixed_buckets(graph.labelled(hopeful.frame.select("bucket", "node", "slack")), hopeful.rows)
-        if (rest := store(mixed, hopeful.rows)).rows:
+    if unsettled.rows and (rated := _with_slack(unsettled, sets, similarity)).rows:
+        graph.confirm(_closest(_leader_pairs(_apart_from_leader(rated), sets.frame, similarity)))
+        hopeful = _able_to_link(graph.labelled(rated.frame.select("bucket", "node", "slack")), rated.rows)
+        if (rest := store(hopeful, rated.rows)).rows:
             graph.confirm(_pairs_across(rest.frame, sets.frame, similarity))
     for step in (members, sets, unsettled):
         step.discard()
@@ -227,22 +226,13 @@ def _closest(pairs: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame, rows: int) -> DataFrame:
-    """The members of buckets with several labels, with their ``count``, their ``main`` label and the ``rest``."""
-    buckets = (
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "label"))["label"].alias("main"),
-            F.sum("count").alias("count"),
-            (F.sum("count") - F.max("count")).alias("rest"),
-        )
-    )
-    return with_summary(members, rows, "bucket", buckets.where("rest > 0"))
+    """The members of buckets with several labels."""
+    buckets = members.groupBy("bucket").agg(F.expr("min(label) <> max(label) AS mixed"), _count())
+    return with_summary(members, rows, "bucket", buckets.where("mixed"))
 
 
-def _able_to_link(members: Staged, sets: Staged, similarity: Similarity) -> Staged:
-    """The members that could still be linked across components, each with its ``slack`` and a new ``leader``.
+def _with_slack(members: Staged, sets: Staged, similarity: Similarity) -> Staged:
+    """The members that share enough with other components to be linked to one, each with its ``slack``.
 
     A shingle that no other component has counts against every such link, and the slack is what then
     remains of a set's share of the margin. A link needs two slacks that add up to 0 at least, so the
@@ -257,10 +247,38 @@ def _able_to_link(members: Staged, sets: Staged, similarity: Similarity) -> Stag
     shared = crossing.groupBy("node", "size").count()
     enough = shared.where(100 * F.col("count") >= similarity.min_percent * F.col("size"))
     slacks = enough.select("node", similarity.margin(F.col("size"), F.expr("size - count")).alias("slack"))
-    rated = store(members.frame.join(slacks, "node"), members.rows)
+    return store(members.frame.join(slacks, "node"), members.rows)
+
+
+def _apart_from_leader(rated: Staged) -> DataFrame:
+    """The members that could link their component to that of their bucket's ``leader``, which has the most slack."""
     best = F.expr("max(struct(slack AS most, node AS leader, label AS leader_label)) AS best")
     leaders = rated.frame.groupBy("bucket").agg(best, _count()).select("bucket", "count", "best.*")
-    return store(with_summary(rated.frame, rated.rows, "bucket", leaders).where("slack + most >= 0"), rated.rows)
+    return with_summary(rated.frame, rated.rows, "bucket", leaders).where("label <> leader_label AND slack + most >= 0")
+
+
+def _able_to_link(members: DataFrame, rows: int) -> DataFrame:
+    """The members whose slack suffices for a link to some member of their bucket in another component.
+
+    Each comes with its bucket's ``count`` of members, its ``main`` label and the ``rest`` outside that.
+    A component's own slack does not count, so a large group of copies does not keep itself in play.
+    """
+    components = members.groupBy("bucket", "label").agg(_count(), F.max("slack").alias("most"))
+    by_slack = Window.partitionBy("bucket").orderBy(F.desc("most"), "label")
+    buckets = (
+        components.withColumn("place", F.row_number().over(by_slack))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("count", "label"))["label"].alias("main"),
+            F.sum("count").alias("count"),
+            (F.sum("count") - F.max("count")).alias("rest"),
+            F.min_by("label", "place").alias("best"),
+            F.max("most").alias("most"),
+            F.expr("max(IF(place > 1, most, NULL)) AS second_most"),
+        )
+    )
+    joined = with_summary(members, rows, "bucket", buckets.where("most + second_most >= 0"))
+    return joined.where("slack + IF(label = best, second_most, most) >= 0").drop("best", "most", "second_most")
 
 
 def _pairs_across(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from daybook.llm import near_duplicates
 from daybook.llm.minhash import ShingleSets
 from daybook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from daybook.sources.scratch import stage
 from tests.llm.made_up import documents, odd_rows, prose, rank, split, windows, with_clashes
 from tests.support import bag
 
@@ -56,6 +57,16 @@ def test_groups_are_the_components_of_all_links(spark_at_scale, monkeypatch):
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
 
 
+def test_a_large_group_is_not_carried_along_for_its_own_sake(spark):
+    group = [(1, node, 0, 10 if node == 0 else 1) for node in range(200)]
+    alone = [(2, node, 0, 10) for node in range(200)]
+    rows = [*group, *alone, (1, 500, 500, -5), (1, 501, 501, -11)]
+    rated = stage(spark.createDataFrame(rows, "bucket long, node long, label long, slack long"))
+    assert bag(near_duplicates._apart_from_leader(rated).select("node", "leader")) == bag([(500, 0)])
+    hopeful = near_duplicates._able_to_link(rated.frame, rated.rows)
+    assert bag(hopeful.select("bucket", "node")) == bag([(1, 0), (1, 500)])
+
+
 def test_one_row_of_each_group_stays(spark):
     random = Random(8)
     text, other = prose(random, 100), prose(random, 100)
