@@ -14,6 +14,8 @@ from daybook.operators.history import account_history
 from daybook.operators.legs import signed_amount, split_legs, valued_postings
 from daybook.operators.merge import stacked
 from daybook.operators.skew import running_totals
+from daybook.sources.key_sets import Sieve
+from daybook.sources.scratch import stage
 from daybook.sources.tables import POSTINGS
 
 # How many pairs one row may stand for before it is spread over the cluster to be expanded.
@@ -52,12 +54,22 @@ def unbalanced(
         .when(F.expr("credit_currency_rk <> debet_currency_rk") & too_wide, "rate_gap")
     )
     return (
-        valued_postings(postings, accounts, rates)
+        valued_postings(_suspects(postings, accounts), accounts, rates)
         .select(*POSTINGS.columns, reason.alias("reason"), as_money(difference).alias("difference_rub"))
         .where("reason IS NOT NULL")
     )
 
 
+def _suspects(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The postings that the scan cannot clear: equal amounts balance if both accounts only had the usual currency."""
+    usual = accounts.agg(F.mode("currency_rk")).first()[0]
+    foreign = stage(accounts.where(F.col("currency_rk") != usual).select("account_rk").distinct())
+    if not (sieve := Sieve.of(foreign, "account_rk")):
+        return postings
+    marked = sieve.marked(sieve.marked(postings, "credit_account_rk", "_credit"), "debet_account_rk", "_debet")
+    return marked.where("_credit OR _debet OR (credit_amount = debet_amount) IS NOT TRUE").drop("_credit", "_debet")
+
+
 def duplicates(postings: DataFrame) -> DataFrame:
     """Postings that occur more than once, with what the surplus ``copies`` add to each side."""
 

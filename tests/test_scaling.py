@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook import settings
 from daybook.analytics.anomalies import score_postings
+from daybook.audit import postings as posting_checks
 from daybook.books import Books
 from daybook.definitions import definition
 from daybook.network import circles, rank
@@ -229,3 +230,12 @@ def test_the_legs_of_circles_are_grouped_in_tasks_that_follow_their_number(crowd
         assert bag(circles.circles(ring)) == bag([(jan(1), 5, 0, 1, 2, 1)])
     assert shuffles(plans[0]) == [("oper_date, amount, account_rk", 3)]
     assert plans[0].rindex("HashAggregate") < plans[0].index("Exchange")
+
+
+def test_equal_amounts_within_the_usual_currency_are_cleared_before_any_shuffle(spark):
+    accounts = frame(spark, tables.ACCOUNTS, worked.ACCOUNTS)
+    faulty = [(jan(1), 1, 3, 5, 6), (jan(1), 1, 3, None, None), (jan(1), 1, 2, 5, 5), (jan(1), 2, 1, 5, 5)]
+    postings = frame(spark, tables.POSTINGS, [(jan(1), 1, 3, 5, 5), *faulty])
+    assert bag(posting_checks._suspects(postings, accounts)) == bag(faulty)
+    found = posting_checks.unbalanced(postings, accounts, frame(spark, tables.RATES, worked.RATES))
+    assert bag(found.select(tables.POSTINGS.columns)) == bag(faulty)
