@@ -11,7 +11,7 @@ from daybook import settings
 from daybook.functions.accounts import balance_change
 from daybook.functions.money import TOTAL, as_money, or_zero, total
 from daybook.operators.history import account_history
-from daybook.operators.legs import signed_amount, split_legs, valued_postings
+from daybook.operators.legs import CREDIT, signed_amount, split_legs, valued_legs, valued_postings
 from daybook.operators.merge import stacked
 from daybook.operators.skew import running_totals
 from daybook.sources.key_sets import Sieve
@@ -24,15 +24,20 @@ _PAIRS_PER_ROW = 10_000
 
 def control_totals(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
     """Per booking day, the counts of postings and the rouble totals of both sides, each leg rounded alone."""
+    # The legs never have to meet again, so each travels alone and the credit leg counts for the posting.
+    marks = {
+        "incomplete": F.expr("credit_amount IS NULL OR debet_amount IS NULL"),
+        "self_postings": F.expr("credit_account_rk = debet_account_rk"),
+    }
+    credit = F.col("side") == CREDIT
     return (
-        valued_postings(postings, accounts, rates)
+        valued_legs(postings.withColumns(marks), accounts, rates, *marks)
         .groupBy("oper_date")
         .agg(
-            F.expr("count(1) AS postings"),
-            F.expr("count_if(credit_amount IS NULL OR debet_amount IS NULL) AS incomplete"),
-            F.expr("count_if(credit_account_rk = debet_account_rk) AS self_postings"),
-            total("debet_amount_rub").alias("debet_rub"),
-            total("credit_amount_rub").alias("credit_rub"),
+            F.count_if(credit).alias("postings"),
+            *(F.count_if(credit & F.col(mark)).alias(mark) for mark in marks),
+            total("amount_rub", ~credit).alias("debet_rub"),
+            total("amount_rub", credit).alias("credit_rub"),
         )
         .withColumn("difference_rub", as_money(F.expr("debet_rub - credit_rub")))
     )

@@ -38,11 +38,11 @@ def signed_amount() -> Column:
     return F.expr(f"IF(side = '{DEBIT}', amount, -amount)")
 
 
-def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Every leg with the ledger, currency and rate in force on its booking day, and its rouble value."""
+def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame, *carried: str) -> DataFrame:
+    """Every leg with the ledger, currency and rate of its booking day, its rouble value and ``carried`` columns."""
     hot_accounts, hot_currencies = _hot_keys(postings, accounts)
     account = account_history(accounts).lookup("ledger_account", "currency_rk")
-    legs = account.join(split_legs(postings), "oper_date", hot=hot_accounts)
+    legs = account.join(split_legs(postings, *carried), "oper_date", hot=hot_accounts)
     legs = currency_history(rates).lookup("reduced_cource").join(legs, "oper_date", hot=hot_currencies)
     return legs.select(
         "oper_date",
@@ -54,6 +54,7 @@ def valued_legs(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> D
         "amount",
         rate_or_par().alias("rate"),
         in_roubles("amount").alias("amount_rub"),
+        *carried,
     )
 
 

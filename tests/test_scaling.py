@@ -239,3 +239,9 @@ def test_equal_amounts_within_the_usual_currency_are_cleared_before_any_shuffle(
     assert bag(posting_checks._suspects(postings, accounts)) == bag(faulty)
     found = posting_checks.unbalanced(postings, accounts, frame(spark, tables.RATES, worked.RATES))
     assert bag(found.select(tables.POSTINGS.columns)) == bag(faulty)
+
+
+def test_control_totals_do_not_shuffle_whole_postings_for_each_side(crowded, rough_folder):
+    found = shuffles(plan_of(checked("daily_control_totals", crowded, rough_folder)))
+    assert found
+    assert not [columns for columns, _ in found if re.search("(credit|debet)_account_rk", columns)]
