@@ -245,3 +245,8 @@ def test_control_totals_do_not_shuffle_whole_postings_for_each_side(crowded, rou
     found = shuffles(plan_of(checked("daily_control_totals", crowded, rough_folder)))
     assert found
     assert not [columns for columns, _ in found if re.search("(credit|debet)_account_rk", columns)]
+
+
+def test_the_tasks_of_the_currency_position_follow_the_account_days(in_five_tasks, rough_folder):
+    found = shuffles(plan_of(checked("currency_position", in_five_tasks, rough_folder)))
+    assert {("account_rk", 5), ("_entity", 5)} <= set(found)
