@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.accounts import HOME_CURRENCY, balance_change
@@ -45,17 +45,24 @@ def discontinuities(balances: DataFrame, turnover: DataFrame, accounts: DataFram
 
     ``balances`` must include the day before the period. Marts fresh from a backfill give no rows.
     """
-    stored = with_previous_day(balances).where(period.covers("on_date") & F.col("balance_out").isNotNull())
-    typed = account_history(accounts).lookup("char_type", period=period).join_daily(stored)
+    history = account_history(accounts)
+    stored = with_previous_day(history.spread(balances, period))
+    checked = stored.where(period.covers("on_date") & F.col("balance_out").isNotNull())
+    typed = history.lookup("char_type", period=period).join_daily(checked)
+    moves = turnover.where(period.covers("on_date")).select(
+        F.col("account_rk").alias("moved_rk"),
+        F.col("on_date").alias("moved_on"),
+        *(net_debit(suffix).alias(f"moved{suffix}") for suffix in CURRENCY_SUFFIXES),
+    )
+    # With the account as the only key, the balances stay where they are. The period bounds an account's rows.
+    same_day = F.expr("account_rk = moved_rk AND datediff(on_date, moved_on) = 0")
+
+    def expected(suffix: str) -> Column:
+        return as_money(F.col(f"balance_in{suffix}") + balance_change(or_zero(f"moved{suffix}")))
+
     return (
-        typed.join(turnover, ACCOUNT_DAY, "left")
-        .select(
-            *BALANCES.columns,
-            *(
-                as_money(F.col(f"balance_in{suffix}") + balance_change(net_debit(suffix))).alias(f"expected{suffix}")
-                for suffix in CURRENCY_SUFFIXES
-            ),
-        )
+        typed.join(moves, same_day, "left")
+        .select(*BALANCES.columns, *(expected(suffix).alias(f"expected{suffix}") for suffix in CURRENCY_SUFFIXES))
         .where("balance_out IS DISTINCT FROM expected OR balance_out_rub IS DISTINCT FROM expected_rub")
     )
 

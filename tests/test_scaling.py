@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from daybook import settings
 from daybook.analytics.anomalies import score_postings
 from daybook.audit import postings as posting_checks
+from daybook.audit.marts import discontinuities
 from daybook.books import Books
 from daybook.definitions import definition
 from daybook.network import circles, rank
@@ -250,3 +251,11 @@ def test_control_totals_do_not_shuffle_whole_postings_for_each_side(crowded, rou
 def test_the_tasks_of_the_currency_position_follow_the_account_days(in_five_tasks, rough_folder):
     found = shuffles(plan_of(checked("currency_position", in_five_tasks, rough_folder)))
     assert {("account_rk", 5), ("_entity", 5)} <= set(found)
+
+
+def test_the_continuity_check_shuffles_by_account_only(crowded):
+    wrong = [(*row[:2], 21, 20) if row[:2] == (jan(4), 1) else row for row in worked.BALANCES]
+    rows = {tables.BALANCES: wrong, tables.TURNOVER: worked.TURNOVER, tables.ACCOUNTS: worked.ACCOUNTS}
+    found = discontinuities(*(frame(crowded, table, content) for table, content in rows.items()), DAYS)
+    assert {columns for columns, _ in shuffles(plan_of(found))} <= {"account_rk", "moved_rk"}
+    assert bag(found) == bag([(jan(4), 1, 21, 20, 20, 20)])
