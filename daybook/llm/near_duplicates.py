@@ -6,7 +6,7 @@ Sets that meet in a bucket are candidates, and every link is confirmed on the fu
 
 The pairs of a bucket are never listed. Equal sets are merged first, and each set is then tried against
 one bucket leader, which joins up nearly every group of copies. Only buckets that still span several
-groups are looked at again, behind bounds that cannot lose a link.
+groups are looked at again, pooled where they overlap, and behind bounds that cannot lose a link.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from daybook.sources.scratch import Staged, StagedTable
 _SKETCH = "doc_key long, text_key long, doc_id long, node long, size long, halves array<long>"
 _SKETCH_BLOCK_BYTES = 512 << 10
 _TILE_SETS = 1000
+# A pool may hold this many times the pairs of the buckets that it stands for.
+_POOL_PAIRS = 2
 
 
 @dataclass(frozen=True)
@@ -117,9 +119,8 @@ def _link_sets(docs: DataFrame, sketches: Staged, similarity: Similarity) -> Sta
     graph = _Graph(sets, similarity)
     graph.confirm(_closest(_leader_pairs(members.frame, sets.frame, similarity)))
 
-    mixed = _in_mixed_buckets(graph.labelled(members.frame), members.rows)
-    unsettled = store(mixed.select("bucket", "node", "label"), members.rows)
-    if unsettled.rows and (rated := _with_slack(unsettled, sets, similarity)).rows:
+    unsettled = store(_in_mixed_buckets(graph.labelled(members.frame), members.rows), members.rows)
+    if unsettled.rows and (rated := _with_slack(_pooled(unsettled), sets, similarity)).rows:
         graph.confirm(_closest(_leader_pairs(_apart_from_leader(rated), sets.frame, similarity)))
         hopeful = _able_to_link(graph.labelled(rated.frame.select("bucket", "node", "slack")), rated.rows)
         if (rest := store(hopeful, rated.rows)).rows:
@@ -225,10 +226,37 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("node").agg(F.max_by("other", "margin").alias("other"))
 
 
+def _makeup() -> list[Column]:
+    """Aggregates over a bucket's components: its ``count`` of members, ``main`` label and the ``rest`` outside that."""
+    return [
+        F.max(F.struct("count", "label"))["label"].alias("main"),
+        F.sum("count").alias("count"),
+        (F.sum("count") - F.max("count")).alias("rest"),
+    ]
+
+
 def _in_mixed_buckets(members: DataFrame, rows: int) -> DataFrame:
-    """The members of buckets with several labels."""
-    buckets = members.groupBy("bucket").agg(F.expr("min(label) <> max(label) AS mixed"), _count())
-    return with_summary(members, rows, "bucket", buckets.where("mixed"))
+    """The members of buckets with several labels, each with its bucket's ``main`` and ``rest``."""
+    buckets = members.groupBy("bucket", "label").count().groupBy("bucket").agg(*_makeup())
+    mixed = with_summary(members, rows, "bucket", buckets.where("rest > 0"))
+    return mixed.select("bucket", "node", "label", "main", "rest")
+
+
+def _pooled(members: Staged) -> Staged:
+    """The members, with one pool in place of all the buckets that have the same main component.
+
+    A large group of copies meets in every table, each time without a few of its members. Its pool lists each
+    of them once, and still holds every pair of those buckets. Buckets that overlap too little stay apart.
+    """
+    seats = members.frame.groupBy("main", "node", "label").agg(F.sum("rest").alias("pairs"), _count())
+    seats = store(seats, members.rows)
+    pays = F.expr(f"count(1) * count_if(label <> main) <= {_POOL_PAIRS} * sum(pairs) AS pays")
+    pools = seats.frame.groupBy("main").agg(pays, F.sum("count").alias("count")).where("pays")
+    together = with_summary(seats.frame, seats.rows, "main", pools, "left_semi")
+    apart = with_summary(members.frame, members.rows, "main", pools, "left_anti").select("bucket", "node", "label")
+    pooled = store(apart.union(together.select(F.xxhash64("main"), "node", "label")), members.rows)
+    seats.discard()
+    return pooled
 
 
 def _with_slack(members: Staged, sets: Staged, similarity: Similarity) -> Staged:
@@ -269,9 +297,7 @@ def _able_to_link(members: DataFrame, rows: int) -> DataFrame:
         components.withColumn("place", F.row_number().over(by_slack))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "label"))["label"].alias("main"),
-            F.sum("count").alias("count"),
-            (F.sum("count") - F.max("count")).alias("rest"),
+            *_makeup(),
             F.min_by("label", "place").alias("best"),
             F.max("most").alias("most"),
             F.expr("max(IF(place > 1, most, NULL)) AS second_most"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,29 @@ def test_a_large_group_is_not_carried_along_for_its_own_sake(spark):
     assert bag(hopeful.select("bucket", "node")) == bag([(1, 0), (1, 500)])
 
 
+def test_a_large_group_is_not_looked_at_again_in_each_of_its_tables(spark):
+    random = Random(10)
+    original = prose(random, 100)
+    texts = [edited(random, original, 1) for _ in range(60)] + [original, " ".join(original.split()[:70])]
+    with mock.patch.object(near_duplicates, "_with_slack", wraps=near_duplicates._with_slack) as rate:
+        found = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert [row.component_id for row in sorted(found.collect())] == [0] * 61 + [61]
+    assert rate.call_args.args[0].rows < 10 * len(texts)
+
+
+def test_buckets_are_pooled_only_where_they_overlap(spark_at_scale):
+    group = [(bucket, node, 0) for bucket in range(10) for node in range(30) if node != bucket]
+    group += [(bucket, 50 + bucket % 2, 50 + bucket % 2) for bucket in range(10)]
+    chain = [(link, node, 100) for link in range(100, 110) for node in (link, link + 1)]
+    chain += [(link, link + 100, link + 100) for link in range(100, 110)]
+    members = stage(spark_at_scale.createDataFrame(group + chain, "bucket long, node long, label long"))
+    pooled = near_duplicates._pooled(stage(near_duplicates._in_mixed_buckets(members.frame, members.rows))).frame
+    pool = pooled.where("node < 100").collect()
+    assert len({row.bucket for row in pool}) == 1
+    assert bag(row[1:] for row in pool) == bag({row[1:] for row in group})
+    assert bag(pooled.where("node >= 100")) == bag(chain)
+
+
 def test_one_row_of_each_group_stays(spark):
     random = Random(8)
     text, other = prose(random, 100), prose(random, 100)
