@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.balances import balance_steps, compare_balances, opening_balances
@@ -34,10 +34,11 @@ from daybook.plans.parallel import side_by_side
 from daybook.plans.run_log import DailyRuns, logged
 from daybook.sizing import gathered, spread
 from daybook.sources.key_sets import KeySet
+from daybook.sources.schema import Table
 from daybook.sources.scratch import Staged, stage
 from daybook.sources.tables import ACCOUNTS, BALANCES, RATES, SNAPSHOTS, TURNOVER
 from daybook.sources.upserts import stage_for, upsert
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import Warehouse, partitions_of
 
 
 def restate_postings(warehouse: Warehouse, feed: DataFrame, period: Period) -> DataFrame:
@@ -78,6 +79,17 @@ def restate_accounts(warehouse: Warehouse, feed: DataFrame, period: Period) -> D
         return restatement.apply(days, merged.winners, restatement.reconverted(days, merged.winners))
 
 
+@dataclass(frozen=True)
+class _Reconverted(Staged):
+    """Changed turnover rows, with the ``whole`` turnover of their ``accounts`` on the same days.
+
+    That can take the place of the stored rows account by account, so no account-days need be matched.
+    """
+
+    accounts: KeySet
+    whole: Staged
+
+
 @dataclass(frozen=True)
 class _Restatement:
     warehouse: Warehouse
@@ -85,13 +97,23 @@ class _Restatement:
     turnover_runs: DailyRuns
     balance_runs: DailyRuns
 
-    def reconverted(self, days: Period, accounts: Staged) -> Staged:
+    def reconverted(self, days: Period, accounts: Staged) -> _Reconverted:
         """The accounts' turnover rows whose rouble amounts come out differently now."""
         warehouse, roubles = self.warehouse, F.struct("credit_amount_rub", "debet_amount_rub")
         inputs = warehouse.read_days(TURNOVER, days, lineage=True), warehouse.read(ACCOUNTS)
-        stored, versions = map(KeySet.of(accounts, "account_rk", among=inputs).matching, inputs)
+        concerned = KeySet.of(accounts, "account_rk", among=inputs)
+        stored, versions = map(concerned.matching, inputs)
         again = convert_totals(stored.withColumn("before", roubles), versions, warehouse.read(RATES), days)
-        return stage_for(TURNOVER, again.where(~roubles.eqNullSafe(F.col("before"))).drop("before"))
+        marked = again.withColumn("changed", ~roubles.eqNullSafe(F.col("before"))).drop("before")
+        # A changed row replaces all stored rows of its account-day, also where overlapping rates have left several.
+        stays = F.col("changed") == F.max("changed").over(Window.partitionBy("account_rk", "on_date"))
+        whole = stage(
+            marked.withColumn("stays", stays).where("stays").drop("stays"),
+            changed=F.count_if("changed"),
+            partitions=partitions_of(TURNOVER, F.col("changed")),
+        )
+        changed, rows = whole.frame.where("changed").drop("changed"), whole.frame.drop("changed")
+        return _Reconverted(changed, whole.metrics["changed"], whole.metrics, concerned, whole.narrowed(rows))
 
     def apply(self, days: Period, accounts: Staged, turnover: Staged, opening: DataFrame | None = None) -> DataFrame:
         """Recompute the accounts' balances with the changed ``turnover`` and ``opening`` rows; store both."""
@@ -108,14 +130,18 @@ class _Restatement:
         day_before = old.where(F.col("on_date") == days.eve)
         if opening is not None:
             day_before = stage(opening).patch(day_before, *BALANCES.key)
-        moves = turnover.patch(moves, *TURNOVER.key)
+        by_account = isinstance(turnover, _Reconverted)
+        moves = turnover.whole.frame if by_account and concerned else turnover.patch(moves, *TURNOVER.key)
         new = stage_days(balance_steps(day_before, moves, versions, days, with_opening=True))
         changes = stage_for(BALANCES, compare_balances(old, spread(new.frame, new.rows, *BALANCES.key)))
 
         def store() -> None:
             # Turnover goes last: until it is stored, a rerun finds the same work to do.
-            self._replace_balances(changes.metrics["partitions"], concerned, new)
-            upsert(warehouse, TURNOVER, turnover)
+            self._replace(BALANCES, changes.metrics["partitions"], concerned, new)
+            if by_account:
+                self._replace(TURNOVER, turnover.metrics["partitions"], turnover.accounts, turnover.whole)
+            else:
+                upsert(warehouse, TURNOVER, turnover)
             progress.mark_current(warehouse, self.period)
 
         def count() -> list[dict[date, int]]:
@@ -126,14 +152,14 @@ class _Restatement:
         self.balance_runs.finish(balance_rows)
         return changes.frame
 
-    def _replace_balances(self, days: list[str], concerned: KeySet | None, new: Staged) -> None:
-        """On these days, give the accounts concerned, or else all, their ``new`` balances. No row is shuffled."""
+    def _replace(self, mart: Table, days: list[str], concerned: KeySet | None, new: Staged) -> None:
+        """On these days, give the accounts concerned, or else all, their ``new`` rows. No row is shuffled."""
         if not days:
             return
         rows = gathered(new.frame, new.rows).where(F.col("on_date").isin([date.fromisoformat(day) for day in days]))
         if concerned:
-            rows = concerned.others(self.warehouse.read(BALANCES, days)).unionByName(rows)
-        self.warehouse.replace(BALANCES, rows, days, arranged=True)
+            rows = concerned.others(self.warehouse.read(mart, days, lineage=True)).unionByName(rows)
+        self.warehouse.replace(mart, rows, days, arranged=True)
 
 
 @contextmanager

@@ -186,6 +186,18 @@ def test_corrected_rates_replace_balances_without_a_shuffle(crowded, closed):
     assert warehouse.read(tables.BALANCES).count() == len(worked.BALANCES)
 
 
+def test_corrected_rates_replace_turnover_without_a_shuffle(crowded, closed):
+    crowded.conf.set(settings.BROADCAST_ROWS, "1")
+    warehouse = worked_warehouse(crowded, closed.root, stored=[tables.RATES])
+    corrections = [(number, datetime(2018, 2, 1), *rate[:3], 55, None) for number, rate in enumerate(worked.RATES)]
+    with writes_of(warehouse) as writes:
+        restatement.restate_rates(warehouse, frame(crowded, tables.RATE_FEED, corrections), DAYS)
+    assert writes[tables.TURNOVER] == [[]]
+    restated = [bag(warehouse.read(mart, lineage=True)) for mart in (tables.TURNOVER, tables.BALANCES)]
+    marts.rebuild(warehouse, DAYS)
+    assert [bag(warehouse.read(mart, lineage=True)) for mart in (tables.TURNOVER, tables.BALANCES)] == restated
+
+
 def test_the_tasks_of_the_search_for_dropped_balances_follow_the_account_days(in_five_tasks, rough_folder):
     assert shuffles(plan_of(checked("dropped_balances", in_five_tasks, rough_folder)))[0] == ("account_rk", 5)
 
