@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass
-from functools import cache, lru_cache, partial, reduce
+from functools import lru_cache, partial, reduce
 from itertools import pairwise
 from typing import Iterator
 
@@ -23,24 +23,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import settings
 from daybook.llm import parcels
 from daybook.llm.arrays import reduce_rows, row_numbers, run_bounds, to_lists
 from daybook.llm.corpus import KEY, keyed
-from daybook.llm.ngram_counts import NO_WORD, CommonWords, Tokens, count_ngrams, count_words
+from daybook.llm.ngram_counts import NO_WORD, CommonWords, NgramCounts, Tokens, bigram_counts, count_words, shard_of
 from daybook.llm.ngram_trie import STEP, Trie, write_trie
-from daybook.llm.steps import CorpusFacts, lookup, lookup_rows, store
+from daybook.llm.steps import CorpusFacts, lookup, store
 from daybook.llm.tasks import blocks, map_blocks
-from daybook.llm.words import combine, scramble
-from daybook.operators.skew import HotKeyFinder, find_hot_keys
 from daybook.sources.folders import make_folder
 from daybook.sources.scratch import StagedTable, new_folder
 
-_PRIME, _MULTIPLIER = 2**31 - 1, 48271
+# The large shuffles take their input in so many parts, and each part's files are gone before the next begins.
+_PARTS = 4
 _LOOKUP_BYTES = 3 << 20
+_ANSWERS = "doc_key long, text_key long, steps long"
 _WORD_SUMS = (
     "doc_key long, text_key long, doc_id long, n_tokens long, n_known long, log_counts double, log_backoffs double, "
     "rare array<long>"
@@ -83,16 +83,19 @@ class LanguageModel:
         counted = store(count_words(texts), tokens=F.coalesce(F.sum("count"), F.lit(0)))
         tokens = counted.metrics["tokens"]
         common = spark.sparkContext.broadcast(CommonWords.of(counted.frame, common_words))
-        ngrams = count_ngrams(texts, common, tokens, smoothing.min_count)
-        _with_backoffs(counted.frame, ngrams.frame, common, smoothing).write.parquet(f"{model.folder}/words")
+        # Every token begins one bigram and at most one trigram.
+        shards = max(math.ceil(2 * tokens / ngrams_per_shard), 1)
+        ngrams = NgramCounts.of(texts, common, tokens, shards, smoothing.min_count)
+        words = store(_with_backoffs(counted.frame, ngrams.contexts(), common, smoothing))
+        words.frame.write.parquet(f"{model.folder}/words")
         common.unpersist()
+        for step in (counted, words):
+            step.discard()
 
-        bigrams = _smoothed_bigrams(ngrams.frame, model._table("words"), tokens + counted.rows + 1, smoothing)
-        trigrams = _with_lower_order(ngrams.frame.where(F.col("third") != NO_WORD), bigrams)
-        shards = max(math.ceil(ngrams.rows / ngrams_per_shard), 1)
-        written = _write_tries(bigrams.frame.drop("probability"), trigrams, shards, f"{model.folder}/tries", smoothing)
-        written.frame.withColumn("shards", F.lit(shards)).write.parquet(f"{model.folder}/shards")
-        for step in (counted, ngrams, bigrams, written):
+        written = model._write_tries(ngrams, shards, tokens + counted.rows + 1, smoothing)
+        listed = reduce(DataFrame.union, (part.frame for part in written))
+        listed.withColumn("shards", F.lit(shards)).hint("rebalance").write.parquet(f"{model.folder}/shards")
+        for step in (ngrams.stored, *written):
             step.discard()
         return model
 
@@ -106,8 +109,8 @@ class LanguageModel:
         """
         docs, words = keyed(docs), self._table("words")
         distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        table = words.where("common").select("code", "word", "count", "backoff").toArrow()
-        common = self.spark.sparkContext.broadcast(CommonWords(table.sort_by("code").drop_columns("code")))
+        table = self._common_words("word", "count", "backoff")
+        common = self.spark.sparkContext.broadcast(CommonWords(table))
 
         counted = store(map_blocks(docs, lambda block: _sum_common_words(block, common.value), _WORD_SUMS)).frame
         ngram_sums = self._ngram_sums(docs, common)
@@ -135,28 +138,57 @@ class LanguageModel:
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def _common_words(self, *columns: str) -> pa.Table:
+        table = self._table("words").where("common").select("code", *columns).toArrow()
+        return table.sort_by("code").drop_columns("code")
+
+    def _write_tries(self, ngrams: NgramCounts, shards: int, total: int, smoothing: Smoothing) -> list[StagedTable]:
+        """Write one trie per shard, and list them. Each attempt has a file of its own, so a retry does no harm."""
+        folder, common = f"{self.folder}/tries", self._common_words("count", "backoff")
+        encoder = self.spark.sparkContext.broadcast(_ShardEncoder(common, ngrams.hot_counts(), total, smoothing))
+
+        def write(trigrams: pa.Table, rare: pa.Table) -> pa.Table:
+            records, uri = parcels.unwrap(trigrams, 5), f"{folder}/{trigrams['bucket'][0]}-{uuid.uuid4().hex}.trie"
+            listed = pa.table({"bucket": trigrams["bucket"][:1], "uri": [uri], "traffic": [records[3].sum()]})
+            if not (content := encoder.value.encode(records, rare)):
+                return listed[:0]
+            write_trie(uri, content)
+            return listed
+
+        def write_part(part: int) -> StagedTable:
+            own = F.col("bucket") % _PARTS == part
+            rare = ngrams.rare_words().where(own).withColumnRenamed("bucket", "shard").join(words, "code")
+            both = ngrams.trigrams().where(own).groupBy("bucket").cogroup(rare.groupBy("shard"))
+            return store(both.applyInArrow(write, "bucket int, uri string, traffic long"))
+
+        make_folder(self.spark, folder)
+        words = self._table("words").where("NOT common").select("code", "count", "backoff")
+        written = [write_part(part) for part in range(min(_PARTS, shards))]
+        encoder.unpersist()
+        return written
+
     def _ngram_sums(self, docs: DataFrame, common: Broadcast[CommonWords]) -> DataFrame:
         """Per document, the sum of the values of its bigrams and trigrams, in ``steps``."""
         listed = self._table("shards")
         shards, traffic = listed.agg(F.max("shards"), F.sum("traffic")).first()
         ask = partial(_ask, common=common, shards=shards or 1)
-        asked = map_blocks(docs.drop("doc_id"), ask, parcels.SCHEMA)
         # Any task can map any shard, so a shard gets as many tasks as its share of the training text calls for.
         tasks = F.ceil(F.col("traffic") / (traffic or 1) * settings.shuffle_partitions(self.spark))
-        routed = asked.withColumn("sender", F.spark_partition_id()).join(lookup(listed, shards or 0), "bucket")
         lane = F.pmod("sender", tasks).alias("lane")
-        dealt = routed.select("bucket", lane, "uri", "size", "parcel").hint("rebalance", "bucket", "lane")
-        answers = dealt.sortWithinPartitions("bucket").mapInArrow(_answer, "doc_key long, text_key long, steps long")
-        return store(answers.groupBy(*KEY).agg(F.sum("steps").alias("steps"))).frame
 
+        def sum_part(part: int) -> DataFrame:
+            own = docs.drop("doc_id").where(F.pmod(F.xxhash64("doc_key"), _PARTS) == part)
+            asked = map_blocks(own, ask, parcels.SCHEMA)
+            routed = asked.withColumn("sender", F.spark_partition_id()).join(lookup(listed, shards or 0), "bucket")
+            dealt = routed.select("bucket", lane, "uri", "size", "parcel").hint("rebalance", "bucket", "lane")
+            answers = dealt.sortWithinPartitions("bucket").mapInArrow(_answer, _ANSWERS)
+            return store(answers.groupBy(*KEY).agg(F.sum("steps").alias("steps"))).frame
 
-def _shard_of[Codes: (Column, np.ndarray)](first: Codes, second: Codes, shards: int) -> Codes:
-    """The shard of a pair of words, in arithmetic that Spark and NumPy agree on."""
-    return (first % _PRIME * _MULTIPLIER + second % _PRIME) % _PRIME * _MULTIPLIER % _PRIME % shards
+        return reduce(DataFrame.union, map(sum_part, range(_PARTS)))
 
 
 def _with_backoffs(
-    words: DataFrame, ngrams: DataFrame, common: Broadcast[CommonWords], smoothing: Smoothing
+    words: DataFrame, contexts: DataFrame, common: Broadcast[CommonWords], smoothing: Smoothing
 ) -> DataFrame:
     """Add each word's ``code``, whether it is ``common``, and its ``backoff`` as a context."""
 
@@ -164,75 +196,57 @@ def _with_backoffs(
         for batch in batches:
             yield batch.append_column("code", pa.array(common.value.codes(batch["word"].to_numpy())))
 
-    claimed = F.sum(F.col("count") - smoothing.discount).alias("claimed")
-    contexts = ngrams.where(F.col("third") == NO_WORD).groupBy(F.col("first").alias("code")).agg(claimed)
-    coded = words.mapInArrow(add_codes, "word long, count long, code long").join(contexts, "code", "left")
+    claims = contexts.select("code", (F.col("count") - F.col("bigrams") * smoothing.discount).alias("claimed"))
+    coded = words.mapInArrow(add_codes, "word long, count long, code long").join(claims, "code", "left")
     backoff = 1 - F.coalesce("claimed", F.lit(0)) / (F.col("count") + smoothing.prior)
     return coded.withColumns({"common": F.col("code") <= len(common.value.table), "backoff": backoff}).drop("claimed")
 
 
-def _smoothed_bigrams(ngrams: DataFrame, words: DataFrame, word_total: int, smoothing: Smoothing) -> StagedTable:
-    """Each stored bigram with its ``count``, its ``probability`` and its ``lift`` over backing off."""
-    bigrams = ngrams.where(F.col("third") == NO_WORD).drop("third")
-    words = words.where(F.col("count") >= smoothing.min_count)
-    # Most bigrams have two frequent words. As codes are ranks, those words are few enough to broadcast.
-    few = lookup_rows(words.sparkSession)
-    frequent = F.greatest("first", "second") <= few
-    both = _with_word_counts(bigrams.where(frequent), words.where(F.col("code") <= few), few).union(
-        _with_word_counts(bigrams.where(~frequent), words, words.count())
-    )
-    own = (F.col("count") - smoothing.discount) / (F.col("first_count") + smoothing.prior)
-    backed_off = F.col("backoff") * (F.col("second_count") + 1) / word_total
-    smoothed = [(own + backed_off).alias("probability"), (1 + own / backed_off).alias("lift")]
-    return store(both.select(*bigrams.columns, *(value.cast("float") for value in smoothed)))
-
-
-def _with_word_counts(bigrams: DataFrame, words: DataFrame, rows: int) -> DataFrame:
-    hot = _hot_among(words, ["code"])
-    contexts = words.selectExpr("code AS first", "count AS first_count", "backoff")
-    successors = words.selectExpr("code AS second", "count AS second_count")
-    with_context = CorpusFacts(bigrams, ["first"], hot=hot).join(contexts, rows)
-    return CorpusFacts(with_context, ["second"], hot=hot).join(successors, rows)
-
-
-def _with_lower_order(trigrams: DataFrame, bigrams: StagedTable) -> DataFrame:
-    """Add ``lower``, the probability of each trigram's last word after the one before it."""
-    lower = bigrams.frame.selectExpr("first AS second", "second AS third", "probability AS lower")
-    hot = _hot_among(bigrams.frame, ["first", "second"])
-    return CorpusFacts(trigrams, ["second", "third"], hot=hot).join(lower, bigrams.rows)
-
-
-def _hot_among(counted: DataFrame, keys: list[str]) -> HotKeyFinder:
-    """An n-gram is part of no more longer ones than its count, so only the commonest need looking at."""
-    commonest = counted.where(F.col("count") > settings.hot_key_rows(counted.sparkSession))
-    return cache(lambda: find_hot_keys(commonest, keys, "count"))
-
-
-def _write_tries(
-    bigrams: DataFrame, trigrams: DataFrame, shards: int, folder: str, smoothing: Smoothing
-) -> StagedTable:
-    """Write one trie per shard, and list them. Each attempt has a file of its own, so a retry does no harm."""
-
-    def write(two: pa.Table, three: pa.Table) -> pa.Table:
-        uri = f"{folder}/{two['bucket'][0]}-{uuid.uuid4().hex}.trie"
-        write_trie(uri, _encode_shard(two, three, smoothing))
-        return pa.table({"bucket": two["bucket"][:1], "uri": [uri], "traffic": [two["count"].to_numpy().sum()]})
-
-    make_folder(bigrams.sparkSession, folder)
-    bucket = _shard_of(F.col("first"), F.col("second"), shards).cast("int")
-    two, three = (grams.withColumn("bucket", bucket).groupBy("bucket") for grams in (bigrams, trigrams))
-    return store(two.cogroup(three).applyInArrow(write, "bucket int, uri string, traffic long"))
-
-
-def _encode_shard(bigrams: pa.Table, trigrams: pa.Table, smoothing: Smoothing) -> bytes:
-    two = np.array([bigrams[name].to_numpy() for name in ("first", "second")])
-    three = np.array([trigrams[name].to_numpy() for name in ("first", "second", "third")])
-    contexts = pd.Index(combine(scramble(two[0]), two[1])).get_indexer(combine(scramble(three[0]), three[1]))
-    context_counts = bigrams["count"].to_numpy()[contexts]
-    own = (trigrams["count"].to_numpy() - smoothing.discount) / (context_counts + smoothing.prior)
-    backoffs = 1 - np.bincount(contexts, own, len(bigrams))
-    lifts = 1 + own / (backoffs[contexts] * trigrams["lower"].to_numpy())
-    return Trie.encode([(two, np.log10(bigrams["lift"].to_numpy() * backoffs)), (three, np.log10(lifts))])
+@dataclass(frozen=True)
+class _ShardEncoder:
+    """Smooths a shard's counts, knowing the ``common`` words, the hot bigrams, and the ``total`` of single words."""
+
+    common: pa.Table
+    hot_counts: np.ndarray
+    total: int
+    smoothing: Smoothing
+
+    def encode(self, records: np.ndarray, rare: pa.Table) -> bytes | None:
+        """The trie of a shard's records, given its ``rare`` words; none if no n-gram occurs often enough."""
+        first, second, third, counts, _ = records
+        places, totals, contexts = bigram_counts(first, second, counts)
+        stored, kept = totals >= self.smoothing.min_count, (counts >= self.smoothing.min_count) & (third != NO_WORD)
+        if not stored.any():
+            return None
+        two = records[:2].take(places[stored], axis=1)
+        own, backed_off = self._bigram_shares(*two, totals[stored], rare)
+        bigram_lifts = (1 + own / backed_off).astype(np.float32)
+
+        records, contexts = records.compress(kept, axis=1), contexts[kept]
+        _, second, third, counts, endings = records
+        hot = np.maximum(second, third) < len(self.hot_counts)
+        endings[hot] = self.hot_counts[second[hot], third[hot]]
+        lower = np.add(*self._bigram_shares(second, third, endings, rare)).astype(np.float32)
+        own = (counts - self.smoothing.discount) / (totals[contexts] + self.smoothing.prior)
+        backoffs = 1 - np.bincount(contexts, own, len(totals))
+        lifts = 1 + own / (backoffs[contexts] * lower)
+        return Trie.encode([(two, np.log10(bigram_lifts * backoffs[stored])), (records[:3], np.log10(lifts))])
+
+    def _bigram_shares(
+        self, first: np.ndarray, second: np.ndarray, counts: np.ndarray, rare: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The two terms of each bigram's probability: its own, and what backing off gives it."""
+        words = pa.concat_tables([self.common, rare.select(self.common.column_names)], promote_options="default")
+        word_counts, backoffs = words["count"].to_numpy(), words["backoff"].to_numpy()
+        first, second = self._rows(first, rare), self._rows(second, rare)
+        own = (counts - self.smoothing.discount) / (word_counts[first] + self.smoothing.prior)
+        return own, backoffs[first] * (word_counts[second] + 1) / self.total
+
+    def _rows(self, codes: np.ndarray, rare: pa.Table) -> np.ndarray:
+        """Each word's row among the common words followed by the ``rare`` ones."""
+        rows, others = codes - 1, codes > len(self.common)
+        rows[others] = len(self.common) + pd.Index(rare["code"].to_numpy()).get_indexer(codes[others])
+        return rows
 
 
 def _sum_common_words(block: pa.RecordBatch, common: CommonWords) -> pa.RecordBatch:
@@ -258,7 +272,7 @@ def _ask(block: pa.RecordBatch, common: Broadcast[CommonWords], shards: int) ->
     tokens = Tokens.of(block["text"])
     first, second, third = tokens.trigrams(common.value)
     owners = [block[name].to_numpy()[row_numbers(tokens.bounds)] for name in KEY]
-    return parcels.wrap(_shard_of(first, second, shards).view(np.uint64), shards, [first, second, third, *owners])
+    return parcels.wrap(shard_of(first, second, shards), shards, [first, second, third, *owners])
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook import settings
 from daybook.llm import parcels
@@ -25,12 +26,19 @@ from daybook.llm.words import Words, combine, scramble
 from daybook.sources.scratch import StagedTable
 
 END = 0
-# The third word of an n-gram that has only two. Codes of words start above it.
+# The missing word of an n-gram that has only two. Codes of words start above it.
 NO_WORD = 0
 # Words repeat more within a larger block, which leaves fewer counts for Spark to add up.
 _WORD_BLOCK_BYTES = 8 << 20
 _RARE = 1 << 62
 _LEVELS_PER_DOUBLING = 8
+_PRIME, _MULTIPLIER = 2**31 - 1, 48271
+# Every task gets the counts of all pairs of hot words.
+_MOST_HOT_WORDS = 1000
+_COUNTED = pa.schema(
+    {"bucket": pa.int32(), "size": pa.int32(), "parcel": pa.binary()}
+    | dict.fromkeys(["code", "next", "count", "bigrams"], pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -98,22 +106,70 @@ def count_words(texts: DataFrame) -> DataFrame:
     return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_ngrams(texts: DataFrame, common: Broadcast[CommonWords], tokens: int, min_count: int) -> StagedTable:
-    """The bigrams and trigrams (``first``, ``second``, ``third``) that occur ``min_count`` times, with their ``count``.
+@dataclass(frozen=True)
+class NgramCounts:
+    """The distinct trigrams of a corpus, addressed to their shards, and what else counting them has shown.
 
-    Trigrams are shuffled by their first two words, so that one task also has the bigram's count. A pair
-    of two very common words could swamp that task; its trigrams are spread, and its counts added up later.
+    The words with codes up to ``last_hot`` are hot: the trigrams that end in two of them were counted by many tasks.
     """
-    spark = texts.sparkSession
-    last_hot = int((common.value.table["count"].to_numpy() > settings.hot_key_rows(spark)).sum())
-    send = partial(_send, common=common, last_hot=last_hot, buckets=parcels.bucket_count(spark, tokens))
-    sent = map_blocks(texts, send, parcels.SCHEMA)
-    schema = "first long, second long, third long, count long"
-    counted = store(sent.groupBy("bucket").applyInArrow(lambda bucket: _count(bucket, last_hot, min_count), schema))
 
-    in_parts = (F.greatest("first", "second") <= last_hot) & (F.col("third") == NO_WORD)
-    added = counted.frame.where(in_parts).groupBy("first", "second", "third").agg(F.sum("count").alias("count"))
-    return counted.narrowed(counted.frame.where(~in_parts).union(store(added.where(F.col("count") >= min_count)).frame))
+    stored: StagedTable
+    last_hot: int
+    min_count: int
+
+    @classmethod
+    def of(
+        cls, texts: DataFrame, common: Broadcast[CommonWords], tokens: int, shards: int, min_count: int
+    ) -> NgramCounts:
+        """Shuffle the trigrams by their last two words, so that the task that counts them has that bigram's count."""
+        spark = texts.sparkSession
+        hot = common.value.table["count"].to_numpy() > settings.hot_key_rows(spark)
+        last_hot = min(int(hot.sum()), _MOST_HOT_WORDS)
+        send = partial(_send, common=common, last_hot=last_hot, buckets=parcels.bucket_count(spark, tokens))
+        buckets, schema = map_blocks(texts, send, parcels.SCHEMA).groupBy("bucket"), from_arrow_schema(_COUNTED)
+        counted = buckets.applyInArrow(lambda bucket: _count(bucket, last_hot, shards, min_count), schema)
+        return cls(store(counted), last_hot, min_count)
+
+    def trigrams(self) -> DataFrame:
+        """Parcels for each shard (``bucket``) of three words, their count and that of the last two, unless hot.
+
+        A text's last bigram comes with ``NO_WORD`` after it, so a shard's counts add up to those of its bigrams.
+        """
+        return self.stored.frame.where("size IS NOT NULL").select("bucket", "size", "parcel")
+
+    def rare_words(self) -> DataFrame:
+        """For each shard (``bucket``), the ``code`` of each of its words that is not common."""
+        return self.stored.frame.select("bucket", "code").dropna().distinct()
+
+    def contexts(self) -> DataFrame:
+        """Per word (``code``), how many ``bigrams`` that occur ``min_count`` times it begins, and their ``count``."""
+        whole = self.stored.frame.select("code", "bigrams", "count").dropna()
+        hot = self._hot_bigrams().where(F.col("count") >= self.min_count).select("code", F.lit(1), "count")
+        return whole.union(hot).groupBy("code").agg(*(F.sum(name).alias(name) for name in ("bigrams", "count")))
+
+    def hot_counts(self) -> np.ndarray:
+        """The count of each bigram of two hot words, by their codes."""
+        first, second, counts = (column.to_numpy() for column in self._hot_bigrams().toArrow().columns)
+        matrix = np.zeros((self.last_hot + 1, self.last_hot + 1), np.int64)
+        matrix[first, second] = counts
+        return matrix
+
+    def _hot_bigrams(self) -> DataFrame:
+        return self.stored.frame.where("next IS NOT NULL").groupBy("code", "next").agg(F.sum("count").alias("count"))
+
+
+def shard_of(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of the n-grams that begin with these two words."""
+    mixed = (first % _PRIME * _MULTIPLIER + second % _PRIME) % _PRIME * _MULTIPLIER % _PRIME
+    return (mixed % shards).view(np.uint64)
+
+
+def bigram_counts(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One place for each distinct pair of words, the sum of its counts, and for every place the number of its pair."""
+    numbers, distinct = pd.factorize(combine(scramble(first), second))
+    places = np.empty(len(distinct), np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return places, np.bincount(numbers, counts).astype(np.int64), numbers
 
 
 def _summed(prints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,27 +180,48 @@ def _summed(prints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _send(block: pa.RecordBatch, common: Broadcast[CommonWords], last_hot: int, buckets: int) -> pa.RecordBatch:
-    first, second, third = Tokens.of(block["text"]).trigrams(common.value)
-    pairs = combine(scramble(first), second)
-    triples = combine(pairs, third)
+    tokens = Tokens.of(block["text"])
+    grams, starts = tokens.trigrams(common.value), tokens.bounds[:-1]
+    # A text's first bigram ends no trigram, so it is sent with no word before it.
+    openings = [np.full(len(starts), NO_WORD), grams[0][starts], grams[1][starts]]
+    first, second, third = map(np.concatenate, zip(grams, openings))
+    pairs = combine(scramble(second), third)
+    triples = combine(pairs, first)
     places, counts = _summed(triples, np.ones_like(first))
-    routes = np.where(np.maximum(first, second) <= last_hot, triples, pairs)
+    routes = np.where(np.maximum(second, third) <= last_hot, triples, pairs)
     return parcels.wrap(routes[places], buckets, [first[places], second[places], third[places], counts])
 
 
-def _count(bucket: pa.Table, last_hot: int, min_count: int) -> pa.Table:
+def _count(bucket: pa.Table, last_hot: int, shards: int, min_count: int) -> pa.Table:
     first, second, third, counts = parcels.unwrap(bucket, 4)
-    pairs = combine(scramble(first), second)
-    bigrams, bigram_counts = _summed(pairs, counts)
-    trigrams, trigram_counts = _summed(combine(pairs, third), counts)
-    keep_two = (bigram_counts >= min_count) | (np.maximum(first, second)[bigrams] <= last_hot)
-    keep_three = (trigram_counts >= min_count) & (third[trigrams] != NO_WORD)
-    places = np.concatenate([bigrams[keep_two], trigrams[keep_three]])
-    return pa.table(
-        {
-            "first": first[places],
-            "second": second[places],
-            "third": np.concatenate([np.full(keep_two.sum(), NO_WORD), third[trigrams[keep_three]]]),
-            "count": np.concatenate([bigram_counts[keep_two], trigram_counts[keep_three]]),
-        }
-    )
+    places, counts = _summed(combine(combine(scramble(second), third), first), counts)
+    # In the order of one of their words, the trigrams compress better.
+    order = np.argsort(second[places])
+    places, counts = places[order], counts[order]
+    first, second, third = first[places], second[places], third[places]
+    bigrams, totals, endings = bigram_counts(second, third, counts)
+    tallies = _tallies(second[bigrams], third[bigrams], totals, last_hot, min_count)
+
+    begun = first != NO_WORD
+    records = [column[begun] for column in (first, second, third, counts, totals[endings])]
+    shard = shard_of(*records[:2], shards)
+    wrapped = pa.table(parcels.wrap(shard, shards, records))
+    rare = [_rare_words(codes, shard) for codes in records[:3]]
+    return pa.concat_tables([_COUNTED.empty_table(), wrapped, *rare, *tallies], promote_options="default")
+
+
+def _rare_words(codes: np.ndarray, shard: np.ndarray) -> pa.Table:
+    rare = codes >= _RARE
+    return pa.table({"bucket": shard[rare].astype(np.int32), "code": codes[rare]})
+
+
+def _tallies(first: np.ndarray, second: np.ndarray, counts: np.ndarray, last_hot: int, least: int) -> list[pa.Table]:
+    """A task's share of the counts of hot bigrams, and its other bigrams summed over each run of one first word."""
+    real, hot = second != NO_WORD, np.maximum(first, second) <= last_hot
+    shared, whole = real & hot, real & ~hot & (counts >= least)
+    runs = run_bounds(first[whole])
+    totals = reduce_rows(np.add, counts[whole], runs)
+    return [
+        pa.table({"code": first[shared], "next": second[shared], "count": counts[shared]}),
+        pa.table({"code": first[whole][runs[:-1]], "bigrams": np.diff(runs), "count": totals}),
+    ]

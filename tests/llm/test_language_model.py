@@ -11,10 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from daybook.llm import parcels
+from daybook.llm import language_model, ngram_counts, parcels
 from daybook.llm.elias_fano import EliasFano
 from daybook.llm.language_model import LanguageModel, Smoothing, _answer
 from daybook.llm.ngram_trie import STEP, Trie, write_trie
+from daybook.llm.steps import store
 from tests.llm.made_up import VOCABULARY, documents, odd_rows, prose, rank, split, windows
 from tests.support import bag
 
@@ -135,6 +136,28 @@ def test_word_order_seen_only_once_is_learnt(spark):
     assert seen.score > seen.base_score >= backwards.score
 
 
+def test_no_step_of_the_training_stores_a_row_per_ngram(spark, monkeypatch):
+    steps = []
+
+    def noted(frame, **metrics):
+        steps.append(store(frame, **metrics))
+        return steps[-1]
+
+    for module in (language_model, ngram_counts):
+        monkeypatch.setattr(module, "store", noted)
+    text = prose(Random(3), 5000, VOCABULARY[:100])
+    LanguageModel.fit(documents(spark, [(1, text)]))
+    assert max(step.rows for step in steps) < len(PlainModel([text]).counts) / 5
+
+
+def test_ngrams_below_the_least_count_leave_their_share_to_the_backoff(spark_at_scale):
+    texts, smoothing = sentences(Random(4), 5), Smoothing(min_count=2)
+    docs, plain = documents(spark_at_scale, enumerate(texts)), PlainModel(texts, smoothing)
+    scores = LanguageModel.fit(docs, smoothing=smoothing, common_words=20, ngrams_per_shard=10).score(docs)
+    for found, text in zip(sorted(scores.collect()), texts, strict=True):
+        assert found.score == pytest.approx(plain.score(text)[4], abs=STEP * found.n_tokens)
+
+
 def test_a_model_of_nothing_knows_no_word(spark):
     scores = LanguageModel.fit(documents(spark, [])).score(documents(spark, [(1, "two words"), (2, None)]))
     assert bag(scores) == bag([(1, 3, 0, 0, 0.0, 0.0), (2, 1, 0, 0, 0.0, 0.0)])
