@@ -8,8 +8,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from daybook.llm import quality_rules
 from daybook.llm.quality_rules import STATISTICS, QualityRules, drop_low_quality, judge_quality
 from daybook.llm.robust_covariance import chi_squared_quantile, mcd_estimates, with_distance
+from daybook.llm.steps import store
 from daybook.sources.literals import literal_rows
 from tests.llm.made_up import VOCABULARY, documents, odd_rows, prose, split, windows, with_clashes
 from tests.support import bag
@@ -74,3 +76,14 @@ def test_junk_goes_and_what_is_usual_for_its_cohort_stays(spark_at_scale):
     rows = [(number % 100, *row) for number, row in enumerate(usual + junk)]
     kept = drop_low_quality(documents(spark_at_scale, rows), QualityRules(min_cohort=30))
     assert bag(kept) == bag(with_clashes(rows[: len(usual)]))
+
+
+def test_dropping_documents_does_not_multiply_the_terms_of_the_distance(spark, monkeypatch, capsys):
+    def explained(frame):
+        frame.explain()
+        return store(frame)
+
+    monkeypatch.setattr(quality_rules, "store", explained)
+    rows = [(1, prose(Random(5), 40)), (2, "too short")]
+    assert bag(drop_low_quality(documents(spark, rows))) == bag(with_clashes(rows[:1]))
+    assert capsys.readouterr().out.count(".centre[0]") == 1
