@@ -129,18 +129,27 @@ def balance_steps(
     )
 
     is_opening = F.col("kind") == _OPENING
-    chain = Window.partitionBy("account_rk", "span.chain").orderBy("day", "kind")
-    chain_so_far = chain.rowsBetween(Window.unboundedPreceding, 0)
+    by_account = Window.partitionBy("account_rk").orderBy("day", "kind")
+    so_far = by_account.rowsBetween(Window.unboundedPreceding, 0)
 
-    def running_sum(suffix: str) -> Column:
+    def move(suffix: str) -> Column:
         amount = F.col(f"amount{suffix}")
-        return F.sum(F.when(is_opening, amount).otherwise(balance_change(amount, "span.char_type"))).over(chain_so_far)
+        return F.when(is_opening, amount).otherwise(balance_change(amount, "span.char_type"))
+
+    # Taking off what earlier chains added, instead of summing per chain, lets one sort serve every window.
+    def chain_sum(suffix: str) -> Column:
+        total = F.col(f"total{suffix}")
+        earlier = F.last(F.when(F.col("restarts"), total - or_zero(move(suffix))), ignorenulls=True).over(so_far)
+        return F.coalesce(total - earlier, total)
 
     def balance(suffix: str) -> Column:
         summed = F.col(f"sum{suffix}")
         return as_money(F.when(is_opening, summed).when(is_typed("span.char_type"), or_zero(summed)))
 
-    steps = in_force.withColumns({f"sum{suffix}": running_sum(suffix) for suffix in CURRENCY_SUFFIXES})
+    restarts = F.lag("span.chain").over(by_account) != F.col("span.chain")
+    totals = {f"total{suffix}": F.sum(move(suffix)).over(so_far) for suffix in CURRENCY_SUFFIXES}
+    running = in_force.withColumns({"restarts": restarts, **totals})
+    steps = running.withColumns({f"sum{suffix}": chain_sum(suffix) for suffix in CURRENCY_SUFFIXES})
     last_of_day = steps.where("next_day IS DISTINCT FROM day")
     return (last_of_day if with_opening else last_of_day.where(~is_opening)).select(
         "account_rk",

@@ -216,6 +216,11 @@ def test_the_tasks_that_merge_balance_intervals_follow_the_account_days(in_five_
     assert [tasks for columns, tasks in writes[tables.BALANCE_INTERVALS][0] if columns == "account_rk"][0] == 5
 
 
+def test_one_sort_serves_the_balances_and_their_intervals(crowded, rough_folder):
+    plan = plan_of(upkeep.merge_steps(Books(crowded, rough_folder).steps))
+    assert plan[: plan.index("Exchange")].count("Sort [") == 1
+
+
 def test_the_days_before_a_refused_one_are_closed_without_reading_the_postings_again(spark, tmp_path):
     warehouse = worked_warehouse(spark, tmp_path)
     with mock.patch.object(warehouse, "read_days", wraps=warehouse.read_days) as read:
