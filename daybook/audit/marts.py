@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounts import HOME_CURRENCY, balance_change
 from daybook.functions.money import as_money, or_zero, total
-from daybook.operators.balances import CURRENCY_SUFFIXES, net_debit, with_previous_day
+from daybook.operators.balances import CURRENCY_SUFFIXES, as_steps, net_debit, with_previous_day
 from daybook.operators.history import account_history, currency_history
 from daybook.operators.merge import stacked
 from daybook.operators.turnover import ACCOUNT_DAY
@@ -116,16 +116,19 @@ def converted_at_par(
 def lost_balances(balances: DataFrame, period: Period) -> DataFrame:
     """Balances other than zero that the next day does not carry on, and when the account resumes.
 
-    Covers the day before the period up to its last day but one.
+    Covers the day before the period up to its last day but one. ``balances`` are rows of the mart or the
+    period's ``balance_steps``: a balance can vanish only where a step ends, so idle days need not be sorted.
     """
     backwards = Window.partitionBy("account_rk").orderBy(F.desc("on_date"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        balances.where(period.with_eve.covers("on_date"))
+        as_steps(balances)
+        .withColumnRenamed("valid_to", "on_date")
+        .where(period.with_eve.covers("on_date"))
         .withColumns(
             {
-                "next_row_on": F.lag("on_date").over(backwards),
-                "resumes_on": F.min(F.expr("IF(balance_out IS NULL, NULL, on_date)")).over(later),
+                "next_row_on": F.lag("valid_from").over(backwards),
+                "resumes_on": F.min(F.expr("IF(balance_out IS NULL, NULL, valid_from)")).over(later),
             }
         )
         .where(F.col("on_date") < period.last)

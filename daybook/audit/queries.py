@@ -107,7 +107,7 @@ def default_rate_exposure(spark: SparkSession, folder: str, period: Period = MON
 
 def dropped_balances(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """Balances that vanish because their account closes, has a gap or loses its type."""
-    return marts.lost_balances(Books(spark, folder, period).balance_mart, period)
+    return marts.lost_balances(Books(spark, folder, period).steps, period)
 
 
 def negative_balance_spells(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:

@@ -208,9 +208,16 @@ def with_previous_day(balances: DataFrame) -> DataFrame:
     )
 
 
+def as_steps(balances: DataFrame) -> DataFrame:
+    """Rows of the balance mart as steps of one day. What ``balance_steps`` gave stays as it is."""
+    if "on_date" not in balances.columns:
+        return balances
+    return balances.withColumns({"valid_from": F.col("on_date"), "valid_to": F.col("on_date")}).drop("on_date")
+
+
 def to_intervals(balances: DataFrame) -> DataFrame:
     """The balance mart as runs of days with an unchanged balance; ``from_intervals`` undoes it."""
-    return merge_steps(balances.withColumns({"valid_from": F.col("on_date"), "valid_to": F.col("on_date")}))
+    return merge_steps(as_steps(balances))
 
 
 def merge_steps(steps: DataFrame) -> DataFrame:

@@ -202,6 +202,10 @@ def test_the_tasks_of_the_search_for_dropped_balances_follow_the_account_days(in
     assert shuffles(plan_of(checked("dropped_balances", in_five_tasks, rough_folder)))[0] == ("account_rk", 5)
 
 
+def test_dropped_balances_are_found_without_sorting_idle_days(crowded, rough_folder):
+    assert "explode(sequence(valid_from" not in plan_of(checked("dropped_balances", crowded, rough_folder))
+
+
 def test_the_tasks_of_both_editions_of_the_trial_balance_follow_the_account_days(in_five_tasks, rough_folder):
     in_turn = mock.patch.object(reports, "side_by_side", lambda _, *steps: [step() for step in steps])
     with in_turn, staged_by(reports) as plans:
