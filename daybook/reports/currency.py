@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 
 from daybook.functions.accounts import HOME_CURRENCY, balance_change, is_asset, is_liability
 from daybook.functions.money import as_money, in_roubles, rate_or_par, total
-from daybook.operators.history import account_history, currency_history
+from daybook.operators.balances import as_steps
+from daybook.operators.history import account_history, currency_history, each_day
 from daybook.period import Period
 
 
 def daily_position(
     balances: DataFrame, accounts: DataFrame, rates: DataFrame, currencies: DataFrame, period: Period
 ) -> DataFrame:
-    """Per day and currency: assets less liabilities in that currency, and in roubles at the day's rate."""
+    """Per day and currency: assets less liabilities in that currency, and in roubles at the day's rate.
+
+    ``balances`` are rows of the mart, or the ``balance_steps`` of this period and these accounts. One version
+    is in force throughout a step, so its days are filled in only after the join, on their way into the sums.
+    """
     account = account_history(accounts).lookup("currency_rk", "char_type", period=period)
+    steps = as_steps(balances).where(period.covers("valid_from") & F.col("balance_out").isNotNull())
     positions = (
-        account.join_daily(balances.where(period.covers("on_date") & F.col("balance_out").isNotNull()))
+        each_day(account.join_daily(steps, "valid_from"))
         .groupBy("on_date", "currency_rk")
         .agg(
             total("balance_out", is_asset()).alias("assets"),

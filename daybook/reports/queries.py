@@ -89,7 +89,7 @@ def balance_ageing(spark: SparkSession, folder: str, period: Period = MONTH) ->
 def currency_position(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The bank's position in each currency on every day."""
     books = Books(spark, folder, period)
-    return currency.daily_position(books.balances, books.accounts, books.rates, books.read(CURRENCIES), period)
+    return currency.daily_position(books.steps, books.accounts, books.rates, books.read(CURRENCIES), period)
 
 
 def currency_revaluation(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:

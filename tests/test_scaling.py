@@ -274,6 +274,11 @@ def test_the_tasks_of_the_currency_position_follow_the_account_days(in_five_task
     assert {("account_rk", 5), ("_entity", 5)} <= set(found)
 
 
+def test_the_currency_position_fills_in_its_days_after_meeting_the_accounts(crowded, rough_folder):
+    plan = plan_of(checked("currency_position", crowded, rough_folder))
+    assert plan.index("explode(sequence(valid_from") < plan.index("SortMergeJoin [account_rk")
+
+
 def test_the_continuity_check_shuffles_by_account_only(crowded):
     wrong = [(*row[:2], 21, 20) if row[:2] == (jan(4), 1) else row for row in worked.BALANCES]
     rows = {tables.BALANCES: wrong, tables.TURNOVER: worked.TURNOVER, tables.ACCOUNTS: worked.ACCOUNTS}
