@@ -12,6 +12,7 @@ from daybook.period import Period
 from daybook.plans.feeds import complete_messages
 from daybook.plans.parallel import side_by_side
 from daybook.reports import accounts, currency, trial_balance
+from daybook.sizing import spread
 from daybook.sources.scratch import stage
 from daybook.sources.tables import CHART, CURRENCIES, POSTING_FEED
 
@@ -19,7 +20,7 @@ from daybook.sources.tables import CHART, CURRENCIES, POSTING_FEED
 def f101_restatement_diff(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The figures of the trial balance that the late postings change."""
     books = Books(spark, folder, period)
-    booked, opening = side_by_side(spark, lambda: stage(books.turnover).frame, lambda: stage(books.opening).frame)
+    booked, opening = side_by_side(spark, lambda: stage(books.turnover), lambda: stage(books.opening).frame)
 
     def report(turnover: DataFrame) -> DataFrame:
         balances = opening.unionByName(closing_balances(opening, turnover, books.accounts, period))
@@ -27,10 +28,15 @@ def f101_restatement_diff(spark: SparkSession, folder: str, period: Period = MON
 
     def restated() -> DataFrame:
         late = account_totals(complete_messages(books.read(POSTING_FEED)).where(period.covers("oper_date")))
-        changed = stage(convert_totals(add_totals(late, booked), books.accounts, books.rates, period))
-        return changed.patch(booked, *ACCOUNT_DAY)
-
-    return trial_balance.form_101_changes(*side_by_side(spark, lambda: report(booked), lambda: report(restated())))
+        # Both joins sort all booked turnover, so its rows decide their tasks, however few the late ones are.
+        totals = add_totals(spread(late, booked.rows, *ACCOUNT_DAY), booked.frame)
+        changed = stage(convert_totals(totals, books.accounts, books.rates, period))
+        if not changed.is_small:
+            changed = changed.narrowed(spread(changed.frame, booked.rows, *ACCOUNT_DAY))
+        return changed.patch(booked.frame, *ACCOUNT_DAY)
+
+    editions = side_by_side(spark, lambda: report(booked.frame), lambda: report(restated()))
+    return trial_balance.form_101_changes(*editions)
 
 
 def daily_trial_balance(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:

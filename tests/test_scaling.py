@@ -30,7 +30,7 @@ from daybook.sources.scratch import stage
 from daybook.streaming import ledger, runner
 from tests import worked_ledger as worked
 from tests.sessions import at_scale
-from tests.support import bag, duckdb_over, expected, frame, jan
+from tests.support import INPUT_TABLES, bag, duckdb_over, expected, frame, jan, write_table
 from tests.sweep import QUERIES
 from tests.worked_ledger import DAYS, worked_warehouse
 
@@ -213,6 +213,20 @@ def test_the_tasks_of_both_editions_of_the_trial_balance_follow_the_account_days
     assert [("account_rk", 5) in shuffles(plan) for plan in plans if "characteristic" in plan] == [True, True]
 
 
+def test_late_postings_meet_the_booked_turnover_in_tasks_that_follow_its_rows(crowded, tmp_path):
+    crowded.conf.set(settings.TASK_ROWS, "20")
+    postings = [(jan(day), 1, 2, 5, 5) for day in range(1, 31)]
+    given = {tables.POSTINGS: postings, tables.ACCOUNTS: worked.ACCOUNTS, tables.POSTING_FEED: LATE}
+    for table in INPUT_TABLES:
+        write_table(tmp_path, table, given.get(table, []))
+    in_turn = mock.patch.object(reports, "side_by_side", lambda _, *steps: [step() for step in steps])
+    with in_turn, staged_by(reports) as plans:
+        checked("f101_restatement_diff", crowded, str(tmp_path))
+    adding, patching = ([n for columns, n in shuffles(plan) if columns == "on_date, account_rk"] for plan in plans[-2:])
+    assert adding == [3, 3]
+    assert set(patching) == {3}
+
+
 def test_the_tasks_that_merge_balance_intervals_follow_the_account_days(in_five_tasks, rough_folder, tmp_path):
     warehouse = worked_warehouse(in_five_tasks, tmp_path)
     with writes_of(warehouse) as writes:
