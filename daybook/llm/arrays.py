@@ -45,6 +45,27 @@ def reduce_rows(operation: np.ufunc, values: np.ndarray, bounds: np.ndarray, dty
     return result
 
 
+def sum_rows(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each row of integers. For short rows this is much faster than ``reduce_rows``."""
+    return np.diff(bounds_of(values)[bounds])
+
+
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit keys, read as unsigned.
+
+    Sorting is several times faster than ``argsort``, so each key's place rides along in its lowest bits.
+    """
+    keys, place_bits = keys.view(np.uint64), len(keys).bit_length()
+    dropped = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    packed = keys >> dropped
+    packed <<= place_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    order = packed.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if dropped else order
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One Arrow binary value per row. Spark moves these much faster than arrays of numbers."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

@@ -1,16 +1,21 @@
 """Compact sequences of integers that answer whole arrays of questions without being unpacked.
 
 Each is one array of 64-bit words that starts with its own header, so it can lie in a mapped file.
+Only questions so many that they would read all of a sequence anyway have it unpacked for them.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 from daybook.llm.arrays import bounds_of
 
 # For each byte, the positions of its set bits in order, followed by those of the others.
 _SET_BITS = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
+# Answering one question in place costs about as much as unpacking so many values.
+_VALUES_PER_QUESTION = 16
 
 
 class PackedInts:
@@ -22,10 +27,29 @@ class PackedInts:
     @staticmethod
     def encode(values: np.ndarray, width: int) -> np.ndarray:
         """The words that hold the lowest ``width`` bits of each value."""
-        bits = np.empty((len(values), width), bool)
-        for bit in range(width):
-            bits[:, bit] = values >> bit & 1
-        return np.concatenate([[width], _to_words(bits.ravel()), [0, 0]], dtype=np.uint64, casting="unsafe")
+        # Every 64 values fill exactly ``width`` words, so those at the same place among their 64 shift alike.
+        low = np.pad(values.astype(np.uint64) & ((1 << width) - 1), (0, -len(values) % 64)).reshape(-1, 64).T.copy()
+        words = np.zeros((width + 1, low.shape[1]), np.uint64)
+        for place, own in enumerate(low):
+            word, shift = divmod(place * width, 64)
+            words[word] |= own << shift
+            if shift + width > 64:
+                words[word + 1] = own >> (64 - shift)
+        packed = words[:width].T.ravel()[: (len(values) * width + 63) // 64]
+        return np.concatenate([[width], packed, [0, 0]], dtype=np.uint64, casting="unsafe")
+
+    def unpacked(self, size: int) -> np.ndarray:
+        """All values, of which there are ``size``."""
+        rows = (size + 63) // 64
+        words = np.pad(self._words, (0, self.width))[: rows * self.width].reshape(rows, self.width).T.copy()
+        values = np.zeros((64, rows), np.uint64)
+        for place in range(64 if self.width else 0):
+            word, shift = divmod(place * self.width, 64)
+            np.right_shift(words[word], shift, out=values[place])
+            if shift + self.width > 64:
+                values[place] |= words[word + 1] << (64 - shift)
+        values &= (1 << self.width) - 1
+        return values.T.ravel()[:size].view(np.int64)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         first_bit = places * self.width
@@ -65,10 +89,15 @@ class EliasFano:
         return self._size
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        if len(places) * _VALUES_PER_QUESTION > self._size > 0:
+            return self._unpacked[places]
         return (self._select(places, ones=True) - places) << self._low.width | self._low[places]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first place whose value is at least each target, or the length, and whether it equals the target."""
+        if len(targets) * _VALUES_PER_QUESTION > self._size > 0:
+            places = np.searchsorted(self._unpacked, targets)
+            return places, self._unpacked.take(places, mode="clip") == targets
         capped = np.minimum(targets, self._last)
         high, low = capped >> self._low.width, capped & ((1 << self._low.width) - 1)
         # The values with these high bits lie between two consecutive clear bits.
@@ -85,6 +114,15 @@ class EliasFano:
         beyond = targets > self._last
         return np.where(beyond, self._size, places), (places < end) & (self._low[places] == low) & ~beyond
 
+    @cached_property
+    def _unpacked(self) -> np.ndarray:
+        values = np.flatnonzero(np.unpackbits(self._high.view(np.uint8), bitorder="little").view(bool))
+        values -= np.arange(self._size)
+        if self._low.width:
+            values <<= self._low.width
+            values |= self._low.unpacked(self._size)
+        return values
+
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The positions of the set, or the clear, high bits with these ranks."""
         before = self._ones_before if ones else self._zeros_before

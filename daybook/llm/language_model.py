@@ -20,19 +20,18 @@ from itertools import pairwise
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import settings
 from daybook.llm import parcels
-from daybook.llm.arrays import reduce_rows, row_numbers, run_bounds, to_lists
+from daybook.llm.arrays import reduce_rows, row_numbers, run_bounds, sort_order, sum_rows, to_lists
 from daybook.llm.corpus import KEY, keyed
-from daybook.llm.ngram_counts import NO_WORD, CommonWords, NgramCounts, Tokens, bigram_counts, count_words, shard_of
-from daybook.llm.ngram_trie import STEP, Trie, write_trie
-from daybook.llm.steps import CorpusFacts, lookup, store
+from daybook.llm.ngram_counts import NO_WORD, CommonWords, NgramCounts, Tokens, count_words, shard_of, wrap_trigrams
+from daybook.llm.ngram_trie import STEP, Trie, Vocabulary, write_trie
+from daybook.llm.steps import CorpusFacts, lookup, lookup_rows, store
 from daybook.llm.tasks import blocks, map_blocks
 from daybook.sources.folders import make_folder
 from daybook.sources.scratch import StagedTable, new_folder
@@ -40,6 +39,9 @@ from daybook.sources.scratch import StagedTable, new_folder
 # The large shuffles take their input in so many parts, and each part's files are gone before the next begins.
 _PARTS = 4
 _LOOKUP_BYTES = 3 << 20
+# A task that has the running sums of more documents hands them to Spark and starts anew. Each takes 32 bytes.
+_HELD_DOCUMENTS = 4_000_000
+_MERGED_ROWS = 500_000
 _ANSWERS = "doc_key long, text_key long, steps long"
 _WORD_SUMS = (
     "doc_key long, text_key long, doc_id long, n_tokens long, n_known long, log_counts double, log_backoffs double, "
@@ -55,6 +57,10 @@ class Smoothing:
     prior: float = 8.0
     min_count: int = 1
 
+    def backoff[T: (Column, np.ndarray)](self, seen: T, bigrams: T, count: T) -> T:
+        """The backoff of a word ``seen`` so often, which begins so many stored ``bigrams`` of this total ``count``."""
+        return 1 - (count - bigrams * self.discount) / (seen + self.prior)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -76,7 +82,8 @@ class LanguageModel:
 
         A null text is empty, and repeated rows all count. Without documents, every token is unknown and has
         probability 1. At most ``common_words`` words are broadcast; neither that nor the size of a shard
-        changes a score.
+        changes a score. The trigrams around each other word are counted by one task, so the common words
+        should include all very frequent ones.
         """
         spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
         model = cls(spark, folder or new_folder(spark, "language-model"))
@@ -107,9 +114,10 @@ class LanguageModel:
         a score by at most ``STEP`` per token. A null text is empty, which leaves its end token. Rows with
         null or repeated ids are scored each by its own text.
         """
-        docs, words = keyed(docs), self._table("words")
+        docs, words = _briefly_keyed(docs), self._table("words")
         distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-        table = self._common_words("word", "count", "backoff")
+        word, count, backoff = (column.to_numpy() for column in self._common_words("word", "count", "backoff"))
+        table = pa.table({"word": word, "log_count": np.log10(count + 1), "log_backoff": np.log10(backoff)})
         common = self.spark.sparkContext.broadcast(CommonWords(table))
 
         counted = store(map_blocks(docs, lambda block: _sum_common_words(block, common.value), _WORD_SUMS)).frame
@@ -147,22 +155,20 @@ class LanguageModel:
         folder, common = f"{self.folder}/tries", self._common_words("count", "backoff")
         encoder = self.spark.sparkContext.broadcast(_ShardEncoder(common, ngrams.hot_counts(), total, smoothing))
 
-        def write(trigrams: pa.Table, rare: pa.Table) -> pa.Table:
+        def write(trigrams: pa.Table) -> pa.Table:
             records, uri = parcels.unwrap(trigrams, 5), f"{folder}/{trigrams['bucket'][0]}-{uuid.uuid4().hex}.trie"
-            listed = pa.table({"bucket": trigrams["bucket"][:1], "uri": [uri], "traffic": [records[3].sum()]})
-            if not (content := encoder.value.encode(records, rare)):
+            traffic = records[3].sum(where=records[0] != NO_WORD)
+            listed = pa.table({"bucket": trigrams["bucket"][:1], "uri": [uri], "traffic": [traffic]})
+            if not (content := encoder.value.encode(records)):
                 return listed[:0]
             write_trie(uri, content)
             return listed
 
         def write_part(part: int) -> StagedTable:
-            own = F.col("bucket") % _PARTS == part
-            rare = ngrams.rare_words().where(own).withColumnRenamed("bucket", "shard").join(words, "code")
-            both = ngrams.trigrams().where(own).groupBy("bucket").cogroup(rare.groupBy("shard"))
-            return store(both.applyInArrow(write, "bucket int, uri string, traffic long"))
+            own = ngrams.trigrams().where(F.col("bucket") % _PARTS == part)
+            return store(own.groupBy("bucket").applyInArrow(write, "bucket int, uri string, traffic long"))
 
         make_folder(self.spark, folder)
-        words = self._table("words").where("NOT common").select("code", "count", "backoff")
         written = [write_part(part) for part in range(min(_PARTS, shards))]
         encoder.unpersist()
         return written
@@ -175,18 +181,31 @@ class LanguageModel:
         # Any task can map any shard, so a shard gets as many tasks as its share of the training text calls for.
         tasks = F.ceil(F.col("traffic") / (traffic or 1) * settings.shuffle_partitions(self.spark))
         lane = F.pmod("sender", tasks).alias("lane")
+        # A document gets a row from every task that it asks. So the tasks follow the cores and not the shards,
+        # whose number grows with the corpus, and each works through its partitions one after the other.
+        cores = self.spark.sparkContext.defaultParallelism
 
         def sum_part(part: int) -> DataFrame:
             own = docs.drop("doc_id").where(F.pmod(F.xxhash64("doc_key"), _PARTS) == part)
             asked = map_blocks(own, ask, parcels.SCHEMA)
             routed = asked.withColumn("sender", F.spark_partition_id()).join(lookup(listed, shards or 0), "bucket")
             dealt = routed.select("bucket", lane, "uri", "size", "parcel").hint("rebalance", "bucket", "lane")
-            answers = dealt.sortWithinPartitions("bucket").mapInArrow(_answer, _ANSWERS)
+            answers = dealt.sortWithinPartitions("bucket").coalesce(cores).mapInArrow(_answer, _ANSWERS)
             return store(answers.groupBy(*KEY).agg(F.sum("steps").alias("steps"))).frame
 
         return reduce(DataFrame.union, map(sum_part, range(_PARTS)))
 
 
+def _briefly_keyed(docs: DataFrame) -> DataFrame:
+    """A document's key travels with each of its tokens, so the hash of the text is 0 where the id alone will do."""
+    docs = keyed(docs)
+    repeated = store(docs.groupBy("doc_key").count().where("count > 1"))
+    if repeated.rows > lookup_rows(docs.sparkSession):
+        return docs
+    marked = docs.join(F.broadcast(repeated.frame), "doc_key", "left")
+    return marked.withColumn("text_key", F.expr("if(count IS NULL, 0, text_key)")).drop("count")
+
+
 def _with_backoffs(
     words: DataFrame, contexts: DataFrame, common: Broadcast[CommonWords], smoothing: Smoothing
 ) -> DataFrame:
@@ -196,10 +215,11 @@ def _with_backoffs(
         for batch in batches:
             yield batch.append_column("code", pa.array(common.value.codes(batch["word"].to_numpy())))
 
-    claims = contexts.select("code", (F.col("count") - F.col("bigrams") * smoothing.discount).alias("claimed"))
-    coded = words.mapInArrow(add_codes, "word long, count long, code long").join(claims, "code", "left")
-    backoff = 1 - F.coalesce("claimed", F.lit(0)) / (F.col("count") + smoothing.prior)
-    return coded.withColumns({"common": F.col("code") <= len(common.value.table), "backoff": backoff}).drop("claimed")
+    coded = words.mapInArrow(add_codes, "word long, count long, code long")
+    tallied = coded.join(contexts.withColumnRenamed("count", "stored"), "code", "left")
+    backoff = F.coalesce(smoothing.backoff(F.col("count"), F.col("bigrams"), F.col("stored")), F.lit(1.0))
+    added = {"common": F.col("code") <= len(common.value.table), "backoff": backoff}
+    return tallied.withColumns(added).drop("bigrams", "stored")
 
 
 @dataclass(frozen=True)
@@ -211,42 +231,50 @@ class _ShardEncoder:
     total: int
     smoothing: Smoothing
 
-    def encode(self, records: np.ndarray, rare: pa.Table) -> bytes | None:
-        """The trie of a shard's records, given its ``rare`` words; none if no n-gram occurs often enough."""
-        first, second, third, counts, _ = records
-        places, totals, contexts = bigram_counts(first, second, counts)
-        stored, kept = totals >= self.smoothing.min_count, (counts >= self.smoothing.min_count) & (third != NO_WORD)
+    def encode(self, records: np.ndarray) -> bytes | None:
+        """The trie of a shard's records; none if no n-gram occurs often enough."""
+        described = records[0] == NO_WORD
+        grams = [column[~described] for column in records]
+        vocabulary = Vocabulary.of(*grams[:3])
+        words = self._words(vocabulary, records[1:].compress(described, axis=1))
+        first, second, third = map(vocabulary.numbers, grams[:3])
+        order = sort_order(first * len(vocabulary) + second)
+        first, second, third, counts, endings = (column[order] for column in (first, second, third, *grams[3:]))
+
+        pairs, least = run_bounds(first, second), self.smoothing.min_count
+        totals = sum_rows(counts, pairs)
+        stored, kept = totals >= least, (counts >= least) & (vocabulary.codes[third] != NO_WORD)
         if not stored.any():
             return None
-        two = records[:2].take(places[stored], axis=1)
-        own, backed_off = self._bigram_shares(*two, totals[stored], rare)
+        two = [column[pairs[:-1][stored]] for column in (first, second)]
+        own, backed_off = self._bigram_shares(*two, totals[stored], *words)
         bigram_lifts = (1 + own / backed_off).astype(np.float32)
 
-        records, contexts = records.compress(kept, axis=1), contexts[kept]
-        _, second, third, counts, endings = records
-        hot = np.maximum(second, third) < len(self.hot_counts)
-        endings[hot] = self.hot_counts[second[hot], third[hot]]
-        lower = np.add(*self._bigram_shares(second, third, endings, rare)).astype(np.float32)
+        *three, counts, endings = (column[kept] for column in (first, second, third, counts, endings))
+        bigrams, trigrams = ([vocabulary.codes[numbers] for numbers in level] for level in (two, three))
+        hot, contexts = np.maximum(*trigrams[1:]) < len(self.hot_counts), row_numbers(pairs)[kept]
+        endings[hot] = self.hot_counts[trigrams[1][hot], trigrams[2][hot]]
+        lower = np.add(*self._bigram_shares(*three[1:], endings, *words)).astype(np.float32)
         own = (counts - self.smoothing.discount) / (totals[contexts] + self.smoothing.prior)
         backoffs = 1 - np.bincount(contexts, own, len(totals))
         lifts = 1 + own / (backoffs[contexts] * lower)
-        return Trie.encode([(two, np.log10(bigram_lifts * backoffs[stored])), (records[:3], np.log10(lifts))])
+        return Trie.encode([(bigrams, np.log10(bigram_lifts * backoffs[stored])), (trigrams, np.log10(lifts))])
+
+    def _words(self, vocabulary: Vocabulary, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count and the backoff of each word of a shard, given the descriptions of its ``rare`` ones."""
+        seen, backoffs = np.zeros(len(vocabulary), np.int64), np.ones(len(vocabulary))
+        common = (vocabulary.codes != NO_WORD) & (vocabulary.codes <= len(self.common))
+        seen[common], backoffs[common] = self.common.take(vocabulary.codes[common] - 1).columns
+        others = vocabulary.numbers(rare[0])
+        seen[others], backoffs[others] = rare[1], self.smoothing.backoff(*rare[1:])
+        return seen, backoffs
 
     def _bigram_shares(
-        self, first: np.ndarray, second: np.ndarray, counts: np.ndarray, rare: pa.Table
+        self, first: np.ndarray, second: np.ndarray, counts: np.ndarray, seen: np.ndarray, backoffs: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The two terms of each bigram's probability: its own, and what backing off gives it."""
-        words = pa.concat_tables([self.common, rare.select(self.common.column_names)], promote_options="default")
-        word_counts, backoffs = words["count"].to_numpy(), words["backoff"].to_numpy()
-        first, second = self._rows(first, rare), self._rows(second, rare)
-        own = (counts - self.smoothing.discount) / (word_counts[first] + self.smoothing.prior)
-        return own, backoffs[first] * (word_counts[second] + 1) / self.total
-
-    def _rows(self, codes: np.ndarray, rare: pa.Table) -> np.ndarray:
-        """Each word's row among the common words followed by the ``rare`` ones."""
-        rows, others = codes - 1, codes > len(self.common)
-        rows[others] = len(self.common) + pd.Index(rare["code"].to_numpy()).get_indexer(codes[others])
-        return rows
+        own = (counts - self.smoothing.discount) / (seen[first] + self.smoothing.prior)
+        return own, backoffs[first] * (seen[second] + 1) / self.total
 
 
 def _sum_common_words(block: pa.RecordBatch, common: CommonWords) -> pa.RecordBatch:
@@ -255,14 +283,14 @@ def _sum_common_words(block: pa.RecordBatch, common: CommonWords) -> pa.RecordBa
     ranks = common.ranks(tokens.prints)
     known = np.flatnonzero(ranks >= 0)
     bounds = np.searchsorted(known, tokens.bounds)
-    counts, backoffs = (common.table[name].to_numpy()[ranks[known]] for name in ("count", "backoff"))
+    counts, backoffs = (common.table[name].to_numpy().take(ranks[known]) for name in ("log_count", "log_backoff"))
     return pa.record_batch(
         {
             **{name: block[name] for name in [*KEY, "doc_id"]},
             "n_tokens": np.diff(tokens.bounds),
             "n_known": np.diff(bounds),
-            "log_counts": reduce_rows(np.add, np.log10(counts + 1), bounds),
-            "log_backoffs": reduce_rows(np.add, np.log10(backoffs), bounds),
+            "log_counts": reduce_rows(np.add, counts, bounds),
+            "log_backoffs": reduce_rows(np.add, backoffs, bounds),
             "rare": to_lists(tokens.prints[ranks < 0], tokens.bounds - bounds),
         }
     )
@@ -271,21 +299,64 @@ def _sum_common_words(block: pa.RecordBatch, common: CommonWords) -> pa.RecordBa
 def _ask(block: pa.RecordBatch, common: Broadcast[CommonWords], shards: int) -> pa.RecordBatch:
     tokens = Tokens.of(block["text"])
     first, second, third = tokens.trigrams(common.value)
-    owners = [block[name].to_numpy()[row_numbers(tokens.bounds)] for name in KEY]
-    return parcels.wrap(shard_of(first, second, shards), shards, [first, second, third, *owners])
+    owners = [np.repeat(block[name].to_numpy(), np.diff(tokens.bounds)) for name in KEY]
+    return wrap_trigrams(shard_of(first, second, shards), shards, [first, second, third, *owners])
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look the n-grams up, and give a row for each document's sum in each shard."""
-    open_trie = lru_cache(maxsize=1)(Trie.open)
-    for block in blocks(batches, "parcel", _LOOKUP_BYTES):
-        for start, end in pairwise(run_bounds(block["bucket"].to_numpy())):
-            records = parcels.unwrap(block[start:end], 5)
-            sums = _summed_runs(records[3:], open_trie(block["uri"][start].as_py()).path_sums(records[:3]))
-            yield pa.record_batch(list(sums), names=[*KEY, "steps"])
-
-
-def _summed_runs(keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Look the n-grams up, and give a row for each document's sum over all shards of this task."""
+    open_trie, sums = lru_cache(maxsize=1)(Trie.open), _RunningSums()
+    for batch in batches:
+        shards = (batch[start:end] for start, end in pairwise(run_bounds(batch["bucket"].to_numpy())))
+        for block in blocks(shards, "parcel", _LOOKUP_BYTES):
+            records = parcels.unwrap(block, 5)
+            sums.add(*records[3:], open_trie(block["uri"][0].as_py()).path_sums(records[:3]))
+            if len(sums) > _HELD_DOCUMENTS:
+                yield sums.rows()
+                sums = _RunningSums()
+    yield sums.rows()
+
+
+class _RunningSums:
+    """The steps of each document so far, in the order of id plus text hash.
+
+    Documents that tie in this order stay apart, though they may get more than one row.
+    """
+
+    def __init__(self) -> None:
+        self._columns = [np.zeros(0, kind) for kind in (np.uint64, np.int64, np.int64, np.int64)]
+        self._waiting, self._waiting_rows = [], 0
+
+    def __len__(self) -> int:
+        return len(self._columns[0])
+
+    def add(self, doc_keys: np.ndarray, text_keys: np.ndarray, steps: np.ndarray) -> None:
+        self._waiting.append(_summed_runs(doc_keys, text_keys, steps))
+        self._waiting_rows += len(self._waiting[-1][0])
+        # A merge copies all sums, so it waits for enough rows to be worth that.
+        if self._waiting_rows >= min(len(self), _MERGED_ROWS):
+            self._merge()
+
+    def rows(self) -> pa.RecordBatch:
+        if self._waiting:
+            self._merge()
+        return pa.record_batch(self._columns[1:], names=[*KEY, "steps"])
+
+    def _merge(self) -> None:
+        waiting = list(map(np.concatenate, zip(*self._waiting)))
+        self._waiting, self._waiting_rows = [], 0
+        order = sort_order(np.add(*waiting[:2]))
+        added = _summed_runs(*(column[order] for column in waiting))
+        added = [np.add(*added[:2]).view(np.uint64), *added]
+        prints, doc_keys, text_keys, steps = self._columns
+        places, new = np.searchsorted(prints, added[0]), np.ones(len(added[0]), bool)
+        if len(self):
+            new = (doc_keys.take(places, mode="clip") != added[1]) | (text_keys.take(places, mode="clip") != added[2])
+        np.add.at(steps, places[~new], added[3][~new])
+        self._columns = [np.insert(held, places[new], own[new]) for held, own in zip(self._columns, added)]
+
+
+def _summed_runs(doc_keys: np.ndarray, text_keys: np.ndarray, steps: np.ndarray) -> list[np.ndarray]:
     """The two parts of the key and the sum of the steps, for each run of equal keys."""
-    runs = run_bounds(*keys)
-    return np.array([*keys[:, runs[:-1]], reduce_rows(np.add, steps, runs)])
+    runs = run_bounds(doc_keys, text_keys)
+    return [doc_keys[runs[:-1]], text_keys[runs[:-1]], sum_rows(steps, runs)]

@@ -6,6 +6,7 @@ first word as its context. Words are known by 64-bit fingerprints.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -19,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook import settings
 from daybook.llm import parcels
-from daybook.llm.arrays import reduce_rows, run_bounds
+from daybook.llm.arrays import row_numbers, run_bounds, run_starts, sort_order, sum_rows
+from daybook.llm.ngram_trie import Vocabulary
 from daybook.llm.steps import store
 from daybook.llm.tasks import map_blocks
 from daybook.llm.words import Words, combine, scramble
@@ -82,13 +84,25 @@ class CommonWords:
 
     def ranks(self, prints: np.ndarray) -> np.ndarray:
         """Each word's row in the table, or -1."""
-        return self._index.get_indexer(prints)
+        ranks = self._slots.take(prints & (len(self._slots) - 1)).astype(np.int64)
+        if len(self.table):
+            displaced = np.flatnonzero((ranks >= 0) & (self._index.to_numpy().take(ranks) != prints))
+            ranks[displaced] = self._index.get_indexer(prints[displaced])
+        return ranks
 
     def codes(self, prints: np.ndarray) -> np.ndarray:
         """A positive number for each word."""
         ranks = self.ranks(prints)
         return np.where(ranks >= 0, ranks + 1, prints & (_RARE - 1) | _RARE)
 
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """By the low bits of a fingerprint, the commonest word that has them. That spares most tokens the index."""
+        slots = np.full(2 << len(self.table).bit_length(), -1, np.int32)
+        own = self._index.to_numpy() & (len(slots) - 1)
+        np.minimum.at(slots.view(np.uint32), own, np.arange(len(own), dtype=np.uint32))
+        return slots
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.table["word"].to_numpy(), copy=False)
@@ -121,11 +135,14 @@ class NgramCounts:
     def of(
         cls, texts: DataFrame, common: Broadcast[CommonWords], tokens: int, shards: int, min_count: int
     ) -> NgramCounts:
-        """Shuffle the trigrams by their last two words, so that the task that counts them has that bigram's count."""
+        """Shuffle the trigrams by their middle word, so that the task that counts them has that word's bigrams.
+
+        Those of a common word that is too frequent for one task are spread by their last word as well.
+        """
         spark = texts.sparkSession
-        hot = common.value.table["count"].to_numpy() > settings.hot_key_rows(spark)
-        last_hot = min(int(hot.sum()), _MOST_HOT_WORDS)
-        send = partial(_send, common=common, last_hot=last_hot, buckets=parcels.bucket_count(spark, tokens))
+        frequent = int((common.value.table["count"].to_numpy() > settings.hot_key_rows(spark)).sum())
+        last_hot, tasks = min(frequent, _MOST_HOT_WORDS), parcels.bucket_count(spark, tokens)
+        send = partial(_send, common=common, last_hot=last_hot, last_frequent=frequent, shards=shards, buckets=tasks)
         buckets, schema = map_blocks(texts, send, parcels.SCHEMA).groupBy("bucket"), from_arrow_schema(_COUNTED)
         counted = buckets.applyInArrow(lambda bucket: _count(bucket, last_hot, shards, min_count), schema)
         return cls(store(counted), last_hot, min_count)
@@ -134,13 +151,11 @@ class NgramCounts:
         """Parcels for each shard (``bucket``) of three words, their count and that of the last two, unless hot.
 
         A text's last bigram comes with ``NO_WORD`` after it, so a shard's counts add up to those of its bigrams.
+        A record that begins with ``NO_WORD`` describes one of the shard's words that is not common: its code, its
+        count, and the two figures that ``contexts`` has for it.
         """
         return self.stored.frame.where("size IS NOT NULL").select("bucket", "size", "parcel")
 
-    def rare_words(self) -> DataFrame:
-        """For each shard (``bucket``), the ``code`` of each of its words that is not common."""
-        return self.stored.frame.select("bucket", "code").dropna().distinct()
-
     def contexts(self) -> DataFrame:
         """Per word (``code``), how many ``bigrams`` that occur ``min_count`` times it begins, and their ``count``."""
         whole = self.stored.frame.select("code", "bigrams", "count").dropna()
@@ -160,59 +175,102 @@ class NgramCounts:
 
 def shard_of(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
     """The shard of the n-grams that begin with these two words."""
-    mixed = (first % _PRIME * _MULTIPLIER + second % _PRIME) % _PRIME * _MULTIPLIER % _PRIME
-    return (mixed % shards).view(np.uint64)
+    mixed = _remainder(_remainder(first, _PRIME) * _MULTIPLIER + _remainder(second, _PRIME), _PRIME)
+    return _remainder(_remainder(mixed * _MULTIPLIER, _PRIME), shards).view(np.uint64)
+
+
+def wrap_trigrams(routes: np.ndarray, buckets: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """Parcels of records that begin with three words. They compress better with the long codes kept apart."""
+    kinds = sum((codes >= _RARE) * np.uint8(1 << place) for place, codes in enumerate(columns[:3]))
+    return parcels.wrap(routes, buckets, columns, kinds)
 
 
-def bigram_counts(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One place for each distinct pair of words, the sum of its counts, and for every place the number of its pair."""
-    numbers, distinct = pd.factorize(combine(scramble(first), second))
-    places = np.empty(len(distinct), np.int64)
-    places[numbers] = np.arange(len(numbers))
-    return places, np.bincount(numbers, counts).astype(np.int64), numbers
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by a constant much faster than it takes the remainder."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
 
 
-def _summed(prints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place for each distinct fingerprint, and the sum of its counts."""
-    order = np.argsort(prints)
-    runs = run_bounds(prints[order])
-    return order[runs[:-1]], reduce_rows(np.add, counts[order], runs)
+def _trigram_order(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """The order by middle, last and first word."""
+    vocabulary = Vocabulary.of(first, second, third)
+    endings = vocabulary.numbers(second) * len(vocabulary) + vocabulary.numbers(third)
+    order = sort_order(endings)
+    endings = row_numbers(run_bounds(endings[order]))
+    return order[sort_order(endings * len(vocabulary) + vocabulary.numbers(first)[order])]
 
 
-def _send(block: pa.RecordBatch, common: Broadcast[CommonWords], last_hot: int, buckets: int) -> pa.RecordBatch:
+def _summed(words: Sequence[np.ndarray], counts: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
+    """The words and the summed count of each run of equal trigrams, taken in this order."""
+    words = [codes[order] for codes in words]
+    runs = run_bounds(*words)
+    return [*(codes[runs[:-1]] for codes in words), sum_rows(counts[order], runs)]
+
+
+def _send(
+    block: pa.RecordBatch, common: Broadcast[CommonWords], last_hot: int, last_frequent: int, shards: int, buckets: int
+) -> pa.RecordBatch:
     tokens = Tokens.of(block["text"])
     grams, starts = tokens.trigrams(common.value), tokens.bounds[:-1]
     # A text's first bigram ends no trigram, so it is sent with no word before it.
     openings = [np.full(len(starts), NO_WORD), grams[0][starts], grams[1][starts]]
     first, second, third = map(np.concatenate, zip(grams, openings))
-    pairs = combine(scramble(second), third)
-    triples = combine(pairs, first)
-    places, counts = _summed(triples, np.ones_like(first))
-    routes = np.where(np.maximum(second, third) <= last_hot, triples, pairs)
-    return parcels.wrap(routes[places], buckets, [first[places], second[places], third[places], counts])
+    order = sort_order(combine(combine(scramble(second), third), first))
+    first, second, third, _ = counted = _summed([first, second, third], np.ones_like(first), order)
 
+    # Only the task of a rare word knows its count. A record that counts nothing names a shard that will need it.
+    rare = np.flatnonzero(third >= _RARE)
+    nothing = np.zeros_like(rare)
+    requests = [shard_of(first[rare], second[rare], shards).view(np.int64), third[rare], nothing, nothing]
+    first, second, third, _ = records = list(map(np.concatenate, zip(counted, requests)))
 
-def _count(bucket: pa.Table, last_hot: int, shards: int, min_count: int) -> pa.Table:
-    first, second, third, counts = parcels.unwrap(bucket, 4)
-    places, counts = _summed(combine(combine(scramble(second), third), first), counts)
-    # In the order of one of their words, the trigrams compress better.
-    order = np.argsort(second[places])
-    places, counts = places[order], counts[order]
-    first, second, third = first[places], second[places], third[places]
-    bigrams, totals, endings = bigram_counts(second, third, counts)
-    tallies = _tallies(second[bigrams], third[bigrams], totals, last_hot, min_count)
+    routes = scramble(second)
+    frequent = np.flatnonzero(second <= last_frequent)
+    routes[frequent] = combine(routes[frequent], third[frequent])
+    hot = np.flatnonzero(np.maximum(second, third) <= last_hot)
+    routes[hot] = combine(routes[hot], first[hot])
+    return wrap_trigrams(routes, buckets, records)
 
-    begun = first != NO_WORD
-    records = [column[begun] for column in (first, second, third, counts, totals[endings])]
-    shard = shard_of(*records[:2], shards)
-    wrapped = pa.table(parcels.wrap(shard, shards, records))
-    rare = [_rare_words(codes, shard) for codes in records[:3]]
-    return pa.concat_tables([_COUNTED.empty_table(), wrapped, *rare, *tallies], promote_options="default")
 
+def _count(bucket: pa.Table, last_hot: int, shards: int, min_count: int) -> pa.Table:
+    *words, counts = parcels.unwrap(bucket, 4)
+    requests, order = [column[counts == 0] for column in words[:2]], _trigram_order(*words)
+    first, second, third, counts = _summed(words, counts, order[(counts > 0)[order]])
+    pairs = run_bounds(second, third)
+    bigrams = second[pairs[:-1]], third[pairs[:-1]], sum_rows(counts, pairs)
+    hot, contexts = _tallies(*bigrams, last_hot, min_count)
 
-def _rare_words(codes: np.ndarray, shard: np.ndarray) -> pa.Table:
-    rare = codes >= _RARE
-    return pa.table({"bucket": shard[rare].astype(np.int32), "code": codes[rare]})
+    begun = first != NO_WORD
+    trigrams = [column[begun] for column in (first, second, third, counts, np.repeat(bigrams[2], np.diff(pairs)))]
+    addressed = [shard_of(*trigrams[:2], shards), *trigrams]
+    shard, *records = map(np.concatenate, zip(addressed, _rare_words(addressed, bigrams, contexts, requests, shards)))
+    wrapped = pa.table(wrap_trigrams(shard, shards, records))
+    return pa.concat_tables([_COUNTED.empty_table(), wrapped, hot, contexts], promote_options="default")
+
+
+def _rare_words(
+    addressed: Sequence[np.ndarray],
+    bigrams: Sequence[np.ndarray],
+    contexts: pa.Table,
+    requests: Sequence[np.ndarray],
+    shards: int,
+) -> list[np.ndarray]:
+    """Describe each of a task's rare words to the shards that have it as a middle, a first or a last word."""
+    middle, leading = addressed[2] >= _RARE, (bigrams[0] >= _RARE) & (bigrams[1] != NO_WORD)
+    shard, _, codes, _, counts, _ = (column[middle] for column in addressed)
+    first, second, _ = (column[leading] for column in bigrams)
+    runs = run_bounds(codes)
+    words = Vocabulary(codes[runs[:-1]])
+    facts = np.zeros((5, len(words)), np.int64)
+    facts[0], facts[1], facts[2] = NO_WORD, words.codes, sum_rows(counts, runs)
+    tallied = contexts.filter(contexts["code"].to_numpy() >= _RARE)
+    facts[3:, words.numbers(tallied["code"].to_numpy())] = tallied["bigrams"], tallied["count"]
+
+    needed = [(shard, codes), (shard_of(first, second, shards), first), requests]
+    keys = np.sort(np.concatenate([words.numbers(own) * shards + to.view(np.int64) for to, own in needed]))
+    numbers, shard = np.divmod(keys[run_starts(keys)], shards)
+    return [shard.view(np.uint64), *facts.take(numbers, axis=1)]
 
 
 def _tallies(first: np.ndarray, second: np.ndarray, counts: np.ndarray, last_hot: int, least: int) -> list[pa.Table]:
@@ -220,7 +278,7 @@ def _tallies(first: np.ndarray, second: np.ndarray, counts: np.ndarray, last_hot
     real, hot = second != NO_WORD, np.maximum(first, second) <= last_hot
     shared, whole = real & hot, real & ~hot & (counts >= least)
     runs = run_bounds(first[whole])
-    totals = reduce_rows(np.add, counts[whole], runs)
+    totals = sum_rows(counts[whole], runs)
     return [
         pa.table({"code": first[shared], "next": second[shared], "count": counts[shared]}),
         pa.table({"code": first[whole][runs[:-1]], "bigrams": np.diff(runs), "count": totals}),

@@ -16,12 +16,42 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
-from daybook.llm.arrays import bounds_of, reduce_rows, run_bounds
+from daybook.llm.arrays import bounds_of, run_starts, sort_order
 from daybook.llm.elias_fano import EliasFano, PackedInts
 
 # Base-10 logarithms are stored as multiples of this step.
 STEP = 1 / 512
 _ARRAYS_PER_LEVEL = 4
+_SMALL_CODES = 1 << 20
+
+
+class Vocabulary:
+    """Numbers sorted, distinct, non-negative ``codes``. Small ones index a table, and only the others are hashed."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self.codes, self._small = codes, int(np.searchsorted(codes, _SMALL_CODES))
+        self._table = np.full(codes[: self._small].max(initial=0) + 2, -1, np.int32)
+        self._table[codes[: self._small]] = np.arange(self._small)
+        self._large = pd.Index(codes[self._small :], copy=False)
+
+    @classmethod
+    def of(cls, *columns: np.ndarray) -> Vocabulary:
+        """All codes that occur in these columns."""
+        seen = np.zeros(_SMALL_CODES + 1, bool)
+        for codes in columns:
+            seen[np.minimum(codes, _SMALL_CODES)] = True
+        large = np.sort(np.concatenate([codes.compress(codes >= _SMALL_CODES) for codes in columns]))
+        return cls(np.concatenate([np.flatnonzero(seen[:-1]), large[run_starts(large)]]))
+
+    def __len__(self) -> int:
+        return len(self.codes)
+
+    def numbers(self, codes: np.ndarray) -> np.ndarray:
+        """Each code's place in the vocabulary, or -1."""
+        numbers, large = self._table.take(codes, mode="clip").astype(np.int64), np.flatnonzero(codes >= _SMALL_CODES)
+        places = self._large.get_indexer(codes[large])
+        numbers[large] = np.where(places >= 0, places + self._small, -1)
+        return numbers
 
 
 class Trie:
@@ -31,23 +61,23 @@ class Trie:
         words = np.frombuffer(buffer, np.uint64)
         arrays = int(words[0])
         vocabulary, *rest = np.split(words[1 + arrays :], words[1:arrays].cumsum().view(np.int64))
-        self._vocabulary = pd.Index(vocabulary.view(np.int64), copy=False)
-        self._levels = [_Level(*own, len(vocabulary)) for own in batched(rest, _ARRAYS_PER_LEVEL)]
+        self._vocabulary = Vocabulary(vocabulary.view(np.int64))
+        self._levels = [_Level(*own) for own in batched(rest, _ARRAYS_PER_LEVEL)]
 
     @staticmethod
-    def encode(levels: Sequence[tuple[np.ndarray, np.ndarray]]) -> bytes:
+    def encode(levels: Sequence[tuple[Sequence[np.ndarray], np.ndarray]]) -> bytes:
         """Build a trie from its bigrams, trigrams and so on: for each, a row of words per position, and the values.
 
         The n-grams must be distinct, and each one's context must be on the level before.
         """
-        vocabulary = pd.Index(np.sort(pd.unique(np.concatenate([grams.ravel() for grams, _ in levels]))))
-        arrays, size, level_keys = [vocabulary.to_numpy().view(np.uint64)], len(vocabulary), []
+        vocabulary = Vocabulary.of(*(words for grams, _ in levels for words in grams))
+        arrays, size, level_keys = [vocabulary.codes.view(np.uint64)], len(vocabulary), []
         for grams, values in levels:
-            contexts, *following = (vocabulary.get_indexer(words) for words in grams)
+            contexts, *following = map(vocabulary.numbers, grams)
             for keys, words in zip(level_keys, following):
                 contexts = np.searchsorted(keys, contexts * size + words)
             keys = contexts * size + following[-1]
-            order = np.argsort(keys)
+            order = sort_order(keys)
             nodes_before = len(level_keys[-1]) if level_keys else size
             arrays += _Level.encode(contexts[order], following[-1][order], values[order], nodes_before)
             level_keys.append(keys[order])
@@ -64,14 +94,15 @@ class Trie:
     def path_sums(self, grams: np.ndarray) -> np.ndarray:
         """For each column of words, the sum of the values of its stored prefixes, in units of ``STEP``."""
         sums = np.zeros(grams.shape[1], np.int64)
-        nodes, alive = self._vocabulary.get_indexer(grams[0]), np.arange(len(sums))
+        nodes, alive = self._vocabulary.numbers(grams[0]), np.arange(len(sums))
         for level, codes in zip(self._levels, grams[1:]):
-            words = self._vocabulary.get_indexer(codes[alive])
-            known = (nodes >= 0) & (words >= 0)
-            nodes, steps = level.find(nodes[known], words[known])
-            alive = alive[known]
+            words = self._vocabulary.numbers(codes[alive])
+            known = np.flatnonzero((nodes >= 0) & (words >= 0))
+            # Questions in the order of the level read it from front to back.
+            known = known[sort_order(nodes[known] * len(self._vocabulary) + words[known])]
+            stored, nodes, steps = level.find(nodes[known], words[known])
+            alive = alive[known[stored]]
             sums[alive] += steps
-            nodes, alive = nodes[nodes >= 0], alive[nodes >= 0]
         return sums
 
 
@@ -83,37 +114,25 @@ def write_trie(uri: str, content: bytes) -> None:
 
 
 class _Level:
-    def __init__(
-        self, pointers: np.ndarray, successors: np.ndarray, least: np.ndarray, steps: np.ndarray, vocabulary: int
-    ) -> None:
+    def __init__(self, pointers: np.ndarray, successors: np.ndarray, least: np.ndarray, steps: np.ndarray) -> None:
         self._pointers, self._successors = EliasFano(pointers), EliasFano(successors)
         self._least, self._steps = least.view(np.int64)[0], PackedInts(steps)
-        self._word_bits = vocabulary.bit_length()
 
     @staticmethod
     def encode(contexts: np.ndarray, words: np.ndarray, values: np.ndarray, nodes_before: int) -> list[np.ndarray]:
         """The arrays of a level whose entries are sorted by context and word."""
         pointers = bounds_of(np.bincount(contexts, minlength=nodes_before))
-        bases = bounds_of(reduce_rows(np.maximum, words + 1, pointers))
+        bases = bounds_of(np.append(0, words + 1)[pointers[1:]] * (np.diff(pointers) > 0))
         steps = np.rint(values / STEP).astype(np.int64)
         least = steps.min(initial=0, keepdims=True)
         packed = PackedInts.encode(steps - least, int((steps - least).max(initial=0)).bit_length())
         return [EliasFano.encode(pointers), EliasFano.encode(bases[contexts] + words), least.view(np.uint64), packed]
 
-    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The node and the value of each word after its context; -1 and 0 where it is not stored."""
-        keys, asked = np.unique(contexts << self._word_bits | words, return_inverse=True)
-        contexts, words = keys >> self._word_bits, keys & ((1 << self._word_bits) - 1)
-        runs = run_bounds(contexts)
-        distinct, repeats = contexts[runs[:-1]], np.diff(runs)
-        starts, ends = self._pointers[distinct], self._pointers[distinct + 1]
-        bases = np.zeros_like(starts)
-        bases[starts > 0] = self._successors[starts[starts > 0] - 1] + 1
-
-        hopeful = np.flatnonzero(np.repeat(starts < ends, repeats))
-        places, equal = self._successors.successor((np.repeat(bases, repeats) + words)[hopeful])
-        stored = equal & (places < np.repeat(ends, repeats)[hopeful])
-        nodes, steps = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
-        nodes[hopeful[stored]] = places[stored]
-        steps[hopeful[stored]] = self._steps[places[stored]] + self._least
-        return nodes[asked], steps[asked]
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the words are stored after their contexts, and the nodes and the values of those."""
+        starts, ends = self._pointers[contexts], self._pointers[contexts + 1]
+        targets, later = words.copy(), starts > 0
+        targets[later] += self._successors[starts[later] - 1] + 1
+        places, equal = self._successors.successor(targets)
+        stored = np.flatnonzero(equal & (places < ends))
+        return stored, places[stored], self._steps[places[stored]] + self._least

@@ -26,16 +26,22 @@ def bucket_count(spark: SparkSession, records: int) -> int:
     return max(settings.shuffle_partitions(spark), math.ceil(records / RECORDS_PER_BUCKET))
 
 
-def wrap(prints: np.ndarray, buckets: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Deal records of 64-bit ``columns`` to buckets by their fingerprints, keeping their order within each."""
+def wrap(
+    prints: np.ndarray, buckets: int, columns: Sequence[np.ndarray], kinds: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """Deal records of 64-bit ``columns`` to buckets by their fingerprints, keeping their order within each.
+
+    With ``kinds``, a byte per record, a parcel's records are put together by kind first.
+    """
     bucket = (prints % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket, kind="stable") if kinds is None else np.lexsort([kinds, bucket])
     bucket = bucket[order]
     bounds = run_bounds(bucket)
     # Bytes of the same significance are put together, so that small and repeated numbers cost almost nothing.
-    planes = np.empty((len(columns), 8, len(order)), np.uint8)
+    planes = np.zeros((len(columns), 8, len(order)), np.uint8)
     for column_planes, column in zip(planes, columns):
-        column_planes[:] = column[order].view(np.uint8).reshape(-1, 8).T
+        if width := math.ceil(int(column.view(np.uint64).max(initial=0)).bit_length() / 8):
+            column_planes[:width] = column[order].view(np.uint8).reshape(-1, 8).T[:width]
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = [_compress(compressor, planes[:, :, start:end]) for start, end in zip(bounds, bounds[1:])]
     return pa.record_batch(
@@ -51,15 +57,16 @@ def unwrap(parcels: pa.Table | pa.RecordBatch, columns: int) -> np.ndarray:
     """The records of all these parcels, as a matrix of signed integers with one row per column."""
     sizes = parcels["size"].to_pylist()
     planes = np.zeros((columns, 8, sum(sizes)), np.uint8)
-    decompressor, start = zstandard.ZstdDecompressor(), 0
+    decompressor, start, filled = zstandard.ZstdDecompressor(), 0, np.zeros((columns, 8), bool)
     for size, parcel in zip(sizes, parcels["parcel"]):
         content = np.frombuffer(decompressor.decompress(parcel.as_py()), np.uint8)
         used = content[: columns * 8].view(bool).reshape(columns, 8)
         planes[:, :, start : start + size][used] = content[columns * 8 :].reshape(-1, size)
+        filled |= used
         start += size
-    records = np.empty((columns, start, 8), np.uint8)
-    for byte in range(8):
-        records[:, :, byte] = planes[:, byte]
+    records = np.zeros((columns, start, 8), np.uint8)
+    for column, byte in np.argwhere(filled):
+        records[column, :, byte] = planes[column, byte]
     return records.view(np.int64)[:, :, 0]
 
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from daybook.llm import parcels
+from daybook.llm.arrays import sort_order
 from daybook.llm.numbering import numbered
 from daybook.llm.tasks import blocks
 from daybook.llm.words import Words, window_prints
@@ -40,6 +41,12 @@ def test_parcels_bring_every_record_to_its_bucket_in_order(records, buckets):
     assert wrapped["bucket"].to_pylist() == sorted({key % 2**64 % buckets for key, _ in records})
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_the_sort_order_is_stable_and_heeds_every_bit(keys):
+    assert sort_order(np.array(keys, np.uint64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 def test_blocks_are_bounded_and_lose_no_row():
     texts = ["ab", None, "c" * 50, "", "de", "fgh", "ijk", "l"]
     batch = pa.record_batch({"text": texts})

@@ -7,6 +7,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +70,18 @@ def test_elias_fano_gives_back_values_and_successors(values, others):
     assert equal.tolist() == np.isin(targets, values).tolist()
 
 
+@pytest.mark.parametrize("largest", [50, 5_000, 2**20, 2**62])
+def test_elias_fano_answers_a_few_questions_as_it_does_many(largest):
+    random = np.random.default_rng(0)
+    values = np.sort(random.integers(0, largest, 1000))
+    sequence, targets = EliasFano(EliasFano.encode(values)), np.append(values, random.integers(0, largest + 9, 1000))
+    for asked in [targets, *np.split(targets, 200)]:
+        places, equal = sequence.successor(asked)
+        assert places.tolist() == np.searchsorted(values, asked).tolist()
+        assert equal.tolist() == np.isin(asked, values).tolist()
+        assert sequence[places[equal]].tolist() == asked[equal].tolist()
+
+
 def test_a_mapped_trie_is_compact_and_answers_like_a_dictionary(tmp_path):
     random = np.random.default_rng(0)
     codes = random.integers(1, 2**63, 300)
@@ -97,6 +110,39 @@ def test_a_shard_answers_with_a_plain_row_per_document(tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("held", "rows"), [(100, 3), (1, 15)])
+def test_a_task_sums_each_document_over_its_shards_while_it_has_room(tmp_path, monkeypatch, held, rows):
+    monkeypatch.setattr(language_model, "_HELD_DOCUMENTS", held, raising=False)
+    paths = [str(tmp_path / f"{shard}.trie") for shard in range(5)]
+    for shard, path in enumerate(paths):
+        write_trie(path, Trie.encode([(np.array([[1], [2]]), np.array([(shard + 1) * STEP]))]))
+    keys = [(10, 100), (10, 101), (-11, 0)]
+    records = np.array([[1, 2, 3, *key] for key in keys] * 5)
+    asked = parcels.wrap(np.arange(15, dtype=np.uint64) // 3, 5, list(records.T)).append_column("uri", paths)
+    answers = pa.Table.from_batches(_answer(iter([asked[:2], asked[2:]])))
+    assert len(answers) == rows
+    assert answers.to_pandas().groupby(["doc_key", "text_key"]).steps.sum().to_dict() == dict.fromkeys(keys, 15)
+
+
+def test_answers_per_document_do_not_grow_with_the_shards(spark, monkeypatch):
+    session, answer, rows = spark.newSession(), _answer, spark.sparkContext.accumulator(0)
+    cores, texts = spark.sparkContext.defaultParallelism, [prose(Random(seed), 400) for seed in range(5)]
+    session.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def counted(batches):
+        for batch in answer(batches):
+            rows.add(len(batch))
+            yield batch
+
+    model = LanguageModel.fit(documents(spark, enumerate(texts)), ngrams_per_shard=20)
+    monkeypatch.setattr(language_model, "_answer", counted)
+    scores, plain = LanguageModel(session, model.folder).score(documents(session, enumerate(texts))), PlainModel(texts)
+    for found, text in zip(sorted(scores.collect()), texts, strict=True):
+        assert found.score == pytest.approx(plain.score(text)[4], abs=STEP * found.n_tokens)
+    assert len(texts) <= rows.value <= len(texts) * cores
+
+
 def test_the_plain_model_is_a_probability_distribution():
     texts = sentences(Random(0), 50)
     model, first, second = PlainModel(texts), *split(texts[0], lower=True)[:2]
@@ -150,6 +196,18 @@ def test_no_step_of_the_training_stores_a_row_per_ngram(spark, monkeypatch):
     assert max(step.rows for step in steps) < len(PlainModel([text]).counts) / 5
 
 
+def test_no_step_of_the_training_stores_a_row_per_use_of_a_rare_word(spark, monkeypatch):
+    steps = []
+
+    def noted(frame, **metrics):
+        steps.append(store(frame, **metrics))
+        return steps[-1]
+
+    monkeypatch.setattr(ngram_counts, "store", noted)
+    LanguageModel.fit(documents(spark, [(1, prose(Random(3), 5000, VOCABULARY[:100]))]), common_words=0)
+    assert max(step.rows for step in steps) < 200
+
+
 def test_ngrams_below_the_least_count_leave_their_share_to_the_backoff(spark_at_scale):
     texts, smoothing = sentences(Random(4), 5), Smoothing(min_count=2)
     docs, plain = documents(spark_at_scale, enumerate(texts)), PlainModel(texts, smoothing)
